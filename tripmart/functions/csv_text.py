@@ -12,7 +12,7 @@ NULL_TOKENS = ("", "NA", "N/A", "None")
 
 # Every quantifier is possessive, so matching takes linear time and no stack however long a field is.
 _QUOTED_PART = r'(?:"[^"]*+")*+'
-_FIELD = rf'{_QUOTED_PART}(?!")(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf'{_QUOTED_PART}(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
@@ -21,14 +21,17 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def closes_every_quote(text: Column) -> Column:
-    """Test that the text doesn't end inside a quoted field."""
-    return ~text.contains('"') | text.rlike(rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z")
+def closes_every_quote(record: Column) -> Column:
+    """Test that a record doesn't end inside a quoted field."""
+    return ~record.contains('"') | record.rlike(rf"\A{_RECORD}\z")
 
 
 def split_records(text: Column) -> Column:
-    """List the records, header included and empty lines left out. A quoted line break stays in its record."""
-    quote_aware = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})(?:\r?\n|\z)"))
+    """List the records, header included and empty lines left out.
+
+    A quoted line break stays in its record. A record with an unclosed quote runs to the end of the text.
+    """
+    quote_aware = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD}|(?s:.++))(?:\r?\n|\z)"))
     return F.array_remove(F.when(text.contains('"'), quote_aware).otherwise(F.split(text, r"\r?\n")), "")
 
 

@@ -1,7 +1,7 @@
 """Aggregates rounded on their exact value, halves away from zero.
 
 A sum of doubles depends on the order of its rows, so a published figure on the edge of a cent could change from run
-to run. These aggregates add six-place decimals instead and divide in whole numbers.
+to run. These aggregates read each value as a six-place decimal, add exactly and divide in whole numbers.
 """
 
 from functools import reduce
@@ -10,15 +10,20 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SIX_PLACES = "decimal(18,6)"
-_SIX_PLACES_LIMIT = 1e12
+# Beyond this a double no longer holds six decimal places, and is added as it is.
+_SIX_PLACES_LIMIT = 1e10
 
 
-def _split_sum(terms: tuple[Column, ...]) -> tuple[Column, Column]:
-    """Sum the terms as an exact decimal, plus a double for absurd values that no decimal holds. Nulls add nothing."""
-    exact = (F.zeroifnull(F.sum(term.try_cast(_SIX_PLACES))) for term in terms)
-    beyond = (F.zeroifnull(F.sum(F.when(F.abs(term) >= _SIX_PLACES_LIMIT, term))) for term in terms)
-    return reduce(add, exact), reduce(add, beyond)
+def _exact_sum(name: str) -> Column:
+    """Sum whole units and millionths as integers, which is several times faster than casting each row to a decimal."""
+    value = f"if(abs({name}) < {_SIX_PLACES_LIMIT}D, {name}, 0D)"
+    units = f"bigint({value})"
+    millionths = f"bigint(({value} - {units}) * 1e6 + signum({value}) / 2)"
+    return F.expr(f"zeroifnull(sum({units}) + sum({millionths}) * 0.000001BD)")
+
+
+def _inexact_sum(name: str) -> Column:
+    return F.expr(f"zeroifnull(sum(if(abs({name}) >= {_SIX_PLACES_LIMIT}D, {name}, 0D)))")
 
 
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
@@ -28,14 +33,13 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     return F.when(dividend < 0, -steps).otherwise(steps) / unit
 
 
-def rounded_sum(*terms: Column, places: int) -> Column:
-    """Aggregate: the total of all ``terms``."""
-    exact, beyond = _split_sum(terms)
-    return F.round(exact, places).cast("double") + beyond
+def rounded_sum(*columns: str, places: int) -> Column:
+    """Aggregate: the total of all ``columns``, to which nulls add nothing."""
+    exact, inexact = (reduce(add, map(total, columns)) for total in (_exact_sum, _inexact_sum))
+    return F.round(exact, places).cast("double") + inexact
 
 
-def rounded_mean(term: Column, places: int) -> Column:
-    """Aggregate: the mean of the non-null values of ``term``."""
-    exact, beyond = _split_sum((term,))
-    values = F.count(term)
-    return F.when(values > 0, rounded_quotient(exact, values, places) + beyond / values)
+def rounded_mean(column: str, places: int) -> Column:
+    """Aggregate: the mean of the non-null values of ``column``."""
+    values = F.count(column)
+    return F.when(values > 0, rounded_quotient(_exact_sum(column), values, places) + _inexact_sum(column) / values)

@@ -59,7 +59,9 @@ def clean_trips(raw: DataFrame, order: Sequence[str] = FEED_ORDER, within: Seque
 
     Validation comes first, so an invalid correction never displaces a valid trip.
     """
-    return latest_per_key(valid_rows(raw), ["trip_id", *within], order).withColumns(trip_features())
+    # Ids tend to share a long prefix, which makes them slow to sort. Their hash decides nearly every comparison.
+    valid = valid_rows(raw).withColumn("_id_hash", F.xxhash64("trip_id"))
+    return latest_per_key(valid, ["_id_hash", "trip_id", *within], order).drop("_id_hash").withColumns(trip_features())
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import cut_lineage, materialize
+from tripmart.session import cut_lineage, materialize, on_all_cores
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -52,7 +52,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     reach = 1
     while not (longest := paths.where(F.col("edges") == reach)).isEmpty():
         extended = (
-            longest.toDF("source", "via", "first_cost", "first_edges")
+            on_all_cores(longest, "source")
+            .toDF("source", "via", "first_cost", "first_edges")
             .join(paths.toDF("via", "target", "cost", "edges"), "via")
             .where("source != target")
             .selectExpr("source", "target", "first_cost + cost AS cost", "first_edges + edges AS edges")

@@ -45,18 +45,20 @@ def _cell(fields: Column, name: str) -> Column:
 
 def _parse(files: DataFrame) -> DataFrame:
     """Add each file's ``header``, the ``slots`` of the known columns in it, and its ``records`` as lists of fields."""
-    text, lines = F.col("text"), F.col("lines")
+    lines = F.col("lines")
     slots = ", ".join(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in TEXT_COLUMNS)
     return (
         files.withColumn("text", F.when(_is_csv(), csv_text.without_byte_order_mark(F.col("content"))))
-        .withColumns({"lines": csv_text.split_records(text), "quotes_closed": csv_text.closes_every_quote(text)})
+        .withColumn("lines", csv_text.split_records(F.col("text")))
         .withColumns(
             {
                 "header": csv_text.split_fields(F.get(lines, 0)),
                 "records": F.transform(F.slice(lines, 2, F.array_size(lines)), csv_text.split_fields),
+                "quotes_closed": csv_text.closes_every_quote(F.try_element_at(lines, F.lit(-1))),
             }
         )
-        .withColumn("slots", F.expr(f"inline(array(struct(struct({slots}))))"))
+        # As a generator's output the slots are found once per file; as a plain column, once per record.
+        .withColumn("slots", F.expr(f"explode(array(struct({slots})))"))
     )
 
 

@@ -18,6 +18,9 @@ from tripmart.schemas import METER_EXTRAS, METER_INPUT, METER_LINEAGE, METER_SIL
 # What makes two meter rows the same trip. Amounts are left out, so a repriced trip replaces its earlier self.
 TRIP_KEY = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid")
 
+# The same key for sorting, which Spark does fastest when the first column alone tells most rows apart.
+TRIP_KEY_BY_TIME = (*TRIP_KEY[1:], TRIP_KEY[0])
+
 SILVER_NAMES = {
     "tpep_pickup_datetime": "pickup_datetime",
     "tpep_dropoff_datetime": "dropoff_datetime",
@@ -93,7 +96,7 @@ def silver_rows(records: DataFrame) -> DataFrame:
 
 def winning_records(records: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
     """Keep one valid record per trip: the greatest by ``newest_by``, then by hash, which is arbitrary but stable."""
-    return latest_per_key(records.where(is_valid()), TRIP_KEY, [*newest_by, "source_record_id"])
+    return latest_per_key(records.where(is_valid()), TRIP_KEY_BY_TIME, [*newest_by, "source_record_id"])
 
 
 def merge_into_silver(stored: DataFrame, records: DataFrame) -> DataFrame:

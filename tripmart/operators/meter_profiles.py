@@ -7,7 +7,15 @@ from tripmart.functions.cells import finite
 from tripmart.functions.features import month_label
 from tripmart.functions.identity import source_month
 from tripmart.functions.labels import first_broken
-from tripmart.operators.meter import TRIP_KEY, is_valid, last_loads, pickup_date, source_columns, validity_rules
+from tripmart.operators.meter import (
+    TRIP_KEY,
+    TRIP_KEY_BY_TIME,
+    is_valid,
+    last_loads,
+    pickup_date,
+    source_columns,
+    validity_rules,
+)
 from tripmart.schemas import quoted
 
 
@@ -82,7 +90,7 @@ def refreshed_dates(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
     loads_of_trip = (
         meter_rows.where(is_valid())
         .join(loads.select("source_file", "load_no"), "source_file")
-        .groupBy(*TRIP_KEY)
+        .groupBy(*TRIP_KEY_BY_TIME)
         .agg(F.collect_set("load_no").alias("loads"))
     )
     per_date = (

@@ -32,8 +32,8 @@ def rounded_daily_metrics(silver: DataFrame, keys: Sequence[str] = GOLD_KEY) ->
     seconds = F.sum(elapsed_seconds(F.col("pickup_datetime"), F.col("dropoff_datetime")))
     return silver.groupBy(*keys).agg(
         trips.alias("trip_count"),
-        rounded_sum(F.col("fare_amount"), F.col("tip_amount"), places=2).alias("total_revenue"),
-        rounded_mean(F.col("trip_distance"), places=2).alias("avg_distance"),
+        rounded_sum("fare_amount", "tip_amount", places=2).alias("total_revenue"),
+        rounded_mean("trip_distance", places=2).alias("avg_distance"),
         rounded_quotient(seconds, trips * 60, places=2).alias("avg_trip_minutes"),
         rounded_quotient(F.sum("is_peak"), trips, places=4).alias("peak_trip_share"),
     )

@@ -3,7 +3,6 @@
 import time
 from collections.abc import Sequence
 from contextlib import ExitStack, suppress
-from dataclasses import fields
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,10 +20,10 @@ from tripmart.sources.filesystem import Location
 from tripmart.sources.tables import PartitionedTable, Partitions
 
 
-def ingest_batch(store: TripStore, path: str, order_column: str | None = None) -> dict:
+def ingest_batch(store: TripStore, path: str, order: Sequence[str] = (SOURCE_ORDER,)) -> dict:
     """Ingest the CSV or Parquet batch at ``path`` and return the run's summary.
 
-    Of several valid rows with one id the last in the batch wins, or the greatest by ``order_column`` if given, and it
+    Of several valid rows with one id the last in the batch wins, or the greatest by other ``order`` columns, and it
     replaces the stored trip. No layer changes if the batch is missing, lacks columns or has no valid trip, or if a
     check fails. A run that broke off while publishing is finished first; if it had this very batch, that is all.
     """
@@ -32,7 +31,7 @@ def ingest_batch(store: TripStore, path: str, order_column: str | None = None) -
     journal = RunJournal(spark, store.root)
     with journal.attempt(Location(spark, path).name), ExitStack() as staged:
         raw = read_batch(spark, path)
-        trips = clean_trips(raw, [order_column or SOURCE_ORDER]).drop(SOURCE_ORDER)
+        trips = clean_trips(raw, order).drop(SOURCE_ORDER)
         finished = store.finish_stopped_run(journal.log_recovered)
         if finished and finished["source_sha256"] == fingerprint(raw, path).sha256:
             return finished
@@ -108,13 +107,13 @@ class GoldOutage(OSError):
 
 
 class _UnwritableTable(PartitionedTable):
-    def replace_partitions(self, rows: DataFrame, emptied: Partitions = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, emptied: Partitions = (), each_is_small: bool = False) -> None:
         raise GoldOutage(f"{self.path} can't be written")
 
 
-def rehearse_outage(store: TripStore, path: str, order_column: str | None = None) -> None:
+def rehearse_outage(store: TripStore, path: str, order: Sequence[str] = (SOURCE_ORDER,)) -> None:
     """Run a recovery drill: ingest ``path`` while Gold refuses writes, so the run stops with only Silver published."""
     impaired = TripStore(store.spark, store.root)
-    impaired.gold = _UnwritableTable(**{field.name: getattr(store.gold, field.name) for field in fields(store.gold)})
+    impaired.gold = _UnwritableTable(store.spark, store.gold.path, store.gold.schema)
     with suppress(GoldOutage):
-        ingest_batch(impaired, path, order_column)
+        ingest_batch(impaired, path, order)

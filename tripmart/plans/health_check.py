@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tripmart.operators.health import FAILED, REFUSED, SiteTables, health_reports
 from tripmart.plans.journal import RunJournal
 from tripmart.plans.trip_store import TripStore
+from tripmart.schemas import SITE_LIMITS
 from tripmart.session import literal_rows
 from tripmart.sources.extracts import export_json
 from tripmart.sources.tables import FlatTable
 
-_SITE = {"site_id": "bigint", "max_data_age_days": "double", "max_run_age_hours": "double"}
-
 
 @dataclass(frozen=True)
 class HealthOutcome:
@@ -24,6 +23,11 @@ class HealthOutcome:
     failed_sites: int
     refused_sites: int
 
+    @property
+    def is_healthy(self) -> bool:
+        """Tell whether every site got a report without errors."""
+        return self.failed_sites == self.refused_sites == 0
+
 
 def write_health_reports(tables: SiteTables, now: datetime, path: str) -> HealthOutcome:
     """Write one JSON report per site to ``path``. Failing sites are written too, and no audited table is changed."""
@@ -44,8 +48,8 @@ def tables_of_store(
     latest_summary = summary_lines.selectExpr(
         "zeroifnull(try_cast(get_json_object(value, '$.run_id') AS bigint)) AS run_id", "value AS summary"
     )
-    site = dict(zip(_SITE, (site_id, max_data_age_days, max_run_age_hours)))
+    site = dict(zip(SITE_LIMITS, (site_id, max_data_age_days, max_run_age_hours)))
     stored = (store.silver.read(), store.gold.read(), latest_summary, journal.attempts.read(), journal.check_results.read())
     return SiteTables(
-        literal_rows(spark, [site], _SITE), *(rows.withColumn("site_id", F.lit(site_id).cast("bigint")) for rows in stored)
+        literal_rows(spark, [site], SITE_LIMITS), *(rows.withColumn("site_id", F.lit(site_id).cast("bigint")) for rows in stored)
     )

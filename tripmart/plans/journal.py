@@ -10,7 +10,7 @@ from tripmart.clock import rising_id, utc_now, utc_wall_clock
 from tripmart.session import in_parallel
 from tripmart.sources.tables import FlatTable
 
-CHECK_RESULTS = {
+GATE_RESULTS = {
     "result_id": "bigint",
     "run_id": "bigint",
     "check_name": "string",
@@ -54,7 +54,7 @@ class RunJournal:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.check_results = FlatTable(spark, f"{root}/check_results", CHECK_RESULTS)
+        self.check_results = FlatTable(spark, f"{root}/check_results", GATE_RESULTS)
         self.history = FlatTable(spark, f"{root}/run_history", RUN_SUMMARY, "json")
         self.latest_summary = FlatTable(spark, f"{root}/latest_summary", RUN_SUMMARY, "json")
         self.attempts = FlatTable(spark, f"{root}/run_attempts", ATTEMPTS, "json")

@@ -7,6 +7,7 @@ from tripmart.operators.checks import MART_TESTS, enforce, layer_facts, run_chec
 from tripmart.operators.mart import LOOKBACK_DAYS, lookback_cutoff, refreshed_mart, staging_trips
 from tripmart.operators.metrics import rounded_daily_metrics
 from tripmart.schemas import GOLD
+from tripmart.sources.filesystem import Location
 from tripmart.sources.tables import PartitionedTable
 
 STAGING_VIEW = "staging_trips"
@@ -22,7 +23,7 @@ class Mart:
     """The mart's daily facts at ``path``. They are few, so they are partitioned by month rather than by day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, GOLD | {"pickup_month": "date"}, "pickup_month", is_aggregate=True)
+        self.table = PartitionedTable(spark, path, GOLD | {"pickup_month": "date"}, "pickup_month")
 
     def read(self) -> DataFrame:
         """Scan the stored facts."""
@@ -34,7 +35,7 @@ class Mart:
         Older changes are missed; ``stale_rows`` finds them. Raises ``QualityGateError`` if a mart test fails.
         """
         staging = offer_staging_view(silver)
-        if self.table.exists():
+        if Location(self.table.spark, self.table.path).exists():
             stored = self.table.read()
             cutoff = lookback_cutoff(stored, lookback_days)
             open_months = stored.where(F.col("pickup_month") >= cutoff.replace(day=1)).drop("pickup_month")

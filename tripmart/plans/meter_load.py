@@ -21,7 +21,7 @@ from tripmart.operators.checks import LOCATIONS, METER_LOAD_CHECKS, enforce, lay
 from tripmart.operators.merges import unseen_rows
 from tripmart.operators.metrics import METER_GOLD_KEY, rounded_daily_metrics
 from tripmart.schemas import METER_BRONZE, METER_GOLD, METER_SILVER
-from tripmart.session import in_parallel, literal_rows
+from tripmart.session import cached, in_parallel, literal_rows, on_all_cores
 from tripmart.sources.extracts import export_csv
 from tripmart.sources.filesystem import Location
 from tripmart.sources.tables import FlatTable, PartitionedTable
@@ -88,7 +88,7 @@ def prepare_load(
     started_at_utc = utc_wall_clock(started_at)
     load_no = rising_id(started_at) if load_no is None else load_no
     ingested_at = F.lit(started_at_utc.isoformat()).cast("timestamp_ntz")
-    records = meter.with_lineage(meter.with_record_id(rows), F.lit(source_file), ingested_at)
+    records = meter.with_lineage(meter.with_record_id(on_all_cores(rows)), F.lit(source_file), ingested_at)
     return Load(
         run_id,
         load_no,
@@ -108,7 +108,7 @@ class MeterWarehouse:
         self.root = root
         self.bronze = PartitionedTable(spark, f"{root}/bronze", METER_BRONZE | {"pickup_month": "date"}, "pickup_month")
         self.silver = PartitionedTable(spark, f"{root}/silver", METER_SILVER)
-        self.gold = PartitionedTable(spark, f"{root}/gold", METER_GOLD, is_aggregate=True)
+        self.gold = PartitionedTable(spark, f"{root}/gold", METER_GOLD)
         self.check_history = FlatTable(spark, f"{root}/check_history", CHECK_HISTORY)
         self.run_log = FlatTable(spark, f"{root}/run_log", RUN_LOG)
 
@@ -125,7 +125,8 @@ class MeterWarehouse:
             self.merge_silver(load)
             self.refresh_gold(load.trip_dates)
 
-        in_parallel(self.spark, lambda: self.merge_bronze(load.records, load.record_dates), curate)
+        with cached(load.records):
+            in_parallel(self.spark, lambda: self.merge_bronze(load.records, load.record_dates), curate)
         gold = self.gold.read()
         facts = layer_facts(self.silver.read(), gold, self.bronze.read(), zones=LOCATIONS)
         results = run_checks(facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint").collect()
@@ -163,7 +164,7 @@ class MeterWarehouse:
     def refresh_gold(self, dates: Collection[date]) -> None:
         """Recompute Gold's ``dates`` from stored Silver, or every date if there is no Gold yet."""
         trips = self.silver.read(dates if self.gold.exists() else None)
-        self.gold.replace_partitions(rounded_daily_metrics(trips, METER_GOLD_KEY))
+        self.gold.replace_partitions(rounded_daily_metrics(trips, METER_GOLD_KEY), each_is_small=True)
 
     def _save_checks(self, load: Load, results: list[Row]) -> DataFrame:
         stamp = {"run_id": load.run_id, "load_no": load.load_no, "checked_at_utc": load.started_at_utc}

@@ -4,22 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.check_history import latest_results
 from tripmart.operators.drift import SITE_GOLD_KEY
-from tripmart.schemas import GOLD
+from tripmart.schemas import CHECK_RESULTS, GOLD
 from tripmart.session import in_parallel
 from tripmart.sources.extracts import export_csv, read_csv_extract
 
 GOLD_EXTRACT = {"site_id": "bigint"} | GOLD
 
-CHECK_EXTRACT = {
-    "result_id": "bigint",
-    "site_id": "bigint",
-    "run_id": "bigint",
-    "check_name": "string",
-    "passed": "string",
-    "observed": "double",
-    "checked_at_utc": "timestamp_ntz",
-}
-
 
 class ReportExtracts:
     """The extracts in ``folder``."""
@@ -35,7 +25,7 @@ class ReportExtracts:
             self.spark,
             lambda: export_csv(gold.select(*GOLD_EXTRACT), SITE_GOLD_KEY, self.gold_path),
             lambda: export_csv(
-                latest_results(check_results).select(*CHECK_EXTRACT), ["site_id", "check_name"], self.checks_path
+                latest_results(check_results).select(*CHECK_RESULTS), ["site_id", "check_name"], self.checks_path
             ),
         )
 
@@ -45,4 +35,4 @@ class ReportExtracts:
 
     def read_checks(self) -> DataFrame:
         """Read the check extract back with its declared types."""
-        return read_csv_extract(self.spark, self.checks_path, CHECK_EXTRACT)
+        return read_csv_extract(self.spark, self.checks_path, CHECK_RESULTS)

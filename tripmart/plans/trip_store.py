@@ -22,6 +22,7 @@ from tripmart.sources.filesystem import Location, OwnFolder
 from tripmart.sources.tables import FlatTable, PartitionedTable
 
 _READY_MARK = {"emptied_dates": "array<date>", "summary": "string"}
+_TRIPS_IN_A_SMALL_DATE = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class StagedChange:
     emptied_dates: Sequence[date] = ()
     incoming_trips: int = 0
     matched_trips: int = 0
+    dates_are_small: bool = False
 
 
 class TripStore:
@@ -44,7 +46,7 @@ class TripStore:
         self.spark = spark
         self.root = root
         self.silver = PartitionedTable(spark, f"{root}/silver", SILVER)
-        self.gold = PartitionedTable(spark, f"{root}/gold", GOLD, is_aggregate=True)
+        self.gold = PartitionedTable(spark, f"{root}/gold", GOLD)
 
     def apply(self, trips: DataFrame) -> Sequence[date]:
         """Upsert clean ``trips`` and refresh Gold, without a gate. Returns the affected dates."""
@@ -77,7 +79,7 @@ class TripStore:
         if change.dates:
             mark = {"emptied_dates": change.emptied_dates, "summary": json.dumps(summary)}
             self._ready_mark(change.folder).append([mark])
-            self._replace(change.silver, change.gold, change.emptied_dates)
+            self._replace(change)
 
     def finish_stopped_run(self, log: Callable[[dict], object] | None = None) -> dict | None:
         """Publish the change of a run that broke off, if there is one, and pass its summary to ``log`` and back.
@@ -89,7 +91,7 @@ class TripStore:
             mark = self._ready_mark(folder)
             if ready := mark.read().first():
                 silver, gold = (self.spark.read.parquet(f"{folder}/{layer}") for layer in ("silver", "gold"))
-                self._replace(silver, gold, ready.emptied_dates)
+                self._replace(StagedChange(folder, silver, gold, emptied_dates=ready.emptied_dates))
                 summary = json.loads(ready.summary)
                 if summary and log:
                     log(summary)
@@ -118,8 +120,9 @@ class TripStore:
             emptied_dates=[change.pickup_date for change in changes if change.trips_after == 0],
             incoming_trips=sum(change.incoming_trips for change in changes),
             matched_trips=sum(change.replaced_trips for change in changes),
+            dates_are_small=max(change.trips_after for change in changes) <= _TRIPS_IN_A_SMALL_DATE,
         )
 
-    def _replace(self, silver: DataFrame, gold: DataFrame, emptied_dates: Sequence[date]) -> None:
-        self.silver.replace_partitions(silver, emptied_dates)
-        self.gold.replace_partitions(gold, emptied_dates)
+    def _replace(self, change: StagedChange) -> None:
+        self.silver.replace_partitions(change.silver, change.emptied_dates, each_is_small=change.dates_are_small)
+        self.gold.replace_partitions(change.gold, change.emptied_dates, each_is_small=True)

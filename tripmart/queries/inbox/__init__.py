@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators import inbox
 from tripmart.plans.inbox_ingest import InboxArchive, ingest_inbox
 from tripmart.plans.trip_store import TripStore
-from tripmart.session import work_folder
-from tripmart.sources.dataset import on_all_cores, read_table
+from tripmart.session import on_all_cores, work_folder
+from tripmart.sources.dataset import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,20 @@ from contextlib import suppress
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.errors import NoValidTripsError
+from tripmart.clock import utc_now
+from tripmart.errors import EmptyBatchError, NoValidTripsError
 from tripmart.functions.labels import comma_joined
 from tripmart.operators.checks import layer_facts
 from tripmart.operators.cleaning import FEED_ORDER, clean_trips
+from tripmart.operators.health import health_reports
 from tripmart.operators.merges import label_upsert, prior_versions, split_by_dates
 from tripmart.operators.revisions import undone_versions
 from tripmart.plans.batch_ingest import ingest_batch, rehearse_outage
+from tripmart.plans.health_check import tables_of_store
 from tripmart.plans.journal import RunJournal
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import materialize, work_folder
-from tripmart.sources.dataset import read_table
+from tripmart.sources.dataset import read_table, table_path
 from tripmart.sources.landing import land_batches
 
 
@@ -29,7 +32,7 @@ def _ingest_every_batch(spark: SparkSession, data_dir: str) -> TripStore:
     store = _new_store(spark)
     for path in land_batches(read_table(spark, data_dir, "trip_feed"), work_folder(spark, "landing")).values():
         with suppress(NoValidTripsError):
-            ingest_batch(store, path, order_column="row_no")
+            ingest_batch(store, path, order=["row_no"])
     return store
 
 
@@ -79,12 +82,25 @@ def feed_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     store, last = _store_before_last_batch(spark, data_dir)
     for path in land_batches(last, work_folder(spark, "landing")).values():
         with suppress(NoValidTripsError):
-            rehearse_outage(store, path, order_column="row_no")
-            ingest_batch(TripStore(spark, store.root), path, order_column="row_no")
+            rehearse_outage(store, path, order=["row_no"])
+            ingest_batch(TripStore(spark, store.root), path, order=["row_no"])
     per_date = layer_facts(store.silver.read(), store.gold.read(), by=["pickup_date"])
     return per_date.select("pickup_date", "silver_rows", "silver_revenue", "gold_rows", "gold_trips", "gold_revenue")
 
 
+def ingested_site_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health report on what the ingest itself leaves behind, after taking the whole feed as one batch."""
+    store = _new_store(spark)
+    with suppress(EmptyBatchError, NoValidTripsError):
+        ingest_batch(store, table_path(data_dir, "trip_feed"), order=FEED_ORDER)
+    return health_reports(tables_of_store(store), utc_now()).select(
+        "status",
+        comma_joined("errors").alias("errors"),
+        *("batch.bronze_batch_rows", "snapshot.silver_rows", "snapshot.gold_rows", "freshness.newest_pickup_date"),
+        *("checks.checks_total", "checks.checks_passed"),
+    )
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Silver after the last batch, with each trip marked as inserted, matched or kept."""
     store, last = _store_before_last_batch(spark, data_dir)

@@ -11,7 +11,7 @@ from tripmart.operators.ordering import with_rank
 from tripmart.operators.skew import salted_join
 from tripmart.plans.report_extracts import ReportExtracts
 from tripmart.schemas import GOLD
-from tripmart.session import materialize, work_folder
+from tripmart.session import materialize, on_all_cores, work_folder
 from tripmart.sources.dataset import read_table, read_tables
 
 
@@ -47,7 +47,8 @@ def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's headline figures per month and overall, from the rounded Gold that the meter loads end with."""
-    silver = rebuild_silver(*read_tables(spark, data_dir, "meter_trips", "meter_loads"))
+    meter_rows, loads = read_tables(spark, data_dir, "meter_trips", "meter_loads")
+    silver = rebuild_silver(on_all_cores(meter_rows), loads)
     return reports.monthly_totals(rounded_daily_metrics(silver, METER_GOLD_KEY))
 
 

@@ -82,6 +82,22 @@ METER_SILVER = {
 
 METER_GOLD = {"pickup_date": "date", "pickup_location_id": "bigint"} | GOLD_METRICS
 
+INBOX_FILES = {"file_id": "bigint", "file_name": "string", "arrived_at_utc": "timestamp_ntz", "content": "string"}
+
+# A site's warning limits; null means none.
+SITE_LIMITS = {"site_id": "bigint", "max_data_age_days": "double", "max_run_age_hours": "double"}
+
+# Check results as the sites saved them. ``passed`` is text, and not always true or false.
+CHECK_RESULTS = {
+    "result_id": "bigint",
+    "site_id": "bigint",
+    "run_id": "bigint",
+    "check_name": "string",
+    "passed": "string",
+    "observed": "double",
+    "checked_at_utc": "timestamp_ntz",
+}
+
 
 def quoted(name: str) -> str:
     """Quote a column name, so that dots, spaces and backticks in it are taken literally."""

@@ -2,8 +2,9 @@
 
 import json
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -74,6 +75,24 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors while several actions use it. Lost parts are recomputed from its lineage."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    Rows with equal ``keys`` stay together. A large input already has enough splits and is never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: Schema) -> DataFrame:
     """Turn a handful of records, such as one run's summary, into a DataFrame without starting Python workers."""
     text = json.dumps(list(records), default=lambda moment: moment.isoformat())

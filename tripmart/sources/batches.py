@@ -59,14 +59,25 @@ def fingerprint(raw: DataFrame, path: str, max_bytes_hashed_whole: int = MAX_BYT
 
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     """List the name, SHA-256 and size of every file under a path or glob, hashing the files in parallel."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.sha2("content", 256).alias("source_sha256"),
-        F.col("length").alias("source_byte_count"),
+    return _whole_files(spark, path).selectExpr(
+        "file_name", "sha2(content, 256) AS source_sha256", "length AS source_byte_count"
     )
 
 
+def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of small files as inbox rows. A file arrived when it was last written; Spark skips empty ones."""
+    return _whole_files(spark, Location(spark, folder).require().path).selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        "file_name",
+        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS arrived_at_utc",
+        "make_valid_utf8(string(content)) AS content",
+    )
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).withColumn("file_name", F.substring_index("path", "/", -1))
+
+
 def _records_digest(columns: list[str]) -> Column:
     """Aggregate: a SHA-256 over the column names, the row count and two independent sums of row hashes."""
     names = sorted(columns)

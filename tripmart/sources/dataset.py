@@ -2,21 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.schemas import CHECK_RESULTS, GOLD, INBOX_FILES, METER_EXTRAS, METER_INPUT, SILVER, SITE_LIMITS, ddl
+
+_SITE = {"site_id": "bigint"}
+
+# Only ``trip_feed`` is not declared: it may have any extra columns, so it is read by the schema found in it.
+_DECLARED = {
+    "meter_trips": {"source_file": "string"} | METER_INPUT | METER_EXTRAS,
+    "meter_loads": {"load_no": "bigint", "source_file": "string", "started_at_utc": "timestamp_ntz"},
+    "inbox_files": INBOX_FILES,
+    "sites": SITE_LIMITS,
+    "stored_trips": _SITE | SILVER,
+    "stored_metrics": _SITE | GOLD,
+    "run_history": {"run_id": "bigint", **_SITE, "summary": "string"},
+    "run_attempts": {"attempt_id": "bigint", **_SITE, "run_utc": "string", "status": "string", "error_type": "string"},
+    "check_results": CHECK_RESULTS,
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Locate one input table."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table with all its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Scan one input table."""
+    reader = spark.read.schema(ddl(_DECLARED[name])) if name in _DECLARED else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
-
-    A large input already has enough splits and is never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

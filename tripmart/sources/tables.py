@@ -39,16 +39,12 @@ def _quick_listing(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table with one folder per value of a date or integer column. It expects one writer at a time.
-
-    ``is_aggregate`` says that a partition holds figures per zone rather than trips, and so always fits one file.
-    """
+    """A Parquet table with one folder per value of a date or integer column. It expects one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_column: str = "pickup_date"
-    is_aggregate: bool = False
 
     def declaring(self, extras: Schema) -> "PartitionedTable":
         """Return the same table with more declared columns. They are null in the rows that were stored without."""
@@ -80,21 +76,21 @@ class PartitionedTable:
         """Add rows without touching any stored file."""
         rows.write.partitionBy(self.partition_column).mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, emptied: Partitions = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, emptied: Partitions = (), each_is_small: bool = False) -> None:
         """Replace the partitions that ``rows`` has, empty the ``emptied`` ones and leave all others alone.
 
         Spark swaps the folders only after every task has succeeded, so ``rows`` may be derived from this table.
+        Rows are rebalanced into few files per partition, which splits a partition that is too large for one task. If
+        ``each_is_small``, opening files costs more than filling them, and the partitions are dealt out to all cores.
         """
-        writer = self._laid_out(rows).write.partitionBy(self.partition_column)
+        if each_is_small:
+            laid_out = rows.repartition(self.spark.sparkContext.defaultParallelism, self._partition())
+        else:
+            laid_out = rows.hint("rebalance", self._partition())
+        writer = laid_out.write.partitionBy(self.partition_column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         in_parallel(self.spark, *(partial(self._empty, folder) for folder in self._folders_of(emptied)))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files. Rebalancing splits one that is too large for a single task."""
-        if self.is_aggregate:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self._partition())
-        return rows.hint("rebalance", self._partition())
-
     def _empty(self, folder: str) -> None:
         """Overwrite one partition with no rows. A dynamic overwrite skips the partitions it has no rows for."""
         no_rows(self.spark, self.schema).drop(self.partition_column).write.mode("overwrite").parquet(folder)
