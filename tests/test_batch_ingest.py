@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tests.builders import RAW, arrow_table, data_files, feed, raw_trip, values, write_csv
 from tests.comparison import assert_same_rows
 from tripmart.errors import EmptyBatchError, MissingColumnsError, NoValidTripsError, QualityGateError
+from tripmart.operators.checks import CheckScope
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.metrics import daily_metrics
-from tripmart.plans.batch_ingest import ingest_batch, rehearse_outage
-from tripmart.plans.journal import RunJournal
+from tripmart.plans.batch_ingest import ingest_batch
+from tripmart.plans.recovery_drill import rehearse_outage
 from tripmart.plans.trip_store import TripStore
 
 FIRST = [raw_trip("A", fare_amount="99"), raw_trip("A"), raw_trip("B", "2024-01-03")]
@@ -36,8 +37,8 @@ def filled_store(spark, store):
 
 
 @pytest.fixture
-def journal(spark, store):
-    return RunJournal(spark, store.root)
+def journal(store):
+    return store.journal
 
 
 def _revenue_by_date(store: TripStore) -> list[tuple]:
@@ -60,7 +61,7 @@ def test_load_rerun_and_correction(store, journal, tmp_path):
     assert len(untouched) == 2 and untouched <= data_files(store.root)
 
     assert values(journal.history.read(), "source_file_name") == ["first.csv", "first.csv", "move.csv"]
-    assert [json.loads(file.read_text()) for file in data_files(journal.latest_summary.path)] == [summary]
+    assert json.loads(Path(journal.latest_summary.path).read_text()) == summary
     assert values(journal.check_results.read(), "passed") == [True] * 30
     assert values(journal.attempts.read(), "status") == ["success"] * 3
     assert not list(Path(store.root, "staging").iterdir())
@@ -93,6 +94,14 @@ def test_a_failed_check_is_saved_and_publishes_nothing(filled_store, journal, tm
     assert values(journal.check_results.read().where("NOT passed"), "observed") == [3]
 
 
+def test_checking_only_the_changed_dates_still_counts_the_whole_layers(filled_store, tmp_path):
+    gold = filled_store.gold
+    gold.replace_partitions(gold.read([date(2024, 1, 3)]).withColumn("trip_count", F.col("trip_count") + 3))
+    summary = ingest_batch(filled_store, write_csv(tmp_path / "move.csv", MOVE), scope=CheckScope.CHANGED_DATES)
+    assert (summary["silver_rows"], summary["gold_rows"], summary["quality_checks_passed"]) == (3, 3, 10)
+    assert _revenue_by_date(filled_store) == GOLD_AFTER_MOVE
+
+
 def test_a_stopped_run_is_finished_and_logged_once(filled_store, journal, tmp_path):
     move = write_csv(tmp_path / "move.csv", MOVE)
     rehearse_outage(filled_store, move)
@@ -112,6 +121,23 @@ def test_another_batch_finishes_a_stopped_run_first(filled_store, journal, tmp_p
     assert values(journal.history.read(), "source_file_name") == ["move.csv", "next.csv"]
 
 
+def test_recovery_restores_the_stored_trips_of_a_date_that_was_lost_midway(filled_store, tmp_path):
+    path = write_csv(tmp_path / "more.csv", [raw_trip("C", cab_class="van")])
+    rehearse_outage(filled_store, path)
+    filled_store.silver.replace_partitions(filled_store.silver.read([]), emptied=[date(2024, 1, 2)])
+    ingest_batch(filled_store, path)
+    stored = filled_store.silver.read_with_extras()
+    assert values(stored, "trip_id", "row_no", "cab_class") == [("A", 2, None), ("B", 3, None), ("C", None, "van")]
+
+
+def test_a_backfill_fills_both_layers_of_an_empty_store_only(spark, store):
+    trips = clean_trips(feed(spark, FIRST, MOVE))
+    store.backfill(trips)
+    assert _revenue_by_date(store) == GOLD_AFTER_MOVE
+    with pytest.raises(FileExistsError):
+        store.backfill(trips)
+
+
 def test_absent_gold_is_rebuilt_in_full(spark, store):
     store.silver.replace_partitions(clean_trips(feed(spark, FIRST)))
     store.apply(clean_trips(feed(spark, MOVE)))

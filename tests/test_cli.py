@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import METER_FILE, arrow_table, data_files, meter_row, raw_trip, values, write_csv
 from tripmart.cli import main
+from tripmart.plans.inbox_ingest import refused_files
 from tripmart.plans.trip_store import TripStore
 
 
@@ -41,11 +42,24 @@ def test_an_inbox_folder_is_ingested(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name, trip_id in (("north.csv", "A"), ("south.csv", "B"), ("notes.txt", "C")):
         write_csv(tmp_path / "inbox" / name, [raw_trip(trip_id)])
-    assert run("ingest-inbox", str(tmp_path / "inbox")) == (0, {})
-    assert values(TripStore(spark, str(tmp_path / "site")).silver.read(), "trip_id") == ["A", "B"]
+    store = TripStore(spark, str(tmp_path / "site"))
+    for new_trip_ids in (2, 0):
+        code, summary = run("ingest-inbox", str(tmp_path / "inbox"), "--check", "changed-dates")
+        assert (code, summary["bronze_batch_rows"], summary["upsert"]["new_trip_ids"]) == (0, 2, new_trip_ids)
+        assert values(store.silver.read(), "trip_id") == ["A", "B"]
+        assert values(refused_files(store).read(), "file_name") == ["notes.txt"]
+    assert run("health")[1]["status"] == "passed"
 
 
-def test_a_meter_file_is_loaded(run, tmp_path):
+def test_a_meter_file_is_loaded_and_offered_to_sql(spark, run, tmp_path):
     pq.write_table(arrow_table([meter_row()], METER_FILE), tmp_path / "cabs.parquet")
     code, entry = run("load-meter-file", str(tmp_path / "cabs.parquet"))
     assert (code, entry["status"], entry["gold_rows"]) == (0, "SUCCEEDED", 1)
+    registered = {"cabs": [], "cabs_meter": ["bronze", "silver", "gold", "check_history", "run_log"]}
+    assert run("register", "cabs") == (0, registered)
+    assert values(spark.table("cabs_meter.gold"), "pickup_location_id", "total_revenue") == [(7, 12.0)]
+
+
+def test_a_named_query_is_written_as_parquet(spark, data_dir, tmp_path):
+    assert main(["query", "top_zones", "--tables", data_dir, "--output", str(tmp_path / "result")], spark) == 0
+    assert values(spark.read.parquet(str(tmp_path / "result")), "position") == list(range(1, 11))

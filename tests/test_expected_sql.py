@@ -4,22 +4,18 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_matches_sql
-from tripmart.queries import demand, feed, health, inbox, ingest, mart, meter, quality, reports, streams
 from tripmart.queries.expected_sql import expected_sql, sql_files
+from tripmart.queries.index import named_queries
 
-_PACKAGES = (demand, feed, health, inbox, ingest, mart, meter, quality, reports, streams)
-
-CASES = [
-    *(
-        (getattr(package, name), name)
-        for package in _PACKAGES
-        for name, path in sorted(sql_files().items())
-        if package.__name__.endswith(path.parent.name) and hasattr(package, name)
-    ),
-    (ingest.feed_ingest_run, "feed_gold"),
-    (streams.stream_feed_ingest, "feed_gold"),
-]
-each_query = pytest.mark.parametrize(("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES])
+QUERIES = named_queries()
+
+# A query's statement has its name, except where two queries must end with the same table.
+STATEMENTS = {name: name for name in QUERIES if name in sql_files()}
+STATEMENTS |= {"feed_ingest_run": "feed_gold", "stream_feed_ingest": "feed_gold"}
+
+each_query = pytest.mark.parametrize(
+    ("query", "statement"), [pytest.param(QUERIES[name], statement, id=name) for name, statement in STATEMENTS.items()]
+)
 
 
 @pytest.fixture(scope="module")

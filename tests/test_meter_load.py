@@ -6,10 +6,16 @@ from datetime import UTC, date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from tests.builders import METER_FILE, arrow_table, data_files, meter_row, values
+from tests.comparison import assert_matches_sql
 from tripmart.errors import EmptyBatchError, MissingColumnsError, QualityGateError
-from tripmart.plans.meter_intake import inspect_meter_files
+from tripmart.operators.checks import CheckScope
+from tripmart.operators.meter import TRIP_KEY
+from tripmart.plans.meter_intake import LoadRequest, inspect_meter_files
 from tripmart.plans.meter_load import MeterWarehouse
+from tripmart.queries.expected_sql import expected_sql
+from tripmart.sources.dataset import read_tables
 
 FEBRUARY = [meter_row("2024-02-02 10:00"), meter_row("2024-02-02 10:00"), meter_row(tpep_pickup_datetime=None)]
 
@@ -32,10 +38,10 @@ def _extract(warehouse, name) -> list[dict]:
 
 def test_a_rerun_in_another_spelling_and_a_late_month(warehouse, tmp_path):
     started = [datetime(2024, 3, day, tzinfo=UTC) for day in (1, 2)]
-    warehouse.load_file(_file(tmp_path / "cabs_2024-02.parquet", FEBRUARY), started_at=started[0])
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "cabs_2024-02.parquet", FEBRUARY), started[0]))
     bronze_files = data_files(warehouse.bronze.path)
     respelled = dict(reversed((METER_FILE | {"passenger_count": "double", "vendorid": "int"}).items()))
-    warehouse.load_file(_file(tmp_path / "again.parquet", FEBRUARY, respelled, str.upper), started_at=started[1])
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "again.parquet", FEBRUARY, respelled, str.upper), started[1]))
     assert data_files(warehouse.bronze.path) == bronze_files
     assert values(warehouse.bronze.read(), "day(ingested_at_utc)", "source_month") == [(1, "2024-02")] * 2
     assert values(warehouse.silver.read(), "day(ingested_at_utc)", "source_month") == [(2, "")]
@@ -43,7 +49,8 @@ def test_a_rerun_in_another_spelling_and_a_late_month(warehouse, tmp_path):
     february_files = data_files(warehouse.silver.path) | data_files(warehouse.gold.path)
     warehouse.load_file(_file(tmp_path / "cabs_2024-01.parquet", [meter_row()]))
     assert february_files <= data_files(warehouse.root)
-    assert values(warehouse.run_log.read(), "bronze_rows", "silver_rows", "gold_rows") == [(2, 1, 1), (2, 1, 1), (3, 2, 2)]
+    layer_counts = values(warehouse.run_log.read(), "bronze_rows", "silver_rows", "gold_rows")
+    assert layer_counts == [(2, 1, 1), (2, 1, 1), (3, 2, 2)]
     assert warehouse.check_history.read().where("passed").count() == 24
     assert [row["pickup_date"] for row in _extract(warehouse, "daily_location_metrics")] == ["2024-01-31", "2024-02-02"]
     names = [row["check_name"] for row in _extract(warehouse, "latest_checks")]
@@ -66,12 +73,43 @@ def test_damage_on_other_dates_fails_the_load_after_saving_its_checks(warehouse,
     warehouse.load_file(_file(tmp_path / "february.parquet", FEBRUARY))
     for layer in (warehouse.silver, warehouse.gold):
         layer.append(layer.read([date(2024, 2, 2)]))
+    january = _file(tmp_path / "january.parquet", [meter_row()])
     with pytest.raises(QualityGateError, match="^2 quality check"):
-        warehouse.load_file(_file(tmp_path / "january.parquet", [meter_row()]))
+        warehouse.load_file(january)
     failed = warehouse.check_history.read().where("NOT passed")
     assert values(failed, "check_name", "observed") == [("gold_grain_unique", 1), ("trip_id_unique", 1)]
     assert warehouse.run_log.read().count() == 1
 
+    entry = MeterWarehouse(warehouse.spark, warehouse.root, CheckScope.CHANGED_DATES).load_file(january)
+    assert (entry["bronze_rows"], entry["silver_rows"], entry["gold_rows"]) == (3, 3, 3)
+
+
+def test_a_backlog_goes_on_after_failures_and_exports_only_sound_tables(warehouse, tmp_path, caplog):
+    invalid = _file(tmp_path / "invalid.parquet", [meter_row(seconds=0)])
+    absent, february = str(tmp_path / "absent.parquet"), _file(tmp_path / "february.parquet", FEBRUARY)
+    warehouse.load_backlog([LoadRequest.for_path(invalid)])
+    assert not _extract(warehouse, "latest_checks")
+    warehouse.load_backlog(map(LoadRequest.for_path, [absent, february, absent]))
+    assert values(warehouse.run_log.read(), "source_file") == [february]
+    assert [row["passed"] for row in _extract(warehouse, "latest_checks")] == ["true"] * 8
+    assert "silver_nonempty" in caplog.text and caplog.text.count("was refused") == 2
+
+
+def test_a_backfill_stores_what_the_loads_store_one_by_one(spark, warehouse, tmp_path):
+    write_awkward_tables(tmp_path)
+    tables = read_tables(spark, str(tmp_path), "meter_trips", "meter_loads")
+    warehouse.backfill(*tables)
+    lineage = ("source_record_id", "load_no", "source_file", "source_month", "ingested_at_utc")
+    layers = {
+        "meter_bronze_merge": warehouse.bronze.read().select(*lineage, *TRIP_KEY, "total_amount"),
+        "meter_silver_merge": warehouse.silver.read(),
+        "meter_ingest_run": warehouse.gold.read(),
+    }
+    for statement, layer in layers.items():
+        assert_matches_sql(layer, expected_sql(statement), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        warehouse.backfill(*tables)
+
 
 def test_files_are_judged_by_their_own_schema(spark, tmp_path):
     narrow = {name: kind for name, kind in METER_FILE.items() if name not in ("vendorid", "tip_amount")}

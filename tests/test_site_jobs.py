@@ -11,6 +11,7 @@ from tests.builders import data_files, values
 from tests.comparison import assert_same_rows
 from tripmart.operators import checks
 from tripmart.operators.drift import drift_findings
+from tripmart.operators.facts import layer_facts
 from tripmart.operators.health import SiteTables, health_reports
 from tripmart.plans.health_check import write_health_reports
 from tripmart.plans.site_quality import PublishedLayers, check_sites, repair_gold
@@ -36,7 +37,7 @@ def test_every_check_both_passes_and_fails_somewhere(tables, suite, tmp_path):
 
 def test_cleaning_checks_need_no_gold_and_fail_on_nothing(tables):
     nothing = tables.silver.where("false")
-    results = checks.run_checks(checks.layer_facts(nothing, bronze=nothing), checks.CLEANING_CHECKS)
+    results = checks.run_checks(layer_facts(nothing, bronze=nothing), checks.CLEANING_CHECKS)
     assert results.count() == 6
     assert values(results.where("NOT passed"), "check_name") == ["bronze_nonempty", "silver_nonempty"]
 
@@ -69,7 +70,8 @@ def test_reports_are_written_for_failing_sites_too_and_use_every_code(tables, tm
     statuses = [report["status"] for report in reports]
     assert set(statuses) == {"passed", "failed_validation", "snapshot_passed_latest_attempt_unknown", "refused"}
     assert not outcome.is_healthy
-    assert (outcome.failed_sites, outcome.refused_sites) == (statuses.count("failed_validation"), statuses.count("refused"))
+    assert outcome.failed_sites == statuses.count("failed_validation")
+    assert outcome.refused_sites == statuses.count("refused")
     assert {code for report in reports for code in report["warnings"] or []} == {
         *("no_duration", "run_too_old", "data_in_future", "data_too_old", "no_attempt", "stale_attempt")
     }

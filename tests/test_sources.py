@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from tests.builders import arrow_table, data_files, frame, values, write_csv
 from tests.comparison import assert_same_rows
 from tripmart.errors import EmptyBatchError, MalformedCsvError, UnsupportedFormatError
-from tripmart.queries.feed import feed_clean_trips, feed_csv_trips
+from tripmart.operators.cleaning import FEED_ORDER, clean_trips
 from tripmart.schemas import SILVER
-from tripmart.session import in_parallel, work_folder
+from tripmart.scratch import work_folder
+from tripmart.session import in_parallel
 from tripmart.sources.batches import SOURCE_ORDER, file_manifest, fingerprint, read_batch
+from tripmart.sources.catalog import register_tables
+from tripmart.sources.dataset import read_table
 from tripmart.sources.extracts import export_csv, read_csv_extract
 from tripmart.sources.filesystem import OwnFolder
-from tripmart.sources.tables import FlatTable, PartitionedTable
+from tripmart.sources.tables import FlatTable, PartitionedTable, RecordLog
 
 NUMBERED = {"pickup_date": "date", "number": "int"}
 DAYS = [date(2024, 1, day) for day in (1, 2, 3)]
@@ -88,8 +91,11 @@ def test_a_large_batch_is_identified_by_its_records(spark, tmp_path):
     assert original != digest("shifted", ("", "1"), ("2", "3"))
 
 
-def test_the_feed_survives_a_round_trip_through_csv(spark, data_dir):
-    assert_same_rows(feed_csv_trips(spark, data_dir).collect(), feed_clean_trips(spark, data_dir).select(*SILVER).collect())
+def test_the_feed_survives_a_round_trip_through_csv(spark, data_dir, tmp_path):
+    feed, path = read_table(spark, data_dir, "trip_feed"), str(tmp_path / "feed.csv")
+    export_csv(feed, FEED_ORDER, path)
+    from_csv = clean_trips(read_batch(spark, path), [SOURCE_ORDER])
+    assert_same_rows(from_csv.select(*SILVER).collect(), clean_trips(feed).select(*SILVER).collect())
 
 
 def test_replacing_partitions_leaves_the_others_untouched(spark, tmp_path):
@@ -104,14 +110,28 @@ def test_replacing_partitions_leaves_the_others_untouched(spark, tmp_path):
     assert values(table.read([None, date(1999, 1, 1)]), *NUMBERED) == [(None, 0)]
 
 
-def test_a_log_only_grows(spark, tmp_path):
-    log = FlatTable(spark, str(tmp_path / "log"), NUMBERED, "json")
+def test_a_log_only_grows_and_takes_each_entry_once(spark, tmp_path):
+    log = RecordLog(spark, str(tmp_path / "log"), NUMBERED)
     assert log.read().isEmpty()
-    for number in (1, 2):
-        log.append([{"pickup_date": DAYS[0], "number": number}])
+    for entry_id, number in (("first", 1), ("second", 2), ("first", 3)):
+        log.append(entry_id, [{"pickup_date": DAYS[0], "number": number}])
     assert values(log.read(), *NUMBERED) == [(DAYS[0], 1), (DAYS[0], 2)]
 
 
+def test_registered_tables_follow_their_folders_and_can_be_dropped_safely(spark, tmp_path):
+    root = tmp_path / "depot's tables"
+    layer, log = PartitionedTable(spark, f"{root}/layer", NUMBERED), RecordLog(spark, f"{root}/log", NUMBERED)
+    unwritten = FlatTable(spark, f"{root}/unwritten", NUMBERED)
+    for number, day in enumerate(DAYS[:2]):
+        layer.append(frame(spark, [(day, number)], NUMBERED))
+        log.append(number, [{"number": number}])
+        assert register_tables(spark, "depot", [layer, log, unwritten]) == ["layer", "log"]
+        joined = spark.sql("SELECT layer.pickup_date FROM depot.layer JOIN depot.log USING (number)")
+        assert values(joined, "pickup_date") == DAYS[: number + 1]
+    spark.sql("DROP TABLE depot.layer")
+    assert layer.read().count() == 2
+
+
 def test_an_extract_is_sorted_lossless_and_replaces_the_last(spark, many_tasks, tmp_path):
     schema = {"number": "int", "text": "string", "amount": "double"}
     texts = ["", None, " padded ", 'a,"b"', "two\r\nlines\n", "back\\slash\\", "null", "Skørvne"]

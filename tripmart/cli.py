@@ -1,4 +1,4 @@
-"""Run one job on the tables under a root folder. A job that returns a summary prints it as JSON."""
+"""Run one job. A job that returns a summary prints it as JSON."""
 
 import argparse
 import json
@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tripmart.clock import utc_now
+from tripmart.operators.checks import CheckScope
+from tripmart.operators.mart import LOOKBACK_DAYS
 from tripmart.plans.batch_ingest import ingest_batch
 from tripmart.plans.health_check import tables_of_store, write_health_reports
 from tripmart.plans.inbox_ingest import InboxArchive, ingest_inbox
@@ -14,8 +16,10 @@ from tripmart.plans.mart_build import Mart
 from tripmart.plans.meter_load import MeterWarehouse
 from tripmart.plans.report_extracts import ReportExtracts
 from tripmart.plans.trip_store import TripStore
+from tripmart.queries.index import named_queries
 from tripmart.session import build_session
 from tripmart.sources.batches import read_inbox
+from tripmart.sources.catalog import register_tables
 
 UNHEALTHY_EXIT_CODE = 2
 
@@ -24,24 +28,26 @@ Job = Callable[[SparkSession, argparse.Namespace], dict | None]
 
 def _ingest_batch(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Ingest one CSV or Parquet trip batch into Silver and Gold."""
-    return ingest_batch(TripStore(spark, options.root), options.source)
+    return ingest_batch(TripStore(spark, options.root), options.source, scope=options.check)
 
 
-def _ingest_inbox(spark: SparkSession, options: argparse.Namespace) -> None:
+def _ingest_inbox(spark: SparkSession, options: argparse.Namespace) -> dict | None:
     """Ingest and archive a folder of small CSV files, setting bad ones aside."""
     files = read_inbox(spark, options.source)
-    ingest_inbox(TripStore(spark, options.root), files)
+    summary = ingest_inbox(TripStore(spark, options.root), files, options.check)
     InboxArchive(spark, f"{options.root}/inbox_archive").add(files)
+    return summary
 
 
 def _load_meter_file(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Load one monthly meter file through Bronze, Silver and Gold."""
-    return MeterWarehouse(spark, options.root).load_file(options.source)
+    return MeterWarehouse(spark, f"{options.root}/meter", options.check).load_file(options.source)
 
 
 def _build_mart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build or refresh the serving mart from Silver, and test it."""
-    Mart(spark, f"{options.root}/mart").build(TripStore(spark, options.root).silver.read())
+    silver = TripStore(spark, options.root).silver.read()
+    Mart(spark, f"{options.root}/mart", options.check).build(silver, options.lookback_days)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -57,24 +63,50 @@ def _health(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"healthy": outcome.is_healthy, **outcome.reports.first().asDict(recursive=True)}
 
 
+def _register(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Register the stored tables in the catalog: those of trip batches in NAMESPACE, the others in NAMESPACE_meter."""
+    tables = {
+        options.namespace: [*TripStore(spark, options.root).tables(), Mart(spark, f"{options.root}/mart").table],
+        f"{options.namespace}_meter": MeterWarehouse(spark, f"{options.root}/meter").tables(),
+    }
+    return {namespace: register_tables(spark, namespace, members) for namespace, members in tables.items()}
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a named query on a folder of input tables, and write its result as Parquet or show its first rows."""
+    result = named_queries()[options.name](spark, options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
+    root = argparse.ArgumentParser(add_help=False)
+    root.add_argument("--root", required=True, help="folder of the stored tables")
+    check = argparse.ArgumentParser(add_help=False)
+    check.add_argument("--check", type=CheckScope, choices=list(CheckScope), default=CheckScope.ALL_DATES)
 
-    def add(name: str, job: Job) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--root", required=True, help="folder of the stored tables")
+    def add(name: str, job: Job, *shared_options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=shared_options, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         return command
 
-    add("ingest-batch", _ingest_batch).add_argument("source", help="a .csv or .parquet file, or folder of parts")
-    add("ingest-inbox", _ingest_inbox).add_argument("source", help="the inbox folder")
-    add("load-meter-file", _load_meter_file).add_argument("source", help="a Parquet file, or folder of parts")
-    add("build-mart", _build_mart)
-    add("export", _export)
-    health = add("health", _health)
+    add("ingest-batch", _ingest_batch, root, check).add_argument("source", help="a .csv or .parquet file or folder")
+    add("ingest-inbox", _ingest_inbox, root, check).add_argument("source", help="the inbox folder")
+    add("load-meter-file", _load_meter_file, root, check).add_argument("source", help="a Parquet file or folder")
+    add("build-mart", _build_mart, root, check).add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+    add("export", _export, root)
+    add("register", _register, root).add_argument("namespace")
+    health = add("health", _health, root)
     health.add_argument("--max-data-age-days", type=float, help="warn if the newest trip is older")
     health.add_argument("--max-run-age-hours", type=float, help="warn if the latest success is older")
+    query = add("query", _query)
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--tables", required=True, help="folder of the input tables")
+    query.add_argument("--output", help="new folder for the result")
     return parser
 
 

@@ -2,6 +2,9 @@
 
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -17,6 +20,11 @@ def utc_wall_clock(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None)
 
 
+def utc_literal(moment: datetime) -> Column:
+    """Return ``utc_wall_clock(moment)`` as a column. A plain literal would pass through the session's time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{utc_wall_clock(moment).isoformat()}'")
+
+
 def rising_id(moment: datetime) -> int:
     """Return an id that is greater for later moments: the microseconds since 1970."""
     return (moment - _EPOCH) // timedelta(microseconds=1)

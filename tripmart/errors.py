@@ -3,15 +3,19 @@
 from collections.abc import Iterable, Mapping
 
 
-class UnsupportedFormatError(ValueError):
+class RefusedInputError(ValueError):
+    """An input is unusable. Jobs raise this before they change any layer."""
+
+
+class UnsupportedFormatError(RefusedInputError):
     """The path's suffix names no format that can be ingested."""
 
 
-class MalformedCsvError(ValueError):
+class MalformedCsvError(RefusedInputError):
     """A CSV input has an unclosed quote, or a record with more fields than its header."""
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(RefusedInputError):
     """An input lacks required columns, which ``missing`` lists in sorted order."""
 
     def __init__(self, missing: Iterable[str]):
@@ -19,11 +23,11 @@ class MissingColumnsError(ValueError):
         super().__init__(f"input lacks required columns: {', '.join(self.missing)}")
 
 
-class EmptyBatchError(ValueError):
+class EmptyBatchError(RefusedInputError):
     """An input has no rows."""
 
 
-class NoValidTripsError(ValueError):
+class NoValidTripsError(RefusedInputError):
     """An input has ``raw_rows`` rows, and none of them is a valid trip."""
 
     def __init__(self, raw_rows: int):

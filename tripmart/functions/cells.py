@@ -5,11 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NOT_WHITE_SPACE = r"\P{IsWhite_Space}"
+
 # Spark's casts also take forms such as "2024-1", "10:15" and "1.5d", so text is matched before it is cast.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE_AND_MINUTE = rf"{_DATE}[ T](?:[01]\d|2[0-3]):[0-5]\d"
 _WALL_CLOCK = rf"\A *{_DATE_AND_MINUTE}(?::[0-5]\d(?:\.\d{{1,6}})?)? *\z"
-_INSTANT = rf"\A({_DATE_AND_MINUTE}(?::[0-5]\d(?:\.\d+)?)?)(?:Z|([+-](?:[01]\d|2[0-3]))(?::?([0-5]\d))?)\z"
+_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
+_ZONE_OF_INSTANT = rf"\A{_DATE_AND_MINUTE}(?::[0-5]\d(?:\.\d+)?)?({_ZONE})\z"
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
@@ -21,7 +24,7 @@ def finite(value: Column | str) -> Column:
 
 def has_text(text: Column) -> Column:
     """Test for any character other than Unicode white space."""
-    return text.rlike(r"\P{IsWhite_Space}")
+    return text.rlike(NOT_WHITE_SPACE)
 
 
 def parse_number(text: Column) -> Column:
@@ -41,9 +44,11 @@ def parse_wall_clock(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO date and time that ends in ``Z`` or an offset, and return what a UTC clock showed."""
-    local, hours, minutes = (F.regexp_extract(text, _INSTANT, group) for group in (1, 2, 3))
-    offset = F.concat(hours, F.lit(":"), F.lpad(minutes, 2, "0")).try_cast("interval hour to minute")
-    return local.try_cast("timestamp_ntz") - F.when(hours != "", offset).otherwise(F.expr("INTERVAL 0 MINUTES"))
+    zone = F.regexp_extract(text, _ZONE_OF_INSTANT, 1)
+    local = F.left(text, F.length(text) - F.length(zone)).try_cast("timestamp_ntz")
+    minutes = F.when(F.length(zone) > 3, F.right(zone, F.lit(2))).otherwise("00")
+    offset = F.when(zone == "Z", "00:00").otherwise(F.concat(F.left(zone, F.lit(3)), F.lit(":"), minutes))
+    return local - offset.try_cast("interval hour to minute")
 
 
 def parse_flag(text: Column) -> Column:

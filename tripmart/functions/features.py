@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmart.schemas import TRIP_FEATURES
+
 # The morning and evening rush hours, on every day of the week.
 PEAK_HOURS = (7, 8, 9, 16, 17, 18, 19)
 
@@ -42,14 +44,19 @@ def hour_start(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def trip_features() -> dict[str, Column]:
-    """Return Silver's derived columns, for ``withColumns`` on typed trips. A trip belongs to its pickup's date."""
+def time_features() -> dict[str, Column]:
+    """Return the columns that a trip's two times decide, for ``withColumns``. A trip belongs to its pickup's date."""
     pickup = F.col("pickup_datetime")
     hour = F.hour(pickup)
     return {
         "trip_minutes": trip_minutes(pickup, F.col("dropoff_datetime")),
-        "revenue": revenue(F.col("fare_amount"), F.col("tip_amount")),
         "pickup_date": pickup.cast("date"),
         "pickup_hour": hour,
         "is_peak": is_peak(hour),
     }
+
+
+def trip_features() -> dict[str, Column]:
+    """Return all of Silver's derived columns in their declared order, for ``withColumns`` on typed trips."""
+    features = time_features() | {"revenue": revenue(F.col("fare_amount"), F.col("tip_amount"))}
+    return {name: features[name] for name in TRIP_FEATURES}

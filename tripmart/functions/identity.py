@@ -27,6 +27,18 @@ def key_hash(columns: Iterable[str]) -> Column:
     return F.sha2(F.concat_ws(_KEY_SEPARATOR, *parts), 256)
 
 
+def rows_digest(columns: Iterable[str]) -> Column:
+    """Aggregate: a SHA-256 over the column names, the row count and two independent sums of row hashes.
+
+    Sums can be taken by many tasks at once, and don't depend on how the rows are split or ordered.
+    """
+    names = sorted(columns)
+    # xxhash64 skips nulls, so each cell is paired with whether it is null.
+    cells = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in names)
+    sums = (F.expr(f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(28,0)))") for seed in (1, 2))
+    return F.sha2(F.concat_ws(",", F.lit(",".join(names)), F.count("*"), *sums), 256)
+
+
 def source_month(path: Column) -> Column:
     """Find the month that a file's path names; empty if it names none."""
     return F.regexp_extract(path, _MONTH_IN_PATH, 0)

@@ -1,24 +1,30 @@
-"""Turn named conditions into the labels that verdicts and findings carry."""
+"""Turn tables of named SQL conditions into the labels that verdicts and findings carry."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Conditions = Mapping[str, str]
 
-def first_that_applies(conditions: Mapping[str, Column]) -> Column:
-    """Name the first condition that is true; null if none is."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 
+def first_that_applies(conditions: Conditions, otherwise: str | None = None) -> Column:
+    """Name the first condition that is true, or give ``otherwise`` if none is."""
+    cases = [f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items()]
+    if otherwise is not None:
+        cases.append(f"ELSE '{otherwise}'")
+    return F.expr(f"CASE {' '.join(cases)} END")
 
-def first_broken(rules: Mapping[str, Column]) -> Column:
-    """Name the first rule that is false or unknown; null if all hold."""
-    return first_that_applies({name: ~rule.eqNullSafe(True) for name, rule in rules.items()})
 
+def first_broken(rules: Conditions, otherwise: str | None = None) -> Column:
+    """Name the first rule that is false or unknown, or give ``otherwise`` if all hold."""
+    return first_that_applies({name: f"({rule}) IS NOT TRUE" for name, rule in rules.items()}, otherwise)
 
-def all_that_apply(conditions: Mapping[str, Column]) -> Column:
+
+def all_that_apply(conditions: Conditions) -> Column:
     """List the names of the true conditions, sorted."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    names = ", ".join(f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
+    return F.expr(f"array_compact(CAST(array({names}) AS array<string>))")
 
 
 def comma_joined(labels: Column | str) -> Column:

@@ -1,17 +1,23 @@
 """Demand per pickup location: a forecast of daily trips, and clusters of locations with a similar day."""
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.features import iso_weekday
 from tripmart.operators.demand import LOCATION, daily_trips
-from tripmart.session import cut_lineage, in_parallel
+from tripmart.scratch import cut_lineage
+from tripmart.session import in_parallel
 
 _HOURS = range(24)
+_WEEKDAYS = range(1, 8)
+
+# Centres that move less than this have settled. It isn't 0, since the order of summing may differ between steps.
+_SETTLED_DISTANCE = 1e-9
 
 # A day whose citywide trips are further than this share from its weekday's median, as in a storm, is not typical.
 _TYPICAL_DEVIATION = 0.2
@@ -48,10 +54,8 @@ def forecast_demand(trips: DataFrame, learn_from: date, forecast_from: date, day
     learn_to, forecast_to = forecast_from - timedelta(1), forecast_from + timedelta(days - 1)
     daily = cut_lineage(daily_trips(trips.where(F.col("pickup_date").between(learn_from, forecast_to))))
     history = daily.where(F.col("pickup_date") <= learn_to)
-    own = history.groupBy(LOCATION).agg(
-        F.sum("trip_count").alias("all_trips"),
-        F.array(*(F.sum(F.when(iso_weekday("pickup_date") == day, F.col("trip_count"))) for day in range(1, 8))).alias("week"),
-    )
+    per_weekday = (F.sum(F.when(iso_weekday("pickup_date") == day, F.col("trip_count"))) for day in _WEEKDAYS)
+    own = history.groupBy(LOCATION).agg(F.sum("trip_count").alias("all_trips"), F.array(*per_weekday).alias("week"))
     overall_share = F.col("all_trips") / history.agg(F.sum("trip_count")).scalar()
     calendar = (
         own.select(LOCATION, "week", overall_share.alias("share"), _each_day(forecast_from, forecast_to))
@@ -69,16 +73,16 @@ def forecast_demand(trips: DataFrame, learn_from: date, forecast_from: date, day
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
-    """Run k-means to convergence from several starts, and label the profiles by the best run that fills its clusters."""
+    """Run k-means from several starts until it settles, and label by the best run that fills its clusters."""
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters < 2:
         return profiles.withColumn("label", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
 
-    def fit(seed: int):
-        return lambda: KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000, predictionCol="label").fit(vectors)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, tol=_SETTLED_DISTANCE, maxIter=1000, predictionCol="label").fit(vectors)
 
-    models = in_parallel(profiles.sparkSession, *map(fit, range(starts)))
+    models = in_parallel(profiles.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     by_cost = sorted(models, key=lambda model: model.summary.trainingCost)
     filled = (model for model in by_cost if sum(size > 0 for size in model.summary.clusterSizes) == clusters)
     return next(filled, by_cost[0]).transform(vectors).drop("features")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.skew import join_matching_nulls
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ _PAIRS = tuple(combinations_with_replacement(range(len(_VARIABLES)), 2))
 
 @dataclass(frozen=True)
 class Tariff:
-    """A fitted tariff with its held-out error. Without training rows there is no fit, and without test rows no error."""
+    """A fitted tariff with its held-out error. The fit needs training rows, and the error test rows."""
 
     train_rows: int
     test_rows: int

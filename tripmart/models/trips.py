@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.features import iso_weekday
 from tripmart.models.effects import fit_effects
 from tripmart.models.tariff import PLAUSIBLE_UP_TO
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 # Below this many miles, distance says nothing more about a trip's minutes.
 _SHORTEST_MILES = 0.25
@@ -19,7 +19,8 @@ def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
 
     The model is multiplicative: a trip's pace depends on its length, on the hour and kind of day, and on both zones.
     """
-    plausible = trips.where(" AND ".join(f"{name} <= {PLAUSIBLE_UP_TO[name]}" for name in ("trip_distance", "trip_minutes")))
+    limits = (f"{name} <= {PLAUSIBLE_UP_TO[name]}" for name in ("trip_distance", "trip_minutes"))
+    plausible = trips.where(" AND ".join(limits))
     needed = ("trip_id", "trip_minutes", "trip_distance", "pickup_zone", "dropoff_zone", "pickup_date", "pickup_hour")
     stored = materialize(plausible.select(*needed), "timed-trips")
     miles = F.greatest("trip_distance", F.lit(_SHORTEST_MILES))

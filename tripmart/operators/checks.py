@@ -1,21 +1,12 @@
-"""Data-quality checks, declared over facts that are measured once per layer.
+"""Data-quality checks. Each is declared over the facts that ``layer_facts`` measures, overall or per site."""
 
-``layer_facts`` yields one row of counts and sums, overall or per group such as a site. A ``Check`` turns that row
-into a result. Catalyst prunes the facts that a suite doesn't mention, and with them the columns they would read.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tripmart.errors import QualityGateError
-from tripmart.operators.merges import union_batches
-from tripmart.schemas import GOLD_METRICS
-
-ZONES = ("pickup_zone", "dropoff_zone")
-LOCATIONS = ("pickup_location_id", "dropoff_location_id")
 
 # Two revenue totals agree within this share of the larger one, or of 1 if both are smaller.
 REVENUE_TOLERANCE = 1e-8
@@ -26,6 +17,17 @@ def revenues_agree(one: str, other: str) -> str:
     return f"abs({one} - {other}) <= {REVENUE_TOLERANCE} * greatest(1, abs({one}), abs({other}))"
 
 
+class CheckScope(StrEnum):
+    """How much of the stored layers a load checks.
+
+    Checking all dates also catches damage done since the last load, at a cost that grows with the whole history.
+    Checking the changed dates costs only as much as the load, and leaves the rest to the health report.
+    """
+
+    ALL_DATES = "all-dates"
+    CHANGED_DATES = "changed-dates"
+
+
 @dataclass(frozen=True)
 class Check:
     """A named observation, as SQL over the facts. It passes when it observes 0, unless ``passes`` says otherwise."""
@@ -91,88 +93,6 @@ MART_TESTS = (
 )
 
 
-def duplicate_keys(rows: DataFrame, keys: Sequence[str], *extra_aggregates: Column) -> DataFrame:
-    """List the keys that occur more than once, with ``row_count`` and ``surplus_rows``. Null keys match each other."""
-    copies = F.count("*")
-    counted = rows.groupBy(*keys).agg(copies.alias("row_count"), (copies - 1).alias("surplus_rows"), *extra_aggregates)
-    return counted.where("row_count > 1")
-
-
-def _measure(rows: DataFrame, by: Sequence[str], facts: Mapping[str, str]) -> DataFrame:
-    return rows.groupBy(*by).agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in facts.items()))
-
-
-def _is_finite(column: str) -> str:
-    return f"abs(double({column})) < double('Infinity')"
-
-
-def _silver_facts(silver: DataFrame, by: Sequence[str], zones: Sequence[str]) -> list[DataFrame]:
-    pickup_zone, dropoff_zone = zones
-    cells = {
-        "silver_rows": "count(*)",
-        "silver_revenue": f"sum(if({_is_finite('revenue')}, revenue, 0))",
-        "null_trip_ids": "count_if(trip_id IS NULL)",
-        "null_pickup_times": "count_if(pickup_datetime IS NULL)",
-        "null_pickup_zones": f"count_if({pickup_zone} IS NULL)",
-        "null_dropoff_zones": f"count_if({dropoff_zone} IS NULL)",
-        "rows_lacking_a_zone": f"count_if({pickup_zone} IS NULL OR {dropoff_zone} IS NULL)",
-        "nonpositive_distances": "count_if(trip_distance <= 0)",
-        "unknown_distances": "count_if(trip_distance IS NULL OR isnan(trip_distance))",
-        "nonpositive_durations": "count_if(trip_minutes <= 0)",
-        "unknown_durations": "count_if(trip_minutes IS NULL OR isnan(trip_minutes))",
-        "newest_pickup": "max(pickup_datetime)",
-    }
-    keys = {
-        "repeated_trip_ids": "count(*)",
-        "repeated_non_null_trip_ids": "count(trip_id)",
-        "surplus_trip_rows": "sum(surplus_rows)",
-    }
-    return [_measure(silver, by, cells), _measure(duplicate_keys(silver, [*by, "trip_id"]), by, keys)]
-
-
-def _gold_facts(gold: DataFrame, by: Sequence[str], zone: str) -> list[DataFrame]:
-    cells = {
-        "gold_rows": "count(*)",
-        "gold_trips": "sum(trip_count)",
-        "gold_revenue": f"sum(if({_is_finite('total_revenue')}, total_revenue, 0))",
-        "null_gold_dates": "count_if(pickup_date IS NULL)",
-        "null_gold_zones": f"count_if({zone} IS NULL)",
-        "null_trip_counts": "count_if(trip_count IS NULL)",
-        "negative_trip_counts": "count_if(trip_count < 0)",
-        "nonfinite_metrics": " + ".join(f"count_if(({_is_finite(name)}) IS NOT TRUE)" for name in GOLD_METRICS),
-    }
-    keys = {"repeated_gold_keys": "count(*)", "surplus_gold_rows": "sum(surplus_rows)"}
-    grain = list(dict.fromkeys([*by, "pickup_date", zone]))
-    return [_measure(gold, by, cells), _measure(duplicate_keys(gold, grain), by, keys)]
-
-
-def layer_facts(
-    silver: DataFrame,
-    gold: DataFrame | None = None,
-    bronze: DataFrame | None = None,
-    by: Sequence[str] = (),
-    zones: Sequence[str] = ZONES,
-) -> DataFrame:
-    """Measure the layers: one row overall, or one per value of ``by`` that any layer has. Empty sums are 0.
-
-    Each part is aggregated by itself, and the small results are stacked and added up, which needs no join.
-    """
-    parts = _silver_facts(silver, by, zones)
-    if gold is not None:
-        parts += _gold_facts(gold, by, zones[0])
-    if bronze is not None:
-        parts.append(_measure(bronze, by, {"bronze_rows": "count(*)"}))
-    stacked = union_batches(*parts)
-    totals = {name: f"coalesce(sum({name}), 0)" for name in stacked.columns if name not in by}
-    return _measure(stacked, by, totals | {"newest_pickup": "max(newest_pickup)"})
-
-
-def site_facts(sites: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Add the facts of its own layers to every row of ``sites``. A site without rows has empty layers."""
-    facts = layer_facts(silver, gold, by=["site_id"])
-    return sites.join(facts, "site_id", "left").fillna(0, facts.columns)
-
-
 def run_checks(
     facts: DataFrame, checks: Iterable[Check], keep: Sequence[str] = (), observed_type: str = "double"
 ) -> DataFrame:

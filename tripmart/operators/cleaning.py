@@ -1,11 +1,11 @@
 """From raw trip batches to Silver: type the cells, reject invalid rows and keep the last version of each trip."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.cells import convert, finite, has_text
+from tripmart.functions.cells import NOT_WHITE_SPACE, convert, finite
 from tripmart.functions.features import trip_features
 from tripmart.functions.labels import first_broken
 from tripmart.operators.columns import require_columns
@@ -20,7 +20,7 @@ def typed_cell(name: str, cell: Column, found: str = "string") -> Column:
     """Type a cell of the required column ``name``. Bad and non-finite values become null; text stays verbatim."""
     wanted = TRIP_INPUT[name]
     if wanted == "string":
-        return cell.cast(wanted)
+        return cell if found == wanted else cell.cast(wanted)
     value = convert(cell, found, wanted)
     return finite(value) if wanted == "double" and found != "string" else value
 
@@ -31,22 +31,25 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: typed_cell(name, F.col(name), found[name]) for name in TRIP_INPUT})
 
 
-def rejection_reason(cell: Callable[[str], Column] = F.col) -> Column:
-    """Name the first rule that a typed row breaks; null for a valid row. ``cell`` looks up the row's values.
+def validity_rules(row: str = "") -> dict[str, str]:
+    """Return what a valid typed row must satisfy, each rule under the name of its breach.
 
-    There are no upper limits, and passengers and tip may be anything.
+    There are no upper limits, and passengers and tip may be anything. ``row`` goes before every column name, so that
+    the rules can also be applied to the fields of a struct.
     """
-    pickup, dropoff = cell("pickup_datetime"), cell("dropoff_datetime")
-    return first_broken(
-        {
-            "missing_id": has_text(cell("trip_id")),
-            "bad_time": pickup.isNotNull() & dropoff.isNotNull(),
-            "missing_zone": cell("pickup_zone").isNotNull() & cell("dropoff_zone").isNotNull(),
-            "bad_duration": dropoff > pickup,
-            "bad_distance": cell("trip_distance") > 0,
-            "bad_fare": cell("fare_amount") >= 0,
-        }
-    )
+    return {
+        "missing_id": f"{row}trip_id RLIKE r'{NOT_WHITE_SPACE}'",
+        "bad_time": f"{row}pickup_datetime IS NOT NULL AND {row}dropoff_datetime IS NOT NULL",
+        "missing_zone": f"{row}pickup_zone IS NOT NULL AND {row}dropoff_zone IS NOT NULL",
+        "bad_duration": f"{row}dropoff_datetime > {row}pickup_datetime",
+        "bad_distance": f"{row}trip_distance > 0",
+        "bad_fare": f"{row}fare_amount >= 0",
+    }
+
+
+def rejection_reason() -> Column:
+    """Name the first rule that a typed row breaks; null for a valid row."""
+    return first_broken(validity_rules())
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tripmart.errors import MissingColumnsError
+from tripmart.schemas import Schema, quoted
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -18,3 +19,12 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 def resolve_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Put all column names in lower case, then require the lower-case ``names``."""
     return require_columns(rows.toDF(*(name.lower() for name in rows.columns)), names)
+
+
+def conform_extras(rows: DataFrame, declared: Schema) -> DataFrame:
+    """Give every column a lower-case name and its declared type, or else make it text.
+
+    Files of one table must agree on their columns, while batches may spell or type an extra column as they like.
+    """
+    conformed = {name: (declared.get(name.lower(), "string"), quoted(name.lower())) for name in rows.columns}
+    return rows.selectExpr(*(f"try_cast({quoted(name)} AS {kind}) AS {to}" for name, (kind, to) in conformed.items()))

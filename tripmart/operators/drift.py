@@ -13,6 +13,14 @@ from tripmart.operators.skew import salted_join
 SITE_GOLD_KEY = ("site_id", *GOLD_KEY)
 _SITE_DATE = ("site_id", "pickup_date")
 
+_FINDINGS = {
+    "missing_in_gold": "gold_rows = 0",
+    "missing_in_silver": "silver_trips = 0",
+    "duplicated": "gold_rows > 1",
+    "count_differs": "gold_trips != silver_trips",
+    "revenue_differs": f"NOT {revenues_agree('gold_revenue', 'silver_revenue')}",
+}
+
 
 def drift_findings(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Compare the layers per site, date and zone, and name the first thing wrong with each key that differs.
@@ -30,17 +38,9 @@ def drift_findings(silver: DataFrame, gold: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(finite("revenue"))).alias("silver_revenue"),
         F.zeroifnull(F.sum(finite("total_revenue"))).alias("gold_revenue"),
     )
-    finding = first_that_applies(
-        {
-            "missing_in_gold": F.expr("gold_rows = 0"),
-            "missing_in_silver": F.expr("silver_trips = 0"),
-            "duplicated": F.expr("gold_rows > 1"),
-            "count_differs": F.expr("gold_trips != silver_trips"),
-            "revenue_differs": ~F.expr(revenues_agree("gold_revenue", "silver_revenue")),
-        }
-    )
     figures = [name for name in compared.columns if name not in SITE_GOLD_KEY]
-    return compared.select(*SITE_GOLD_KEY, finding.alias("finding"), *figures).where("finding IS NOT NULL")
+    judged = compared.select(*SITE_GOLD_KEY, first_that_applies(_FINDINGS).alias("finding"), *figures)
+    return judged.where("finding IS NOT NULL")
 
 
 def repaired_gold(silver: DataFrame, gold: DataFrame, findings: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import cut_lineage, materialize, on_all_cores
+from tripmart.scratch import cut_lineage, materialize
+from tripmart.session import on_all_cores
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -29,10 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         for end in ("source", "target"):
             edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        between = edges.where("source != target")
-        edges = materialize(
-            between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct(), "edges"
-        )
+        undirected = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        edges = materialize(undirected.where("source != target").distinct(), "edges")
         if edges.isEmpty():
             break
     components = merges.pop()

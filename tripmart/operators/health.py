@@ -11,13 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.clock import utc_wall_clock
+from tripmart.clock import utc_literal
 from tripmart.functions.features import elapsed_seconds
-from tripmart.functions.labels import all_that_apply, first_that_applies
+from tripmart.functions.labels import Conditions, all_that_apply, first_that_applies
 from tripmart.operators.check_history import latest_run_totals
-from tripmart.operators.checks import site_facts
+from tripmart.operators.facts import site_facts
 from tripmart.operators.rows import latest_per_key
-from tripmart.operators.run_records import is_broken_attempt, parse_attempts, parse_summaries
+from tripmart.operators.run_records import HAS_BROKEN_LIMIT, IS_BROKEN_ATTEMPT, parse_attempts, parse_summaries
 
 FAILED = "failed_validation"
 REFUSED = "refused"
@@ -51,20 +51,10 @@ def _latest_attempts(attempts: DataFrame) -> DataFrame:
     return parse_attempts(latest_per_key(attempts, ["site_id"], ["attempt_id"]))
 
 
-def _clock(now: datetime) -> Column:
-    return F.lit(utc_wall_clock(now).isoformat()).cast("timestamp_ntz")
-
-
-def _section(*figures: Column | str, errors: dict[str, str], warnings: dict[str, str] | None = None) -> Column:
-    """Build a section from its figures and the SQL condition of each code."""
-
-    def codes(conditions: dict[str, str] | None) -> Column:
-        if not conditions:
-            return F.array().cast("array<string>")
-        return all_that_apply({code: F.expr(condition) for code, condition in conditions.items()})
-
-    columns = (F.expr(figure) if isinstance(figure, str) else figure for figure in figures)
-    return F.struct(*columns, codes(errors).alias("errors"), codes(warnings).alias("warnings"))
+def _section(*figures: str, errors: Conditions, warnings: Conditions | None = None) -> Column:
+    """Build a section from the SQL of its figures and the condition of each code."""
+    codes = all_that_apply(errors).alias("errors"), all_that_apply(warnings or {}).alias("warnings")
+    return F.struct(*map(F.expr, figures), *codes)
 
 
 def _only_if(condition: str, **figures: str) -> list[str]:
@@ -72,15 +62,16 @@ def _only_if(condition: str, **figures: str) -> list[str]:
 
 
 def _run_age_hours(now: datetime) -> Column:
-    return F.bround(elapsed_seconds(F.col("summary.run_utc"), _clock(now)) / 3600, 3).cast("double")
+    return F.bround(elapsed_seconds(F.col("summary.run_utc"), utc_literal(now)) / 3600, 3).cast("double")
 
 
 def _batch_section() -> Column:
+    counts = ("bronze_batch_rows", "valid_trips", "filtered_rows", "silver_rows", "gold_rows")
     return _section(
         "run_id",
         "run_age_hours",
         "bround(summary.duration_seconds, 3) AS duration_seconds",
-        *(f"summary.{name}" for name in ("bronze_batch_rows", "valid_trips", "filtered_rows", "silver_rows", "gold_rows")),
+        *(f"summary.{name}" for name in counts),
         errors={
             "no_summary": "run_id IS NULL",
             "invalid_summary": "run_id IS NOT NULL AND summary IS NULL",
@@ -119,7 +110,8 @@ def _snapshot_section() -> Column:
 
 def _data_age_days(now: datetime) -> Column:
     """Count calendar days, since pickups have no zone. A site with a null pickup time has no age."""
-    return F.when(F.col("null_pickup_times") == 0, F.datediff(_clock(now).cast("date"), F.expr("date(newest_pickup)")))
+    age_days = F.datediff(utc_literal(now).cast("date"), F.expr("date(newest_pickup)"))
+    return F.when(F.expr("null_pickup_times = 0"), age_days)
 
 
 def _freshness_section() -> Column:
@@ -146,15 +138,13 @@ def _checks_section() -> Column:
 
 
 def _attempt_state() -> Column:
-    state = first_that_applies(
-        {
-            "not_recorded": F.col("attempt_id").isNull(),
-            "invalid": is_broken_attempt(),
-            "failed": F.col("status") == "failed",
-            "stale": F.col("attempt_utc") < F.col("summary.run_utc"),
-        }
-    )
-    return F.ifnull(state, F.lit("fresh"))
+    states = {
+        "not_recorded": "attempt_id IS NULL",
+        "invalid": IS_BROKEN_ATTEMPT,
+        "failed": "status = 'failed'",
+        "stale": "attempt_utc < summary.run_utc",
+    }
+    return first_that_applies(states, otherwise="fresh")
 
 
 def _attempt_section() -> Column:
@@ -186,7 +176,8 @@ def snapshot_audit(sites: DataFrame, silver: DataFrame, gold: DataFrame, history
 def data_freshness(sites: DataFrame, silver: DataFrame, now: datetime) -> DataFrame:
     """Measure the age of the newest trip of each site that has trips, against the site's optional limit."""
     pickups = silver.groupBy("site_id").agg(
-        F.max("pickup_datetime").alias("newest_pickup"), F.expr("count_if(pickup_datetime IS NULL) AS null_pickup_times")
+        F.max("pickup_datetime").alias("newest_pickup"),
+        F.expr("count_if(pickup_datetime IS NULL) AS null_pickup_times"),
     )
     return _alone(sites.join(pickups, "site_id").withColumn("age_days", _data_age_days(now)), _freshness_section())
 
@@ -226,19 +217,16 @@ def health_reports(tables: SiteTables, now: datetime) -> DataFrame:
     def gathered(codes: str) -> Column:
         return F.sort_array(F.flatten(F.array_compact(F.array(*(f"{name}.{codes}" for name in sections)))))
 
-    unusable = "max_data_age_days < 0 OR max_run_age_hours < 0 OR exists(errors, code -> startswith(code, 'invalid_'))"
-    status = first_that_applies(
-        {
-            REFUSED: F.expr(unusable),
-            FAILED: F.array_size("errors") > 0,
-            "passed": F.col("attempt.state") == "fresh",
-            "snapshot_passed_latest_attempt_unknown": F.lit(True),
-        }
-    )
+    statuses = {
+        REFUSED: f"{HAS_BROKEN_LIMIT} OR exists(errors, code -> startswith(code, 'invalid_'))",
+        FAILED: "size(errors) > 0",
+        "passed": "attempt.state = 'fresh'",
+    }
+    status = first_that_applies(statuses, otherwise="snapshot_passed_latest_attempt_unknown")
     judged = (
         per_site.withColumns(sections)
         .withColumns({"errors": gathered("errors"), "warnings": gathered("warnings")})
-        .withColumns({"status": status, "generated_utc": _clock(now)})
+        .withColumns({"status": status, "generated_utc": utc_literal(now)})
     )
     details = _only_if(f"status != '{REFUSED}'", **{name: name for name in ("errors", "warnings", *sections)})
     return judged.selectExpr("site_id", "generated_utc", "status", *details)

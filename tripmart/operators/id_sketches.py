@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.cells import has_text
 
-SKETCHES = {"batch_no": "bigint", "raw_rows": "bigint", "id_sketch": "binary"}
-
 # 2 ** 14 registers: 16 KB a sketch, with a standard error of about 0.8 percent.
 _LOG_REGISTERS = 14
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tripmart.functions import csv_text
 from tripmart.functions.identity import archive_name
 from tripmart.functions.labels import comma_joined, first_that_applies
-from tripmart.operators.cleaning import rejection_reason, typed_cell
+from tripmart.operators.cleaning import typed_cell, validity_rules
 from tripmart.operators.rows import first_per_key
 from tripmart.operators.skew import salted_join
 from tripmart.schemas import TRIP_INPUT
-from tripmart.session import cut_lineage
+from tripmart.scratch import cut_lineage
 
 # The headers that become columns of their own. Cells under any other header are kept in the map ``other_cells``.
 TEXT_COLUMNS = (*TRIP_INPUT, "payment_type", "note", "cab_class")
@@ -32,11 +32,21 @@ VERDICTS = {
     "valid_trips": "bigint",
 }
 
-_NOT_VALIDATED = ("passenger_count", "tip_amount")
+IS_ADMITTED = "verdict = 'admitted'"
+
+_IS_CSV = "endswith(lower(file_name), '.csv')"
 
+# The reasons to refuse a parsed file. The first that applies is its verdict.
+_REFUSALS = {
+    "not_found": "content IS NULL",
+    "unsupported_type": f"NOT {_IS_CSV}",
+    "malformed": "NOT quotes_closed OR exists(records, fields -> size(fields) > size(header))",
+    "empty": "record_count = 0",
+    "missing_columns": "missing != ''",
+    "no_valid_trips": "valid_trips = 0",
+}
 
-def _is_csv() -> Column:
-    return F.lower("file_name").endswith(".csv")
+_NOT_VALIDATED = ("passenger_count", "tip_amount")
 
 
 def _cell(fields: Column, name: str) -> Column:
@@ -48,7 +58,7 @@ def _parse(files: DataFrame) -> DataFrame:
     lines = F.col("lines")
     slots = ", ".join(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in TEXT_COLUMNS)
     return (
-        files.withColumn("text", F.when(_is_csv(), csv_text.without_byte_order_mark(F.col("content"))))
+        files.withColumn("text", F.when(F.expr(_IS_CSV), csv_text.without_byte_order_mark(F.col("content"))))
         .withColumn("lines", csv_text.split_records(F.col("text")))
         .withColumns(
             {
@@ -62,13 +72,14 @@ def _parse(files: DataFrame) -> DataFrame:
     )
 
 
-def _valid_trip_count() -> Column:
+def _with_valid_trip_count(parsed: DataFrame) -> DataFrame:
     def typed(fields: Column) -> Column:
         validated = (name for name in TRIP_INPUT if name not in _NOT_VALIDATED)
         return F.struct(*(typed_cell(name, _cell(fields, name)).alias(name) for name in validated))
 
-    valid = F.filter(F.transform("records", typed), lambda trip: rejection_reason(trip.getField).isNull())
-    return F.array_size(F.array_distinct(valid["trip_id"]))
+    is_valid = " AND ".join(validity_rules("trip.").values())
+    count = F.expr(f"bigint(array_size(array_distinct(filter(trips, trip -> {is_valid}).trip_id)))")
+    return parsed.withColumn("trips", F.transform("records", typed)).withColumn("valid_trips", count)
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -76,24 +87,13 @@ def judge_files(files: DataFrame) -> DataFrame:
 
     Returns the columns of ``VERDICTS``, and the parsed content that ``admitted_records`` unpacks.
     """
-    measured = _parse(files).withColumns(
+    measured = _with_valid_trip_count(_parse(files)).withColumns(
         {
-            "record_count": F.array_size("records").cast("bigint"),
-            "valid_trips": _valid_trip_count().cast("bigint"),
+            "record_count": F.expr("bigint(array_size(records))"),
             "missing": comma_joined(F.array_except(F.lit(sorted(TRIP_INPUT)), "header")),
         }
     )
-    refusal = first_that_applies(
-        {
-            "not_found": F.col("content").isNull(),
-            "unsupported_type": ~_is_csv(),
-            "malformed": F.expr("NOT quotes_closed OR exists(records, fields -> size(fields) > size(header))"),
-            "empty": F.col("record_count") == 0,
-            "missing_columns": F.col("missing") != "",
-            "no_valid_trips": F.col("valid_trips") == 0,
-        }
-    )
-    return measured.withColumn("verdict", F.ifnull(refusal, F.lit("admitted"))).selectExpr(
+    return measured.withColumn("verdict", first_that_applies(_REFUSALS, otherwise="admitted")).selectExpr(
         *FILE_COLUMNS,
         "bigint(octet_length(content)) AS byte_count",
         "sha2(content, 256) AS source_sha256",
@@ -119,7 +119,7 @@ def admitted_records(judged: DataFrame) -> DataFrame:
         "verdict",
         "records",
     )
-    unpacked = records.select("*", F.expr("posexplode(if(verdict = 'admitted', records, NULL)) AS (place, fields)"))
+    unpacked = records.select("*", F.expr(f"posexplode(if({IS_ADMITTED}, records, NULL)) AS (place, fields)"))
     fields = F.col("fields")
     other_cells = F.transform("other_slots", lambda slot: csv_text.cell_at(fields, slot))
     return unpacked.select(
@@ -132,10 +132,9 @@ def admitted_records(judged: DataFrame) -> DataFrame:
 
 
 def first_deliveries(files: DataFrame) -> DataFrame:
-    """Keep the earliest CSV file of each content, with its ``archive_name``. Its copies would get the same verdict."""
-    named = files.where(_is_csv() & F.col("content").isNotNull()).withColumn(
-        "archive_name", archive_name(F.sha2("content", 256))
-    )
+    """Find the earliest CSV file of each content, with its ``archive_name``. Its copies would get the same verdict."""
+    readable = files.where(f"{_IS_CSV} AND content IS NOT NULL")
+    named = readable.select(*FILE_COLUMNS, archive_name(F.sha2("content", 256)).alias("archive_name"))
     return first_per_key(named, ["archive_name"], ["arrived_at_utc", "file_id"])
 
 

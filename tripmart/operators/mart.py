@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.labels import first_that_applies
-from tripmart.operators.merges import upsert
 from tripmart.operators.metrics import GOLD_KEY, rounded_daily_metrics
 from tripmart.schemas import GOLD_METRICS
 
@@ -30,6 +29,8 @@ STAGING = {
     "is_peak": "int",
 }
 
+_FINDINGS = {"missing": "served IS NULL", "orphaned": "actual IS NULL", "outdated": "served != actual"}
+
 
 def staging_trips(silver: DataFrame) -> DataFrame:
     """Shield SQL users from Silver's open schema. Passengers are rounded, halves to even, and null beyond 32 bits."""
@@ -43,24 +44,12 @@ def lookback_cutoff(mart: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date
     return date.fromordinal(max(1, newest.toordinal() - lookback_days)) if newest else CUTOFF_OF_EMPTY_MART
 
 
-def refreshed_mart(mart: DataFrame, staging: DataFrame, cutoff: date) -> DataFrame:
-    """Replace or add the keys dated ``cutoff`` or later. Any other row stays, even if its trips changed or are gone."""
-    return upsert(mart, rounded_daily_metrics(staging.where(F.col("pickup_date") >= cutoff)), GOLD_KEY)
-
-
 def stale_rows(mart: DataFrame, staging: DataFrame) -> DataFrame:
     """Compare the mart with a full build, and list the keys that are missing, orphaned or outdated in it."""
     metrics = F.struct(*GOLD_METRICS)
     served = mart.select(*GOLD_KEY, metrics.alias("served"))
     actual = rounded_daily_metrics(staging).select(*GOLD_KEY, metrics.alias("actual"))
-    finding = first_that_applies(
-        {
-            "missing": F.col("served").isNull(),
-            "orphaned": F.col("actual").isNull(),
-            "outdated": F.col("served") != F.col("actual"),
-        }
-    )
-    compared = served.join(actual, list(GOLD_KEY), "full").withColumn("finding", finding)
+    compared = served.join(actual, list(GOLD_KEY), "full").withColumn("finding", first_that_applies(_FINDINGS))
     return compared.where("finding IS NOT NULL").selectExpr(
         *GOLD_KEY,
         "finding",

@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,13 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return union_batches(unseen_rows(stored, incoming, keys), incoming)
 
 
+def delete_and_insert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Do what ``upsert`` does while computing ``fresh`` only once, for a fresh side that is costly but small."""
+    both = union_batches(stored.selectExpr("*", "false AS _fresh"), fresh.selectExpr("*", "true AS _fresh"))
+    side = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_fresh")))
+    return both.withColumn("_side", side).where("_side = 1").drop("_fresh", "_side")
+
+
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep the incoming rows whose key isn't stored yet, or is stored with a smaller ``version``."""
     stored_versions = stored.select(*keys, F.struct(*version).alias("_stored"))
@@ -48,11 +55,17 @@ def matched_keys(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return incoming.select(*keys).distinct().intersect(stored.select(*keys))
 
 
-def split_by_dates(rows: DataFrame, dates: Collection[date]) -> tuple[DataFrame, DataFrame]:
+def split_by_dates(rows: DataFrame, dates: Collection[date | None]) -> tuple[DataFrame, DataFrame]:
     """Split into the rows picked up on ``dates`` and all others. Both filters prune date partitions."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
-    is_listed = F.expr(f"(pickup_date IN ({listed})) IS TRUE") if dates else F.lit(False)
-    return rows.where(is_listed), rows.where(~is_listed)
+    listed = ", ".join(["NULL", *(f"DATE '{day.isoformat()}'" for day in sorted(filter(None, dates)))])
+    is_listed = f"if(pickup_date IS NULL, {None in dates}, (pickup_date IN ({listed})) IS TRUE)"
+    return rows.where(is_listed), rows.where(f"NOT {is_listed}")
+
+
+def with_dates_replaced(stored: DataFrame, fresh: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Swap the stored rows of ``dates`` for ``fresh``. A listed date that ``fresh`` lacks disappears."""
+    _, untouched = split_by_dates(stored, dates)
+    return union_batches(untouched, fresh)
 
 
 def date_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -73,11 +86,7 @@ def date_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return counted.where("incoming_trips + replaced_trips > 0")
 
 
-def label_upsert(merged: DataFrame, incoming: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Mark each trip of ``merged`` as ``inserted``, ``matched`` or ``kept``, with the date a matched trip had before.
-
-    ``replaced`` holds the ``prior_versions`` of the incoming trips, taken before the upsert.
-    """
-    before = replaced.selectExpr("trip_id", "pickup_date AS previous_pickup_date", "'matched' AS action")
-    touched = incoming.select("trip_id").join(before, "trip_id", "left").fillna({"action": "inserted"})
-    return merged.join(touched, "trip_id", "left").fillna({"action": "kept"})
+def upsert_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Tell whether each incoming trip will be ``inserted`` or ``matched``, with the date that a matched one has now."""
+    before = stored.selectExpr("trip_id", "pickup_date AS previous_pickup_date", "'matched' AS action")
+    return incoming.select("trip_id").join(before, "trip_id", "left").fillna({"action": "inserted"})

@@ -1,18 +1,13 @@
 """Monthly meter files. Their rows have no id and no order, so records and trips are identified by their content."""
 
-import math
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.cells import convert, finite
-from tripmart.functions.features import is_peak, trip_features, trip_minutes
+from tripmart.functions.features import time_features, trip_features
 from tripmart.functions.identity import key_hash, record_hash, source_month
 from tripmart.operators.columns import resolve_columns
-from tripmart.operators.rows import latest_per_key
+from tripmart.operators.rows import first_per_key, latest_per_key
 from tripmart.schemas import METER_EXTRAS, METER_INPUT, METER_LINEAGE, METER_SILVER
 
 # What makes two meter rows the same trip. Amounts are left out, so a repriced trip replaces its earlier self.
@@ -28,7 +23,15 @@ SILVER_NAMES = {
     "dolocationid": "dropoff_location_id",
 }
 
-_NOT_FROM_THE_FILE = {*METER_LINEAGE, "load_no", "run_id", "started_at_utc"}
+# What a valid row must satisfy, each rule under the name of its breach. NaN sorts above infinity.
+VALIDITY_RULES = {
+    "bad_times": "tpep_dropoff_datetime > tpep_pickup_datetime",
+    "missing_locations": "pulocationid IS NOT NULL AND dolocationid IS NOT NULL",
+    "bad_distance": "trip_distance > 0 AND trip_distance < double('Infinity')",
+    "bad_fare": "fare_amount >= 0 AND fare_amount < double('Infinity')",
+}
+
+_NOT_FROM_THE_FILE = {*METER_LINEAGE, "load_no", "run_id"}
 
 
 def conform(file_rows: DataFrame) -> DataFrame:
@@ -47,45 +50,30 @@ def source_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in _NOT_FROM_THE_FILE]
 
 
-def validity_rules() -> dict[str, Column]:
-    """Return what a valid row must satisfy, each rule under the name of its breach. NaN sorts above infinity."""
-    distance, fare = F.col("trip_distance"), F.col("fare_amount")
-    return {
-        "bad_times": F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime"),
-        "missing_locations": F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull(),
-        "bad_distance": (distance > 0) & (distance < math.inf),
-        "bad_fare": (fare >= 0) & (fare < math.inf),
-    }
-
-
 def is_valid() -> Column:
     """Test all rules, as plain comparisons that reach the Parquet scan."""
-    return reduce(and_, validity_rules().values())
+    return F.expr(" AND ".join(VALIDITY_RULES.values()))
 
 
 def pickup_date() -> Column:
     """Return the date of a source row's pickup."""
-    return F.col("tpep_pickup_datetime").cast("date").alias("pickup_date")
+    return F.expr("date(tpep_pickup_datetime) AS pickup_date")
 
 
-def with_record_id(rows: DataFrame) -> DataFrame:
-    """Add ``source_record_id``, the hash of all source columns."""
-    return rows.withColumn("source_record_id", record_hash(source_columns(rows)))
-
-
-def with_lineage(rows: DataFrame, source_file: Column, ingested_at_utc: Column) -> DataFrame:
-    """Stamp rows with the file they came from, the month its path names and the time of the load."""
+def as_records(rows: DataFrame) -> DataFrame:
+    """Add ``source_record_id``, the hash of all source columns, and the month that each row's ``source_file`` names."""
     return rows.withColumns(
-        {"source_file": source_file, "source_month": source_month(source_file), "ingested_at_utc": ingested_at_utc}
+        {"source_record_id": record_hash(source_columns(rows)), "source_month": source_month(F.col("source_file"))}
     )
 
 
-def distinct_records(rows: DataFrame) -> DataFrame:
-    """Keep one of each set of rows with the same ``source_record_id``, valid or not.
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Keep one of each set of records with the same hash, valid or not, from the first load that has it.
 
     The hash sees times to the millisecond, so the times decide between rows that differ only below that.
     """
-    return latest_per_key(rows, ["source_record_id"], ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
+    order = ["load_no", F.desc("tpep_pickup_datetime"), F.desc("tpep_dropoff_datetime")]
+    return first_per_key(records, ["source_record_id"], order)
 
 
 def silver_rows(records: DataFrame) -> DataFrame:
@@ -94,41 +82,38 @@ def silver_rows(records: DataFrame) -> DataFrame:
     return keyed.withColumnsRenamed(SILVER_NAMES).withColumns(trip_features()).selectExpr(*METER_SILVER)
 
 
-def winning_records(records: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
-    """Keep one valid record per trip: the greatest by ``newest_by``, then by hash, which is arbitrary but stable."""
-    return latest_per_key(records.where(is_valid()), TRIP_KEY_BY_TIME, [*newest_by, "source_record_id"])
-
-
 def merge_into_silver(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Upsert a load's records into Silver rows. One shuffle both deduplicates the load and replaces stored trips."""
-    incoming = silver_rows(records.where(is_valid()))
-    candidates = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
+    """Upsert a load's records into Silver rows. One shuffle both deduplicates the load and replaces stored trips.
+
+    Of a load's records of one trip the greatest hash wins, which is arbitrary but the same on every run.
+    """
+    incoming = silver_rows(records.where(is_valid())).selectExpr("*", "true AS _incoming")
+    candidates = stored.selectExpr("*", "false AS _incoming").unionByName(incoming)
     return latest_per_key(candidates, ["trip_id"], ["_incoming", "source_record_id"]).drop("_incoming")
 
 
+def _one_load_per_file(loads: DataFrame, order: Column) -> DataFrame:
+    chosen = first_per_key(loads, ["source_file"], [order])
+    return chosen.selectExpr("source_file", "load_no", "started_at_utc AS ingested_at_utc")
+
+
 def last_loads(loads: DataFrame) -> DataFrame:
     """Keep the last load of each file, which is the only one of its loads that leaves a trace in Silver."""
-    return loads.groupBy("source_file").agg(
-        F.max("load_no").alias("load_no"), F.max_by("started_at_utc", "load_no").alias("started_at_utc")
-    )
+    return _one_load_per_file(loads, F.desc("load_no"))
+
+
+def rebuild_bronze(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Compute in one pass the Bronze that running ``loads`` in order over the rows of all files ends with."""
+    return distinct_records(as_records(meter_rows.join(_one_load_per_file(loads, F.asc("load_no")), "source_file")))
 
 
 def rebuild_silver(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Compute in one pass the Silver that running ``loads`` in order over the rows of all files ends with."""
-    loaded = with_record_id(meter_rows).join(last_loads(loads), "source_file")
-    winners = winning_records(loaded, newest_by=["load_no"])
-    return silver_rows(with_lineage(winners, F.col("source_file"), F.col("started_at_utc")))
+    records = as_records(meter_rows.where(is_valid()).join(last_loads(loads), "source_file"))
+    return silver_rows(latest_per_key(records, TRIP_KEY_BY_TIME, ["load_no", "source_record_id"]))
 
 
 def distinct_trips(meter_rows: DataFrame) -> DataFrame:
     """List each valid trip once, with the features that its key decides. Only the key is shuffled, and none hashed."""
-    trips = meter_rows.where(is_valid()).select(*TRIP_KEY).distinct().withColumnsRenamed(SILVER_NAMES)
-    pickup = F.col("pickup_datetime")
-    return trips.withColumns(
-        {
-            "trip_minutes": trip_minutes(pickup, F.col("dropoff_datetime")),
-            "pickup_date": pickup.cast("date"),
-            "pickup_hour": F.hour(pickup),
-            "is_peak": is_peak(F.hour(pickup)),
-        }
-    )
+    trips = meter_rows.where(is_valid()).select(*TRIP_KEY).distinct()
+    return trips.withColumnsRenamed(SILVER_NAMES).withColumns(time_features())

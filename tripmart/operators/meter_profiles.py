@@ -7,16 +7,17 @@ from tripmart.functions.cells import finite
 from tripmart.functions.features import month_label
 from tripmart.functions.identity import source_month
 from tripmart.functions.labels import first_broken
+from tripmart.operators.facts import layer_totals
 from tripmart.operators.meter import (
     TRIP_KEY,
     TRIP_KEY_BY_TIME,
+    VALIDITY_RULES,
     is_valid,
     last_loads,
     pickup_date,
     source_columns,
-    validity_rules,
 )
-from tripmart.schemas import quoted
+from tripmart.schemas import LOCATIONS, quoted
 
 
 def column_profile(meter_rows: DataFrame) -> DataFrame:
@@ -51,15 +52,14 @@ def column_profile(meter_rows: DataFrame) -> DataFrame:
 
 def file_funnel(meter_rows: DataFrame) -> DataFrame:
     """Account for every row of each file: repeated, rejected by the first rule it breaks, superseded, or a trip."""
-    rules = validity_rules()
     records = meter_rows.groupBy(*map(quoted, meter_rows.columns)).agg(F.count("*").alias("copies"))
-    per_trip = records.groupBy("source_file", *TRIP_KEY, first_broken(rules).alias("breach")).agg(
+    per_trip = records.groupBy("source_file", *TRIP_KEY, first_broken(VALIDITY_RULES).alias("breach")).agg(
         F.sum("copies").alias("copies"), F.count("*").alias("records")
     )
     return per_trip.groupBy("source_file").agg(
         F.expr("sum(copies) AS raw_rows"),
         F.expr("sum(copies - records) AS repeated_rows"),
-        *(F.expr(f"sum(if(breach = '{name}', records, 0)) AS {name}") for name in rules),
+        *(F.expr(f"sum(if(breach = '{name}', records, 0)) AS {name}") for name in VALIDITY_RULES),
         F.expr("sum(if(breach IS NULL, records - 1, 0)) AS superseded"),
         F.expr("count_if(breach IS NULL) AS trips"),
     )
@@ -94,7 +94,8 @@ def refreshed_dates(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
         .agg(F.collect_set("load_no").alias("loads"))
     )
     per_date = (
-        loads_of_trip.select(pickup_date(), F.array_min("loads").alias("first_load"), F.explode("loads").alias("load_no"))
+        loads_of_trip.withColumn("first_load", F.array_min("loads"))
+        .select(pickup_date(), "first_load", F.explode("loads").alias("load_no"))
         .groupBy("load_no", "pickup_date")
         .agg(F.count("*").alias("batch_trips"), F.expr("count_if(load_no = first_load) AS new_trips"))
     )
@@ -126,3 +127,11 @@ def trips_by_month(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
         F.min("pickup_date").alias("first_pickup_date"),
         F.max("pickup_date").alias("last_pickup_date"),
     )
+
+
+def layers_by_month(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Count the rows of the stored layers per pickup month, with the trips and revenue on which they should agree."""
+    silver, gold = (layer.withColumn("pickup_month", F.trunc("pickup_date", "month")) for layer in (silver, gold))
+    return layer_totals(silver, gold, bronze, by=["pickup_month"], zones=LOCATIONS).select(
+        "pickup_month", "bronze_rows", "silver_rows", "silver_revenue", "gold_rows", "gold_trips", "gold_revenue"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.features import elapsed_seconds
 from tripmart.functions.rounding import rounded_mean, rounded_quotient, rounded_sum
-from tripmart.operators.merges import split_by_dates
+from tripmart.operators.merges import split_by_dates, with_dates_replaced
 from tripmart.operators.ordering import top_rows, with_position
 
 GOLD_KEY = ("pickup_date", "pickup_zone")
@@ -39,12 +39,6 @@ def rounded_daily_metrics(silver: DataFrame, keys: Sequence[str] = GOLD_KEY) ->
     )
 
 
-def with_dates_replaced(stored: DataFrame, fresh: DataFrame, dates: Collection[date]) -> DataFrame:
-    """Swap the stored rows of ``dates`` for ``fresh``. A listed date that ``fresh`` lacks disappears."""
-    _, untouched = split_by_dates(stored, dates)
-    return untouched.unionByName(fresh.select(*untouched.columns))
-
-
 def refresh_metrics(gold: DataFrame, silver: DataFrame, dates: Collection[date]) -> DataFrame:
     """Recompute Gold's ``dates`` from Silver, however old they are, and keep all other dates as they are."""
     touched, _ = split_by_dates(silver, dates)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.features import elapsed_seconds
 from tripmart.operators.graphs import connected_components
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 _ROUTE = ("vendorid", "pickup_location_id", "dropoff_location_id")
 _MICROS = 1_000_000

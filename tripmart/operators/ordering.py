@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.skew import join_matching_nulls, salted_join
-from tripmart.session import cut_lineage
+from tripmart.scratch import cut_lineage
 
 SORT_SLICE = "sort_slice"
 SORT_ID = "sort_id"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.ordering import middle_values
 from tripmart.operators.skew import salted_join
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 SCREENED_MEASURES = ("trip_distance", "fare_amount", "trip_minutes")
 
@@ -14,11 +14,9 @@ def outlying_trips(trips: DataFrame, factor: float = 16) -> DataFrame:
     """List each trip and measure that is above ``factor`` times a positive exact median of its pickup zone."""
     stored = materialize(trips.select("trip_id", "pickup_zone", *SCREENED_MEASURES), "screened-trips")
     values = stored.unpivot(["pickup_zone"], list(SCREENED_MEASURES), "measure", "observed")
-    medians = (
-        middle_values(values, ["pickup_zone", "measure"], "observed")
-        .groupBy("pickup_zone")
-        .agg(*(F.expr(f"max(if(measure = '{name}', lower_middle, NULL)) AS median_{name}") for name in SCREENED_MEASURES))
-    )
+    side_by_side = (f"max(if(measure = '{name}', lower_middle, NULL)) AS median_{name}" for name in SCREENED_MEASURES)
+    middles = middle_values(values, ["pickup_zone", "measure"], "observed")
+    medians = middles.groupBy("pickup_zone").agg(*map(F.expr, side_by_side))
     triples = ", ".join(f"'{name}', {name}, median_{name}" for name in SCREENED_MEASURES)
     compared = salted_join(stored, medians, ["pickup_zone"]).selectExpr(
         "trip_id", "pickup_zone", f"stack({len(SCREENED_MEASURES)}, {triples}) AS (measure, observed, zone_median)"

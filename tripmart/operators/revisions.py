@@ -7,7 +7,7 @@ from pyspark.sql.window import WindowSpec
 from tripmart.functions.labels import all_that_apply, comma_joined, first_that_applies
 from tripmart.operators.cleaning import clean_trips
 from tripmart.schemas import TRIP_INPUT
-from tripmart.session import cut_lineage
+from tripmart.scratch import cut_lineage
 
 # Each band of lateness with the number of days that it starts above, latest first.
 LATENESS_BANDS = {"over_62": 62, "days_32_62": 31, "days_8_31": 7, "days_1_7": 0}
@@ -63,7 +63,7 @@ def affected_dates(feed: DataFrame) -> DataFrame:
 def corrections(feed: DataFrame) -> DataFrame:
     """Log the versions whose typed values differ from the version they replace."""
     compared = [name for name in TRIP_INPUT if name != "trip_id"]
-    changed = all_that_apply({name: F.expr(f"{name} IS DISTINCT FROM previous.{name}") for name in compared})
+    changed = all_that_apply({name: f"{name} IS DISTINCT FROM previous.{name}" for name in compared})
     replacing = _with_previous(feed, "batch_no", "pickup_date", "revenue", *compared).where("previous IS NOT NULL")
     return replacing.select(
         "trip_id",
@@ -129,11 +129,10 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
     earlier_batches = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     one_row_per_batch = per_date.groupBy("batch_no").agg(F.max("pickup_date").alias("newest"))
     newest_before = one_row_per_batch.select("batch_no", F.max("newest").over(earlier_batches).alias("newest"))
-    days_late = F.datediff("newest", "pickup_date")
-    band = first_that_applies({name: days_late > days for name, days in LATENESS_BANDS.items()})
+    bands = {name: f"datediff(newest, pickup_date) > {days}" for name, days in LATENESS_BANDS.items()}
     return (
         per_date.join(newest_before, "batch_no")
-        .groupBy("batch_no", F.ifnull(band, F.lit("on_time")).alias("band"))
+        .groupBy("batch_no", first_that_applies(bands, otherwise="on_time").alias("band"))
         .agg(
             F.expr("sum(trips - matched) AS new_trips"),
             F.sum("matched").alias("matched_trips"),

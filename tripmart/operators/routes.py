@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.features import elapsed_seconds
-from tripmart.operators.checks import LOCATIONS, ZONES
 from tripmart.operators.graphs import shortest_paths, stationary_shares
 from tripmart.operators.meter import SILVER_NAMES, is_valid
 from tripmart.operators.ordering import middle_values
-from tripmart.session import materialize
+from tripmart.schemas import LOCATIONS, ZONES
+from tripmart.scratch import materialize
+
+_AS_EDGE = {"pickup_location_id": "source", "dropoff_location_id": "target"}
 
 
 def route_flows(trips: DataFrame) -> DataFrame:
@@ -37,12 +39,8 @@ def heavy_routes(meter_rows: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def flow_rank(trips: DataFrame, follow_chance: float = 0.85) -> DataFrame:
     """Score each location by the share of time that a cab spends there if it keeps following the observed trips."""
-    flows = materialize(
-        trips.groupBy(F.col(LOCATIONS[0]).alias("source"), F.col(LOCATIONS[1]).alias("target")).agg(
-            F.count("*").alias("weight")
-        ),
-        "flows",
-    )
+    routes = trips.withColumnsRenamed(_AS_EDGE).groupBy("source", "target")
+    flows = materialize(routes.agg(F.count("*").alias("weight")), "flows")
     traffic = (
         flows.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, departures, arrivals)")
         .groupBy("node")
@@ -58,7 +56,7 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     A leg is a route between different locations with at least ``min_trips`` trips, timed by their lower median.
     """
     seconds = F.floor(elapsed_seconds(F.col("pickup_datetime"), F.col("dropoff_datetime"))).cast("bigint")
-    timed = trips.select(F.col(LOCATIONS[0]).alias("source"), F.col(LOCATIONS[1]).alias("target"), seconds.alias("time"))
+    timed = trips.withColumnsRenamed(_AS_EDGE).select("source", "target", seconds.alias("time"))
     medians = middle_values(timed.where("source != target"), ["source", "target"], "time")
     legs = materialize(
         medians.where(F.col("value_count") >= min_trips).selectExpr("source", "target", "lower_middle AS cost"), "legs"

@@ -1,26 +1,34 @@
 """Parse and validate the records that runs leave behind: JSON summaries, attempts, check results and site limits."""
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.cells import parse_flag, parse_instant
+from tripmart.functions.cells import parse_instant
 from tripmart.functions.json_fields import is_absent, json_number, member, parse_object, plain_count
 from tripmart.functions.labels import all_that_apply
+from tripmart.operators.check_history import with_parsed_flags
 from tripmart.operators.merges import union_batches
 from tripmart.operators.rows import keep_where
-
-ATTEMPT_STATUSES = ("success", "failed")
-AGE_LIMITS = ("max_data_age_days", "max_run_age_hours")
+from tripmart.session import on_all_cores
 
 _LAYER_COUNTS = ("bronze_batch_rows", "silver_rows", "gold_rows")
 _CHECK_TOTALS = ("quality_checks_total", "quality_checks_passed")
 _TEXT_FIELDS = ("source_sha256", "source_file_name")
 _OTHER_FIELDS = ("run_utc", "processing_duration_seconds", "affected_dates", "upsert")
 
+# What makes each checked field of a parsed record malformed.
+_BROKEN_SUMMARY_FIELDS = {
+    **{name: f"{name} IS NULL" for name in ("run_utc", *_LAYER_COUNTS)},
+    "upsert": "valid_trips IS NULL OR filtered_rows IS NULL",
+    "processing_duration_seconds": "NOT _no_duration AND (duration_seconds >= 0) IS NOT TRUE",
+}
+_BROKEN_ATTEMPT_FIELDS = {"status": "(status IN ('success', 'failed')) IS NOT TRUE", "run_utc": "attempt_utc IS NULL"}
+_BROKEN_RESULT_FIELDS = {"passed": "passed IS NULL"}
+_BROKEN_SITE_FIELDS = {name: f"{name} < 0" for name in ("max_data_age_days", "max_run_age_hours")}
+
+IS_BROKEN_ATTEMPT = " OR ".join(_BROKEN_ATTEMPT_FIELDS.values())
+HAS_BROKEN_LIMIT = " OR ".join(_BROKEN_SITE_FIELDS.values())
+
 
 def parse_summaries(history: DataFrame) -> DataFrame:
     """Type every run's JSON ``summary``. ``broken_fields`` names what is malformed, and is empty for a valid one."""
@@ -41,13 +49,7 @@ def parse_summaries(history: DataFrame) -> DataFrame:
         F.expr("json IS NOT NULL AS _is_object"),
         is_absent(duration).alias("_no_duration"),
     )
-    broken = all_that_apply(
-        {
-            **{name: F.col(name).isNull() for name in ("run_utc", *_LAYER_COUNTS)},
-            "upsert": F.expr("valid_trips IS NULL OR filtered_rows IS NULL"),
-            "processing_duration_seconds": F.expr("NOT _no_duration AND (duration_seconds >= 0) IS NOT TRUE"),
-        }
-    )
+    broken = all_that_apply(_BROKEN_SUMMARY_FIELDS)
     return typed.withColumns(
         {
             "reconciles": F.expr("valid_trips = bronze_batch_rows - filtered_rows"),
@@ -58,7 +60,8 @@ def parse_summaries(history: DataFrame) -> DataFrame:
 
 def valid_summaries(history: DataFrame) -> DataFrame:
     """Type the summaries and keep the valid ones, whether or not their accounting ``reconciles``."""
-    return keep_where(parse_summaries(history), F.array_size("broken_fields") == 0).drop("broken_fields")
+    parsed = parse_summaries(on_all_cores(history))
+    return keep_where(parsed, F.array_size("broken_fields") == 0).drop("broken_fields")
 
 
 def parse_attempts(attempts: DataFrame) -> DataFrame:
@@ -66,28 +69,17 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.withColumn("attempt_utc", parse_instant(F.col("run_utc")))
 
 
-def _broken_attempt_fields() -> dict[str, Column]:
-    is_known = F.col("status").isin(*ATTEMPT_STATUSES)
-    return {"status": ~is_known.eqNullSafe(True), "run_utc": F.col("attempt_utc").isNull()}
-
-
-def is_broken_attempt() -> Column:
-    """Test a row of ``parse_attempts`` for an unknown status or an unusable time."""
-    return reduce(or_, _broken_attempt_fields().values())
-
-
 def valid_attempts(attempts: DataFrame) -> DataFrame:
-    """Parse the attempts and keep the usable ones."""
-    return keep_where(parse_attempts(attempts), ~is_broken_attempt())
+    """Parse the attempts and keep those with a known status and a usable time."""
+    return keep_where(parse_attempts(attempts), F.expr(f"NOT ({IS_BROKEN_ATTEMPT})"))
 
 
-def _violations(records: DataFrame, table: str, record_id: str, broken: Column | Mapping[str, Column]) -> DataFrame:
-    names = broken if isinstance(broken, Column) else all_that_apply(broken)
+def _violations(records: DataFrame, table: str, record_id: str, broken_fields: Column) -> DataFrame:
     listed = records.select(
         F.lit(table).alias("source_table"),
         F.col(record_id).alias("record_id"),
         # An inner explode would let Catalyst infer a filter that parses every record a second time.
-        F.explode_outer(names).alias("field_name"),
+        F.explode_outer(broken_fields).alias("field_name"),
         "site_id",
     )
     return listed.where("field_name IS NOT NULL")
@@ -96,8 +88,8 @@ def _violations(records: DataFrame, table: str, record_id: str, broken: Column |
 def violations(history: DataFrame, attempts: DataFrame, results: DataFrame, sites: DataFrame) -> DataFrame:
     """List every malformed field, in records old and new, that would stop a health report."""
     return union_batches(
-        _violations(parse_summaries(history), "run_history", "run_id", F.col("broken_fields")),
-        _violations(parse_attempts(attempts), "run_attempts", "attempt_id", _broken_attempt_fields()),
-        _violations(results, "check_results", "result_id", {"passed": parse_flag(F.col("passed")).isNull()}),
-        _violations(sites, "sites", "site_id", {name: F.col(name) < 0 for name in AGE_LIMITS}),
+        _violations(parse_summaries(on_all_cores(history)), "run_history", "run_id", F.col("broken_fields")),
+        _violations(parse_attempts(attempts), "run_attempts", "attempt_id", all_that_apply(_BROKEN_ATTEMPT_FIELDS)),
+        _violations(with_parsed_flags(results), "check_results", "result_id", all_that_apply(_BROKEN_RESULT_FIELDS)),
+        _violations(sites, "sites", "site_id", all_that_apply(_BROKEN_SITE_FIELDS)),
     )

@@ -8,7 +8,7 @@ from tripmart.functions.features import elapsed_seconds
 from tripmart.operators.ordering import SORT_SLICE, in_sorted_slices
 from tripmart.operators.run_records import valid_attempts, valid_summaries
 from tripmart.operators.skew import salted_join
-from tripmart.session import cut_lineage
+from tripmart.scratch import cut_lineage
 
 
 def daily_throughput(history: DataFrame) -> DataFrame:

@@ -1,53 +1,65 @@
 """Ingest one trip batch end to end: admit, clean, stage, gate, archive, publish and log."""
 
-import time
 from collections.abc import Sequence
-from contextlib import ExitStack, suppress
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tripmart.clock import rising_id, utc_now
 from tripmart.errors import EmptyBatchError, NoValidTripsError
 from tripmart.functions.identity import ARCHIVE_DIGITS, ARCHIVE_PREFIX
-from tripmart.operators.checks import BATCH_GATE_CHECKS, enforce, run_checks
+from tripmart.operators.checks import CheckScope
 from tripmart.operators.cleaning import clean_trips
-from tripmart.plans.journal import RunJournal
+from tripmart.operators.columns import require_columns
+from tripmart.plans.ingest_run import IngestRun
 from tripmart.plans.trip_store import StagedChange, TripStore
+from tripmart.schemas import TRIP_INPUT
 from tripmart.session import in_parallel
 from tripmart.sources.batches import SOURCE_ORDER, Fingerprint, fingerprint, read_batch
 from tripmart.sources.filesystem import Location
-from tripmart.sources.tables import PartitionedTable, Partitions
 
 
-def ingest_batch(store: TripStore, path: str, order: Sequence[str] = (SOURCE_ORDER,)) -> dict:
+def ingest_batch(
+    store: TripStore, path: str, order: Sequence[str] = (SOURCE_ORDER,), scope: CheckScope = CheckScope.ALL_DATES
+) -> dict:
     """Ingest the CSV or Parquet batch at ``path`` and return the run's summary.
 
     Of several valid rows with one id the last in the batch wins, or the greatest by other ``order`` columns, and it
     replaces the stored trip. No layer changes if the batch is missing, lacks columns or has no valid trip, or if a
-    check fails. A run that broke off while publishing is finished first; if it had this very batch, that is all.
+    check within ``scope`` fails. A run that broke off while publishing is finished first; if it had this very batch,
+    nothing is left to do.
     """
-    spark, started = store.spark, time.monotonic()
-    journal = RunJournal(spark, store.root)
-    with journal.attempt(Location(spark, path).name), ExitStack() as staged:
-        raw = read_batch(spark, path)
-        trips = clean_trips(raw, order).drop(SOURCE_ORDER)
-        finished = store.finish_stopped_run(journal.log_recovered)
+    spark, run = store.spark, IngestRun(store, "batch", scope)
+    with store.journal.attempt(Location(spark, path).name):
+        raw = require_columns(read_batch(spark, path), TRIP_INPUT)
+        finished = store.finish_stopped_run()
         if finished and finished["source_sha256"] == fingerprint(raw, path).sha256:
             return finished
 
-        source, change = in_parallel(
-            spark, lambda: fingerprint(raw, path), lambda: staged.enter_context(store.staging(trips))
-        )
-        _admit(source, change)
-        run_id = rising_id(utc_now())
-        results = _gate(store, journal, run_id, source, change)
-        _archive(raw, Location(spark, f"{store.root}/bronze/{ARCHIVE_PREFIX}{source.sha256[:ARCHIVE_DIGITS]}"))
-        summary = _summary(run_id, source, change, results)
-        store.publish(change, summary | _timing(started))
-        summary |= _timing(started)
-        journal.log_success(summary)
-        return summary
+        with store.staging() as folder:
+            raw_copy = folder / "bronze"
+            source, change = in_parallel(
+                spark,
+                partial(_stage_raw_copy, store, raw, path, raw_copy),
+                lambda: store.stage(clean_trips(raw, order).drop(SOURCE_ORDER), folder),
+            )
+            _admit(source, change)
+            summary = run.gate(source, change)
+            if raw_copy.exists():
+                raw_copy.move_to(archive_of(store, source))
+            return run.publish(change, summary)
+
+
+def archive_of(store: TripStore, source: Fingerprint) -> Location:
+    """Locate the Bronze copy of a raw batch. It is named by the batch's digest, so a resent batch shares it."""
+    return Location(store.spark, f"{store.root}/bronze/{ARCHIVE_PREFIX}{source.sha256[:ARCHIVE_DIGITS]}")
+
+
+def _stage_raw_copy(store: TripStore, raw: DataFrame, path: str, raw_copy: Location) -> Fingerprint:
+    """Identify the batch, and write it to ``raw_copy`` unless it is archived already."""
+    source = fingerprint(raw, path)
+    if not archive_of(store, source).exists():
+        raw.write.parquet(raw_copy.path)
+    return source
 
 
 def _admit(source: Fingerprint, change: StagedChange) -> None:
@@ -55,65 +67,3 @@ def _admit(source: Fingerprint, change: StagedChange) -> None:
         raise EmptyBatchError(f"{source.name} has no rows")
     if change.incoming_trips == 0:
         raise NoValidTripsError(source.row_count)
-
-
-def _gate(store: TripStore, journal: RunJournal, run_id: int, source: Fingerprint, change: StagedChange) -> list[Row]:
-    """Check the layers as they would be after the change, save the results, and raise if any is a failure."""
-    facts = store.facts_after(change).withColumn("bronze_rows", F.lit(source.row_count))
-    results = run_checks(facts, BATCH_GATE_CHECKS, keep=["silver_rows", "gold_rows"]).collect()
-    journal.save_checks(run_id, results)
-    enforce(results)
-    return results
-
-
-def _archive(raw: DataFrame, archive: Location) -> None:
-    """Keep the raw batch, unless a complete copy with its digest is stored already."""
-    if not (archive / "_SUCCESS").exists():
-        raw.write.mode("overwrite").parquet(archive.path)
-
-
-def _timing(started: float) -> dict:
-    return {"run_utc": utc_now().isoformat(), "processing_duration_seconds": round(time.monotonic() - started, 4)}
-
-
-def _summary(run_id: int, source: Fingerprint, change: StagedChange, results: Sequence[Row]) -> dict:
-    """Describe a run. An id counts as matched when it was stored before, whether or not its values changed."""
-    return {
-        "run_id": run_id,
-        "mode": "batch",
-        "source_file_name": source.name,
-        "source_sha256": source.sha256,
-        "source_digest_of": source.digest_of,
-        "source_byte_count": source.byte_count,
-        "bronze_batch_rows": source.row_count,
-        "silver_rows": results[0].silver_rows,
-        "gold_rows": results[0].gold_rows,
-        "quality_checks_passed": sum(result.passed for result in results),
-        "quality_checks_total": len(results),
-        "date_partitions_refreshed": len(change.dates),
-        "affected_dates": [day.isoformat() for day in change.dates],
-        "upsert": {
-            "incoming_bronze_rows": source.row_count,
-            "incoming_valid_unique_trips": change.incoming_trips,
-            "incoming_filtered_or_duplicate_rows": source.row_count - change.incoming_trips,
-            "new_trip_ids": change.incoming_trips - change.matched_trips,
-            "existing_trip_ids_matched": change.matched_trips,
-        },
-    }
-
-
-class GoldOutage(OSError):
-    """The failure that ``rehearse_outage`` stops a run with."""
-
-
-class _UnwritableTable(PartitionedTable):
-    def replace_partitions(self, rows: DataFrame, emptied: Partitions = (), each_is_small: bool = False) -> None:
-        raise GoldOutage(f"{self.path} can't be written")
-
-
-def rehearse_outage(store: TripStore, path: str, order: Sequence[str] = (SOURCE_ORDER,)) -> None:
-    """Run a recovery drill: ingest ``path`` while Gold refuses writes, so the run stops with only Silver published."""
-    impaired = TripStore(store.spark, store.root)
-    impaired.gold = _UnwritableTable(store.spark, store.gold.path, store.gold.schema)
-    with suppress(GoldOutage):
-        ingest_batch(impaired, path, order)

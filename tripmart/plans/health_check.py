@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.health import FAILED, REFUSED, SiteTables, health_reports
-from tripmart.plans.journal import RunJournal
 from tripmart.plans.trip_store import TripStore
 from tripmart.schemas import SITE_LIMITS
-from tripmart.session import literal_rows
 from tripmart.sources.extracts import export_json
-from tripmart.sources.tables import FlatTable
+from tripmart.sources.literals import literal_rows
 
 
 @dataclass(frozen=True)
@@ -41,15 +39,24 @@ def write_health_reports(tables: SiteTables, now: datetime, path: str) -> Health
 def tables_of_store(
     store: TripStore, max_data_age_days: float | None = None, max_run_age_hours: float | None = None, site_id: int = 1
 ) -> SiteTables:
-    """Present what the batch ingest left in ``store`` as the tables of one site with the given warning limits."""
-    spark = store.spark
-    journal = RunJournal(spark, store.root)
-    summary_lines = FlatTable(spark, journal.latest_summary.path, {"value": "string"}, "text").read()
-    latest_summary = summary_lines.selectExpr(
-        "zeroifnull(try_cast(get_json_object(value, '$.run_id') AS bigint)) AS run_id", "value AS summary"
-    )
-    site = dict(zip(SITE_LIMITS, (site_id, max_data_age_days, max_run_age_hours)))
-    stored = (store.silver.read(), store.gold.read(), latest_summary, journal.attempts.read(), journal.check_results.read())
+    """Present what the ingest left in ``store`` as the tables of one site with the given warning limits."""
+
+    def of_site(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("site_id", F.lit(site_id).cast("bigint"))
+
+    site = {"site_id": site_id, "max_data_age_days": max_data_age_days, "max_run_age_hours": max_run_age_hours}
     return SiteTables(
-        literal_rows(spark, [site], SITE_LIMITS), *(rows.withColumn("site_id", F.lit(site_id).cast("bigint")) for rows in stored)
+        sites=literal_rows(store.spark, [site], SITE_LIMITS),
+        silver=of_site(store.silver.read()),
+        gold=of_site(store.gold.read()),
+        history=of_site(_latest_summary(store)),
+        attempts=of_site(store.journal.attempts.read()),
+        check_results=of_site(store.journal.check_results.read()),
     )
+
+
+def _latest_summary(store: TripStore) -> DataFrame:
+    """Return the latest summary as unparsed text, so that the report can find fault with it."""
+    file = store.journal.latest_summary
+    texts = literal_rows(store.spark, [{"summary": file.read_text()}] if file.exists() else [], {"summary": "string"})
+    return texts.withColumn("run_id", F.expr("zeroifnull(try_cast(get_json_object(summary, '$.run_id') AS bigint))"))

@@ -1,14 +1,20 @@
 """Ingest and archive an inbox of many small CSV files, all files in one job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.identity import rows_digest
 from tripmart.operators import inbox
-from tripmart.operators.checks import CROSS_LAYER_CHECKS, enforce, run_checks
+from tripmart.operators.checks import CheckScope
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.merges import unseen_rows
+from tripmart.plans.ingest_run import IngestRun
 from tripmart.plans.trip_store import TripStore
-from tripmart.session import in_parallel, materialize
+from tripmart.scratch import materialize, write_and_reread
+from tripmart.session import in_parallel, on_all_cores
+from tripmart.sources.batches import Fingerprint
 from tripmart.sources.tables import FlatTable
 
 ARCHIVE = {
@@ -18,28 +24,46 @@ ARCHIVE = {
     "arrived_at_utc": "timestamp_ntz",
     "record_no": "bigint",
     **dict.fromkeys(inbox.TEXT_COLUMNS, "string"),
-    "other_cells": "map<string, string>",
+    "other_cells": "map<string,string>",
 }
 
+_INBOX = "inbox"
+
 
 def refused_files(store: TripStore) -> FlatTable:
     """Return the log of the files that were set aside, each with its reason."""
     return FlatTable(store.spark, f"{store.root}/refused_files", inbox.VERDICTS)
 
 
-def ingest_inbox(store: TripStore, files: DataFrame) -> None:
-    """Ingest all admitted files as one gated change, with the result of ingesting them one by one as they arrived."""
-    judged = materialize(inbox.judge_files(files), "judged-files")
-    trips = clean_trips(inbox.admitted_records(judged), inbox.RECORD_ORDER)
+def ingest_inbox(store: TripStore, files: DataFrame, scope: CheckScope = CheckScope.ALL_DATES) -> dict | None:
+    """Ingest all admitted files as one gated run, with the result of ingesting them one by one as they arrived.
 
-    def ingest_admitted() -> None:
+    Returns the run's summary, or ``None`` if no file was admitted. A refused file is logged and stops no other.
+    """
+    run = IngestRun(store, _INBOX, scope)
+    with store.journal.attempt(_INBOX):
         store.finish_stopped_run()
-        with store.staging(trips) as change:
-            if change.dates:
-                enforce(run_checks(store.facts_after(change), CROSS_LAYER_CHECKS).collect())
-                store.publish(change)
+        with store.staging() as folder:
+            judged = write_and_reread(inbox.judge_files(on_all_cores(files)), f"{folder.path}/judged")
+            source, change, _ = in_parallel(
+                store.spark,
+                partial(_fingerprint_admitted, judged),
+                lambda: store.stage(clean_trips(inbox.admitted_records(judged), inbox.RECORD_ORDER), folder),
+                partial(_log_refusals, refused_files(store), judged),
+            )
+            return run.publish(change, run.gate(source, change)) if change.dates else None
+
+
+def _fingerprint_admitted(judged: DataFrame) -> Fingerprint:
+    """Identify the admitted files together, by a digest of their digests."""
+    sizes = (F.zeroifnull(F.sum(size)) for size in ("byte_count", "record_count"))
+    digest, byte_count, row_count = judged.where(inbox.IS_ADMITTED).agg(rows_digest(["source_sha256"]), *sizes).first()
+    return Fingerprint(_INBOX, digest, "files", byte_count, row_count)
+
 
-    in_parallel(store.spark, ingest_admitted, lambda: refused_files(store).append(judged.where("verdict != 'admitted'")))
+def _log_refusals(log: FlatTable, judged: DataFrame) -> None:
+    """Log each refused file once, although it may lie in the inbox for many runs."""
+    log.append(unseen_rows(judged.where(f"NOT {inbox.IS_ADMITTED}"), log.read(), ["file_id"]))
 
 
 class InboxArchive:
@@ -53,10 +77,13 @@ class InboxArchive:
         self.records = FlatTable(spark, path, ARCHIVE)
 
     def add(self, files: DataFrame) -> None:
-        """Archive the admitted files whose content isn't stored yet. Known content isn't even parsed."""
-        unseen = unseen_rows(inbox.first_deliveries(files), self.records.read().where("record_no = 1"), ["archive_name"])
-        records = inbox.admitted_records(inbox.judge_files(unseen))
-        self.records.append(records.sortWithinPartitions("archive_name", "record_no"))
+        """Archive the admitted files whose content isn't stored yet. Known content is hashed, but not parsed."""
+        stored_names = self.records.read().where("record_no = 1")
+        unseen = unseen_rows(inbox.first_deliveries(files), stored_names, ["archive_name"])
+        file_ids = materialize(unseen.select("file_id"), "unseen-files")
+        if not file_ids.isEmpty():
+            judged = inbox.judge_files(on_all_cores(files).join(file_ids, "file_id", "semi"))
+            self.records.append(inbox.admitted_records(judged).sortWithinPartitions("archive_name", "record_no"))
 
     def find(self, archive_name: str) -> DataFrame:
         """Return the records of one archived batch."""
@@ -64,4 +91,5 @@ class InboxArchive:
 
     def contents(self) -> DataFrame:
         """List the archived batches, each with the file that was stored and its number of records."""
-        return self.records.read().groupBy("archive_name", "file_id", "file_name").agg(F.count("*").alias("record_count"))
+        batches = self.records.read().groupBy("archive_name", "file_id", "file_name")
+        return batches.agg(F.count("*").alias("record_count"))

@@ -1,4 +1,4 @@
-"""What the batch ingest records about its runs: check results, summaries of successes, and every attempt."""
+"""What the ingest records about its runs: check results, summaries of successes, and every attempt."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.clock import rising_id, utc_now, utc_wall_clock
-from tripmart.session import in_parallel
-from tripmart.sources.tables import FlatTable
+from tripmart.errors import NoValidTripsError
+from tripmart.sources.filesystem import Location
+from tripmart.sources.literals import json_text
+from tripmart.sources.tables import RecordLog
 
 GATE_RESULTS = {
     "result_id": "bigint",
@@ -53,11 +55,10 @@ class RunJournal:
     """The audit records of one site under ``root``. Only the latest summary is ever overwritten."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.check_results = FlatTable(spark, f"{root}/check_results", GATE_RESULTS)
-        self.history = FlatTable(spark, f"{root}/run_history", RUN_SUMMARY, "json")
-        self.latest_summary = FlatTable(spark, f"{root}/latest_summary", RUN_SUMMARY, "json")
-        self.attempts = FlatTable(spark, f"{root}/run_attempts", ATTEMPTS, "json")
+        self.check_results = RecordLog(spark, f"{root}/check_results", GATE_RESULTS)
+        self.history = RecordLog(spark, f"{root}/run_history", RUN_SUMMARY)
+        self.attempts = RecordLog(spark, f"{root}/run_attempts", ATTEMPTS)
+        self.latest_summary = Location(spark, f"{root}/latest_summary.json")
 
     @contextmanager
     def attempt(self, source_file_name: str) -> Iterator[None]:
@@ -65,7 +66,7 @@ class RunJournal:
         try:
             yield
         except Exception as error:
-            refused_rows = getattr(error, "raw_rows", None)
+            refused_rows = error.raw_rows if isinstance(error, NoValidTripsError) else None
             self._record_attempt(source_file_name, "failed", error_type=type(error).__name__, refused_rows=refused_rows)
             raise
         self._record_attempt(source_file_name, "success")
@@ -73,27 +74,23 @@ class RunJournal:
     def save_checks(self, run_id: int, results: Sequence[Row]) -> None:
         """Append one run's check results, passed or not."""
         stamp = {"run_id": run_id, "checked_at_utc": utc_wall_clock(utc_now())}
-        rows = [{"result_id": run_id + place, **stamp, **result.asDict()} for place, result in enumerate(results)]
-        self.check_results.append(rows)
+        records = ({"result_id": run_id + place, **stamp, **result.asDict()} for place, result in enumerate(results))
+        self.check_results.append(run_id, records)
 
     def log_success(self, summary: dict) -> None:
-        """Append a run's summary to the history and keep it as the latest."""
-        in_parallel(self.spark, lambda: self.history.append([summary]), lambda: self.latest_summary.replace([summary]))
-
-    def log_recovered(self, summary: dict) -> None:
-        """Log a run that another one finished for it. It may have got into the history just before it stopped."""
-        summary = {**summary, "run_utc": utc_now().isoformat()}
-        if self.history.read().where(F.col("run_id") == summary["run_id"]).isEmpty():
-            self.history.append([summary])
-        self.latest_summary.replace([summary])
+        """Append a run's summary to the history, once however often it is logged, and keep it as the latest."""
+        self.history.append(summary["run_id"], [summary])
+        self.latest_summary.write_text(json_text(summary))
 
     def outcomes(self) -> DataFrame:
         """List successful runs with their accounting, and failed attempts with what is known of them."""
         successes = self.history.read().select("*", "upsert.*", F.lit("success").alias("status")).drop("upsert")
-        failures = self.attempts.read().where("status = 'failed'").withColumnRenamed("refused_rows", "bronze_batch_rows")
-        return successes.unionByName(failures.drop("attempt_id"), allowMissingColumns=True)
+        failures = self.attempts.read().where("status = 'failed'").drop("attempt_id")
+        return successes.unionByName(
+            failures.withColumnRenamed("refused_rows", "bronze_batch_rows"), allowMissingColumns=True
+        )
 
     def _record_attempt(self, source_file_name: str, status: str, **details: object) -> None:
         now = utc_now()
-        outcome = {"source_file_name": source_file_name, "status": status, **details}
-        self.attempts.append([{"attempt_id": rising_id(now), "run_utc": now.isoformat(), **outcome}])
+        record = {"attempt_id": rising_id(now), "run_utc": now.isoformat(), "source_file_name": source_file_name}
+        self.attempts.append(record["attempt_id"], [{**record, "status": status, **details}])

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.checks import MART_TESTS, enforce, layer_facts, run_checks
-from tripmart.operators.mart import LOOKBACK_DAYS, lookback_cutoff, refreshed_mart, staging_trips
-from tripmart.operators.metrics import rounded_daily_metrics
+from tripmart.operators.checks import MART_TESTS, CheckScope, enforce, run_checks
+from tripmart.operators.facts import layer_facts
+from tripmart.operators.mart import LOOKBACK_DAYS, lookback_cutoff, staging_trips
+from tripmart.operators.merges import delete_and_insert
+from tripmart.operators.metrics import GOLD_KEY, rounded_daily_metrics
 from tripmart.schemas import GOLD
-from tripmart.sources.filesystem import Location
 from tripmart.sources.tables import PartitionedTable
 
 STAGING_VIEW = "staging_trips"
@@ -22,25 +23,29 @@ def offer_staging_view(silver: DataFrame, name: str = STAGING_VIEW) -> DataFrame
 class Mart:
     """The mart's daily facts at ``path``. They are few, so they are partitioned by month rather than by day."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, scope: CheckScope = CheckScope.ALL_DATES):
         self.table = PartitionedTable(spark, path, GOLD | {"pickup_month": "date"}, "pickup_month")
+        self.scope = scope
 
     def read(self) -> DataFrame:
         """Scan the stored facts."""
         return self.table.read().drop("pickup_month")
 
     def build(self, silver: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> None:
-        """Store all facts the first time, and afterwards replace the keys within the lookback.
+        """Store all facts the first time, and afterwards replace or add the keys within the lookback.
 
-        Older changes are missed; ``stale_rows`` finds them. Raises ``QualityGateError`` if a mart test fails.
+        Any other row stays, even if its trips have changed or are gone; ``stale_rows`` finds those. Raises
+        ``QualityGateError`` if a test fails on the stored mart, or on the staged trips within the mart's ``scope``.
         """
-        staging = offer_staging_view(silver)
-        if Location(self.table.spark, self.table.path).exists():
+        staging = recent = offer_staging_view(silver)
+        if self.table.location.exists():
             stored = self.table.read()
             cutoff = lookback_cutoff(stored, lookback_days)
+            recent = staging.where(F.col("pickup_date") >= cutoff)
             open_months = stored.where(F.col("pickup_month") >= cutoff.replace(day=1)).drop("pickup_month")
-            facts = refreshed_mart(open_months, staging, cutoff)
+            facts = delete_and_insert(open_months, rounded_daily_metrics(recent), GOLD_KEY)
         else:
             facts = rounded_daily_metrics(staging)
         self.table.replace_partitions(facts.withColumn("pickup_month", F.trunc("pickup_date", "month")))
-        enforce(run_checks(layer_facts(staging, self.read()), MART_TESTS).collect())
+        tested = staging if self.scope is CheckScope.ALL_DATES else recent
+        enforce(run_checks(layer_facts(tested, self.read()), MART_TESTS).collect())

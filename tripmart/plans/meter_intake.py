@@ -1,20 +1,75 @@
-"""Inspect meter files before they are loaded, when their column case, order, types and extras may differ."""
+"""Open meter files, whose column case, order, types and extras may differ. Nothing here writes to a table."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.errors import MissingColumnsError
+from tripmart.clock import rising_id, utc_literal, utc_now
+from tripmart.errors import EmptyBatchError, MissingColumnsError
+from tripmart.operators import meter
 from tripmart.operators.merges import union_batches
-from tripmart.operators.meter import is_valid
-from tripmart.plans.meter_load import open_meter_file
 from tripmart.schemas import METER_INPUT
-from tripmart.session import literal_rows, no_rows
+from tripmart.sources.filesystem import Location
+from tripmart.sources.literals import literal_rows, no_rows
 
 _VERDICTS = {"source_file": "string", "accepted": "boolean", "missing_columns": "string"}
 
 
+@dataclass(frozen=True)
+class LoadRequest:
+    """A request to load the Parquet file at ``path``, with the lineage that its records will carry."""
+
+    path: str
+    source_file: str
+    load_no: int
+    started_at: datetime
+    run_id: str = field(default_factory=lambda: str(uuid4()))
+
+    @classmethod
+    def for_path(cls, path: str, started_at: datetime | None = None) -> "LoadRequest":
+        """Name the file by its path, and number the load by its start, which is now unless given."""
+        started_at = started_at or utc_now()
+        return cls(path, path, rising_id(started_at), started_at)
+
+
+@dataclass(frozen=True)
+class Load:
+    """One file on its way in: its stamped ``records``, the pickup dates of all of them, and those of the valid ones."""
+
+    records: DataFrame
+    record_dates: Collection[date | None]
+    trip_dates: Collection[date]
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "Load":
+        """Find the dates of ``records``, which decide the partitions that loading them reads and writes."""
+        dates = records.groupBy(meter.pickup_date()).agg(F.count_if(meter.is_valid()).alias("valid_rows")).collect()
+        return cls(records, [row.pickup_date for row in dates], [row.pickup_date for row in dates if row.valid_rows])
+
+
+def open_meter_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file by its own schema and conform it. Raises if it is missing or lacks required columns."""
+    return meter.conform(spark.read.parquet(Location(spark, path).require().path))
+
+
+def open_load(spark: SparkSession, request: LoadRequest) -> Load:
+    """Open and stamp a requested file. Raises if it is missing, lacks required columns or has no rows."""
+    lineage = {
+        "source_file": F.lit(request.source_file),
+        "load_no": F.lit(request.load_no).cast("bigint"),
+        "run_id": F.lit(request.run_id),
+        "ingested_at_utc": utc_literal(request.started_at),
+    }
+    load = Load.of(meter.as_records(open_meter_file(spark, request.path).withColumns(lineage)))
+    if not load.record_dates:
+        raise EmptyBatchError(f"{request.path} has no rows")
+    return load
+
+
 def inspect_meter_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Judge each file, given as name and path, by its own schema, and count rows and passengers of the accepted."""
     verdicts, accepted = [], [no_rows(spark, METER_INPUT | {"source_file": "string"})]
@@ -27,9 +82,10 @@ def inspect_meter_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFr
         verdicts.append({"source_file": name, "accepted": not missing, "missing_columns": ",".join(missing)})
     figures = {
         "raw_rows": F.count("*"),
-        "valid_rows": F.count_if(is_valid()),
-        "passengers": F.sum(F.when(is_valid(), F.col("passenger_count"))),
+        "valid_rows": F.count_if(meter.is_valid()),
+        "passengers": F.sum(F.when(meter.is_valid(), F.col("passenger_count"))),
     }
-    counts = union_batches(*accepted).groupBy("source_file").agg(*(figure.alias(name) for name, figure in figures.items()))
+    per_file = union_batches(*accepted).groupBy("source_file")
+    counts = per_file.agg(*(figure.alias(name) for name, figure in figures.items()))
     files = literal_rows(spark, verdicts, _VERDICTS).join(counts, "source_file", "left")
     return files.withColumns({name: F.when(F.col("accepted"), F.zeroifnull(name)) for name in figures})

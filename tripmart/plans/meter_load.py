@@ -1,30 +1,35 @@
 """Load monthly meter files through Bronze, Silver and Gold, with a check history, a run log and extracts.
 
 A record's hash and a trip's key both cover the pickup time. So a file can only match stored rows of its own pickup
-dates, no trip ever changes its date, and a load reads and writes just those partitions. Every step can be repeated
-safely: a load that broke off is completed by loading the same file again.
+dates, no trip ever changes its date, and a load merges just those partitions. Every step can be repeated safely: a
+load that broke off between two of them is completed by loading the same file again.
 """
 
+import logging
 import time
-from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.clock import rising_id, utc_now, utc_wall_clock
-from tripmart.errors import EmptyBatchError
+from tripmart.clock import utc_wall_clock
+from tripmart.errors import QualityGateError, RefusedInputError
 from tripmart.operators import meter
-from tripmart.operators.checks import LOCATIONS, METER_LOAD_CHECKS, enforce, layer_facts, run_checks
-from tripmart.operators.merges import unseen_rows
+from tripmart.operators.checks import METER_LOAD_CHECKS, CheckScope, enforce, run_checks
+from tripmart.operators.facts import layer_facts, layer_totals
+from tripmart.operators.merges import split_by_dates, unseen_rows
 from tripmart.operators.metrics import METER_GOLD_KEY, rounded_daily_metrics
-from tripmart.schemas import METER_BRONZE, METER_GOLD, METER_SILVER
-from tripmart.session import cached, in_parallel, literal_rows, on_all_cores
+from tripmart.plans.meter_intake import Load, LoadRequest, open_load
+from tripmart.schemas import LOCATIONS, METER_BRONZE, METER_GOLD, METER_SILVER
+from tripmart.session import in_parallel
 from tripmart.sources.extracts import export_csv
-from tripmart.sources.filesystem import Location
-from tripmart.sources.tables import FlatTable, PartitionedTable
+from tripmart.sources.tables import PartitionedTable, RecordLog, StoredTable
+
+_log = logging.getLogger(__name__)
 
 CHECK_HISTORY = {
     "run_id": "string",
@@ -51,123 +56,147 @@ RUN_LOG = {
 _LAYER_COUNTS = ("bronze_rows", "silver_rows", "gold_rows")
 
 
-@dataclass(frozen=True)
-class Load:
-    """One file on its way in: its stamped ``records``, the pickup dates of all of them, and those of the valid ones."""
-
-    run_id: str
-    load_no: int
-    source_file: str
-    started_at_utc: datetime
-    records: DataFrame
-    record_dates: Collection[date | None]
-    trip_dates: Collection[date]
-
-
-def open_meter_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file by its own schema and conform it. Raises if it is missing or lacks required columns."""
-    return meter.conform(spark.read.parquet(Location(spark, path).require().path))
+@contextmanager
+def skip_if_refused(request: LoadRequest) -> Iterator[None]:
+    """Turn a missing or unusable file into a warning. Nothing was written for it, so other loads can go on."""
+    try:
+        yield
+    except (FileNotFoundError, RefusedInputError) as error:
+        _log.warning("load %s of %s was refused: %s", request.load_no, request.source_file, error)
 
 
-def prepare_load(
-    spark: SparkSession,
-    path: str,
-    source_file: str | None = None,
-    load_no: int | None = None,
-    started_at: datetime | None = None,
-) -> Load:
-    """Open and stamp the file at ``path`` without writing anything.
+class MeterWarehouse:
+    """The tables of the monthly meter files under ``root``. The first load creates them.
 
-    Lineage names the file as ``source_file``, which is the path by default. The other two default to the present.
+    After each load, the table checks cover the dates that ``scope`` names.
     """
-    rows = open_meter_file(spark, path)
-    dates = rows.groupBy(meter.pickup_date()).agg(F.count_if(meter.is_valid()).alias("valid_rows")).collect()
-    if not dates:
-        raise EmptyBatchError(f"{path} has no rows")
-    started_at, run_id, source_file = started_at or utc_now(), str(uuid4()), source_file or path
-    started_at_utc = utc_wall_clock(started_at)
-    load_no = rising_id(started_at) if load_no is None else load_no
-    ingested_at = F.lit(started_at_utc.isoformat()).cast("timestamp_ntz")
-    records = meter.with_lineage(meter.with_record_id(on_all_cores(rows)), F.lit(source_file), ingested_at)
-    return Load(
-        run_id,
-        load_no,
-        source_file,
-        started_at_utc,
-        records.withColumns({"load_no": F.lit(load_no).cast("bigint"), "run_id": F.lit(run_id)}),
-        record_dates=[row.pickup_date for row in dates],
-        trip_dates=[row.pickup_date for row in dates if row.valid_rows],
-    )
-
-
-class MeterWarehouse:
-    """The tables of the monthly meter files under ``root``. The first load creates them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, scope: CheckScope = CheckScope.ALL_DATES):
         self.spark = spark
         self.root = root
-        self.bronze = PartitionedTable(spark, f"{root}/bronze", METER_BRONZE | {"pickup_month": "date"}, "pickup_month")
+        self.scope = scope
+        self.bronze = PartitionedTable(spark, f"{root}/bronze", METER_BRONZE, "pickup_month")
         self.silver = PartitionedTable(spark, f"{root}/silver", METER_SILVER)
         self.gold = PartitionedTable(spark, f"{root}/gold", METER_GOLD)
-        self.check_history = FlatTable(spark, f"{root}/check_history", CHECK_HISTORY)
-        self.run_log = FlatTable(spark, f"{root}/run_log", RUN_LOG)
+        self.check_history = RecordLog(spark, f"{root}/check_history", CHECK_HISTORY)
+        self.run_log = RecordLog(spark, f"{root}/run_log", RUN_LOG)
 
-    def load_file(self, path: str, **lineage) -> dict:
-        """Load one Parquet file into all layers and return its run log entry; ``prepare_load`` explains ``lineage``.
+    def tables(self) -> list[StoredTable]:
+        """List the three layers and the two logs."""
+        return [self.bronze, self.silver, self.gold, self.check_history, self.run_log]
+
+    def load_file(self, path: str) -> dict:
+        """Load the Parquet file at ``path``, refresh the extracts and return the load's entry in the run log."""
+        entry = self.load(LoadRequest.for_path(path))
+        self.export_extracts(entry["run_id"])
+        return entry
+
+    def load_backlog(self, requests: Iterable[LoadRequest]) -> None:
+        """Serve ``requests`` in order, going on after any that fails.
+
+        The extracts are refreshed once, at the end, and only if the tables passed their latest checks.
+        """
+        passed_last = None
+        for request in requests:
+            try:
+                with skip_if_refused(request):
+                    passed_last = self.load(request)
+            except QualityGateError as error:
+                _log.warning("load %s of %s failed: %s", request.load_no, request.source_file, error)
+                passed_last = None
+        if passed_last:
+            self.export_extracts(passed_last["run_id"])
+
+    def load(self, request: LoadRequest) -> dict:
+        """Load one file into all three layers, check them, and return the load's entry in the run log.
 
         A file that is missing, empty or lacks required columns raises before any write. Failed checks raise
-        ``QualityGateError`` after their results are saved, and such a load is neither logged nor exported.
+        ``QualityGateError`` after their results are saved, and such a load is not logged.
         """
         started = time.monotonic()
-        load = prepare_load(self.spark, path, **lineage)
+        load = open_load(self.spark, request)
 
         def curate() -> None:
             self.merge_silver(load)
             self.refresh_gold(load.trip_dates)
 
-        with cached(load.records):
-            in_parallel(self.spark, lambda: self.merge_bronze(load.records, load.record_dates), curate)
-        gold = self.gold.read()
-        facts = layer_facts(self.silver.read(), gold, self.bronze.read(), zones=LOCATIONS)
-        results = run_checks(facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint").collect()
-        saved_results = self._save_checks(load, results)
-        enforce(results)
+        in_parallel(self.spark, curate, partial(self.merge_bronze, load))
+        totals = self._check_tables(request, load)
         entry = {
-            "run_id": load.run_id,
-            "load_no": load.load_no,
-            "run_utc": load.started_at_utc,
-            "source_file": load.source_file,
-            **{name: results[0][name] for name in _LAYER_COUNTS},
+            "run_id": request.run_id,
+            "load_no": request.load_no,
+            "run_utc": utc_wall_clock(request.started_at),
+            "source_file": request.source_file,
+            **{name: totals[name] for name in _LAYER_COUNTS},
             "date_partitions_refreshed": len(load.trip_dates),
             "duration_seconds": round(time.monotonic() - started, 2),
             "status": "SUCCEEDED",
         }
-        in_parallel(
-            self.spark,
-            lambda: self.run_log.append([entry]),
-            lambda: export_csv(gold, METER_GOLD_KEY, f"{self.root}/extracts/daily_location_metrics"),
-            lambda: export_csv(saved_results, ["check_name"], f"{self.root}/extracts/latest_checks"),
-        )
+        self.run_log.append(request.run_id, [entry])
         return entry
 
-    def merge_bronze(self, records: DataFrame, pickup_dates: Collection[date | None]) -> None:
+    def backfill(self, meter_rows: DataFrame, loads: DataFrame) -> None:
+        """Fill empty layers with what running ``loads`` in order over the rows of all files would end with.
+
+        History is then shuffled and written once, however many loads it consists of. Nothing is logged.
+        """
+        if self.bronze.exists() or self.silver.exists():
+            raise FileExistsError(f"{self.root} already holds records")
+        records = meter.rebuild_bronze(meter_rows, loads).withColumn("run_id", F.lit(str(uuid4())))
+
+        def curate() -> None:
+            self.silver.replace_partitions(meter.rebuild_silver(meter_rows, loads))
+            self.refresh_gold()
+
+        in_parallel(self.spark, curate, partial(self._append_to_bronze, records))
+
+    def merge_bronze(self, load: Load) -> None:
         """Append the records that Bronze hasn't seen. A stored record keeps the lineage of its first load."""
-        stored = self.bronze.read({day and day.replace(day=1) for day in pickup_dates})
-        unseen = unseen_rows(meter.distinct_records(records), stored, ["source_record_id"])
-        self.bronze.append(unseen.withColumn("pickup_month", F.trunc(meter.pickup_date(), "month")))
+        stored = self._bronze_on(load.record_dates)
+        self._append_to_bronze(unseen_rows(meter.distinct_records(load.records), stored, ["source_record_id"]))
 
     def merge_silver(self, load: Load) -> None:
         """Replace the stored trips that the load brings again, and insert its other trips."""
         if load.trip_dates:
             self.silver.replace_partitions(meter.merge_into_silver(self.silver.read(load.trip_dates), load.records))
 
-    def refresh_gold(self, dates: Collection[date]) -> None:
-        """Recompute Gold's ``dates`` from stored Silver, or every date if there is no Gold yet."""
+    def refresh_gold(self, dates: Collection[date] | None = None) -> None:
+        """Recompute Gold's ``dates`` from stored Silver; every date if none are given or there is no Gold yet."""
         trips = self.silver.read(dates if self.gold.exists() else None)
         self.gold.replace_partitions(rounded_daily_metrics(trips, METER_GOLD_KEY), each_is_small=True)
 
-    def _save_checks(self, load: Load, results: list[Row]) -> DataFrame:
-        stamp = {"run_id": load.run_id, "load_no": load.load_no, "checked_at_utc": load.started_at_utc}
-        stamped = literal_rows(self.spark, [stamp | result.asDict() for result in results], CHECK_HISTORY)
-        self.check_history.append(stamped)
-        return stamped
+    def export_extracts(self, run_id: str) -> None:
+        """Replace the two sorted CSV extracts: all of Gold, and the check results of the load ``run_id``."""
+        results = self.check_history.read().where(F.col("run_id") == run_id)
+        in_parallel(
+            self.spark,
+            partial(export_csv, self.gold.read(), METER_GOLD_KEY, f"{self.root}/extracts/daily_location_metrics"),
+            partial(export_csv, results, ["check_name"], f"{self.root}/extracts/latest_checks"),
+        )
+
+    def _append_to_bronze(self, records: DataFrame) -> None:
+        self.bronze.append(records.withColumn("pickup_month", F.trunc(meter.pickup_date(), "month")))
+
+    def _bronze_on(self, dates: Collection[date | None]) -> DataFrame:
+        months = self.bronze.read({day and day.replace(day=1) for day in dates})
+        on_dates, _ = split_by_dates(months.select("*", meter.pickup_date()), dates)
+        return on_dates
+
+    def _check_tables(self, request: LoadRequest, load: Load) -> Row:
+        """Run, save and enforce the checks on the stored tables, and return the row counts of the whole layers."""
+        whole_layers = self.silver.read(), self.gold.read(), self.bronze.read()
+        checks_all_dates = self.scope is CheckScope.ALL_DATES
+        layers = whole_layers
+        if not checks_all_dates:
+            dates = load.trip_dates
+            layers = self.silver.read(dates), self.gold.read(dates), self._bronze_on(load.record_dates)
+        facts = layer_facts(*layers, zones=LOCATIONS)
+        results = run_checks(facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint").collect()
+        stamp = {
+            "run_id": request.run_id,
+            "load_no": request.load_no,
+            "checked_at_utc": utc_wall_clock(request.started_at),
+        }
+        self.check_history.append(request.run_id, (stamp | result.asDict() for result in results))
+        enforce(results)
+        return results[0] if checks_all_dates else layer_totals(*whole_layers, zones=LOCATIONS)[_LAYER_COUNTS].first()

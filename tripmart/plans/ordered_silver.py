@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.ordering import in_sorted_slices, number_stored_slices
-from tripmart.session import write_and_reread
+from tripmart.scratch import write_and_reread
 
 PICKUP_ORDER = ("pickup_datetime", "trip_id")
 

@@ -7,12 +7,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.clock import rising_id, utc_now, utc_wall_clock
-from tripmart.operators.checks import CROSS_LAYER_CHECKS, Check, run_checks, site_facts
+from tripmart.clock import rising_id, utc_literal, utc_now
+from tripmart.operators.checks import CROSS_LAYER_CHECKS, Check, run_checks
 from tripmart.operators.drift import drift_findings, repaired_gold
+from tripmart.operators.facts import site_facts
 from tripmart.operators.skew import salted_join
 from tripmart.schemas import GOLD, SILVER
-from tripmart.session import in_parallel, write_and_reread
+from tripmart.scratch import write_and_reread
+from tripmart.session import in_parallel
 from tripmart.sources.filesystem import OwnFolder
 from tripmart.sources.tables import FlatTable, PartitionedTable
 
@@ -25,15 +27,12 @@ SITE_CHECKS = {
     "observed": "double",
 }
 
-# Sites share folders, since a folder for each would mean tiny files.
-_SITE_SHARDS = 8
-
 
 def check_sites(sites: DataFrame, silver: DataFrame, gold: DataFrame, checks: Iterable[Check], path: str) -> DataFrame:
     """Run ``checks`` on every site, append all results to the history at ``path`` and return this run's."""
     now = utc_now()
     run_id = rising_id(now)
-    stamp = {"run_id": F.lit(run_id), "checked_at_utc": F.lit(utc_wall_clock(now).isoformat()).cast("timestamp_ntz")}
+    stamp = {"run_id": F.lit(run_id), "checked_at_utc": utc_literal(now)}
     history = FlatTable(sites.sparkSession, path, SITE_CHECKS)
     history.append(run_checks(site_facts(sites, silver, gold), checks, keep=["site_id"]).withColumns(stamp))
     return history.read().where(F.col("run_id") == run_id)
@@ -47,11 +46,16 @@ def repair_gold(silver: DataFrame, gold: DataFrame, folder: str) -> DataFrame:
 
 
 class PublishedLayers:
-    """The Silver and Gold of all sites under ``root``, which a site's candidates enter only together."""
+    """The Silver and Gold of all sites under ``root``, which a site's candidates enter only together.
+
+    A folder per site would mean tiny files, so sites are hashed into ``shards`` folders, and publishing rewrites the
+    shards of the published sites. Keep that number the same for the life of the tables.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shards: int = 8):
         self.spark = spark
         self.root = root
+        self.shards = shards
         site, shard = {"site_id": "bigint"}, {"site_shard": "int"}
         self.silver = PartitionedTable(spark, f"{root}/silver", site | SILVER | shard, "site_shard")
         self.gold = PartitionedTable(spark, f"{root}/gold", site | GOLD | shard, "site_shard")
@@ -83,11 +87,11 @@ class PublishedLayers:
             staging.remove()
         return verdicts
 
-    @staticmethod
-    def _replace_sites(table: PartitionedTable, candidates: DataFrame, sites: DataFrame) -> None:
-        shard = F.pmod(F.hash("site_id"), F.lit(_SITE_SHARDS))
+    def _replace_sites(self, table: PartitionedTable, candidates: DataFrame, sites: DataFrame) -> None:
+        shard = F.pmod(F.hash("site_id"), F.lit(self.shards))
         rows = salted_join(candidates, sites, ["site_id"], "semi").withColumn("site_shard", shard)
         if table.exists():
-            others = salted_join(table.read_with_extras(), sites, ["site_id"], "anti")
-            rows = rows.unionByName(others, allowMissingColumns=True)
+            (touched_shards,) = sites.agg(F.collect_set(shard)).first()
+            neighbours = salted_join(table.read_with_extras(touched_shards), sites, ["site_id"], "anti")
+            rows = rows.unionByName(neighbours, allowMissingColumns=True)
         table.replace_partitions(rows)

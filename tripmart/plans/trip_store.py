@@ -5,23 +5,29 @@ and stays staged until it is through. If a run stops in between, the next one pu
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.checks import layer_facts
-from tripmart.operators.merges import date_changes, upsert
-from tripmart.operators.metrics import daily_metrics, with_dates_replaced
-from tripmart.schemas import GOLD, SILVER
-from tripmart.session import no_rows, write_and_reread
+from tripmart.clock import utc_now
+from tripmart.operators.columns import conform_extras
+from tripmart.operators.merges import date_changes, union_batches, unseen_rows, with_dates_replaced
+from tripmart.operators.metrics import daily_metrics
+from tripmart.plans.journal import RunJournal
+from tripmart.schemas import GOLD, SILVER, SILVER_EXTRAS, Schema
+from tripmart.scratch import write_and_reread
+from tripmart.session import in_parallel
 from tripmart.sources.filesystem import Location, OwnFolder
-from tripmart.sources.tables import FlatTable, PartitionedTable
+from tripmart.sources.literals import json_text, no_rows
+from tripmart.sources.tables import PartitionedTable, StoredTable
 
-_READY_MARK = {"emptied_dates": "array<date>", "summary": "string"}
+_READY_MARK = "ready.json"
+_PUBLISHED_MARK = "published.json"
 _TRIPS_IN_A_SMALL_DATE = 100_000
 
 
@@ -29,7 +35,7 @@ _TRIPS_IN_A_SMALL_DATE = 100_000
 class StagedChange:
     """An upsert that is written aside. ``silver`` and ``gold`` are the complete new content of the dates they have."""
 
-    folder: str
+    folder: Location
     silver: DataFrame
     gold: DataFrame
     dates: Sequence[date] = ()
@@ -40,82 +46,74 @@ class StagedChange:
 
 
 class TripStore:
-    """Silver and Gold of one site under ``root``, both partitioned by pickup date."""
+    """Silver and Gold of one site under ``root``, both partitioned by pickup date, with the journal of its runs.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Silver keeps any extra columns that trips bring: those in ``typed_extras`` with their type, and others as text.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, typed_extras: Schema = SILVER_EXTRAS):
         self.spark = spark
         self.root = root
-        self.silver = PartitionedTable(spark, f"{root}/silver", SILVER)
+        self.silver = PartitionedTable(spark, f"{root}/silver", {**SILVER, **typed_extras})
         self.gold = PartitionedTable(spark, f"{root}/gold", GOLD)
+        self.journal = RunJournal(spark, root)
+
+    def tables(self) -> list[StoredTable]:
+        """List both layers and the journal's logs."""
+        return [self.silver, self.gold, self.journal.history, self.journal.attempts, self.journal.check_results]
+
+    def backfill(self, trips: DataFrame) -> None:
+        """Fill an empty store with clean ``trips``. With nothing stored to protect, they are written only once."""
+        if self.silver.exists():
+            raise FileExistsError(f"{self.silver.path} already holds trips")
+        self.silver.replace_partitions(conform_extras(trips, self.silver.schema))
+        self.gold.replace_partitions(daily_metrics(self.silver.read()), each_is_small=True)
 
     def apply(self, trips: DataFrame) -> Sequence[date]:
         """Upsert clean ``trips`` and refresh Gold, without a gate. Returns the affected dates."""
         self.finish_stopped_run()
-        with self.staging(trips) as change:
+        with self.staging() as folder:
+            change = self.stage(trips, folder)
             self.publish(change)
         return change.dates
 
     @contextmanager
-    def staging(self, trips: DataFrame) -> Iterator[StagedChange]:
-        """Stage the upsert of clean ``trips``. The staged rows are removed afterwards, unless publishing broke off."""
+    def staging(self) -> Iterator[Location]:
+        """Provide a new folder to stage a change in. It is removed afterwards, unless publishing broke off."""
         folder = OwnFolder(self.spark, f"{self.root}/staging/{uuid4().hex}")
-        mark = OwnFolder(self.spark, self._ready_mark(folder.path).path)
         try:
-            yield self._stage(trips, folder.path)
+            yield folder
         except Exception:
-            if not mark.child_names():
+            if not _is_ready(folder):
                 folder.remove()
             raise
-        mark.remove()
+        # The mark goes first: a folder that is half removed must never look ready.
+        if _is_ready(folder):
+            _mark_published(folder)
         folder.remove()
 
-    def facts_after(self, change: StagedChange) -> DataFrame:
-        """Measure both whole layers as they would be once ``change`` is published."""
-        silver = with_dates_replaced(self.silver.read(), change.silver, change.dates)
-        return layer_facts(silver, with_dates_replaced(self.gold.read(), change.gold, change.dates))
-
-    def publish(self, change: StagedChange, summary: dict | None = None) -> None:
-        """Replace the affected dates of both layers. ``summary`` is kept for whoever has to finish this run."""
-        if change.dates:
-            mark = {"emptied_dates": change.emptied_dates, "summary": json.dumps(summary)}
-            self._ready_mark(change.folder).append([mark])
-            self._replace(change)
+    def stage(self, trips: DataFrame, folder: Location) -> StagedChange:
+        """Write into ``folder`` what both layers will hold on the dates that upserting clean ``trips`` affects.
 
-    def finish_stopped_run(self, log: Callable[[dict], object] | None = None) -> dict | None:
-        """Publish the change of a run that broke off, if there is one, and pass its summary to ``log`` and back.
-
-        The staged rows are left where they are, with an empty mark, since they belong to that other run.
+        Old versions are found from Silver's id and date columns alone; only affected dates are read in full. If
+        there is no Gold, it is staged for every date.
         """
-        staging = Location(self.spark, f"{self.root}/staging")
-        for folder in (f"{staging.path}/{name}" for name in staging.child_names()):
-            mark = self._ready_mark(folder)
-            if ready := mark.read().first():
-                silver, gold = (self.spark.read.parquet(f"{folder}/{layer}") for layer in ("silver", "gold"))
-                self._replace(StagedChange(folder, silver, gold, emptied_dates=ready.emptied_dates))
-                summary = json.loads(ready.summary)
-                if summary and log:
-                    log(summary)
-                mark.replace([])
-                return summary
-        return None
-
-    def _ready_mark(self, folder: str) -> FlatTable:
-        return FlatTable(self.spark, f"{folder}/ready", _READY_MARK, "json")
-
-    def _stage(self, trips: DataFrame, folder: str) -> StagedChange:
-        """Old versions are found from Silver's id and date columns alone; only affected dates are read in full."""
-        incoming = write_and_reread(trips, f"{folder}/incoming")
+        incoming = write_and_reread(conform_extras(trips, self.silver.schema), f"{folder.path}/silver/incoming")
         stored = self.silver.read()
         changes = date_changes(stored, incoming).collect()
         if not changes:
-            return StagedChange(folder, no_rows(self.spark, SILVER), no_rows(self.spark, GOLD))
+            return StagedChange(folder, incoming, no_rows(self.spark, GOLD))
+
         dates = sorted(change.pickup_date for change in changes)
-        silver = write_and_reread(upsert(self.silver.read_with_extras(dates), incoming, ["trip_id"]), f"{folder}/silver")
-        to_aggregate = silver if self.gold.exists() else with_dates_replaced(stored, silver, dates)
+        silver = incoming
+        if shared_dates := [change.pickup_date for change in changes if change.trips_after > change.incoming_trips]:
+            kept = unseen_rows(self.silver.read_with_extras(shared_dates), incoming, ["trip_id"])
+            silver = union_batches(incoming, write_and_reread(kept, f"{folder.path}/silver/kept"))
+        gold = daily_metrics(silver if self.gold.exists() else with_dates_replaced(stored, silver, dates))
         return StagedChange(
             folder,
             silver,
-            write_and_reread(daily_metrics(to_aggregate), f"{folder}/gold"),
+            write_and_reread(gold, f"{folder.path}/gold"),
             dates,
             emptied_dates=[change.pickup_date for change in changes if change.trips_after == 0],
             incoming_trips=sum(change.incoming_trips for change in changes),
@@ -123,6 +121,53 @@ class TripStore:
             dates_are_small=max(change.trips_after for change in changes) <= _TRIPS_IN_A_SMALL_DATE,
         )
 
-    def _replace(self, change: StagedChange) -> None:
+    def layers_after(self, change: StagedChange) -> tuple[DataFrame, DataFrame]:
+        """Return all of Silver and Gold as they will be once ``change`` is published."""
+        return (
+            with_dates_replaced(self.silver.read(), change.silver, change.dates),
+            with_dates_replaced(self.gold.read(), change.gold, change.dates),
+        )
+
+    def publish(self, change: StagedChange, summary: dict | None = None) -> None:
+        """Replace the affected dates of both layers. ``summary`` is kept for whoever may have to finish this run."""
+        if change.dates:
+            mark = {"emptied_dates": change.emptied_dates, "summary": summary}
+            (change.folder / _READY_MARK).create_text(json_text(mark))
+            self._publish_layers(change)
+
+    def finish_stopped_run(self) -> dict | None:
+        """Publish and log the change of a run that broke off, if there is one, and return that run's summary.
+
+        Its staged rows are marked as published and left where they are, since they belong to that other run.
+        """
+        staging = Location(self.spark, f"{self.root}/staging")
+        folder = next(filter(_is_ready, (staging / name for name in staging.child_names())), None)
+        if folder is None:
+            return None
+        mark = json.loads((folder / _READY_MARK).read_text())
+        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+        silver, gold = (reader.parquet(f"{folder.path}/{layer}") for layer in ("silver", "gold"))
+        emptied_dates = [date.fromisoformat(day) for day in mark["emptied_dates"]]
+        self._publish_layers(StagedChange(folder, silver, gold, emptied_dates=emptied_dates))
+        if summary := mark["summary"]:
+            summary["run_utc"] = utc_now().isoformat()
+            self.journal.log_success(summary)
+        _mark_published(folder)
+        return summary
+
+    def _publish_layers(self, change: StagedChange) -> None:
+        in_parallel(self.spark, partial(self._publish_silver, change), partial(self._publish_gold, change))
+
+    def _publish_silver(self, change: StagedChange) -> None:
         self.silver.replace_partitions(change.silver, change.emptied_dates, each_is_small=change.dates_are_small)
+
+    def _publish_gold(self, change: StagedChange) -> None:
         self.gold.replace_partitions(change.gold, change.emptied_dates, each_is_small=True)
+
+
+def _is_ready(folder: Location) -> bool:
+    return (folder / _READY_MARK).exists()
+
+
+def _mark_published(folder: Location) -> None:
+    (folder / _READY_MARK).move_to(folder / _PUBLISHED_MARK)

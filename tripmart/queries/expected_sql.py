@@ -11,7 +11,7 @@ def sql_files() -> dict[str, Path]:
 
 
 def expected_sql(name: str) -> str:
-    """Return one self-contained statement. Files named on a first line ``-- uses: a, b`` become its named subqueries."""
+    """Return one self-contained statement. Files named on a first line ``-- uses: a, b`` become its subqueries."""
     text = sql_files()[name].read_text(encoding="utf-8")
     first_line, _, rest = text.partition("\n")
     if not first_line.startswith(_USES):

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import checks, cleaning, id_sketches, merges, metrics, revisions
+from tripmart.operators.facts import layer_facts
 from tripmart.plans.ordered_silver import store_in_pickup_order
 from tripmart.schemas import SILVER, TRIP_INPUT
-from tripmart.session import materialize, work_folder, write_and_reread
-from tripmart.sources.batches import SOURCE_ORDER, read_batch
+from tripmart.scratch import materialize, work_folder, write_and_reread
 from tripmart.sources.dataset import read_table
-from tripmart.sources.extracts import export_csv
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +25,10 @@ def feed_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(_feed(spark, data_dir)).selectExpr("trip_id", "* EXCEPT (trip_id)")
 
 
-def feed_csv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver from the feed delivered as CSV, where only a row's place in the files says which version is the last."""
-    path = f"{work_folder(spark, 'landing')}/feed.csv"
-    export_csv(_feed(spark, data_dir), cleaning.FEED_ORDER, path)
-    return cleaning.clean_trips(read_batch(spark, path), [SOURCE_ORDER]).select(*SILVER)
-
-
 def feed_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the batch gate: its ten checks on the raw feed and on the Silver and Gold that it would give."""
     silver = materialize(feed_clean_trips(spark, data_dir).select(*SILVER), "silver")
-    facts = checks.layer_facts(silver, metrics.daily_metrics(silver), bronze=_feed(spark, data_dir))
+    facts = layer_facts(silver, metrics.daily_metrics(silver), bronze=_feed(spark, data_dir))
     return checks.run_checks(facts, checks.BATCH_GATE_CHECKS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.labels import comma_joined
 from tripmart.operators import health, run_records, run_trends
 from tripmart.plans.health_check import write_health_reports
-from tripmart.session import work_folder
+from tripmart.scratch import work_folder
 from tripmart.sources.dataset import read_table, read_tables
 
 # The moment that these queries report on unless they are given another.
@@ -24,15 +24,25 @@ def health_report(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIM
     tables = health.SiteTables(*read_tables(spark, data_dir, *names))
     reports = write_health_reports(tables, now, work_folder(spark, "health")).reports
     return _with_lists_as_text(reports).select(
-        *("site_id", "status", "errors", "warnings", "batch.run_age_hours", "snapshot.silver_rows", "snapshot.gold_rows"),
-        *("freshness.newest_pickup_date", "checks.checks_total", "checks.checks_passed"),
+        "site_id",
+        "status",
+        "errors",
+        "warnings",
+        "batch.run_age_hours",
+        "snapshot.silver_rows",
+        "snapshot.gold_rows",
+        "freshness.newest_pickup_date",
+        "checks.checks_total",
+        "checks.checks_passed",
     )
 
 
 def latest_run_state(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The age of each site's latest successful run, and whether its batch accounting adds up."""
     state = health.latest_run_state(*read_tables(spark, data_dir, "sites", "run_history"), now)
-    return _with_lists_as_text(state.select("site_id", "run_id", "run_age_hours", "duration_seconds", "errors", "warnings"))
+    return _with_lists_as_text(state).select(
+        "site_id", "run_id", "run_age_hours", "duration_seconds", "errors", "warnings"
+    )
 
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +65,31 @@ def check_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site's latest attempt is fresh, stale, failed, invalid or not recorded."""
-    return _with_lists_as_text(health.attempt_state(*read_tables(spark, data_dir, "sites", "run_attempts", "run_history")))
+    tables = read_tables(spark, data_dir, "sites", "run_attempts", "run_history")
+    return _with_lists_as_text(health.attempt_state(*tables))
 
 
 def run_summaries_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid JSON run summaries as a typed table."""
     return run_records.valid_summaries(read_table(spark, data_dir, "run_history")).select(
-        *("run_id", "site_id", "run_utc", "source_sha256", "bronze_batch_rows", "silver_rows", "gold_rows"),
-        *("valid_trips", "filtered_rows", "duration_seconds", "reconciles"),
+        "run_id",
+        "site_id",
+        "run_utc",
+        "source_sha256",
+        "bronze_batch_rows",
+        "silver_rows",
+        "gold_rows",
+        "valid_trips",
+        "filtered_rows",
+        "duration_seconds",
+        "reconciles",
     )
 
 
 def audit_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed field in the run records and site limits."""
-    return run_records.violations(*read_tables(spark, data_dir, "run_history", "run_attempts", "check_results", "sites"))
+    tables = read_tables(spark, data_dir, "run_history", "run_attempts", "check_results", "sites")
+    return run_records.violations(*tables)
 
 
 def run_throughput_trend(spark: SparkSession, data_dir: str) -> DataFrame:

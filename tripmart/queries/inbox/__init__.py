@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators import inbox
 from tripmart.plans.inbox_ingest import InboxArchive, ingest_inbox
 from tripmart.plans.trip_store import TripStore
-from tripmart.session import on_all_cores, work_folder
+from tripmart.scratch import work_folder
+from tripmart.session import on_all_cores
 from tripmart.sources.dataset import read_table
 
 
@@ -41,8 +42,16 @@ def inbox_archive_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbox_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Silver after ingesting the inbox, with the file that each trip last came from."""
     store = TripStore(spark, work_folder(spark, "trip-store"))
-    ingest_inbox(store, on_all_cores(_files(spark, data_dir)))
-    return store.silver.declaring({"file_id": "bigint", "payment_type": "string"}).read().select(
-        *("trip_id", "file_id", "pickup_datetime", "dropoff_datetime", "pickup_zone", "dropoff_zone"),
-        *("payment_type", "trip_distance", "trip_minutes", "revenue"),
+    ingest_inbox(store, _files(spark, data_dir))
+    return store.silver.read().select(
+        "trip_id",
+        "file_id",
+        "pickup_datetime",
+        "dropoff_datetime",
+        "pickup_zone",
+        "dropoff_zone",
+        "payment_type",
+        "trip_distance",
+        "trip_minutes",
+        "revenue",
     )

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from tripmart.clock import utc_now
 from tripmart.errors import EmptyBatchError, NoValidTripsError
 from tripmart.functions.labels import comma_joined
-from tripmart.operators.checks import layer_facts
 from tripmart.operators.cleaning import FEED_ORDER, clean_trips
+from tripmart.operators.facts import layer_totals
 from tripmart.operators.health import health_reports
-from tripmart.operators.merges import label_upsert, prior_versions, split_by_dates
+from tripmart.operators.merges import prior_versions, split_by_dates, upsert_actions
 from tripmart.operators.revisions import undone_versions
-from tripmart.plans.batch_ingest import ingest_batch, rehearse_outage
+from tripmart.plans.batch_ingest import ingest_batch
 from tripmart.plans.health_check import tables_of_store
-from tripmart.plans.journal import RunJournal
+from tripmart.plans.recovery_drill import rehearse_outage
 from tripmart.plans.trip_store import TripStore
-from tripmart.session import materialize, work_folder
+from tripmart.scratch import materialize, work_folder
 from tripmart.sources.dataset import read_table, table_path
 from tripmart.sources.landing import land_batches
 
@@ -30,9 +30,9 @@ def _new_store(spark: SparkSession) -> TripStore:
 def _ingest_every_batch(spark: SparkSession, data_dir: str) -> TripStore:
     """Ingest the feed batch by batch. A refused batch is recorded as a failed attempt, and the next one goes on."""
     store = _new_store(spark)
-    for path in land_batches(read_table(spark, data_dir, "trip_feed"), work_folder(spark, "landing")).values():
+    for path in land_batches(read_table(spark, data_dir, "trip_feed"), work_folder(spark, "landing")):
         with suppress(NoValidTripsError):
-            ingest_batch(store, path, order=["row_no"])
+            ingest_batch(store, path, FEED_ORDER)
     return store
 
 
@@ -46,14 +46,10 @@ def _store_before_last_batch(spark: SparkSession, data_dir: str) -> tuple[TripSt
     """Store the trips of all batches but the last, and return the store with the last batch's raw rows."""
     last, earlier = _split_off_batch(read_table(spark, data_dir, "trip_feed"), F.max)
     store = _new_store(spark)
-    store.apply(clean_trips(earlier))
+    store.backfill(clean_trips(earlier))
     return store, last
 
 
-def _stored_trips(store: TripStore) -> DataFrame:
-    return store.silver.declaring(dict.fromkeys(FEED_ORDER, "bigint")).read()
-
-
 def feed_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Gold after every batch has gone through the gated ingest."""
     return _ingest_every_batch(spark, data_dir).gold.read()
@@ -61,7 +57,7 @@ def feed_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ingest recorded about each batch: outcome, upsert accounting, layer counts and refreshed dates."""
-    outcomes = RunJournal(spark, _ingest_every_batch(spark, data_dir).root).outcomes()
+    outcomes = _ingest_every_batch(spark, data_dir).journal.outcomes()
     return outcomes.select(
         F.regexp_extract("source_file_name", r"-?\d+", 0).cast("bigint").alias("batch_no"),
         "status",
@@ -80,11 +76,11 @@ def feed_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layers' daily totals after the last batch was stopped between Silver and Gold and then run again."""
     store, last = _store_before_last_batch(spark, data_dir)
-    for path in land_batches(last, work_folder(spark, "landing")).values():
+    for path in land_batches(last, work_folder(spark, "landing")):
         with suppress(NoValidTripsError):
-            rehearse_outage(store, path, order=["row_no"])
-            ingest_batch(TripStore(spark, store.root), path, order=["row_no"])
-    per_date = layer_facts(store.silver.read(), store.gold.read(), by=["pickup_date"])
+            rehearse_outage(store, path, FEED_ORDER)
+            ingest_batch(TripStore(spark, store.root), path, FEED_ORDER)
+    per_date = layer_totals(store.silver.read(), store.gold.read(), by=["pickup_date"])
     return per_date.select("pickup_date", "silver_rows", "silver_revenue", "gold_rows", "gold_trips", "gold_revenue")
 
 
@@ -92,12 +88,16 @@ def ingested_site_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health report on what the ingest itself leaves behind, after taking the whole feed as one batch."""
     store = _new_store(spark)
     with suppress(EmptyBatchError, NoValidTripsError):
-        ingest_batch(store, table_path(data_dir, "trip_feed"), order=FEED_ORDER)
+        ingest_batch(store, table_path(data_dir, "trip_feed"), FEED_ORDER)
     return health_reports(tables_of_store(store), utc_now()).select(
         "status",
         comma_joined("errors").alias("errors"),
-        *("batch.bronze_batch_rows", "snapshot.silver_rows", "snapshot.gold_rows", "freshness.newest_pickup_date"),
-        *("checks.checks_total", "checks.checks_passed"),
+        "batch.bronze_batch_rows",
+        "snapshot.silver_rows",
+        "snapshot.gold_rows",
+        "freshness.newest_pickup_date",
+        "checks.checks_total",
+        "checks.checks_passed",
     )
 
 
@@ -105,12 +105,20 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Silver after the last batch, with each trip marked as inserted, matched or kept."""
     store, last = _store_before_last_batch(spark, data_dir)
     incoming = clean_trips(last)
-    stored_dates = store.silver.read().select("trip_id", "pickup_date")
-    replaced = materialize(prior_versions(stored_dates, incoming, ["trip_id"]), "replaced-trips")
+    actions = materialize(upsert_actions(store.silver.read(), incoming), "upsert-actions")
     store.apply(incoming)
-    return label_upsert(_stored_trips(store), incoming, replaced).select(
-        *("trip_id", "action", "row_no", "pickup_datetime", "pickup_date", "previous_pickup_date"),
-        *("pickup_zone", "fare_amount", "tip_amount", "revenue"),
+    marked = store.silver.read().join(actions, "trip_id", "left").fillna({"action": "kept"})
+    return marked.select(
+        "trip_id",
+        "action",
+        "row_no",
+        "pickup_datetime",
+        "pickup_date",
+        "previous_pickup_date",
+        "pickup_zone",
+        "fare_amount",
+        "tip_amount",
+        "revenue",
     )
 
 
@@ -126,9 +134,10 @@ def replay_old_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later versions that are undone when the first batch is ingested again, since incoming trips always win."""
     feed = read_table(spark, data_dir, "trip_feed")
     store = _new_store(spark)
-    store.apply(clean_trips(feed))
-    replayed = clean_trips(_split_off_batch(feed, F.min)[0])
-    described = _stored_trips(store).select("trip_id", "batch_no", "pickup_date", "pickup_zone", "revenue")
+    store.backfill(clean_trips(feed))
+    first_batch, _ = _split_off_batch(feed, F.min)
+    replayed = clean_trips(first_batch)
+    described = store.silver.read().select("trip_id", "batch_no", "pickup_date", "pickup_zone", "revenue")
     before = materialize(prior_versions(described, replayed, ["trip_id"]), "replaced-trips")
     store.apply(replayed)
-    return undone_versions(before, _stored_trips(store))
+    return undone_versions(before, store.silver.read())

@@ -6,7 +6,7 @@ from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.mart import STAGING, stale_rows
 from tripmart.operators.revisions import silver_as_of, trip_versions
 from tripmart.plans.mart_build import Mart, offer_staging_view
-from tripmart.session import materialize, work_folder
+from tripmart.scratch import materialize, work_folder
 from tripmart.sources.dataset import read_table
 
 

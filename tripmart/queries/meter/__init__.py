@@ -1,31 +1,37 @@
 """Queries on the monthly meter files: loading them, and explaining what is in them."""
 
-from collections.abc import Callable
-from contextlib import suppress
 from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.errors import QualityGateError
 from tripmart.operators import meter_profiles
 from tripmart.operators.meter import SILVER_NAMES, TRIP_KEY, distinct_trips
 from tripmart.operators.near_duplicates import near_duplicate_groups
-from tripmart.plans.meter_load import MeterWarehouse, prepare_load
-from tripmart.session import work_folder
+from tripmart.plans.meter_intake import LoadRequest, open_load
+from tripmart.plans.meter_load import MeterWarehouse, skip_if_refused
+from tripmart.scratch import work_folder
 from tripmart.sources.dataset import read_table, read_tables
 from tripmart.sources.landing import land_files
 
 
-def _run_loads(spark: SparkSession, data_dir: str, load: Callable = MeterWarehouse.load_file) -> MeterWarehouse:
-    """Serve the load requests in order. One whose file is missing or whose checks fail doesn't stop the next."""
+def _new_warehouse(spark: SparkSession) -> MeterWarehouse:
+    return MeterWarehouse(spark, work_folder(spark, "meter-warehouse"))
+
+
+def _load_requests(spark: SparkSession, data_dir: str) -> list[LoadRequest]:
+    """Lay the meter rows out as the files they came in, and list the requests to load those, in order."""
     meter_rows, loads = read_tables(spark, data_dir, "meter_trips", "meter_loads")
-    requests = sorted(loads.select("load_no", "source_file", "started_at_utc").collect())
-    paths = land_files(meter_rows, [request.source_file for request in requests], work_folder(spark, "landing"))
-    warehouse = MeterWarehouse(spark, work_folder(spark, "meter-warehouse"))
-    for load_no, source_file, started_at_utc in requests:
-        lineage = {"source_file": source_file, "load_no": load_no, "started_at": started_at_utc.replace(tzinfo=UTC)}
-        with suppress(FileNotFoundError, QualityGateError):
-            load(warehouse, paths[source_file], **lineage)
+    asked = sorted(loads.select("load_no", "source_file", "started_at_utc").collect())
+    paths = land_files(meter_rows, [load.source_file for load in asked], work_folder(spark, "landing"))
+    return [
+        LoadRequest(paths[source_file], source_file, load_no, started_at_utc.replace(tzinfo=UTC))
+        for load_no, source_file, started_at_utc in asked
+    ]
+
+
+def _run_loads(spark: SparkSession, data_dir: str) -> MeterWarehouse:
+    warehouse = _new_warehouse(spark)
+    warehouse.load_backlog(_load_requests(spark, data_dir))
     return warehouse
 
 
@@ -46,23 +52,28 @@ def meter_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_bronze_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Bronze: each distinct source record once, with the lineage of the load that first brought it."""
-
-    def load_bronze(warehouse: MeterWarehouse, path: str, **lineage) -> None:
-        load = prepare_load(spark, path, **lineage)
-        warehouse.merge_bronze(load.records, load.record_dates)
-
-    bronze = _run_loads(spark, data_dir, load_bronze).bronze.read()
+    warehouse = _new_warehouse(spark)
+    for request in _load_requests(spark, data_dir):
+        with skip_if_refused(request):
+            warehouse.merge_bronze(open_load(spark, request))
     lineage = ("source_record_id", "load_no", "source_file", "source_month", "ingested_at_utc")
-    return bronze.select(*lineage, *TRIP_KEY, "total_amount")
+    return warehouse.bronze.read().select(*lineage, *TRIP_KEY, "total_amount")
 
 
 def meter_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Silver: each trip once, as the latest load that had a valid row of it left it."""
-
-    def load_silver(warehouse: MeterWarehouse, path: str, **lineage) -> None:
-        warehouse.merge_silver(prepare_load(spark, path, **lineage))
-
-    return _run_loads(spark, data_dir, load_silver).silver.read()
+    warehouse = _new_warehouse(spark)
+    for request in _load_requests(spark, data_dir):
+        with skip_if_refused(request):
+            warehouse.merge_silver(open_load(spark, request))
+    return warehouse.silver.read()
+
+
+def meter_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stored layers side by side per pickup month, after filling them with all loads in one pass."""
+    warehouse = _new_warehouse(spark)
+    warehouse.backfill(*read_tables(spark, data_dir, "meter_trips", "meter_loads"))
+    return meter_profiles.layers_by_month(warehouse.bronze.read(), warehouse.silver.read(), warehouse.gold.read())
 
 
 def meter_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

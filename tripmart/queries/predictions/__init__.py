@@ -10,8 +10,8 @@ from tripmart.models.tariff import fit_tariff
 from tripmart.models.trips import predict_durations, predict_tipping
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.meter import distinct_trips
-from tripmart.session import literal_rows
 from tripmart.sources.dataset import read_table
+from tripmart.sources.literals import literal_rows
 
 # The periods that these queries use unless they are given others.
 LEARN_FROM = date(2024, 1, 1)

@@ -7,9 +7,10 @@ from tripmart.functions.measures import total_trips
 from tripmart.operators import check_history, checks
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.drift import SITE_GOLD_KEY
+from tripmart.operators.facts import duplicate_keys, for_every_site, layer_totals, site_facts
 from tripmart.operators.outliers import outlying_trips
 from tripmart.plans.site_quality import PublishedLayers, check_sites, repair_gold
-from tripmart.session import work_folder
+from tripmart.scratch import work_folder
 from tripmart.sources.dataset import read_table, read_tables
 
 
@@ -31,7 +32,7 @@ def stored_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's eight not-null, uniqueness and grain tests for every site."""
-    facts = checks.site_facts(*_sites_and_layers(spark, data_dir))
+    facts = site_facts(*_sites_and_layers(spark, data_dir))
     results = checks.run_checks(facts, checks.MART_TESTS, keep=["site_id"], observed_type="bigint")
     return results.selectExpr("site_id", "check_name AS test_name", "observed AS failures", "passed")
 
@@ -40,7 +41,8 @@ def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites got both layers through the gate, and the rows that the published tables then hold of each."""
     published = PublishedLayers(spark, work_folder(spark, "published"))
     verdicts = published.gate_and_publish(*_sites_and_layers(spark, data_dir))
-    return checks.site_facts(verdicts, published.silver.read(), published.gold.read()).select(
+    totals = layer_totals(published.silver.read(), published.gold.read(), by=["site_id"])
+    return for_every_site(verdicts, totals).select(
         "site_id", "published", comma_joined("failed_checks").alias("failed_checks"), "silver_rows", "gold_rows"
     )
 
@@ -48,7 +50,7 @@ def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and zones that have several rows in a site's Gold."""
     gold = read_table(spark, data_dir, "stored_metrics")
-    return checks.duplicate_keys(gold, SITE_GOLD_KEY, total_trips().alias("trips"))
+    return duplicate_keys(gold, SITE_GOLD_KEY, total_trips().alias("trips"))
 
 
 def gold_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:

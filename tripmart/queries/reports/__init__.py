@@ -11,7 +11,8 @@ from tripmart.operators.ordering import with_rank
 from tripmart.operators.skew import salted_join
 from tripmart.plans.report_extracts import ReportExtracts
 from tripmart.schemas import GOLD
-from tripmart.session import materialize, on_all_cores, work_folder
+from tripmart.scratch import materialize, work_folder
+from tripmart.session import on_all_cores
 from tripmart.sources.dataset import read_table, read_tables
 
 

@@ -54,9 +54,24 @@ GOLD_METRICS = {
     "peak_trip_share": "double",
 }
 
+# A trip's two ends: named zones in trip batches, and numbered locations in meter files.
+ZONES = ("pickup_zone", "dropoff_zone")
+LOCATIONS = ("pickup_location_id", "dropoff_location_id")
+
 SILVER = TRIP_INPUT | TRIP_FEATURES
 GOLD = {"pickup_date": "date", "pickup_zone": "string"} | GOLD_METRICS
 
+# Optional Silver columns whose types are pinned: a trip's place in the feed or the inbox, and common extras.
+SILVER_EXTRAS = {
+    "batch_no": "bigint",
+    "row_no": "bigint",
+    "file_id": "bigint",
+    "record_no": "bigint",
+    "arrived_at_utc": "timestamp_ntz",
+    "payment_type": "string",
+    "other_cells": "map<string,string>",
+}
+
 METER_LINEAGE = {
     "source_record_id": "string",
     "source_file": "string",
@@ -64,7 +79,14 @@ METER_LINEAGE = {
     "ingested_at_utc": "timestamp_ntz",
 }
 
-METER_BRONZE = METER_LINEAGE | {"load_no": "bigint", "run_id": "string"} | METER_INPUT | METER_EXTRAS
+METER_BRONZE = {
+    **METER_LINEAGE,
+    "load_no": "bigint",
+    "run_id": "string",
+    **METER_INPUT,
+    **METER_EXTRAS,
+    "pickup_month": "date",
+}
 
 METER_SILVER = {
     "trip_id": "string",

@@ -1,28 +1,27 @@
-"""What jobs need from their Spark session: shared scratch space, lineage cuts and concurrent actions."""
+"""The Spark session: its defaults, temporary settings, and making use of all its cores."""
 
-import json
-import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tripmart.schemas import Schema, ddl, quoted
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every batch runs the same plans, and their generated code is more than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Master and sizing come from ``settings`` or ``spark-submit``."""
@@ -34,54 +33,16 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the scratch folder that all executors can reach, which ``spark.checkpoint.dir`` names.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tripmart-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder in shared scratch space."""
-    return f"{shared_folder(spark)}/tripmart-{purpose}-{uuid4().hex}"
-
-
-def write_and_reread(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` as a new Parquet table and return a scan of that table."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once, into shared scratch space.
-
-    The copy outlives any executor, lets each reader prune columns and gives the planner its true size.
-    """
-    return write_and_reread(frame, work_folder(frame.sparkSession, purpose))
-
-
-def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Checkpoint ``frame`` reliably. For narrow aggregates this is cheaper than ``materialize``."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors while several actions use it. Lost parts are recomputed from its lineage."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
+def temporary_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a session setting for a short block, and restore it. Blocks in other threads wait their turn."""
+    with _SETTINGS_LOCK:
+        previous = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, previous)
 
 
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
@@ -93,19 +54,6 @@ def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: Schema) -> DataFrame:
-    """Turn a handful of records, such as one run's summary, into a DataFrame without starting Python workers."""
-    text = json.dumps(list(records), default=lambda moment: moment.isoformat())
-    structs = F.from_json(F.lit(text), f"array<struct<{ddl(schema)}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(structs))
-
-
-def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    """Return a typed DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    cells = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
-    return spark.sql(f"SELECT {cells} WHERE false")
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

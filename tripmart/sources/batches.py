@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tripmart.errors import EmptyBatchError, MalformedCsvError, UnsupportedFormatError
 from tripmart.functions.csv_text import closes_every_quote, null_if_missing
-from tripmart.schemas import ddl, quoted
+from tripmart.functions.identity import rows_digest
+from tripmart.schemas import ddl
 from tripmart.sources.filesystem import Location
 
 SOURCE_ORDER = "_source_order"
@@ -19,7 +20,7 @@ MAX_BYTES_HASHED_WHOLE = 128 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Fingerprint:
-    """What identifies a batch. ``digest_of`` says what was hashed: its ``bytes`` or its ``records``."""
+    """What identifies a batch. ``digest_of`` says what was hashed: its ``bytes``, ``records`` or ``files``."""
 
     name: str
     sha256: str
@@ -53,7 +54,7 @@ def fingerprint(raw: DataFrame, path: str, max_bytes_hashed_whole: int = MAX_BYT
         digest = file_manifest(raw.sparkSession, path).first().source_sha256
         return Fingerprint(location.name, digest, "bytes", byte_count, raw.count())
     cells = raw.drop(SOURCE_ORDER)
-    digest, row_count = cells.agg(_records_digest(cells.columns), F.count("*")).first()
+    digest, row_count = cells.agg(rows_digest(cells.columns), F.count("*")).first()
     return Fingerprint(location.name, digest, "records", byte_count, row_count)
 
 
@@ -66,10 +67,11 @@ def file_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of small files as inbox rows. A file arrived when it was last written; Spark skips empty ones."""
+    since_1970 = "unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
     return _whole_files(spark, Location(spark, folder).require().path).selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         "file_name",
-        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS arrived_at_utc",
+        f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_1970} AS arrived_at_utc",
         "make_valid_utf8(string(content)) AS content",
     )
 
@@ -78,15 +80,6 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).withColumn("file_name", F.substring_index("path", "/", -1))
 
 
-def _records_digest(columns: list[str]) -> Column:
-    """Aggregate: a SHA-256 over the column names, the row count and two independent sums of row hashes."""
-    names = sorted(columns)
-    # xxhash64 skips nulls, so each cell is paired with whether it is null.
-    cells = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in names)
-    sums = (F.expr(f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(28,0)))") for seed in (1, 2))
-    return F.sha2(F.concat_ws(",", F.lit(",".join(names)), F.count("*"), *sums), 256)
-
-
 def _text_order() -> Column:
     """Order the rows of a text scan, which has no row index. The id rises within a split and is the same on a retry."""
     return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))

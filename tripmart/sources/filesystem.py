@@ -1,4 +1,7 @@
-"""The few folder operations that Spark's readers and writers don't offer, on any Hadoop-compatible file system."""
+"""The few file operations that Spark's readers and writers don't offer, on any Hadoop-compatible file system."""
+
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,10 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    def absolute_path(self) -> str:
+        """Spell the path with its file system, so that it means the same from any working folder."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Tell whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -44,12 +51,32 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def has_child(self, pattern: str) -> bool:
+        """Tell whether the name of any entry of this folder matches a glob."""
+        return bool(self._file_system.globStatus((self / pattern)._hadoop_path))
+
     def move_to(self, target: "Location") -> None:
         """Move this file or folder to a path that is still free."""
         self._file_system.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def read_text(self) -> str:
+        """Read a small UTF-8 file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file, in place of any earlier content."""
+        with closing(self._file_system.create(self._hadoop_path)) as stream:
+            stream.write(text.encode())
+
+    def create_text(self, text: str) -> None:
+        """Write a small new file that readers see either whole or not at all."""
+        draft = Location(self.spark, f"{self.path.removesuffix(self.name)}_draft-{uuid4().hex}")
+        draft.write_text(text)
+        draft.move_to(self)
+
 
 class OwnFolder(Location):
     """A folder that this run creates for itself. It is the only kind of location that can be removed."""

@@ -20,12 +20,12 @@ def _path(folder: str, number: int) -> str:
     return f"{folder}/{_PREFIX}{number}{_SUFFIX}"
 
 
-def land_batches(feed: DataFrame, folder: str) -> dict[int, str]:
+def land_batches(feed: DataFrame, folder: str) -> list[str]:
     """Write each ``batch_no`` of a feed as its own input, and return the paths in order of arrival."""
     _land(feed.withColumn("delivery", F.col("batch_no")), folder)
     names = (name for name in Location(feed.sparkSession, folder).child_names() if name.startswith(_PREFIX))
     numbers = sorted(int(name.removeprefix(_PREFIX).removesuffix(_SUFFIX)) for name in names)
-    return {number: _path(folder, number) for number in numbers}
+    return [_path(folder, number) for number in numbers]
 
 
 def land_files(meter_rows: DataFrame, source_files: Sequence[str], folder: str) -> dict[str, str]:

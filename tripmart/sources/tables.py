@@ -1,76 +1,92 @@
 """Stored tables as plain folders: no catalog or table format is needed, and an absent table reads as empty."""
 
-import threading
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import Schema, ddl
-from tripmart.session import in_parallel, literal_rows, no_rows, runs_on_one_machine
+from tripmart.session import in_parallel, runs_on_one_machine, temporary_setting
 from tripmart.sources.filesystem import Location
+from tripmart.sources.literals import Record, json_text, no_rows
 
 Partitions = Collection[date | int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_SETTINGS = "spark.sql.sources.parallelPartitionDiscovery"
-_LISTING_LOCK = threading.Lock()
-
-
-@contextmanager
-def _quick_listing(spark: SparkSession) -> Iterator[None]:
-    """List partition folders with one task per core, or directly on a single machine, not with a task per folder."""
-    if runs_on_one_machine(spark):
-        setting, value = f"{_LISTING_SETTINGS}.threshold", 10_000
-    else:
-        setting, value = f"{_LISTING_SETTINGS}.parallelism", spark.sparkContext.defaultParallelism
-    with _LISTING_LOCK:
-        previous = spark.conf.get(setting)
-        spark.conf.set(setting, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, previous)
+_FOLDERS_LISTED_DIRECTLY = 10_000
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A Parquet table with one folder per value of a date or integer column. It expects one writer at a time."""
+class StoredTable:
+    """A folder of files with declared columns. A column that a file lacks is null in that file's rows."""
 
     spark: SparkSession
     path: str
     schema: Schema
-    partition_column: str = "pickup_date"
 
-    def declaring(self, extras: Schema) -> "PartitionedTable":
-        """Return the same table with more declared columns. They are null in the rows that were stored without."""
-        return replace(self, schema={**self.schema, **extras})
+    file_format: ClassVar[str] = "parquet"
+
+    @property
+    def location(self) -> Location:
+        """The table's folder."""
+        return Location(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """Scan the declared columns."""
+        if not self.location.exists():
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).format(self.file_format).load(self.path)
+
+
+class FlatTable(StoredTable):
+    """An unpartitioned Parquet table."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching any stored file."""
+        rows.selectExpr(*self.schema).write.mode("append").parquet(self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        rows.selectExpr(*self.schema).write.mode("overwrite").parquet(self.path)
+
+
+class RecordLog(StoredTable):
+    """An append-only audit log of JSON lines. A run's few records are written directly, without a Spark job."""
+
+    file_format = "json"
+
+    def append(self, entry_id: int | str, records: Iterable[Record]) -> None:
+        """Add the declared fields of ``records``, all or none. An ``entry_id`` that is logged already adds nothing."""
+        file = Location(self.spark, f"{self.path}/part-{entry_id}.json")
+        if not file.exists():
+            declared = ({name: record.get(name) for name in self.schema} for record in records)
+            file.create_text("".join(json_text(record) + "\n" for record in declared))
+
+
+@dataclass(frozen=True)
+class PartitionedTable(StoredTable):
+    """A Parquet table with one folder per value of a date or integer column. It expects one writer at a time."""
+
+    partition_column: str = "pickup_date"
 
     def exists(self) -> bool:
         """Tell whether any partition has been written."""
-        return bool(self._partition_folders())
+        return self.location.has_child(f"{self.partition_column}=*")
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """Scan the declared columns. Given ``partitions``, no other folder is even listed."""
-        folders = self._folders_of(partitions)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        with _quick_listing(self.spark):
-            rows = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*self.schema)
+        return self._scan(self.spark.read.schema(ddl(self.schema)), partitions).selectExpr(*self.schema)
 
     def read_with_extras(self, partitions: Partitions | None = None) -> DataFrame:
         """Scan every stored column, also those that only some inputs brought. This reads each file's footer."""
-        folders = self._folders_of(partitions) if partitions is not None or self.exists() else []
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        with _quick_listing(self.spark):
-            rows = self.spark.read.options(mergeSchema=True, basePath=self.path).parquet(*folders)
-        return rows.withColumn(self.partition_column, self._partition().cast(self.schema[self.partition_column]))
+        rows = self._scan(self.spark.read.option("mergeSchema", True), partitions)
+        partition = self.partition_column
+        return rows.withColumn(partition, F.col(partition).cast(self.schema[partition]))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
@@ -83,55 +99,34 @@ class PartitionedTable:
         Rows are rebalanced into few files per partition, which splits a partition that is too large for one task. If
         ``each_is_small``, opening files costs more than filling them, and the partitions are dealt out to all cores.
         """
+        partition = F.col(self.partition_column)
         if each_is_small:
-            laid_out = rows.repartition(self.spark.sparkContext.defaultParallelism, self._partition())
+            laid_out = rows.repartition(self.spark.sparkContext.defaultParallelism, partition)
         else:
-            laid_out = rows.hint("rebalance", self._partition())
+            laid_out = rows.hint("rebalance", partition)
         writer = laid_out.write.partitionBy(self.partition_column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        in_parallel(self.spark, *(partial(self._empty, folder) for folder in self._folders_of(emptied)))
+        if emptied:
+            in_parallel(self.spark, *(partial(self._empty, folder) for folder in self._folders_of(emptied)))
 
     def _empty(self, folder: str) -> None:
         """Overwrite one partition with no rows. A dynamic overwrite skips the partitions it has no rows for."""
         no_rows(self.spark, self.schema).drop(self.partition_column).write.mode("overwrite").parquet(folder)
 
-    def _partition(self) -> Column:
-        return F.col(self.partition_column)
-
-    def _partition_folders(self) -> set[str]:
-        names = Location(self.spark, self.path).child_names()
-        return {name for name in names if name.startswith(f"{self.partition_column}=")}
+    def _scan(self, reader: DataFrameReader, partitions: Partitions | None) -> DataFrame:
+        """List the folders directly on a single machine, and else with a task per core, not with one per folder."""
+        folders = self._folders_of(partitions)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        if runs_on_one_machine(self.spark):
+            listing = f"{_LISTING_SETTINGS}.threshold", _FOLDERS_LISTED_DIRECTLY
+        else:
+            listing = f"{_LISTING_SETTINGS}.parallelism", self.spark.sparkContext.defaultParallelism
+        with temporary_setting(self.spark, *listing):
+            return reader.option("basePath", self.path).parquet(*folders)
 
     def _folders_of(self, partitions: Partitions | None) -> list[str]:
         if partitions is None:
-            return [self.path] if Location(self.spark, self.path).exists() else []
+            return [self.path] if self.exists() else []
         wanted = {f"{self.partition_column}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [f"{self.path}/{name}" for name in sorted(wanted & self._partition_folders())] if wanted else []
-
-
-@dataclass(frozen=True)
-class FlatTable:
-    """An unpartitioned table, such as an audit log, stored as Parquet or as JSON lines."""
-
-    spark: SparkSession
-    path: str
-    schema: Schema
-    file_format: str = "parquet"
-
-    def read(self) -> DataFrame:
-        """Scan the declared columns."""
-        if not Location(self.spark, self.path).exists():
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).format(self.file_format).load(self.path)
-
-    def append(self, rows: DataFrame | list[dict]) -> None:
-        """Add rows, or a few records, without touching any stored file."""
-        self._write(rows, "append")
-
-    def replace(self, rows: DataFrame | list[dict]) -> None:
-        """Replace the whole table by rows, or by a few records."""
-        self._write(rows, "overwrite")
-
-    def _write(self, rows: DataFrame | list[dict], mode: str) -> None:
-        frame = literal_rows(self.spark, rows, self.schema) if isinstance(rows, list) else rows
-        frame.selectExpr(*self.schema).write.mode(mode).format(self.file_format).save(self.path)
+        return [f"{self.path}/{name}" for name in self.location.child_names() if name in wanted]

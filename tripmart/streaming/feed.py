@@ -5,22 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.cleaning import FEED_ORDER, clean_trips, rejection_reason, typed_rows
+from tripmart.functions.labels import first_broken
+from tripmart.operators.cleaning import FEED_ORDER, clean_trips, typed_rows, validity_rules
 from tripmart.operators.merges import newer_than_stored
 from tripmart.plans.trip_store import TripStore
+from tripmart.session import temporary_setting
 from tripmart.sources.tables import FlatTable
-from tripmart.streaming.running import catch_up, catch_up_in_batches
+from tripmart.streaming.running import catch_up_in_batches, start_catching_up
+
+_OUTCOME_COUNTS = {"batch_no": "bigint", "outcome": "string", "row_count": "bigint"}
+
+# Every state partition is checkpointed in every micro-batch, and the monitor's state is only seven counters a batch.
+_MONITOR_STATE_PARTITIONS = 2
 
 
 def apply_piece(store: TripStore, raw: DataFrame, version: Sequence[str] = FEED_ORDER) -> None:
-    """Upsert the trips of ``raw`` whose ``version`` is above the stored one.
+    """Upsert the trips of ``raw`` whose ``version``, which must be among the store's typed extras, is the newer one.
 
     The version picks the winner, not the arrival, so pieces may come in any order and a repeated one changes nothing.
     """
     store.finish_stopped_run()
-    types = dict(raw.dtypes)
-    versioned = store.silver.declaring({name: types[name] for name in version})
-    store.apply(newer_than_stored(clean_trips(raw, version), versioned.read(), ["trip_id"], version))
+    store.apply(newer_than_stored(clean_trips(raw, version), store.silver.read(), ["trip_id"], version))
 
 
 def ingest_stream(store: TripStore, stream: DataFrame, version: Sequence[str] = FEED_ORDER) -> None:
@@ -29,18 +34,20 @@ def ingest_stream(store: TripStore, stream: DataFrame, version: Sequence[str] =
 
 
 class RejectMonitor:
-    """Running counts of validation outcomes per batch, under ``root``. The state is seven counters a batch."""
+    """Running counts of validation outcomes per batch, under ``root``, from a stateful streaming aggregation."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.counts = FlatTable(spark, f"{root}/counts", {"batch_no": "bigint", "outcome": "string", "row_count": "bigint"})
+        self.counts = FlatTable(spark, f"{root}/counts", _OUTCOME_COUNTS)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Count the newly arrived raw rows."""
-        outcome = F.ifnull(rejection_reason(), F.lit("valid")).alias("outcome")
+        outcome = first_broken(validity_rules(), otherwise="valid").alias("outcome")
         counts = typed_rows(stream).groupBy("batch_no", outcome).agg(F.count("*").alias("row_count"))
         writer = counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: self.counts.replace(rows))
-        catch_up(writer, f"{self.root}/stream_progress")
+        with temporary_setting(stream.sparkSession, "spark.sql.shuffle.partitions", _MONITOR_STATE_PARTITIONS):
+            query = start_catching_up(writer, f"{self.root}/stream_progress")
+        query.awaitTermination()
 
     def outcome_shares(self) -> DataFrame:
         """Return the current counts, each with its share of its batch."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.inbox import VERDICTS, daily_tally, judge_files
 from tripmart.sources.tables import FlatTable
-from tripmart.streaming.running import catch_up
+from tripmart.streaming.running import start_catching_up
 
 
 class InboxLedger:
@@ -17,7 +17,7 @@ class InboxLedger:
     def catch_up(self, stream: DataFrame) -> None:
         """Judge the files that have arrived since the last call."""
         writer = judge_files(stream).select(*VERDICTS).writeStream.format("parquet").option("path", self.verdicts.path)
-        catch_up(writer, f"{self.root}/stream_progress")
+        start_catching_up(writer, f"{self.root}/stream_progress").awaitTermination()
 
     def daily_tally(self) -> DataFrame:
         """Return the outcomes per arrival date so far."""

@@ -2,7 +2,7 @@
 
 Streaming deduplication without a watermark would hold every key in the state store for ever, and would send all copies
 of a hot key to one task. These jobs deduplicate each micro-batch and then look its keys up in a stored table, reading
-only the pickup months that it has.
+only the pickup months that the micro-batch has.
 """
 
 from uuid import uuid4
@@ -10,10 +10,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.clock import utc_now, utc_wall_clock
+from tripmart.clock import utc_literal, utc_now
 from tripmart.operators import meter
 from tripmart.operators.demand import LOCATION, hourly_totals
 from tripmart.operators.skew import join_matching_nulls
+from tripmart.plans.meter_intake import Load
 from tripmart.plans.meter_load import MeterWarehouse
 from tripmart.sources.tables import FlatTable
 from tripmart.streaming.running import catch_up_in_batches
@@ -41,10 +42,12 @@ def land_in_bronze(warehouse: MeterWarehouse, stream: DataFrame) -> None:
     run_id = str(uuid4())
 
     def land(rows: DataFrame, number: int) -> None:
-        now = F.lit(utc_wall_clock(utc_now()).isoformat()).cast("timestamp_ntz")
-        records = meter.with_lineage(meter.with_record_id(rows), F.col("source_file"), now)
-        stamped = records.withColumns({"load_no": F.lit(number).cast("bigint"), "run_id": F.lit(run_id)})
-        warehouse.merge_bronze(stamped, _pickup_months(rows))
+        lineage = {
+            "load_no": F.lit(number).cast("bigint"),
+            "run_id": F.lit(run_id),
+            "ingested_at_utc": utc_literal(utc_now()),
+        }
+        warehouse.merge_bronze(Load.of(meter.as_records(rows.withColumns(lineage))))
 
     catch_up_in_batches(meter.conform(stream), land, f"{warehouse.root}/stream_progress")
 

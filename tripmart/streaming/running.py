@@ -2,33 +2,40 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripmart.schemas import Schema, ddl
 from tripmart.sources.filesystem import Location
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all input that has arrived since the progress saved in ``checkpoint``, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def watch_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under ``folder``, by a declared schema."""
+    return spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(folder)
+
+
+def start_catching_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that processes what has arrived since the progress saved in ``checkpoint``, and then stops."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def catch_up_in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Pass each new micro-batch and its number to ``handle``. After a failure, Spark passes the last one again."""
-    catch_up(stream.writeStream.foreachBatch(handle), checkpoint)
+    start_catching_up(stream.writeStream.foreachBatch(handle), checkpoint).awaitTermination()
 
 
-def replay_in_pieces(table: DataFrame, folder: str, pieces: int = 3) -> Iterator[DataFrame]:
-    """Deliver all rows of ``table`` to a watched folder piece by piece, yielding the stream over it after each.
+def replay_in_pieces(table: DataFrame, folder: str, pieces: int = 3, at_a_time: int = 1) -> Iterator[DataFrame]:
+    """Deliver all rows of ``table`` to a watched folder in ``pieces``, yielding the stream over it after each delivery.
 
     Rows are dealt out by their hash, so the pieces arrive in no order of time or id. A job that catches up after each
-    delivery is stopped and resumed from its checkpoint between any two pieces.
+    delivery is stopped and resumed from its checkpoint between any two of them.
     """
     spark = table.sparkSession
     waiting, watched = Location(spark, f"{folder}/waiting"), Location(spark, f"{folder}/watched")
-    piece = F.pmod(F.xxhash64("*"), F.lit(pieces))
-    table.withColumn("piece", piece).write.partitionBy("piece").parquet(waiting.path)
-    for number, name in enumerate(name for name in waiting.child_names() if name.startswith("piece=")):
-        (waiting / name).move_to(watched / f"delivery-{number}")
-        yield spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(watched.path)
+    table.withColumn("piece", F.pmod(F.xxhash64("*"), F.lit(pieces))).write.partitionBy("piece").parquet(waiting.path)
+    names = [name for name in waiting.child_names() if name.startswith("piece=")]
+    for first in range(0, len(names), at_a_time):
+        for name in names[first : first + at_a_time]:
+            (waiting / name).move_to(watched / name.replace("=", "-"))
+        yield watch_folder(spark, watched.path, dict(table.dtypes))
