@@ -8,7 +8,16 @@ import pyarrow.parquet as pq
 
 from tests import builders
 from tests.builders import meter_row, raw_trip, summary_text
-from tripmart.schemas import CHECK_RESULTS, GOLD, INBOX_FILES, SILVER, SITE_LIMITS
+from tripmart.schemas import (
+    CHECK_RESULTS,
+    GOLD,
+    INBOX_FILES,
+    METER_LOADS,
+    RUN_ATTEMPTS,
+    RUN_HISTORY,
+    SILVER,
+    SITE_LIMITS,
+)
 
 _SITE = {"site_id": "bigint"}
 _FEBRUARY, _AMENDED = "/in/cabs 2024-02.parquet", "/in/amended's.parquet"
@@ -72,7 +81,8 @@ def _stored_trip(site_id: int, trip_id: str | None, day: int, **cells) -> dict:
 
 
 def _stored_metric(site_id: int, day: int, **cells) -> dict:
-    return dict(zip(_SITE | GOLD, (site_id, date(2024, 3, 30) + timedelta(day), "Harbour", 1, 12.0, 2.0, 15.0, 0.0))) | cells
+    row = (site_id, date(2024, 3, 30) + timedelta(day), "Harbour", 1, 12.0, 2.0, 15.0, 0.0)
+    return dict(zip(_SITE | GOLD, row)) | cells
 
 
 def _stored_layers() -> tuple[list[dict], list[dict]]:
@@ -85,11 +95,12 @@ def _stored_layers() -> tuple[list[dict], list[dict]]:
         _stored_trip(13, "only silver", 9),
         _stored_trip(13, "went nowhere", 9, trip_distance=-0.0),
     ]
+    odd_zones = ("", None, ' a,"b"\r\nc\\ ', "#", "\uff5e", "\U0001f695")
     gold = [
         *(_stored_metric(site, day) for site, day in healthy),
         *[_stored_metric(2, 1, pickup_date=None, pickup_zone=None, trip_count=-1)] * 2,
         _stored_metric(3, 1, trip_count=None, total_revenue=math.nan, avg_distance=-math.inf, peak_trip_share=None),
-        *(_stored_metric(14, 1, pickup_zone=zone) for zone in ("", None, ' a,"b"\r\nc\\ ', "#", "\uff5e", "\U0001f695")),
+        *(_stored_metric(14, 1, pickup_zone=zone) for zone in odd_zones),
     ]
     return silver, gold
 
@@ -100,6 +111,7 @@ def _history() -> list[tuple]:
         5: summary_text("processing_duration_seconds", "quality_checks_total", bronze_batch_rows="4"),
         6: summary_text(run_utc="2024-04-02T17:29:58.2+05:30", processing_duration_seconds=0.0125),
     }
+    odd_dates = ["2024-01-05", "2024-01-05", "2024-02-30", "2024-1-6", 7, None]
     older = [
         *("", "[]", "null", "3", summary_text()[:-1], summary_text() + " x", f"[{summary_text()}]"),
         *(summary_text(gold_rows=count) for count in ("03", -1, None, True, " 2")),
@@ -107,15 +119,16 @@ def _history() -> list[tuple]:
         *(summary_text(run_utc=text) for text in ("2024-04-02T11:45:00", "2024-02-30T11:45:00Z", 5, None)),
         summary_text(upsert='{"incoming_valid_unique_trips": 2, "incoming_filtered_or_duplicate_rows": 1}'),
         summary_text("source_sha256", run_utc="2024-03-10T02:30:00Z", affected_dates="2024-01-03"),
-        summary_text("source_file_name", affected_dates=["2024-01-05", "2024-01-05", "2024-02-30", "2024-1-6", 7, None]),
+        summary_text("source_file_name", affected_dates=odd_dates),
     ]
     runs = [*((1, text) for text in older), *((site, latest.get(site, summary_text())) for site in range(1, 12))]
     return [(number, *run) for number, run in enumerate(runs)]
 
 
 def _attempts() -> list[tuple]:
+    earliest = ["failed", "failed", None]
     attempts = [
-        *((1, f"2024-03-10T0{hour}:30:00.5-05:00", status, None) for hour, status in enumerate(["failed"] * 2 + [None])),
+        *((1, f"2024-03-10T0{hour}:30:00.5-05:00", status, None) for hour, status in enumerate(earliest)),
         *((site, "2024-04-02T11:45:00Z", "success", None) for site in range(1, 11)),
         (7, "2024-01-01T00:00:00+01:00", "failed", "OSError"),
         (8, "2024-04-02T12:44:59+01:00", "success", "ignored"),
@@ -145,13 +158,13 @@ def write_awkward_tables(folder: Path) -> None:
     tables = {
         "trip_feed": (_feed()[::-1], builders.FEED),
         "meter_trips": (_meter_rows(), builders.METER_ROWS),
-        "meter_loads": (_meter_loads(), {"load_no": "bigint", "source_file": "string", "started_at_utc": "timestamp_ntz"}),
+        "meter_loads": (_meter_loads(), METER_LOADS),
         "inbox_files": (files, INBOX_FILES),
         "sites": ([(site, *limits.get(site, (None, None))) for site in range(1, 16)], SITE_LIMITS),
         "stored_trips": (silver, _SITE | SILVER),
         "stored_metrics": (gold, _SITE | GOLD),
-        "run_history": (_history(), builders.HISTORY),
-        "run_attempts": (_attempts(), builders.ATTEMPTS),
+        "run_history": (_history(), RUN_HISTORY),
+        "run_attempts": (_attempts(), RUN_ATTEMPTS),
         "check_results": (_check_results(), CHECK_RESULTS),
     }
     for name, (records, schema) in tables.items():

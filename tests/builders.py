@@ -15,8 +15,6 @@ RAW = dict.fromkeys(TRIP_INPUT, "string")
 FEED = {"row_no": "bigint", "batch_no": "bigint", **RAW, "payment_type": "string", "note": "string"}
 METER_FILE = METER_INPUT | METER_EXTRAS
 METER_ROWS = {"source_file": "string"} | METER_FILE
-HISTORY = {"run_id": "bigint", "site_id": "bigint", "summary": "string"}
-ATTEMPTS = {"attempt_id": "bigint", "site_id": "bigint", "run_utc": "string", "status": "string", "error_type": "string"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

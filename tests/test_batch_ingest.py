@@ -67,6 +67,15 @@ def test_load_rerun_and_correction(store, journal, tmp_path):
     assert not list(Path(store.root, "staging").iterdir())
 
 
+def test_times_in_another_format_are_wall_clock_times_and_are_archived_as_sent(spark, store, tmp_path):
+    spring = raw_trip("A", pickup_datetime="03/10/2024 02:30 AM", dropoff_datetime=" 03/10/2024 01:00 PM")
+    impossible = spring | {"trip_id": "B", "pickup_datetime": "02/30/2024 02:30 AM"}
+    ingest_batch(store, write_csv(tmp_path / "rides.csv", [spring, impossible]), time_format="MM/dd/yyyy hh:mm a")
+    assert values(store.silver.read(), "trip_id", "pickup_hour", "trip_minutes") == [("A", 2, 630.0)]
+    (archive,) = Path(store.root, "bronze").iterdir()
+    assert values(spark.read.parquet(str(archive)), "pickup_datetime") == ["02/30/2024 02:30 AM", "03/10/2024 02:30 AM"]
+
+
 def test_refused_batches_leave_only_an_attempt(store, journal, tmp_path):
     (tmp_path / "empty.csv").write_text(",".join(RAW))
     refusals = {

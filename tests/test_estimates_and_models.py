@@ -67,7 +67,8 @@ def test_duration_percentiles(spark, data_dir, meter_trips):
     for location, count, *estimates in result:
         ordered = sorted(durations[location])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            lowest, highest = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count), count)
+            lowest = max(math.floor((share - 0.005) * count), 1)
+            highest = min(math.ceil((share + 0.005) * count), count)
             assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
@@ -88,7 +89,10 @@ def test_the_tariff_is_the_least_squares_fit(spark, data_dir):
 
 def test_an_exact_tariff_is_recovered_despite_odd_rows(spark):
     rides = [(1.0, 5), (2.0, 30), (8.0, 12), (3.0, 9)]
-    rows = [meter_row(seconds=60 * time, trip_distance=miles, fare_amount=3 + 2 * miles + time / 2) for miles, time in rides]
+    rows = [
+        meter_row(seconds=60 * minutes, trip_distance=miles, fare_amount=3 + 2 * miles + minutes / 2)
+        for miles, minutes in rides
+    ]
     odd = [rows[0] | {"source_file": "copy"}, meter_row(fare_amount=math.nan), meter_row(trip_distance=None)]
     meter_rows = frame(spark, rows + odd, METER_ROWS)
     tariff = fit_tariff(meter_rows, TEST_FROM)
@@ -119,7 +123,8 @@ def test_tipping_beats_the_training_share(spark, data_dir, feed_trips):
 
 
 def test_later_trips_with_unseen_values_get_the_training_mean(spark):
-    later = {"pickup_zone": "Nowhere", "dropoff_datetime": "2024-03-20 11:00", "tip_amount": "0", "payment_type": "gold"}
+    unseen = {"pickup_zone": "Nowhere", "payment_type": "gold"}
+    later = unseen | {"dropoff_datetime": "2024-03-20 11:00", "tip_amount": "0"}
     trips = clean_trips(feed(spark, [raw_trip("A"), raw_trip("B", "2024-03-20", **later)]))
     assert_same_rows(predict_durations(trips, TEST_FROM).collect(), [("B", 120.0, 15.0)])
     assert_same_rows(predict_tipping(trips, TEST_FROM).collect(), [("B", False, 1.0)])
@@ -130,7 +135,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, meter_trips
     locations = {location for location, day in daily if LEARN_FROM <= day < TEST_FROM}
     days = [TEST_FROM + timedelta(ahead) for ahead in range(14)]
     result = predictions.zone_demand_forecast(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in result], [(place, day, daily[place, day]) for place in locations for day in days])
+    expected = [(place, day, daily[place, day]) for place in locations for day in days]
+    assert_same_rows([row[:3] for row in result], expected)
     last_week = [daily[place, TEST_FROM - timedelta(7 - (day - TEST_FROM).days % 7)] for place, day, *_ in result]
     actual, forecast = np.array([row[2:] for row in result]).T
     assert (forecast >= 0).all() and np.sum((actual - forecast) ** 2) <= 0.8 * np.sum((actual - last_week) ** 2)

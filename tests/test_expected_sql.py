@@ -1,5 +1,9 @@
-"""Every query whose result SQL can state is compared with DuckDB, on the sample tables and on awkward ones."""
+"""Every query whose result SQL can state is compared with DuckDB, on the sample tables, awkward ones and empty ones."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
@@ -13,23 +17,36 @@ QUERIES = named_queries()
 STATEMENTS = {name: name for name in QUERIES if name in sql_files()}
 STATEMENTS |= {"feed_ingest_run": "feed_gold", "stream_feed_ingest": "feed_gold"}
 
-each_query = pytest.mark.parametrize(
-    ("query", "statement"), [pytest.param(QUERIES[name], statement, id=name) for name, statement in STATEMENTS.items()]
-)
+
+@pytest.fixture(scope="module")
+def folders(data_dir, tmp_path_factory) -> dict[str, str]:
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_tables(awkward)
+    for table in awkward.iterdir():
+        pq.write_table(pq.read_schema(Path(data_dir, table.name)).empty_table(), empty / table.name)
+    return {"sample": data_dir, "awkward": str(awkward), "empty": str(empty)}
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
+def comparisons(spark, folders, request) -> dict[tuple[str, str], Future]:
+    """Run the selected comparisons side by side, since each one is too small to keep the cores busy."""
+
+    def compare(name: str, tables: str) -> None:
+        result = QUERIES[name](spark.newSession(), folders[tables])
+        assert_matches_sql(result, expected_sql(STATEMENTS[name]), folders[tables])
+
+    selected = (item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
 
 
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), expected_sql(statement), data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@each_query
-def test_on_awkward_tables(spark, awkward_dir, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), expected_sql(statement), awkward_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_the_other_queries_take_empty_tables(spark, folders, name):
+    unfitted_tariff = [(0, 0, None, None, None, None)]
+    assert QUERIES[name](spark, folders["empty"]).collect() == (unfitted_tariff if name == "fare_model" else [])

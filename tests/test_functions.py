@@ -51,7 +51,8 @@ def test_flags_and_blank_text(spark):
 def test_time_features_ignore_daylight_saving(spark):
     trip = frame(spark, [meter_row("2024-03-10 02:50:00", 4830)], METER_FILE)
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    assert tuple(trip.select(trip_minutes(pickup, dropoff), hour_start(pickup)).first()) == (80.5, datetime(2024, 3, 10, 2))
+    features = trip.select(trip_minutes(pickup, dropoff), hour_start(pickup)).first()
+    assert tuple(features) == (80.5, datetime(2024, 3, 10, 2))
     assert values(spark.range(24).where(is_peak(F.col("id")) == 1), "id") == [7, 8, 9, 16, 17, 18, 19]
 
 

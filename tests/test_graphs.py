@@ -41,21 +41,23 @@ def test_a_long_chain_is_one_component(spark):
     assert values(sizes, "count") == [50, 151]
 
 
+def _are_linked(trip: tuple, other: tuple) -> bool:
+    """Compare two trips of one route, each given as pickup, dropoff and vendor."""
+    return trip[2] == other[2] and all(abs(trip[end] - other[end]).total_seconds() <= 5 for end in (0, 1))
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark):
     draw, midnight = random.Random(6), datetime(2024, 2, 1)
     moments = {(draw.randint(-160, 160) / 2, draw.randint(1000, 1240) / 2) for _ in range(500)}
     moments |= {(2000 + step * 5.0, 9000 - step * 5.0) for step in range(300)} | {(3500.000001, 7500.0)}
     rows = [
-        meter_row(midnight + timedelta(seconds=start), end - start, vendorid=None if start > 999 else draw.choice([1, None]))
+        meter_row(midnight + timedelta(seconds=start), end - start)
+        | {"vendorid": None if start > 999 else draw.choice([1, None])}
         for start, end in sorted(moments)
     ]
     groups = []
     for trip in ((row["tpep_pickup_datetime"], row["tpep_dropoff_datetime"], row["vendorid"]) for row in rows):
-        linked = [
-            group
-            for group in groups
-            if any(other[2] == trip[2] and all(abs(other[end] - trip[end]).total_seconds() <= 5 for end in (0, 1)) for other in group)
-        ]
+        linked = [group for group in groups if any(_are_linked(trip, other) for other in group)]
         groups = [group for group in groups if group not in linked] + [{trip}.union(*linked)]
     expected = [(min(group)[2], 7, 9, *min(group)[:2], max(group)[0], len(group)) for group in groups if len(group) > 1]
     assert_same_rows(near_duplicate_groups(distinct_trips(frame(spark, rows * 2, METER_ROWS))).collect(), expected)
@@ -108,7 +110,8 @@ def test_travel_times_on_the_sample(spark, data_dir, sample_rides):
 
 def test_travel_times_with_a_long_chain_ties_and_instant_legs(spark):
     chain = [(place, place + 1, 10.9) for place in range(11)]
-    rides = [*chain, (0, 2, 20), (2, 9, 500), (11, 10, 0.5), (10, 9, 0.5), (4, 4, 1)] * 3 + [(0, 11, 1)] * 2 + [(0, 1, 99)]
+    rides = [*chain, (0, 2, 20), (2, 9, 500), (11, 10, 0.5), (10, 9, 0.5), (4, 4, 1)] * 3
+    rides += [(0, 11, 1)] * 2 + [(0, 1, 99)]
     assert_same_rows(travel_times(_trips(spark, rides)).collect(), _floyd_warshall(rides))
 
 

@@ -49,7 +49,9 @@ AWKWARD_FILES = [
 
 
 def _awkward_rows() -> list[tuple]:
-    return [(-number, name, datetime(2024, 1, 1 + number // 2), text) for number, (name, text) in enumerate(AWKWARD_FILES)]
+    return [
+        (-number, name, datetime(2024, 1, 1 + number // 2), text) for number, (name, text) in enumerate(AWKWARD_FILES)
+    ]
 
 
 def _read_csv(text: str) -> list[list[str]] | None:
@@ -73,7 +75,8 @@ def _valid_trip(record: dict) -> tuple | None:
     except (KeyError, ValueError):
         tip = 0.0
     minutes = (dropoff - pickup).total_seconds() / 60
-    return pickup, dropoff, *zones, record.get("payment_type"), distance, minutes, fare + (tip if math.isfinite(tip) else 0)
+    revenue = fare + (tip if math.isfinite(tip) else 0)
+    return pickup, dropoff, *zones, record.get("payment_type"), distance, minutes, revenue
 
 
 def _judge(file: dict) -> dict:
@@ -157,7 +160,8 @@ def test_the_stream_judges_each_file_once(spark, inbox_dir, judged):
 
 def test_splitting_agrees_with_the_csv_module_on_random_text(spark):
     draw = random.Random(2)
-    texts = {"".join(draw.choices(['"', '"', ",", "\n", "\r\n", "a", " ", "\\"], k=draw.randint(0, 12))) for _ in range(4000)}
+    alphabet = ['"', '"', ",", "\n", "\r\n", "a", " ", "\\"]
+    texts = {"".join(draw.choices(alphabet, k=draw.randint(0, 12))) for _ in range(4000)}
     records = csv_text.split_records(F.col("text"))
     fields = F.when(F.forall(records, csv_text.closes_every_quote), F.transform(records, csv_text.split_fields))
     found = frame(spark, [(text,) for text in texts], {"text": "string"}).select("text", fields)
@@ -179,4 +183,4 @@ def test_an_archived_batch_can_be_found_and_is_never_rewritten(spark, tmp_path):
     name, files = archive.contents().first().archive_name, data_files(tmp_path)
     archive.add(frame(spark, rows[:3], INBOX_FILES))
     assert files < data_files(tmp_path)
-    assert values(archive.find(name), "file_name", "trip_id") == [("undo.csv", "A"), ("undo.csv", "B"), ("undo.csv", "B")]
+    assert values(archive.find(name), "file_name", "trip_id") == [("undo.csv", trip_id) for trip_id in "ABB"]

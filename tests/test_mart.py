@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import feed, raw_trip, values
 from tripmart.errors import QualityGateError
+from tripmart.operators.checks import CheckScope
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.mart import STAGING, stale_rows
 from tripmart.plans.mart_build import Mart, offer_staging_view
@@ -35,9 +36,19 @@ def test_a_failed_test_fails_the_build(spark, tmp_path):
         Mart(spark, str(tmp_path / "mart")).build(silver.union(silver))
 
 
+def test_testing_only_the_changed_dates_leaves_out_trips_before_the_lookback(spark, tmp_path):
+    silver, path = clean_trips(feed(spark, [_trip(0), _trip(63)])), str(tmp_path / "mart")
+    Mart(spark, path).build(silver)
+    damaged = silver.union(silver.where("trip_id = 'T63'"))
+    Mart(spark, path, CheckScope.CHANGED_DATES).build(damaged)
+    with pytest.raises(QualityGateError, match="staging_trip_id_unique"):
+        Mart(spark, path).build(damaged)
+
+
 def test_the_staging_view_is_open_to_sql(spark):
     counts = ["0.5", "1.5", "2.5", "-2.6", "3e9", None]
-    offer_staging_view(clean_trips(feed(spark, [_trip(day, passenger_count=count) for day, count in enumerate(counts)])))
+    trips = [_trip(day, passenger_count=count) for day, count in enumerate(counts)]
+    offer_staging_view(clean_trips(feed(spark, trips)))
     view = spark.sql("SELECT * FROM staging_trips ORDER BY trip_id")
     assert view.dtypes == list(STAGING.items())
     assert [row.passenger_count for row in view.collect()] == [0, 2, 2, -3, None, None]

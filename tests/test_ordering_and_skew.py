@@ -23,7 +23,8 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 def test_positions_run_on_across_slices(spark):
     numbers = random.Random(3).sample(range(10_000), 500)
     rows = frame(spark, [(number,) for number in numbers], {"number": "int"})
-    assert values(with_position(rows, [F.desc("number")]), "position", "number") == list(enumerate(sorted(numbers)[::-1], 1))
+    placed = with_position(rows, [F.desc("number")])
+    assert values(placed, "position", "number") == list(enumerate(sorted(numbers)[::-1], 1))
     assert with_position(rows.where("number < 0"), ["number"]).isEmpty()
 
 
@@ -56,7 +57,8 @@ def test_middle_values_are_exact(spark):
         "copies": [7.0] * 300 + [8.0] * 300,
         **{f"random {size}": [draw.lognormvariate(2, 1) for _ in range(size)] for size in range(2, 40)},
     }
-    rows = frame(spark, [(key, value) for key, group in groups.items() for value in group], {"key": "string", "x": "double"})
+    records = [(key, value) for key, group in groups.items() for value in group]
+    rows = frame(spark, records, {"key": "string", "x": "double"})
     assert {row[0]: tuple(row[1:]) for row in middle_values(rows, ["key"], "x").collect()} == {
         key: (len(group), statistics.median_low(group), statistics.median_high(group)) for key, group in groups.items()
     }

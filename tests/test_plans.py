@@ -50,7 +50,13 @@ def test_the_audit_reads_only_key_columns(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [quality.model_tests, health.check_rollup, reports.top_zones, demand.approx_heavy_routes, meter.meter_key_conflicts],
+    [
+        quality.model_tests,
+        health.check_rollup,
+        reports.top_zones,
+        demand.approx_heavy_routes,
+        meter.meter_key_conflicts,
+    ],
 )
 def test_totals_need_neither_a_cross_join_nor_python(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(query))

@@ -43,7 +43,10 @@ def test_row_order_survives_splitting(spark, settings, tmp_path):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('\ufeffa,b,a\r\n007, x\\ ,1\r\n\r\nNA,"p,""q"""\r\nshort', [("007", " x\\ "), (None, 'p,"q"'), ("short", None)]),
+        (
+            '\ufeffa,b,a\r\n007, x\\ ,1\r\n\r\nNA,"p,""q"""\r\nshort',
+            [("007", " x\\ "), (None, 'p,"q"'), ("short", None)],
+        ),
         ('\ufeffa,b\n1,"two\n\nlines"\n5" tall,"""\n"""\n', [("1", "two\n\nlines"), ('5" tall', '"\n"')]),
         ("a,b\n", []),
     ],

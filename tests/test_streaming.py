@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import ATTEMPTS, METER_ROWS, data_files, feed, frame, meter_row, raw_trip, values
+from tests.builders import METER_ROWS, data_files, feed, frame, meter_row, raw_trip, values
 from tripmart.plans.trip_store import TripStore
+from tripmart.schemas import RUN_ATTEMPTS
 from tripmart.sources.tables import PartitionedTable
 from tripmart.streaming.attempts import AttemptTracker
 from tripmart.streaming.feed import apply_piece, ingest_stream
@@ -55,14 +56,16 @@ def test_a_trip_is_counted_once_however_it_is_repeated(spark, tmp_path):
     late = frame(spark, [meter_row(vendorid=None, fare_amount=99.0), meter_row(seconds=1200)], METER_ROWS)
     for _ in range(2):
         demand.count_piece(late, 1)
-    assert values(demand.read(), "year(window_start)", "trips", "avg_trip_minutes") == [(2024, 2, 15.0), (2031, 1, 10.0)]
+    hours = values(demand.read(), "year(window_start)", "trips", "avg_trip_minutes")
+    assert hours == [(2024, 2, 15.0), (2031, 1, 10.0)]
 
 
 def test_a_late_success_splits_the_failures(spark, tmp_path):
     tracker = AttemptTracker(spark, str(tmp_path))
 
     def standing_after(*attempts: tuple[int, str]) -> list[tuple]:
-        tracker.take_in(frame(spark, [(number, 1, "2024-01-01T00:00Z", status) for number, status in attempts], ATTEMPTS))
+        records = [(number, 1, "2024-01-01T00:00Z", status) for number, status in attempts]
+        tracker.take_in(frame(spark, records, RUN_ATTEMPTS))
         return values(tracker.standing(), "latest_attempt_id", "last_success_id", "failures_since_success")
 
     assert standing_after((2, "failed"), (4, "failed"), (5, "failed"), (6, "running")) == [(5, None, 3)]

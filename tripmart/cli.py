@@ -28,7 +28,8 @@ Job = Callable[[SparkSession, argparse.Namespace], dict | None]
 
 def _ingest_batch(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Ingest one CSV or Parquet trip batch into Silver and Gold."""
-    return ingest_batch(TripStore(spark, options.root), options.source, scope=options.check)
+    store = TripStore(spark, options.root)
+    return ingest_batch(store, options.source, scope=options.check, time_format=options.time_format)
 
 
 def _ingest_inbox(spark: SparkSession, options: argparse.Namespace) -> dict | None:
@@ -87,14 +88,18 @@ def _parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(add_help=False)
     root.add_argument("--root", required=True, help="folder of the stored tables")
     check = argparse.ArgumentParser(add_help=False)
-    check.add_argument("--check", type=CheckScope, choices=list(CheckScope), default=CheckScope.ALL_DATES)
+    check.add_argument(
+        "--check", type=CheckScope, choices=list(CheckScope), default=CheckScope.ALL_DATES, help="what to check"
+    )
 
     def add(name: str, job: Job, *shared_options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=shared_options, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         return command
 
-    add("ingest-batch", _ingest_batch, root, check).add_argument("source", help="a .csv or .parquet file or folder")
+    batch = add("ingest-batch", _ingest_batch, root, check)
+    batch.add_argument("source", help="a .csv or .parquet file or folder")
+    batch.add_argument("--time-format", help="the Spark datetime pattern of text times that are not in ISO form")
     add("ingest-inbox", _ingest_inbox, root, check).add_argument("source", help="the inbox folder")
     add("load-meter-file", _load_meter_file, root, check).add_argument("source", help="a Parquet file or folder")
     add("build-mart", _build_mart, root, check).add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)

@@ -42,6 +42,16 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(text.rlike(_WALL_CLOCK), text.try_cast("timestamp_ntz"))
 
 
+def utc_clock_of(instant: Column) -> Column:
+    """Return what a UTC clock showed at an instant. A cast would give the clock of the session's time zone."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def parse_formatted_time(text: Column, time_format: str) -> Column:
+    """Read a wall-clock time by a Spark datetime pattern. It is read as UTC, which never skips or repeats an hour."""
+    return utc_clock_of(F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{time_format} X")))
+
+
 def parse_instant(text: Column) -> Column:
     """Read an ISO date and time that ends in ``Z`` or an offset, and return what a UTC clock showed."""
     zone = F.regexp_extract(text, _ZONE_OF_INSTANT, 1)

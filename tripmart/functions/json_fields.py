@@ -16,6 +16,7 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """
     schema = "array<struct<" + ", ".join(f"{name} variant" for name in fields) + ">>"
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    # The lambda gives the parsed values a name, so that the text is parsed once although they are used twice.
     only_value = F.transform(F.array(values), lambda found: F.when(F.array_size(found) == 1, F.get(found, 0)))[0]
     return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), only_value)
 

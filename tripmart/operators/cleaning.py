@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.cells import NOT_WHITE_SPACE, convert, finite
+from tripmart.functions.cells import NOT_WHITE_SPACE, convert, finite, parse_formatted_time
 from tripmart.functions.features import trip_features
 from tripmart.functions.labels import first_broken
 from tripmart.operators.columns import require_columns
@@ -31,6 +31,12 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: typed_cell(name, F.col(name), found[name]) for name in TRIP_INPUT})
 
 
+def with_formatted_times(raw: DataFrame, time_format: str) -> DataFrame:
+    """Type the text times of a batch that spells them by ``time_format``, such as ``MM/dd/yyyy hh:mm a``."""
+    times = (name for name, found in raw.dtypes if found == "string" and TRIP_INPUT.get(name) == "timestamp_ntz")
+    return raw.withColumns({name: parse_formatted_time(F.col(name), time_format) for name in times})
+
+
 def validity_rules(row: str = "") -> dict[str, str]:
     """Return what a valid typed row must satisfy, each rule under the name of its breach.
 

@@ -4,7 +4,6 @@ Each splits the order into slices, counts the slices, and adds a slice's offset
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,13 +28,17 @@ def in_sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
 
 
 def number_stored_slices(stored: DataFrame) -> DataFrame:
-    """Replace the two columns of a stored ``in_sorted_slices`` result by ``position``, from 1 without gaps."""
-    slices = stored.groupBy(SORT_SLICE).agg(F.min(SORT_ID), F.count("*")).collect()
-    first_ids, sizes = ({row[0]: row[field] for row in slices} for field in (1, 2))
-    numbers = range(max(sizes, default=0) + 1)
-    first_positions = accumulate((sizes.get(number, 0) for number in numbers), initial=1)
-    shifts = ", ".join(f"{position - first_ids.get(number, 0)}L" for number, position in zip(numbers, first_positions))
-    position = F.expr(f"{SORT_ID} + array({shifts})[{SORT_SLICE}]")
+    """Replace the two columns of a stored ``in_sorted_slices`` result by ``position``, from 1 without gaps.
+
+    One row per slice is collected, to work out what must be added to each slice's ids.
+    """
+    slices = sorted(stored.groupBy(SORT_SLICE).agg(F.min(SORT_ID), F.count("*")).collect())
+    shifts, next_position = {}, 1
+    for number, first_id, size in slices:
+        shifts[number] = next_position - first_id
+        next_position += size
+    by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    position = F.expr(f"{SORT_ID} + array({by_slice})[{SORT_SLICE}]")
     return stored.withColumn("position", position).drop(SORT_SLICE, SORT_ID)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tripmart.errors import EmptyBatchError, NoValidTripsError
 from tripmart.functions.identity import ARCHIVE_DIGITS, ARCHIVE_PREFIX
 from tripmart.operators.checks import CheckScope
-from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.cleaning import clean_trips, with_formatted_times
 from tripmart.operators.columns import require_columns
 from tripmart.plans.ingest_run import IngestRun
 from tripmart.plans.trip_store import StagedChange, TripStore
@@ -19,14 +19,19 @@ from tripmart.sources.filesystem import Location
 
 
 def ingest_batch(
-    store: TripStore, path: str, order: Sequence[str] = (SOURCE_ORDER,), scope: CheckScope = CheckScope.ALL_DATES
+    store: TripStore,
+    path: str,
+    order: Sequence[str] = (SOURCE_ORDER,),
+    scope: CheckScope = CheckScope.ALL_DATES,
+    time_format: str | None = None,
 ) -> dict:
     """Ingest the CSV or Parquet batch at ``path`` and return the run's summary.
 
     Of several valid rows with one id the last in the batch wins, or the greatest by other ``order`` columns, and it
-    replaces the stored trip. No layer changes if the batch is missing, lacks columns or has no valid trip, or if a
-    check within ``scope`` fails. A run that broke off while publishing is finished first; if it had this very batch,
-    nothing is left to do.
+    replaces the stored trip. Text times are read in ISO form, unless ``time_format`` gives a Spark datetime pattern.
+
+    No layer changes if the batch is missing, lacks columns or has no valid trip, or if a check within ``scope`` fails.
+    A run that broke off while publishing is finished first; if it had this very batch, nothing is left to do.
     """
     spark, run = store.spark, IngestRun(store, "batch", scope)
     with store.journal.attempt(Location(spark, path).name):
@@ -37,10 +42,11 @@ def ingest_batch(
 
         with store.staging() as folder:
             raw_copy = folder / "bronze"
+            rows = with_formatted_times(raw, time_format) if time_format else raw
             source, change = in_parallel(
                 spark,
                 partial(_stage_raw_copy, store, raw, path, raw_copy),
-                lambda: store.stage(clean_trips(raw, order).drop(SOURCE_ORDER), folder),
+                lambda: store.stage(clean_trips(rows, order).drop(SOURCE_ORDER), folder),
             )
             _admit(source, change)
             summary = run.gate(source, change)

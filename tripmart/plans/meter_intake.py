@@ -13,6 +13,7 @@ from tripmart.errors import EmptyBatchError, MissingColumnsError
 from tripmart.operators import meter
 from tripmart.operators.merges import union_batches
 from tripmart.schemas import METER_INPUT
+from tripmart.session import on_all_cores
 from tripmart.sources.filesystem import Location
 from tripmart.sources.literals import literal_rows, no_rows
 
@@ -64,7 +65,8 @@ def open_load(spark: SparkSession, request: LoadRequest) -> Load:
         "run_id": F.lit(request.run_id),
         "ingested_at_utc": utc_literal(request.started_at),
     }
-    load = Load.of(meter.as_records(open_meter_file(spark, request.path).withColumns(lineage)))
+    rows = on_all_cores(open_meter_file(spark, request.path))
+    load = Load.of(meter.as_records(rows.withColumns(lineage)))
     if not load.record_dates:
         raise EmptyBatchError(f"{request.path} has no rows")
     return load

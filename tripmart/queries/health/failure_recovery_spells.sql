@@ -4,7 +4,8 @@ SELECT min(attempt_id) AS first_attempt_id, site_id, count(*) FILTER (status = '
     max(attempt_utc) FILTER (status = 'success') AS recovered_utc,
     date_diff('microsecond', started_utc, recovered_utc) / 1e6 AS recovery_seconds
 FROM (
-    SELECT *, count(*) FILTER (status = 'success') OVER (PARTITION BY site_id ORDER BY attempt_id DESC) AS successes_left
+    SELECT *,
+        count(*) FILTER (status = 'success') OVER (PARTITION BY site_id ORDER BY attempt_id DESC) AS successes_left
     FROM judged_attempts
     WHERE known_status AND attempt_utc IS NOT NULL
 )

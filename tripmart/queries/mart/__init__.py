@@ -6,6 +6,7 @@ from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.mart import STAGING, stale_rows
 from tripmart.operators.revisions import silver_as_of, trip_versions
 from tripmart.plans.mart_build import Mart, offer_staging_view
+from tripmart.schemas import SILVER
 from tripmart.scratch import materialize, work_folder
 from tripmart.sources.dataset import read_table
 
@@ -28,7 +29,7 @@ def staging_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and tested mart, built at once from the Silver of the whole feed."""
     mart = Mart(spark, work_folder(spark, "mart"))
-    mart.build(materialize(clean_trips(read_table(spark, data_dir, "trip_feed")), "silver"))
+    mart.build(materialize(clean_trips(read_table(spark, data_dir, "trip_feed")).select(*SILVER), "silver"))
     return mart.read()
 
 

@@ -1,11 +1,15 @@
--- Every meter row with its record hash and whether it is valid. The JSON is spelled by hand, doubles as Java prints them.
+-- Every meter row with its record hash and whether it is valid.
+-- The JSON is spelled by hand, each double with the fewest digits that read back as it.
 WITH spelled AS (
     SELECT *,
         list_transform([fare_amount, tip_amount, tolls_amount, total_amount, trip_distance], lambda x:
             CASE WHEN isnan(x) THEN '"NaN"'
                  WHEN isinf(x) THEN if(x > 0, '"Infinity"', '"-Infinity"')
                  WHEN x = 0 OR (abs(x) >= 0.001 AND abs(x) < 1e7) THEN x::VARCHAR
-                 ELSE regexp_replace(printf('%.14E', x), '(\.\d+?)0*E\+?(-?)0*(\d+)', '\1E\2\3') END) AS doubles
+                 ELSE regexp_replace(CASE x WHEN printf('%.14E', x)::DOUBLE THEN printf('%.14E', x)
+                                            WHEN printf('%.15E', x)::DOUBLE THEN printf('%.15E', x)
+                                            ELSE printf('%.16E', x) END,
+                                     '(\.\d+?)0*E\+?(-?)0*(\d+)', '\1E\2\3') END) AS doubles
     FROM meter_trips
 )
 SELECT * EXCLUDE (doubles),

@@ -104,11 +104,23 @@ METER_SILVER = {
 
 METER_GOLD = {"pickup_date": "date", "pickup_location_id": "bigint"} | GOLD_METRICS
 
+METER_LOADS = {"load_no": "bigint", "source_file": "string", "started_at_utc": "timestamp_ntz"}
+
 INBOX_FILES = {"file_id": "bigint", "file_name": "string", "arrived_at_utc": "timestamp_ntz", "content": "string"}
 
 # A site's warning limits; null means none.
 SITE_LIMITS = {"site_id": "bigint", "max_data_age_days": "double", "max_run_age_hours": "double"}
 
+# Run records as the sites saved them: a JSON summary of each success, and the outcome of each attempt.
+RUN_HISTORY = {"run_id": "bigint", "site_id": "bigint", "summary": "string"}
+RUN_ATTEMPTS = {
+    "attempt_id": "bigint",
+    "site_id": "bigint",
+    "run_utc": "string",
+    "status": "string",
+    "error_type": "string",
+}
+
 # Check results as the sites saved them. ``passed`` is text, and not always true or false.
 CHECK_RESULTS = {
     "result_id": "bigint",

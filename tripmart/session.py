@@ -37,21 +37,24 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 def temporary_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Change a session setting for a short block, and restore it. Blocks in other threads wait their turn."""
     with _SETTINGS_LOCK:
-        previous = spark.conf.get(name)
+        previous = spark.conf.get(name, None)
         spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(name, previous)
+            if previous is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, previous)
 
 
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
+    """Spread a scan whose few splits would leave most cores idle, ahead of costly work on each row.
 
     Rows with equal ``keys`` stay together. A large input already has enough splits and is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import EmptyBatchError, MalformedCsvError, UnsupportedFormatError
+from tripmart.functions.cells import utc_clock_of
 from tripmart.functions.csv_text import closes_every_quote, null_if_missing
 from tripmart.functions.identity import rows_digest
 from tripmart.schemas import ddl
@@ -67,12 +68,11 @@ def file_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of small files as inbox rows. A file arrived when it was last written; Spark skips empty ones."""
-    since_1970 = "unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-    return _whole_files(spark, Location(spark, folder).require().path).selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
+    return _whole_files(spark, Location(spark, folder).require().path).select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
         "file_name",
-        f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_1970} AS arrived_at_utc",
-        "make_valid_utf8(string(content)) AS content",
+        utc_clock_of(F.col("modificationTime")).alias("arrived_at_utc"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 

@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.schemas import CHECK_RESULTS, GOLD, INBOX_FILES, METER_EXTRAS, METER_INPUT, SILVER, SITE_LIMITS, ddl
+from tripmart import schemas
 
 _SITE = {"site_id": "bigint"}
 
-# Only ``trip_feed`` is not declared: it may have any extra columns, so it is read by the schema found in it.
+# Only ``trip_feed`` is not declared. It holds a trip batch's columns as text, with ``batch_no``, ``row_no`` and any
+# extra columns, so it is read by the schema found in it.
 _DECLARED = {
-    "meter_trips": {"source_file": "string"} | METER_INPUT | METER_EXTRAS,
-    "meter_loads": {"load_no": "bigint", "source_file": "string", "started_at_utc": "timestamp_ntz"},
-    "inbox_files": INBOX_FILES,
-    "sites": SITE_LIMITS,
-    "stored_trips": _SITE | SILVER,
-    "stored_metrics": _SITE | GOLD,
-    "run_history": {"run_id": "bigint", **_SITE, "summary": "string"},
-    "run_attempts": {"attempt_id": "bigint", **_SITE, "run_utc": "string", "status": "string", "error_type": "string"},
-    "check_results": CHECK_RESULTS,
+    "meter_trips": {"source_file": "string"} | schemas.METER_INPUT | schemas.METER_EXTRAS,
+    "meter_loads": schemas.METER_LOADS,
+    "inbox_files": schemas.INBOX_FILES,
+    "sites": schemas.SITE_LIMITS,
+    "stored_trips": _SITE | schemas.SILVER,
+    "stored_metrics": _SITE | schemas.GOLD,
+    "run_history": schemas.RUN_HISTORY,
+    "run_attempts": schemas.RUN_ATTEMPTS,
+    "check_results": schemas.CHECK_RESULTS,
 }
 
 
@@ -27,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table."""
-    reader = spark.read.schema(ddl(_DECLARED[name])) if name in _DECLARED else spark.read
+    reader = spark.read.schema(schemas.ddl(_DECLARED[name])) if name in _DECLARED else spark.read
     return reader.parquet(table_path(data_dir, name))
 
 
