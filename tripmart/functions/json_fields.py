@@ -1,43 +1,35 @@
-"""Read JSON fields together with their JSON type, which validation needs: 3, "3" and 3.0 are not the same."""
-
-from collections.abc import Iterable
+"""Read JSON strictly enough to validate it: a cut line is no object, and 3.0 is no count."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmart.functions.cells import finite
+from tripmart.schemas import Schema, ddl
 
 
-def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """Parse text that holds exactly one JSON object into a struct of variants; null for any other text.
+def parse_object(text: Column, fields: Schema) -> Column:
+    """Parse text that holds exactly one JSON object; null for any other text. A field of the wrong type is null.
 
     ``from_json`` ignores whatever follows the first value. Inside brackets, such a tail is either a syntax error or
     a second element.
     """
-    schema = "array<struct<" + ", ".join(f"{name} variant" for name in fields) + ">>"
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    values = F.from_json(bracketed, f"array<struct<{ddl(fields)}>>", {"allowSingleQuotes": "false"})
     # The lambda gives the parsed values a name, so that the text is parsed once although they are used twice.
     only_value = F.transform(F.array(values), lambda found: F.when(F.array_size(found) == 1, F.get(found, 0)))[0]
     return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), only_value)
 
 
-def member(value: Column, name: str) -> Column:
-    """Take a member of a JSON object; null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+def plain_count(spelling: Column) -> Column:
+    """Read a field parsed as ``string`` if it is an integer without sign, point or leading zeros, quoted or not."""
+    return F.when(spelling.rlike(r"\A(?:0|[1-9]\d*)\z"), spelling.try_cast("bigint"))
 
 
 def is_absent(value: Column) -> Column:
-    """Test for a field that is missing or JSON null."""
+    """Test a field parsed as ``variant`` for being missing or JSON null."""
     return value.isNull() | F.is_variant_null(value)
 
 
-def plain_count(value: Column) -> Column:
-    """Read a non-negative integer written without sign, point or leading zeros, as a number or a string."""
-    text = value.try_cast("string")
-    is_plain = F.schema_of_variant(value).isin("BIGINT", "STRING") & text.rlike(r"\A(?:0|[1-9]\d*)\z")
-    return F.when(is_plain, text.try_cast("bigint"))
-
-
 def json_number(value: Column) -> Column:
-    """Read a finite JSON number. Strings and booleans are not numbers."""
-    return F.when(F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DOUBLE|DECIMAL)"), finite(value.try_cast("double")))
+    """Read a field parsed as ``variant`` if it is a finite number. Written back as JSON, nothing else casts to one."""
+    return finite(F.to_json(value).try_cast("double"))

@@ -23,8 +23,8 @@ def first_broken(rules: Conditions, otherwise: str | None = None) -> Column:
 
 def all_that_apply(conditions: Conditions) -> Column:
     """List the names of the true conditions, sorted."""
-    names = ", ".join(f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
-    return F.expr(f"array_compact(CAST(array({names}) AS array<string>))")
+    names = ", ".join(f"if({conditions[name]}, '{name}', '')" for name in sorted(conditions))
+    return F.expr(f"array_remove(array({names}), '')")
 
 
 def comma_joined(labels: Column | str) -> Column:

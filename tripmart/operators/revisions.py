@@ -12,8 +12,12 @@ from tripmart.scratch import cut_lineage
 # Each band of lateness with the number of days that it starts above, latest first.
 LATENESS_BANDS = {"over_62": 62, "days_32_62": 31, "days_8_31": 7, "days_1_7": 0}
 
+# A published revenue counts as restated once it moves by more than this.
 RESTATED_REVENUE = 0.0001
 
+# The Silver columns that ``undone_versions`` needs.
+COMPARED_ON_REPLAY = ("trip_id", "batch_no", "pickup_date", "pickup_zone", "revenue")
+
 _RUNNING_AMOUNT = "decimal(28,12)"
 
 

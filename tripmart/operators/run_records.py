@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.cells import parse_instant
-from tripmart.functions.json_fields import is_absent, json_number, member, parse_object, plain_count
+from tripmart.functions.json_fields import is_absent, json_number, parse_object, plain_count
 from tripmart.functions.labels import all_that_apply
 from tripmart.operators.check_history import with_parsed_flags
 from tripmart.operators.merges import union_batches
@@ -13,8 +13,17 @@ from tripmart.session import on_all_cores
 
 _LAYER_COUNTS = ("bronze_batch_rows", "silver_rows", "gold_rows")
 _CHECK_TOTALS = ("quality_checks_total", "quality_checks_passed")
-_TEXT_FIELDS = ("source_sha256", "source_file_name")
-_OTHER_FIELDS = ("run_utc", "processing_duration_seconds", "affected_dates", "upsert")
+
+# The fields that are read from a summary. Counts are read as they are spelled, since the spelling is validated.
+_SUMMARY_FIELDS = {
+    "run_utc": "string",
+    "source_sha256": "string",
+    "source_file_name": "string",
+    **dict.fromkeys((*_LAYER_COUNTS, *_CHECK_TOTALS), "string"),
+    "upsert": "struct<incoming_valid_unique_trips string, incoming_filtered_or_duplicate_rows string>",
+    "processing_duration_seconds": "variant",
+    "affected_dates": "array<string>",
+}
 
 # What makes each checked field of a parsed record malformed.
 _BROKEN_SUMMARY_FIELDS = {
@@ -32,20 +41,20 @@ HAS_BROKEN_LIMIT = " OR ".join(_BROKEN_SITE_FIELDS.values())
 
 def parse_summaries(history: DataFrame) -> DataFrame:
     """Type every run's JSON ``summary``. ``broken_fields`` names what is malformed, and is empty for a valid one."""
-    fields = (*_LAYER_COUNTS, *_CHECK_TOTALS, *_TEXT_FIELDS, *_OTHER_FIELDS)
-    objects = history.select("run_id", "site_id", parse_object(F.col("summary"), fields).alias("json"))
-    upsert, duration = F.col("json.upsert"), F.col("json.processing_duration_seconds")
+    objects = history.select("run_id", "site_id", parse_object(F.col("summary"), _SUMMARY_FIELDS).alias("json"))
+    duration = F.col("json.processing_duration_seconds")
     typed = objects.select(
         "run_id",
         "site_id",
-        parse_instant(F.expr("try_cast(json.run_utc AS string)")).alias("run_utc"),
-        *(F.expr(f"try_cast(json.{name} AS string) AS {name}") for name in _TEXT_FIELDS),
+        parse_instant(F.col("json.run_utc")).alias("run_utc"),
+        "json.source_sha256",
+        "json.source_file_name",
         *(plain_count(F.col(f"json.{name}")).alias(name) for name in _LAYER_COUNTS),
-        plain_count(member(upsert, "incoming_valid_unique_trips")).alias("valid_trips"),
-        plain_count(member(upsert, "incoming_filtered_or_duplicate_rows")).alias("filtered_rows"),
+        plain_count(F.col("json.upsert.incoming_valid_unique_trips")).alias("valid_trips"),
+        plain_count(F.col("json.upsert.incoming_filtered_or_duplicate_rows")).alias("filtered_rows"),
         json_number(duration).alias("duration_seconds"),
         *(F.expr(f"try_cast(json.{name} AS double) AS {name}") for name in _CHECK_TOTALS),
-        F.expr("try_cast(json.affected_dates AS array<string>) AS affected_dates"),
+        "json.affected_dates",
         F.expr("json IS NOT NULL AS _is_object"),
         is_absent(duration).alias("_no_duration"),
     )

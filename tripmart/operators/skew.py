@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 0.02
 
+_SALTS_PER_CORE = 4
+
 
 def join_matching_nulls(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys``, with a null key matching a null key. The key columns are those of ``rows``."""
@@ -15,17 +17,26 @@ def join_matching_nulls(rows: DataFrame, facts: DataFrame, keys: Sequence[str],
     return rows.join(facts.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
+    """Return a SQL condition that holds for every key above ``HOT_KEY_SHARE`` of ``rows``, and for few others.
+
+    One pass over the key columns finds them. Each task keeps only 1 / ``HOT_KEY_SHARE`` counters, which also bounds
+    the list that comes back.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    (hot_hashes,) = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_KEY_SHARE).first()
+    listed = ", ".join(f"{hot_hash}L" for hot_hash in hot_hashes or ())
+    return f"{key_hash} IN ({listed})" if listed else "false"
+
+
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``facts``, which has one row per key at most, spreading hot keys over many tasks.
 
-    One pass without a shuffle finds every key above ``HOT_KEY_SHARE``; by that share there are 50 candidates at most.
-    Their rows are salted by the task that read them, which is the same on a retry, and their facts are copied to
+    A hot key's rows are salted by the task that read them, which is the same on a retry, and its facts are copied to
     every salt. All other keys are neither salted nor copied. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    key_hash = F.xxhash64(*keys)
-    (hot_hashes,) = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()
-    is_hot = F.array_contains(F.from_json(F.lit(str(hot_hashes or [])), "array<bigint>"), key_hash)
-    salts = rows.sparkSession.sparkContext.defaultParallelism * 4
-    salted_rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0))
-    salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = rows.sparkSession.sparkContext.defaultParallelism * _SALTS_PER_CORE
+    salts_of_key = f"if({_hot_key_test(rows, keys)}, {salts}, 1)"
+    salted_rows = rows.selectExpr("*", f"spark_partition_id() % {salts_of_key} AS _salt")
+    salted_facts = facts.selectExpr("*", f"explode(sequence(0, {salts_of_key} - 1)) AS _salt")
     return join_matching_nulls(salted_rows, salted_facts, [*keys, "_salt"], how).drop("_salt")

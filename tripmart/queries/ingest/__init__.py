@@ -1,9 +1,8 @@
 """Queries that ingest the trip feed into stored Silver and Gold, and show the tables and records that result."""
 
-from collections.abc import Callable
 from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.clock import utc_now
@@ -13,7 +12,7 @@ from tripmart.operators.cleaning import FEED_ORDER, clean_trips
 from tripmart.operators.facts import layer_totals
 from tripmart.operators.health import health_reports
 from tripmart.operators.merges import prior_versions, split_by_dates, upsert_actions
-from tripmart.operators.revisions import undone_versions
+from tripmart.operators.revisions import COMPARED_ON_REPLAY, undone_versions
 from tripmart.plans.batch_ingest import ingest_batch
 from tripmart.plans.health_check import tables_of_store
 from tripmart.plans.recovery_drill import rehearse_outage
@@ -36,18 +35,12 @@ def _ingest_every_batch(spark: SparkSession, data_dir: str) -> TripStore:
     return store
 
 
-def _split_off_batch(feed: DataFrame, pick: Callable[[str], Column]) -> tuple[DataFrame, DataFrame]:
-    """Split the feed into the batch whose number the aggregate ``pick`` gives, and the rest."""
-    is_picked = F.col("batch_no") == feed.agg(pick("batch_no")).first()[0]
-    return feed.where(is_picked), feed.where(~is_picked)
-
-
 def _store_before_last_batch(spark: SparkSession, data_dir: str) -> tuple[TripStore, DataFrame]:
     """Store the trips of all batches but the last, and return the store with the last batch's raw rows."""
-    last, earlier = _split_off_batch(read_table(spark, data_dir, "trip_feed"), F.max)
-    store = _new_store(spark)
-    store.backfill(clean_trips(earlier))
-    return store, last
+    feed, store = read_table(spark, data_dir, "trip_feed"), _new_store(spark)
+    (last_batch,) = feed.agg(F.max("batch_no")).first()
+    store.backfill(clean_trips(feed.where(F.col("batch_no") < last_batch)))
+    return store, feed.where(F.col("batch_no") == last_batch)
 
 
 def feed_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +125,11 @@ def gold_date_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_old_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later versions that are undone when the first batch is ingested again, since incoming trips always win."""
-    feed = read_table(spark, data_dir, "trip_feed")
-    store = _new_store(spark)
+    feed, store = read_table(spark, data_dir, "trip_feed"), _new_store(spark)
     store.backfill(clean_trips(feed))
-    first_batch, _ = _split_off_batch(feed, F.min)
-    replayed = clean_trips(first_batch)
-    described = store.silver.read().select("trip_id", "batch_no", "pickup_date", "pickup_zone", "revenue")
-    before = materialize(prior_versions(described, replayed, ["trip_id"]), "replaced-trips")
-    store.apply(replayed)
-    return undone_versions(before, store.silver.read())
+    (first_batch,) = feed.agg(F.min("batch_no")).first()
+    replayed = feed.where(F.col("batch_no") == first_batch)
+    later_versions = store.silver.read().where(F.col("batch_no") > first_batch).select(*COMPARED_ON_REPLAY)
+    at_risk = materialize(prior_versions(later_versions, replayed.select("trip_id").distinct(), ["trip_id"]), "at-risk")
+    store.apply(clean_trips(replayed))
+    return undone_versions(at_risk, store.silver.read())

@@ -9,11 +9,14 @@ from tripmart.sources.filesystem import Location
 
 _PREFIX, _SUFFIX = "delivery=", ".parquet"
 
+# One task reads a whole row group. At the size of Spark's smallest split, even a modest delivery is read by all cores.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def _land(rows: DataFrame, folder: str) -> None:
     """Write all deliveries in one pass without a shuffle; ``rows`` numbers them in ``delivery``."""
     named = rows.withColumn("delivery", F.concat(F.col("delivery").cast("string"), F.lit(_SUFFIX)))
-    named.write.partitionBy("delivery").parquet(folder)
+    named.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery").parquet(folder)
 
 
 def _path(folder: str, number: int) -> str:
