@@ -92,6 +92,7 @@ def _stored_layers() -> tuple[list[dict], list[dict]]:
         *[_stored_trip(2, "T1", 1), _stored_trip(2, None, 4, pickup_zone=None, dropoff_zone=None)] * 2,
         _stored_trip(3, "T3", 1, trip_distance=math.nan, trip_minutes=-math.inf, revenue=math.inf),
         _stored_trip(3, "T4", 1, pickup_datetime=None, pickup_date=None, trip_distance=None),
+        _stored_trip(11, "untimed", 1, pickup_datetime=None),
         _stored_trip(13, "only silver", 9),
         _stored_trip(13, "went nowhere", 9, trip_distance=-0.0),
     ]

@@ -9,10 +9,10 @@ from tripmart.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone has daylight saving on purpose: no result may depend on it."""
+    """The session's zone has daylight saving on purpose: no result may depend on it. A task gets two attempts."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),

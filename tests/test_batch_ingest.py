@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import RAW, arrow_table, data_files, feed, raw_trip, values, write_csv
@@ -139,6 +140,18 @@ def test_recovery_restores_the_stored_trips_of_a_date_that_was_lost_midway(fille
     assert values(stored, "trip_id", "row_no", "cab_class") == [("A", 2, None), ("B", 3, None), ("C", None, "van")]
 
 
+def test_tasks_that_fail_midway_and_are_retried_lose_and_double_nothing(spark, filled_store):
+    @F.udf("string")
+    def fail_at_first(trip_id):
+        if trip_id == "C" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+        return trip_id
+
+    filled_store.apply(clean_trips(feed(spark, MOVE)).withColumn("trip_id", fail_at_first("trip_id")))
+    assert values(filled_store.silver.read(), "trip_id") == ["A", "B", "C"]
+    assert _revenue_by_date(filled_store) == GOLD_AFTER_MOVE
+
+
 def test_a_backfill_fills_both_layers_of_an_empty_store_only(spark, store):
     trips = clean_trips(feed(spark, FIRST, MOVE))
     store.backfill(trips)

@@ -102,7 +102,7 @@ def test_a_backfill_stores_what_the_loads_store_one_by_one(spark, warehouse, tmp
     lineage = ("source_record_id", "load_no", "source_file", "source_month", "ingested_at_utc")
     layers = {
         "meter_bronze_merge": warehouse.bronze.read().select(*lineage, *TRIP_KEY, "total_amount"),
-        "meter_silver_merge": warehouse.silver.read(),
+        "meter_silver_merge": warehouse.silver.read().drop("vendorid"),
         "meter_ingest_run": warehouse.gold.read(),
     }
     for statement, layer in layers.items():

@@ -1,10 +1,17 @@
 """What the physical plans must look like to hold at scale."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tests import builders
+from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.merges import split_by_dates
+from tripmart.operators.meter import as_records, silver_rows, upsert_trip_records
+from tripmart.plans.trip_store import TripStore
 from tripmart.queries import demand, feed, health, inbox, meter, quality, reports
+from tripmart.sources.dataset import read_table
 
 
 @pytest.fixture
@@ -39,6 +46,23 @@ def test_meter_validity_reaches_the_scan(plan_of):
     assert "GreaterThan(trip_distance,0.0)" in scan and "tip_amount" not in scan
 
 
+def test_the_meter_upsert_shuffles_once_and_keys_trips_afterwards(plan_of):
+    def upsert(spark, data_dir):
+        rows = read_table(spark, data_dir, "meter_trips").selectExpr("*", "localtimestamp() AS ingested_at_utc")
+        return silver_rows(upsert_trip_records(as_records(rows), as_records(rows)))
+
+    after, before = plan_of(upsert).split("Exchange")
+    assert "concat_ws" in after and "concat_ws" not in before
+    assert re.match(r".*\n.*WindowGroupLimit.*Partial", before)
+
+
+def test_both_sides_of_a_split_by_dates_prune_partitions(spark, plan_of, tmp_path):
+    store = TripStore(spark, str(tmp_path))
+    store.backfill(clean_trips(builders.feed(spark, [builders.raw_trip("A")])))
+    for side in split_by_dates(store.silver.read(), [date(2024, 1, 2)]):
+        assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^]]*2024-01-02", plan_of(lambda *_, rows=side: rows))
+
+
 def test_judging_files_needs_no_shuffle_by_key(plan_of):
     assert "hashpartitioning" not in plan_of(inbox.inbox_union_rows)
 

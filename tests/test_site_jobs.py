@@ -18,6 +18,12 @@ from tripmart.plans.site_quality import PublishedLayers, check_sites, repair_gol
 from tripmart.queries.health import REPORT_TIME
 from tripmart.sources.dataset import read_tables
 
+ERROR_CODES = """
+    attempt_failed no_summary accounting_mismatch missing_layer bad_gold_counts gold_total_mismatch key_nulls
+    duplicate_keys snapshot_drift bad_pickup_time no_checks failed_checks check_totals_mismatch
+"""
+WARNING_CODES = "no_attempt stale_attempt no_duration run_too_old data_in_future data_too_old"
+
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
@@ -72,9 +78,8 @@ def test_reports_are_written_for_failing_sites_too_and_use_every_code(tables, tm
     assert not outcome.is_healthy
     assert outcome.failed_sites == statuses.count("failed_validation")
     assert outcome.refused_sites == statuses.count("refused")
-    assert {code for report in reports for code in report["warnings"] or []} == {
-        *("no_duration", "run_too_old", "data_in_future", "data_too_old", "no_attempt", "stale_attempt")
-    }
+    assert {code for report in reports for code in report["errors"] or []} == set(ERROR_CODES.split())
+    assert {code for report in reports for code in report["warnings"] or []} == set(WARNING_CODES.split())
     (healthy,) = (report for report in reports if report["site_id"] == 1)
     assert (healthy["status"], healthy["warnings"]) == ("passed", ["data_too_old"])
     assert (healthy["batch"]["duration_seconds"], healthy["attempt"]["state"]) == (1.272, "fresh")

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import math
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,12 +16,13 @@ from tripmart.errors import EmptyBatchError, MalformedCsvError, UnsupportedForma
 from tripmart.operators.cleaning import FEED_ORDER, clean_trips
 from tripmart.schemas import SILVER
 from tripmart.scratch import work_folder
-from tripmart.session import in_parallel
+from tripmart.session import in_parallel, temporary_setting
 from tripmart.sources.batches import SOURCE_ORDER, file_manifest, fingerprint, read_batch
 from tripmart.sources.catalog import register_tables
 from tripmart.sources.dataset import read_table
-from tripmart.sources.extracts import export_csv, read_csv_extract
+from tripmart.sources.extracts import export_csv, export_json, read_csv_extract
 from tripmart.sources.filesystem import OwnFolder
+from tripmart.sources.landing import landed_batches
 from tripmart.sources.tables import FlatTable, PartitionedTable, RecordLog
 
 NUMBERED = {"pickup_date": "date", "number": "int"}
@@ -148,6 +150,34 @@ def test_an_extract_is_sorted_lossless_and_replaces_the_last(spark, many_tasks,
     assert [int(record["number"]) for lines in parts for record in csv.DictReader(lines)] == list(range(8))
 
 
+def test_an_export_never_replaces_anything_but_an_extract(spark, tmp_path):
+    rows, notes = frame(spark, [(DAYS[0], 1)], NUMBERED), tmp_path / "notes.csv"
+    notes.write_text("keep me")
+    FlatTable(spark, str(tmp_path / "table"), NUMBERED).append(rows)
+    RecordLog(spark, str(tmp_path / "log"), NUMBERED).append(1, [{"number": 1}])
+    before = set(tmp_path.rglob("*"))
+    for taken in (tmp_path, notes, tmp_path / "table", tmp_path / "log"):
+        with pytest.raises(FileExistsError):
+            export_csv(rows, ["number"], str(taken))
+        with pytest.raises(FileExistsError):
+            export_json(rows, str(taken))
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_landed_batches_come_in_order_and_are_removed_afterwards(spark):
+    with landed_batches(frame(spark, [(10,), (-1,), (9,), (10,)], {"batch_no": "bigint"})) as paths:
+        assert [values(read_batch(spark, path), "batch_no") for path in paths] == [[-1], [9], [10, 10]]
+    assert not any(Path(path).exists() for path in paths)
+
+
+def test_a_temporary_setting_leaves_no_trace(spark):
+    before = spark.conf.getAll
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"):
+        with temporary_setting(spark, name, 3):
+            assert spark.conf.get(name) == "3"
+    assert spark.conf.getAll == before
+
+
 def test_an_existing_folder_can_never_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))

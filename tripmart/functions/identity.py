@@ -27,6 +27,16 @@ def key_hash(columns: Iterable[str]) -> Column:
     return F.sha2(F.concat_ws(_KEY_SEPARATOR, *parts), 256)
 
 
+def packed(digest: Column | str) -> Column:
+    """Turn a hex digest into its bytes, which sort the same way. Digests don't compress, so this halves their cost."""
+    return F.unhex(digest)
+
+
+def unpacked(digest: Column | str) -> Column:
+    """Spell a packed digest in lower-case hex, as tables store it."""
+    return F.lower(F.hex(digest))
+
+
 def rows_digest(columns: Iterable[str]) -> Column:
     """Aggregate: a SHA-256 over the column names, the row count and two independent sums of row hashes.
 

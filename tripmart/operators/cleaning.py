@@ -9,7 +9,7 @@ from tripmart.functions.cells import NOT_WHITE_SPACE, convert, finite, parse_for
 from tripmart.functions.features import trip_features
 from tripmart.functions.labels import first_broken
 from tripmart.operators.columns import require_columns
-from tripmart.operators.rows import keep_where, latest_per_key
+from tripmart.operators.rows import keep_where, latest_per_key, without_lone_keys
 from tripmart.operators.skew import salted_join
 from tripmart.schemas import TRIP_INPUT, quoted
 
@@ -93,7 +93,7 @@ def repeated_ids(feed: DataFrame) -> DataFrame:
     """Describe each id that occurs in several raw rows. One ``version_count`` means plain resends, more a conflict."""
     cells = [quoted(name) for name in feed.columns if name not in ("trip_id", *FEED_ORDER)]
     rows = F.count("*")
-    per_id = feed.groupBy("trip_id").agg(
+    per_id = without_lone_keys(feed, ["trip_id"]).groupBy("trip_id").agg(
         rows.alias("row_count"),
         (rows - 1).alias("surplus_rows"),
         F.count_distinct("batch_no").alias("batch_count"),

@@ -1,11 +1,15 @@
-"""Monthly meter files. Their rows have no id and no order, so records and trips are identified by their content."""
+"""Monthly meter files. Their rows have no id and no order, so records and trips are identified by their content.
+
+In hex, those two hashes are larger than the row itself. So while records are shuffled their hash is packed, and a
+trip gets its id and features only afterwards, from ``silver_rows``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.cells import convert, finite
 from tripmart.functions.features import time_features, trip_features
-from tripmart.functions.identity import key_hash, record_hash, source_month
+from tripmart.functions.identity import key_hash, packed, record_hash, source_month, unpacked
 from tripmart.operators.columns import resolve_columns
 from tripmart.operators.rows import first_per_key, latest_per_key
 from tripmart.schemas import METER_EXTRAS, METER_INPUT, METER_LINEAGE, METER_SILVER
@@ -22,6 +26,7 @@ SILVER_NAMES = {
     "pulocationid": "pickup_location_id",
     "dolocationid": "dropoff_location_id",
 }
+SOURCE_NAMES = {in_silver: in_source for in_source, in_silver in SILVER_NAMES.items()}
 
 # What a valid row must satisfy, each rule under the name of its breach. NaN sorts above infinity.
 VALIDITY_RULES = {
@@ -61,10 +66,14 @@ def pickup_date() -> Column:
 
 
 def as_records(rows: DataFrame) -> DataFrame:
-    """Add ``source_record_id``, the hash of all source columns, and the month that each row's ``source_file`` names."""
-    return rows.withColumns(
-        {"source_record_id": record_hash(source_columns(rows)), "source_month": source_month(F.col("source_file"))}
-    )
+    """Add ``source_record_id``, the packed hash of all source columns, and the month that ``source_file`` names."""
+    record_id = packed(record_hash(source_columns(rows)))
+    return rows.withColumns({"source_record_id": record_id, "source_month": source_month(F.col("source_file"))})
+
+
+def stored_records(layer: DataFrame) -> DataFrame:
+    """Turn stored Bronze or Silver rows back into records that can be compared with incoming ones."""
+    return layer.withColumnsRenamed(SOURCE_NAMES).withColumn("source_record_id", packed("source_record_id"))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -76,20 +85,29 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["source_record_id"], order)
 
 
+def bronze_rows(records: DataFrame) -> DataFrame:
+    """Give records the form in which Bronze stores them."""
+    month = F.trunc(pickup_date(), "month")
+    return records.withColumns({"source_record_id": unpacked("source_record_id"), "pickup_month": month})
+
+
 def silver_rows(records: DataFrame) -> DataFrame:
-    """Key valid records that carry their lineage, and give them Silver's names and features."""
-    keyed = records.withColumns({"trip_id": key_hash(TRIP_KEY), "tip_amount": finite("tip_amount")})
+    """Give valid records, one per trip, their trip's id and Silver's names and features."""
+    ids = {"trip_id": key_hash(TRIP_KEY), "source_record_id": unpacked("source_record_id")}
+    keyed = records.withColumns({**ids, "tip_amount": finite("tip_amount")})
     return keyed.withColumnsRenamed(SILVER_NAMES).withColumns(trip_features()).selectExpr(*METER_SILVER)
 
 
-def merge_into_silver(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Upsert a load's records into Silver rows. One shuffle both deduplicates the load and replaces stored trips.
+def upsert_trip_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Keep one record per trip, preferring a valid incoming one. One shuffle both deduplicates and replaces.
 
-    Of a load's records of one trip the greatest hash wins, which is arbitrary but the same on every run.
+    Of several incoming records of one trip the greatest hash wins, which is arbitrary but the same on every run.
     """
-    incoming = silver_rows(records.where(is_valid())).selectExpr("*", "true AS _incoming")
-    candidates = stored.selectExpr("*", "false AS _incoming").unionByName(incoming)
-    return latest_per_key(candidates, ["trip_id"], ["_incoming", "source_record_id"]).drop("_incoming")
+    columns = [*METER_INPUT, *METER_LINEAGE]
+    candidates = stored.selectExpr(*columns, "false AS _incoming").union(
+        incoming.where(is_valid()).selectExpr(*columns, "true AS _incoming")
+    )
+    return latest_per_key(candidates, TRIP_KEY_BY_TIME, ["_incoming", "source_record_id"]).drop("_incoming")
 
 
 def _one_load_per_file(loads: DataFrame, order: Column) -> DataFrame:
@@ -102,15 +120,15 @@ def last_loads(loads: DataFrame) -> DataFrame:
     return _one_load_per_file(loads, F.desc("load_no"))
 
 
-def rebuild_bronze(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Compute in one pass the Bronze that running ``loads`` in order over the rows of all files ends with."""
+def records_of_all_loads(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Find in one pass the records that Bronze holds after running ``loads`` in order over the rows of all files."""
     return distinct_records(as_records(meter_rows.join(_one_load_per_file(loads, F.asc("load_no")), "source_file")))
 
 
-def rebuild_silver(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Compute in one pass the Silver that running ``loads`` in order over the rows of all files ends with."""
+def trip_records_of_all_loads(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Find in one pass the record of each trip that Silver holds after running ``loads`` in order."""
     records = as_records(meter_rows.where(is_valid()).join(last_loads(loads), "source_file"))
-    return silver_rows(latest_per_key(records, TRIP_KEY_BY_TIME, ["load_no", "source_record_id"]))
+    return latest_per_key(records, TRIP_KEY_BY_TIME, ["load_no", "source_record_id"])
 
 
 def distinct_trips(meter_rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tripmart.operators.meter import (
     pickup_date,
     source_columns,
 )
+from tripmart.operators.rows import without_lone_keys
 from tripmart.schemas import LOCATIONS, quoted
 
 
@@ -71,7 +72,7 @@ def key_conflicts(meter_rows: DataFrame) -> DataFrame:
     Two grouping sets give each key its distinct records and its distinct files in one shuffle.
     """
     details = [quoted(name) for name in source_columns(meter_rows) if name not in TRIP_KEY]
-    records_and_files = meter_rows.groupingSets(
+    records_and_files = without_lone_keys(meter_rows, TRIP_KEY).groupingSets(
         [[*TRIP_KEY, *details], [*TRIP_KEY, "source_file"]], *TRIP_KEY, *details, "source_file"
     ).agg((F.grouping("source_file") == 1).alias("is_record"))
     per_key = records_and_files.groupBy(*TRIP_KEY).agg(

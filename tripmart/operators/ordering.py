@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.skew import join_matching_nulls, salted_join
-from tripmart.scratch import cut_lineage
+from tripmart.scratch import cut_lineage, materialize
 
 SORT_SLICE = "sort_slice"
 SORT_ID = "sort_id"
@@ -90,7 +90,8 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     number = F.col(value)
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
+    equal_values = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counts = materialize(equal_values, "value-counts").withColumn("_band", band)
     middle_bands = (
         _slice_offsets(counts, keys, "_band")
         .withColumns({"_lower": F.expr("(_in_group + 1) div 2"), "_upper": F.expr("_in_group div 2 + 1")})

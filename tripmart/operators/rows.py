@@ -1,10 +1,13 @@
-"""Choose rows: by a condition on computed columns, or one for each key."""
+"""Choose rows: by a condition on computed columns, one for each key, or those of repeated keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.skew import salted_join
+from tripmart.scratch import materialize
+
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, computing each only once.
@@ -28,3 +31,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest by the ``order`` columns."""
     return first_per_key(rows, keys, [F.desc(name) for name in order])
+
+
+def without_lone_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out rows that certainly have their key to themselves, ahead of costly work on the repeated keys.
+
+    Only a hash of each key is shuffled to find them. A lone key whose hash collides with another's stays.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"), "repeated-keys")
+    return salted_join(hashed, repeated, ["_key_hash"], "semi").drop("_key_hash")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmart.clock import utc_wall_clock
 from tripmart.errors import QualityGateError, RefusedInputError
+from tripmart.functions.identity import packed
 from tripmart.operators import meter
 from tripmart.operators.checks import METER_LOAD_CHECKS, CheckScope, enforce, run_checks
 from tripmart.operators.facts import layer_facts, layer_totals
@@ -142,23 +143,25 @@ class MeterWarehouse:
         """
         if self.bronze.exists() or self.silver.exists():
             raise FileExistsError(f"{self.root} already holds records")
-        records = meter.rebuild_bronze(meter_rows, loads).withColumn("run_id", F.lit(str(uuid4())))
+        records = meter.records_of_all_loads(meter_rows, loads).withColumn("run_id", F.lit(str(uuid4())))
 
         def curate() -> None:
-            self.silver.replace_partitions(meter.rebuild_silver(meter_rows, loads))
+            self._replace_silver_dates(meter.trip_records_of_all_loads(meter_rows, loads))
             self.refresh_gold()
 
-        in_parallel(self.spark, curate, partial(self._append_to_bronze, records))
+        in_parallel(self.spark, curate, partial(self.bronze.append, meter.bronze_rows(records)))
 
     def merge_bronze(self, load: Load) -> None:
         """Append the records that Bronze hasn't seen. A stored record keeps the lineage of its first load."""
-        stored = self._bronze_on(load.record_dates)
-        self._append_to_bronze(unseen_rows(meter.distinct_records(load.records), stored, ["source_record_id"]))
+        stored = meter.stored_records(self._bronze_on(load.record_dates))
+        unseen = unseen_rows(meter.distinct_records(load.records), stored, ["source_record_id"])
+        self.bronze.append(meter.bronze_rows(unseen))
 
     def merge_silver(self, load: Load) -> None:
         """Replace the stored trips that the load brings again, and insert its other trips."""
         if load.trip_dates:
-            self.silver.replace_partitions(meter.merge_into_silver(self.silver.read(load.trip_dates), load.records))
+            stored = meter.stored_records(self.silver.read(load.trip_dates))
+            self._replace_silver_dates(meter.upsert_trip_records(stored, load.records))
 
     def refresh_gold(self, dates: Collection[date] | None = None) -> None:
         """Recompute Gold's ``dates`` from stored Silver; every date if none are given or there is no Gold yet."""
@@ -174,23 +177,26 @@ class MeterWarehouse:
             partial(export_csv, results, ["check_name"], f"{self.root}/extracts/latest_checks"),
         )
 
-    def _append_to_bronze(self, records: DataFrame) -> None:
-        self.bronze.append(records.withColumn("pickup_month", F.trunc(meter.pickup_date(), "month")))
+    def _replace_silver_dates(self, trip_records: DataFrame) -> None:
+        """Gather the records by date while they are still narrow, and only then turn them into Silver rows."""
+        by_date = self.silver.rebalanced(trip_records.select("*", meter.pickup_date()))
+        self.silver.overwrite_partitions(meter.silver_rows(by_date))
 
     def _bronze_on(self, dates: Collection[date | None]) -> DataFrame:
         months = self.bronze.read({day and day.replace(day=1) for day in dates})
         on_dates, _ = split_by_dates(months.select("*", meter.pickup_date()), dates)
         return on_dates
 
+    def _layers_touched_by(self, load: Load) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.silver.read(load.trip_dates), self.gold.read(load.trip_dates), self._bronze_on(load.record_dates)
+
     def _check_tables(self, request: LoadRequest, load: Load) -> Row:
         """Run, save and enforce the checks on the stored tables, and return the row counts of the whole layers."""
         whole_layers = self.silver.read(), self.gold.read(), self.bronze.read()
         checks_all_dates = self.scope is CheckScope.ALL_DATES
-        layers = whole_layers
-        if not checks_all_dates:
-            dates = load.trip_dates
-            layers = self.silver.read(dates), self.gold.read(dates), self._bronze_on(load.record_dates)
-        facts = layer_facts(*layers, zones=LOCATIONS)
+        silver, gold, bronze = whole_layers if checks_all_dates else self._layers_touched_by(load)
+        # Looking for repeated ids shuffles every one of them, and 128 bits tell ids apart as well as 64 hex digits.
+        facts = layer_facts(silver.withColumn("trip_id", packed(F.md5("trip_id"))), gold, bronze, zones=LOCATIONS)
         results = run_checks(facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint").collect()
         stamp = {
             "run_id": request.run_id,

@@ -19,7 +19,7 @@ from tripmart.plans.recovery_drill import rehearse_outage
 from tripmart.plans.trip_store import TripStore
 from tripmart.scratch import materialize, work_folder
 from tripmart.sources.dataset import read_table, table_path
-from tripmart.sources.landing import land_batches
+from tripmart.sources.landing import landed_batch_no, landed_batches
 
 
 def _new_store(spark: SparkSession) -> TripStore:
@@ -29,9 +29,10 @@ def _new_store(spark: SparkSession) -> TripStore:
 def _ingest_every_batch(spark: SparkSession, data_dir: str) -> TripStore:
     """Ingest the feed batch by batch. A refused batch is recorded as a failed attempt, and the next one goes on."""
     store = _new_store(spark)
-    for path in land_batches(read_table(spark, data_dir, "trip_feed"), work_folder(spark, "landing")):
-        with suppress(NoValidTripsError):
-            ingest_batch(store, path, FEED_ORDER)
+    with landed_batches(read_table(spark, data_dir, "trip_feed")) as paths:
+        for path in paths:
+            with suppress(NoValidTripsError):
+                ingest_batch(store, path, FEED_ORDER)
     return store
 
 
@@ -52,7 +53,7 @@ def feed_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ingest recorded about each batch: outcome, upsert accounting, layer counts and refreshed dates."""
     outcomes = _ingest_every_batch(spark, data_dir).journal.outcomes()
     return outcomes.select(
-        F.regexp_extract("source_file_name", r"-?\d+", 0).cast("bigint").alias("batch_no"),
+        landed_batch_no("source_file_name").alias("batch_no"),
         "status",
         "bronze_batch_rows",
         F.col("incoming_valid_unique_trips").alias("valid_unique_trips"),
@@ -69,8 +70,8 @@ def feed_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layers' daily totals after the last batch was stopped between Silver and Gold and then run again."""
     store, last = _store_before_last_batch(spark, data_dir)
-    for path in land_batches(last, work_folder(spark, "landing")):
-        with suppress(NoValidTripsError):
+    with landed_batches(last) as paths, suppress(NoValidTripsError):
+        for path in paths:
             rehearse_outage(store, path, FEED_ORDER)
             ingest_batch(TripStore(spark, store.root), path, FEED_ORDER)
     per_date = layer_totals(store.silver.read(), store.gold.read(), by=["pickup_date"])

@@ -1,32 +1,31 @@
 """Queries on the monthly meter files: loading them, and explaining what is in them."""
 
+from collections.abc import Iterator
 from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import meter_profiles
-from tripmart.operators.meter import SILVER_NAMES, TRIP_KEY, distinct_trips
+from tripmart.operators.meter import SOURCE_NAMES, TRIP_KEY, distinct_trips
 from tripmart.operators.near_duplicates import near_duplicate_groups
 from tripmart.plans.meter_intake import LoadRequest, open_load
 from tripmart.plans.meter_load import MeterWarehouse, skip_if_refused
 from tripmart.scratch import work_folder
 from tripmart.sources.dataset import read_table, read_tables
-from tripmart.sources.landing import land_files
+from tripmart.sources.landing import landed_files
 
 
 def _new_warehouse(spark: SparkSession) -> MeterWarehouse:
     return MeterWarehouse(spark, work_folder(spark, "meter-warehouse"))
 
 
-def _load_requests(spark: SparkSession, data_dir: str) -> list[LoadRequest]:
-    """Lay the meter rows out as the files they came in, and list the requests to load those, in order."""
+def _load_requests(spark: SparkSession, data_dir: str) -> Iterator[LoadRequest]:
+    """Lay the meter rows out as the files they came in, and yield the requests to load those, in order."""
     meter_rows, loads = read_tables(spark, data_dir, "meter_trips", "meter_loads")
     asked = sorted(loads.select("load_no", "source_file", "started_at_utc").collect())
-    paths = land_files(meter_rows, [load.source_file for load in asked], work_folder(spark, "landing"))
-    return [
-        LoadRequest(paths[source_file], source_file, load_no, started_at_utc.replace(tzinfo=UTC))
-        for load_no, source_file, started_at_utc in asked
-    ]
+    with landed_files(meter_rows, [load.source_file for load in asked]) as paths:
+        for load_no, source_file, started_at_utc in asked:
+            yield LoadRequest(paths[source_file], source_file, load_no, started_at_utc.replace(tzinfo=UTC))
 
 
 def _run_loads(spark: SparkSession, data_dir: str) -> MeterWarehouse:
@@ -66,7 +65,7 @@ def meter_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for request in _load_requests(spark, data_dir):
         with skip_if_refused(request):
             warehouse.merge_silver(open_load(spark, request))
-    return warehouse.silver.read()
+    return warehouse.silver.read().drop("vendorid")
 
 
 def meter_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +103,4 @@ def meter_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of trips whose clocks differ by a few seconds, which the exact key counts as separate rides."""
     groups = near_duplicate_groups(distinct_trips(read_table(spark, data_dir, "meter_trips")))
-    return groups.withColumnsRenamed({silver: source for source, silver in SILVER_NAMES.items()})
+    return groups.withColumnsRenamed(SOURCE_NAMES)

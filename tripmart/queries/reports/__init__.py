@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import reports
 from tripmart.operators.demand import LOCATION, daily_trips
-from tripmart.operators.meter import distinct_trips, rebuild_silver
+from tripmart.operators.meter import distinct_trips, silver_rows, trip_records_of_all_loads
 from tripmart.operators.metrics import METER_GOLD_KEY, rounded_daily_metrics
 from tripmart.operators.ordering import with_rank
 from tripmart.operators.skew import salted_join
@@ -49,7 +49,7 @@ def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's headline figures per month and overall, from the rounded Gold that the meter loads end with."""
     meter_rows, loads = read_tables(spark, data_dir, "meter_trips", "meter_loads")
-    silver = rebuild_silver(on_all_cores(meter_rows), loads)
+    silver = silver_rows(trip_records_of_all_loads(on_all_cores(meter_rows), loads))
     return reports.monthly_totals(rounded_daily_metrics(silver, METER_GOLD_KEY))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.meter import is_valid, pickup_date
 from tripmart.plans.meter_load import MeterWarehouse
 from tripmart.plans.trip_store import TripStore
-from tripmart.scratch import work_folder
+from tripmart.scratch import temporary_folder, work_folder
 from tripmart.sources.dataset import read_table
 from tripmart.streaming.attempts import AttemptTracker
 from tripmart.streaming.feed import RejectMonitor, ingest_stream
@@ -19,7 +19,8 @@ from tripmart.streaming.running import replay_in_pieces
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
     """Deliver half of the table's pieces, let the job catch up and stop, and then deliver the other half."""
-    return replay_in_pieces(read_table(spark, data_dir, table), work_folder(spark, "replay"), pieces=4, at_a_time=2)
+    with temporary_folder(spark, "replay") as folder:
+        yield from replay_in_pieces(read_table(spark, data_dir, table), folder, pieces=4, at_a_time=2)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

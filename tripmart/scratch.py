@@ -1,11 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.session import runs_on_one_machine
+from tripmart.sources.filesystem import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +32,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tripmart-{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Create a folder in shared scratch space, and remove it after the block. No result may still need its files."""
+    folder = OwnFolder(spark, work_folder(spark, purpose))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def write_and_reread(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a new Parquet table and return a scan of that table."""
     frame.write.parquet(path)

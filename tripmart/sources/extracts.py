@@ -1,5 +1,9 @@
-"""Extracts for tools outside Spark. Each is a folder of part files whose name order is the row order."""
+"""Extracts for tools outside Spark. Each is a folder of part files whose name order is the row order.
 
+A new extract takes the place of the previous one. A folder that holds anything else is never written to.
+"""
+
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import Schema, ddl
+from tripmart.sources.filesystem import Location
 
 # Standard CSV. By default Spark escapes quotes with a backslash and trims text as it writes.
 _LOSSLESS_CSV = {
@@ -19,13 +24,22 @@ _LOSSLESS_CSV = {
 }
 
 
+def _replace_extract(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Write ``rows`` to ``path``, or raise ``FileExistsError`` if it holds more than an extract of that format."""
+    own_name = re.compile(rf"_SUCCESS|_temporary|part-\d+-.*\.{file_format}")
+    strangers = [name for name in Location(rows.sparkSession, path).child_names() if not own_name.fullmatch(name)]
+    if strangers:
+        raise FileExistsError(f"{path} is not an extract: it holds {strangers[0]}")
+    rows.write.save(path, file_format, "overwrite", **options)
+
+
 def export_csv(rows: DataFrame, order: Sequence[str], path: str) -> None:
     """Replace the extract at ``path`` by ``rows`` in ascending order, nulls first, with a header in every part.
 
     Rows that tie are ordered by the task that read them, so one heavily repeated key can span several parts.
     """
     ordered = rows.withColumn("_read_by", F.spark_partition_id()).orderBy(*order, "_read_by").drop("_read_by")
-    ordered.write.mode("overwrite").options(**_LOSSLESS_CSV).csv(path)
+    _replace_extract(ordered, path, "csv", **_LOSSLESS_CSV)
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -37,4 +51,4 @@ def read_csv_extract(spark: SparkSession, path: str, schema: Schema) -> DataFram
 
 def export_json(rows: DataFrame, path: str) -> None:
     """Replace the extract at ``path`` by one JSON object per row, with nulls spelled out."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replace_extract(rows, path, "json", ignoreNullFields="false")

@@ -1,10 +1,15 @@
-"""Split a table that holds the rows of several deliveries back into one Parquet input per delivery."""
+"""Split a table that holds the rows of several deliveries back into one Parquet input per delivery.
 
-from collections.abc import Sequence
+The inputs lie in shared scratch space for as long as the ``with`` block that loads them lasts.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.scratch import temporary_folder
 from tripmart.sources.filesystem import Location
 
 _PREFIX, _SUFFIX = "delivery=", ".parquet"
@@ -14,26 +19,38 @@ _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def _land(rows: DataFrame, folder: str) -> None:
-    """Write all deliveries in one pass without a shuffle; ``rows`` numbers them in ``delivery``."""
-    named = rows.withColumn("delivery", F.concat(F.col("delivery").cast("string"), F.lit(_SUFFIX)))
-    named.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery").parquet(folder)
+    """Write all deliveries in one pass, without a shuffle."""
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery").parquet(folder, mode="append")
+
+
+def _delivery(number: Column) -> Column:
+    return F.concat(number.cast("string"), F.lit(_SUFFIX))
 
 
 def _path(folder: str, number: int) -> str:
     return f"{folder}/{_PREFIX}{number}{_SUFFIX}"
 
 
-def land_batches(feed: DataFrame, folder: str) -> list[str]:
-    """Write each ``batch_no`` of a feed as its own input, and return the paths in order of arrival."""
-    _land(feed.withColumn("delivery", F.col("batch_no")), folder)
-    names = (name for name in Location(feed.sparkSession, folder).child_names() if name.startswith(_PREFIX))
-    numbers = sorted(int(name.removeprefix(_PREFIX).removesuffix(_SUFFIX)) for name in names)
-    return [_path(folder, number) for number in numbers]
+@contextmanager
+def landed_batches(feed: DataFrame) -> Iterator[list[str]]:
+    """Write each ``batch_no`` of a feed as its own input, and provide the paths in order of arrival."""
+    with temporary_folder(feed.sparkSession, "landing") as folder:
+        _land(feed.withColumn("delivery", _delivery(F.col("batch_no"))), folder)
+        names = (name for name in Location(feed.sparkSession, folder).child_names() if name.startswith(_PREFIX))
+        numbers = sorted(int(name.removeprefix(_PREFIX).removesuffix(_SUFFIX)) for name in names)
+        yield [_path(folder, number) for number in numbers]
+
+
+def landed_batch_no(file_name: Column | str) -> Column:
+    """Recover a batch's number from the name that ``landed_batches`` gave it."""
+    return F.regexp_extract(file_name, r"-?\d+", 0).cast("bigint")
 
 
-def land_files(meter_rows: DataFrame, source_files: Sequence[str], folder: str) -> dict[str, str]:
-    """Write the rows of each of ``source_files`` as its own input. Nothing exists at the path of one without rows."""
+@contextmanager
+def landed_files(meter_rows: DataFrame, source_files: Sequence[str]) -> Iterator[dict[str, str]]:
+    """Write each of ``source_files`` as its own input, and provide the paths. A file without rows is missing."""
     names = list(dict.fromkeys(source_files))
     number = F.array_position(F.lit(names).cast("array<string>"), F.col("source_file"))
-    _land(meter_rows.withColumn("delivery", number).where("delivery > 0").drop("source_file"), folder)
-    return {name: _path(folder, number) for number, name in enumerate(names, start=1)}
+    with temporary_folder(meter_rows.sparkSession, "landing") as folder:
+        _land(meter_rows.where(number > 0).withColumn("delivery", _delivery(number)).drop("source_file"), folder)
+        yield {name: _path(folder, number) for number, name in enumerate(names, start=1)}

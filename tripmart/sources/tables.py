@@ -92,20 +92,27 @@ class PartitionedTable(StoredTable):
         """Add rows without touching any stored file."""
         rows.write.partitionBy(self.partition_column).mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, emptied: Partitions = (), each_is_small: bool = False) -> None:
-        """Replace the partitions that ``rows`` has, empty the ``emptied`` ones and leave all others alone.
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they fill few files per partition. A partition too large for one task is split."""
+        return rows.hint("rebalance", F.col(self.partition_column))
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has, writing the rows as they are distributed.
 
         Spark swaps the folders only after every task has succeeded, so ``rows`` may be derived from this table.
-        Rows are rebalanced into few files per partition, which splits a partition that is too large for one task. If
-        ``each_is_small``, opening files costs more than filling them, and the partitions are dealt out to all cores.
         """
-        partition = F.col(self.partition_column)
-        if each_is_small:
-            laid_out = rows.repartition(self.spark.sparkContext.defaultParallelism, partition)
-        else:
-            laid_out = rows.hint("rebalance", partition)
-        writer = laid_out.write.partitionBy(self.partition_column)
+        writer = rows.write.partitionBy(self.partition_column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def replace_partitions(self, rows: DataFrame, emptied: Partitions = (), each_is_small: bool = False) -> None:
+        """Lay out and overwrite the partitions that ``rows`` has, empty the ``emptied`` ones and leave the others.
+
+        If ``each_is_small``, opening files costs more than filling them. Rather than being rebalanced into few tasks,
+        the partitions are then dealt out to all cores.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        laid_out = rows.repartition(cores, self.partition_column) if each_is_small else self.rebalanced(rows)
+        self.overwrite_partitions(laid_out)
         if emptied:
             in_parallel(self.spark, *(partial(self._empty, folder) for folder in self._folders_of(emptied)))
 
