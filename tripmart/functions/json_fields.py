@@ -17,7 +17,7 @@ def parse_object(text: Column, fields: Schema) -> Column:
     values = F.from_json(bracketed, f"array<struct<{ddl(fields)}>>", {"allowSingleQuotes": "false"})
     # The lambda gives the parsed values a name, so that the text is parsed once although they are used twice.
     only_value = F.transform(F.array(values), lambda found: F.when(F.array_size(found) == 1, F.get(found, 0)))[0]
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), only_value)
+    return F.when(text.rlike(r"\}\s*\z"), only_value)
 
 
 def plain_count(spelling: Column) -> Column:

@@ -16,7 +16,6 @@ from tripmart.functions.features import elapsed_seconds
 from tripmart.functions.labels import Conditions, all_that_apply, first_that_applies
 from tripmart.operators.check_history import latest_run_totals
 from tripmart.operators.facts import site_facts
-from tripmart.operators.rows import latest_per_key
 from tripmart.operators.run_records import HAS_BROKEN_LIMIT, IS_BROKEN_ATTEMPT, parse_attempts, parse_summaries
 
 FAILED = "failed_validation"
@@ -41,14 +40,19 @@ def _per_site(sites: DataFrame, *facts: DataFrame) -> DataFrame:
     return reduce(lambda joined, more: joined.join(more, "site_id", "left"), facts, sites)
 
 
+def _latest_of_each_site(records: DataFrame, record_id: str) -> DataFrame:
+    latest = F.max_by(F.struct(*records.drop("site_id").columns), record_id)
+    return records.groupBy("site_id").agg(latest.alias("latest")).select("site_id", "latest.*")
+
+
 def _latest_summaries(history: DataFrame) -> DataFrame:
     """Parse each site's latest summary only. ``summary`` is null if it is invalid; an older one never stands in."""
-    parsed = parse_summaries(latest_per_key(history, ["site_id"], ["run_id"]))
+    parsed = parse_summaries(_latest_of_each_site(history, "run_id"))
     return parsed.selectExpr("site_id", "run_id", "if(size(broken_fields) = 0, struct(*), NULL) AS summary")
 
 
 def _latest_attempts(attempts: DataFrame) -> DataFrame:
-    return parse_attempts(latest_per_key(attempts, ["site_id"], ["attempt_id"]))
+    return parse_attempts(_latest_of_each_site(attempts, "attempt_id"))
 
 
 def _section(*figures: str, errors: Conditions, warnings: Conditions | None = None) -> Column:

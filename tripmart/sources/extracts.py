@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tripmart.schemas import Schema, ddl
 from tripmart.sources.filesystem import Location
 
+_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # Standard CSV. By default Spark escapes quotes with a backslash and trims text as it writes.
 _LOSSLESS_CSV = {
     "header": "true",
@@ -20,7 +22,7 @@ _LOSSLESS_CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": _TO_THE_MICROSECOND,
 }
 
 
@@ -51,4 +53,4 @@ def read_csv_extract(spark: SparkSession, path: str, schema: Schema) -> DataFram
 
 def export_json(rows: DataFrame, path: str) -> None:
     """Replace the extract at ``path`` by one JSON object per row, with nulls spelled out."""
-    _replace_extract(rows, path, "json", ignoreNullFields="false")
+    _replace_extract(rows, path, "json", ignoreNullFields="false", timestampNTZFormat=_TO_THE_MICROSECOND)

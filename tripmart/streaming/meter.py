@@ -1,18 +1,22 @@
 """Streams of meter rows, which may repeat a record or a trip after any delay.
 
 Streaming deduplication without a watermark would hold every key in the state store for ever, and would send all copies
-of a hot key to one task. These jobs deduplicate each micro-batch and then look its keys up in a stored table, reading
-only the pickup months that the micro-batch has.
+of a hot key to one task. These jobs deduplicate each micro-batch and then look its keys up in a stored table, among the
+rows of its own pickup dates only.
 """
 
+from collections.abc import Collection
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.clock import utc_literal, utc_now
+from tripmart.functions.features import time_features
 from tripmart.operators import meter
 from tripmart.operators.demand import LOCATION, hourly_totals
+from tripmart.operators.merges import split_by_dates
 from tripmart.operators.skew import join_matching_nulls
 from tripmart.plans.meter_intake import Load
 from tripmart.plans.meter_load import MeterWarehouse
@@ -26,14 +30,10 @@ _TRIP_KEY = {
     "pickup_location_id": "bigint",
     "dropoff_location_id": "bigint",
 }
-_COUNTED_TRIPS = _TRIP_KEY | {"trip_minutes": "double", "micro_batch": "bigint", "pickup_month": "date"}
+_COUNTED_TRIPS = _TRIP_KEY | {"micro_batch": "bigint", "pickup_month": "date"}
 _HOURLY_TOTALS = {LOCATION: "bigint", "window_start": "timestamp_ntz", "trips": "bigint", "total_minutes": "double"}
 
 
-def _pickup_months(meter_rows: DataFrame) -> list:
-    return [row[0] for row in meter_rows.select(F.trunc(meter.pickup_date(), "month")).distinct().collect()]
-
-
 def land_in_bronze(warehouse: MeterWarehouse, stream: DataFrame) -> None:
     """Append the unseen records of a stream of meter rows, which name their ``source_file``, to Bronze.
 
@@ -70,13 +70,12 @@ class HourlyDemand:
 
     def count_piece(self, rows: DataFrame, number: int) -> None:
         """Count micro-batch ``number``."""
-        this_batch = F.col("micro_batch") == number
-        earlier = self.counted_trips.read().where(~this_batch & F.col("pickup_month").isin(_pickup_months(rows)))
+        earlier = self._counted_on(Load.of(rows).trip_dates).where(F.col("micro_batch") != number)
         unseen = join_matching_nulls(meter.distinct_trips(rows), earlier.select(*_TRIP_KEY), list(_TRIP_KEY), "anti")
-        trips = unseen.select(*_TRIP_KEY, "trip_minutes", F.trunc("pickup_date", "month").alias("pickup_month"))
+        trips = unseen.select(*_TRIP_KEY, F.trunc("pickup_date", "month").alias("pickup_month"))
         trips.write.partitionBy("pickup_month").parquet(f"{self.counted_trips.path}/micro_batch={number}", "overwrite")
-        totals = hourly_totals(self.counted_trips.read().where(this_batch))
-        totals.write.parquet(f"{self.totals.path}/micro_batch={number}", "overwrite")
+        counted_now = self.counted_trips.read().where(F.col("micro_batch") == number).withColumns(time_features())
+        hourly_totals(counted_now).write.parquet(f"{self.totals.path}/micro_batch={number}", "overwrite")
 
     def read(self) -> DataFrame:
         """Return each hour's trips and their mean minutes so far."""
@@ -85,3 +84,8 @@ class HourlyDemand:
             .groupBy(LOCATION, "window_start")
             .agg(F.sum("trips").alias("trips"), F.expr("sum(total_minutes) / sum(trips) AS avg_trip_minutes"))
         )
+
+    def _counted_on(self, dates: Collection[date]) -> DataFrame:
+        months = self.counted_trips.read().where(F.col("pickup_month").isin({day.replace(day=1) for day in dates}))
+        on_dates, _ = split_by_dates(months.withColumns(time_features()), dates)
+        return on_dates
