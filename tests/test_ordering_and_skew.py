@@ -12,10 +12,12 @@ from tests.builders import data_files, feed, frame, raw_trip, values
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.ordering import middle_values, with_position, with_rank
-from tripmart.operators.skew import salted_join
+from tripmart.operators.rows import without_lone_keys
+from tripmart.operators.skew import lookup_join, salted_join
 from tripmart.plans.ordered_silver import store_in_pickup_order
 from tripmart.queries.expected_sql import expected_sql
 from tripmart.queries.health import failure_recovery_spells
+from tripmart.sources.tables import PartitionedTable
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -81,5 +83,29 @@ def test_a_hot_key_is_shared_among_tasks(spark):
     assert tasks[0].total() == 10_000 and max(tasks[0].values()) < 4_000
 
 
+@pytest.mark.parametrize(("max_broadcast", "is_broadcast"), [(3, True), (2, False)])
+def test_a_lookup_table_is_broadcast_only_within_its_bound(spark, capsys, max_broadcast, is_broadcast):
+    rows = spark.range(6).selectExpr("id", "id % 3 AS key")
+    facts = frame(spark, [(0, 10), (0, 20), (1, 30)], {"key": "bigint", "fact": "bigint"})
+    joined = lookup_join(rows, facts, ["key"], max_broadcast=max_broadcast)
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert values(joined, "id", "fact") == [(0, 10), (0, 20), (1, 30), (3, 10), (3, 20), (4, 30)]
+
+
+def test_only_lone_keys_are_left_out_and_nulls_match(spark):
+    rows = frame(spark, [(key,) for key in ("a", "a", "A", None, None, "")], {"key": "string"})
+    assert values(without_lone_keys(rows, ["key"]), "key") == [None, None, "a", "a"]
+
+
+def test_a_date_too_large_for_one_task_is_written_by_several(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    table = PartitionedTable(spark, str(tmp_path), {"id": "bigint", "pickup_date": "date"})
+    day = "date_add(DATE '2024-01-01', int(if(id % 3 = 0, 0, 1 + id % 20))) AS pickup_date"
+    table.replace_partitions(spark.range(60_000, numPartitions=16).selectExpr("id", day))
+    assert len(data_files(tmp_path / "pickup_date=2024-01-01")) >= 4
+    assert table.read().distinct().count() == 60_000
+
+
 def test_failure_spells_continue_across_slices(spark, data_dir):
     assert_matches_sql(failure_recovery_spells(spark, data_dir), expected_sql("failure_recovery_spells"), data_dir)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.skew import join_matching_nulls
+from tripmart.operators.skew import join_matching_nulls, lookup_join
 from tripmart.scratch import materialize
 
 
@@ -26,13 +26,11 @@ class EffectsModel:
         """Add the column ``prediction``."""
         predicted = rows.withColumns({**self.factors, "prediction": F.lit(self.mean)})
         for name, effects in self.effects.items():
-            predicted = _add_effects(predicted, effects, name)
+            predicted = _add_effect(lookup_join(predicted, effects, [name], "left"))
         return predicted.drop(*self.factors)
 
 
-def _add_effects(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
-    """The effects are a stored table, so Spark sees their true size and broadcasts them only while they are small."""
-    looked_up = join_matching_nulls(rows, effects, [factor], "left")
+def _add_effect(looked_up: DataFrame) -> DataFrame:
     return looked_up.withColumn("prediction", F.expr("prediction + zeroifnull(effect)")).drop("effect")
 
 
@@ -48,5 +46,5 @@ def fit_effects(rows: DataFrame, target: Column, factors: Mapping[str, Column],
     effect = F.expr("sum(total - rows * prediction)") / (F.sum("rows") + prior_rows)
     for name in factors:
         effects[name] = materialize(fitted.groupBy(name).agg(effect.alias("effect")), "effects")
-        fitted = _add_effects(fitted, effects[name], name)
+        fitted = _add_effect(join_matching_nulls(fitted, effects[name], [name], "left"))
     return EffectsModel(mean, factors, effects)

@@ -1,4 +1,4 @@
-"""Monthly meter files. Their rows have no id and no order, so records and trips are identified by their content.
+"""Monthly meter files. Their rows have no id and no order, so records and trips are identified by hashes.
 
 In hex, those two hashes are larger than the row itself. So while records are shuffled their hash is packed, and a
 trip gets its id and features only afterwards, from ``silver_rows``.
@@ -12,6 +12,7 @@ from tripmart.functions.features import time_features, trip_features
 from tripmart.functions.identity import key_hash, packed, record_hash, source_month, unpacked
 from tripmart.operators.columns import resolve_columns
 from tripmart.operators.rows import first_per_key, latest_per_key
+from tripmart.operators.skew import lookup_join
 from tripmart.schemas import METER_EXTRAS, METER_INPUT, METER_LINEAGE, METER_SILVER
 
 # What makes two meter rows the same trip. Amounts are left out, so a repriced trip replaces its earlier self.
@@ -120,14 +121,20 @@ def last_loads(loads: DataFrame) -> DataFrame:
     return _one_load_per_file(loads, F.desc("load_no"))
 
 
+def valid_rows_of_loads(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Pair each valid row with the columns of every one of ``loads`` that names its file."""
+    return lookup_join(meter_rows.where(is_valid()), loads, ["source_file"])
+
+
 def records_of_all_loads(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Find in one pass the records that Bronze holds after running ``loads`` in order over the rows of all files."""
-    return distinct_records(as_records(meter_rows.join(_one_load_per_file(loads, F.asc("load_no")), "source_file")))
+    first_loads = _one_load_per_file(loads, F.asc("load_no"))
+    return distinct_records(as_records(lookup_join(meter_rows, first_loads, ["source_file"])))
 
 
 def trip_records_of_all_loads(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Find in one pass the record of each trip that Silver holds after running ``loads`` in order."""
-    records = as_records(meter_rows.where(is_valid()).join(last_loads(loads), "source_file"))
+    records = as_records(valid_rows_of_loads(meter_rows, last_loads(loads)))
     return latest_per_key(records, TRIP_KEY_BY_TIME, ["load_no", "source_record_id"])
 
 

@@ -16,6 +16,7 @@ from tripmart.operators.meter import (
     last_loads,
     pickup_date,
     source_columns,
+    valid_rows_of_loads,
 )
 from tripmart.operators.rows import without_lone_keys
 from tripmart.schemas import LOCATIONS, quoted
@@ -89,8 +90,7 @@ def refreshed_dates(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
     """List the dates each load touches, with its trips, how many are new and whether the date was published before."""
     # A trip's set holds load numbers, so it is no larger than the list of loads however often the trip repeats.
     loads_of_trip = (
-        meter_rows.where(is_valid())
-        .join(loads.select("source_file", "load_no"), "source_file")
+        valid_rows_of_loads(meter_rows, loads)
         .groupBy(*TRIP_KEY_BY_TIME)
         .agg(F.collect_set("load_no").alias("loads"))
     )
@@ -113,8 +113,7 @@ def trips_by_month(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Count Silver's trips by the month of the file they last came from, and those picked up outside that month."""
     files = last_loads(loads).select("source_file", "load_no")
     per_date = (
-        meter_rows.where(is_valid())
-        .join(files, "source_file")
+        valid_rows_of_loads(meter_rows, files)
         .groupBy(*TRIP_KEY)
         .agg(F.max("load_no").alias("load_no"))
         .groupBy("load_no", pickup_date())

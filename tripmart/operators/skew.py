@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 0.02
+MAX_BROADCAST_ROWS = 100_000
 
 _SALTS_PER_CORE = 4
 
@@ -30,7 +31,7 @@ def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``facts``, which has one row per key at most, spreading hot keys over many tasks.
+    """Join ``rows`` to ``facts``, which has few rows per key, spreading hot keys over many tasks.
 
     A hot key's rows are salted by the task that read them, which is the same on a retry, and its facts are copied to
     every salt. All other keys are neither salted nor copied. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
@@ -40,3 +41,15 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     salted_rows = rows.selectExpr("*", f"spark_partition_id() % {salts_of_key} AS _salt")
     salted_facts = facts.selectExpr("*", f"explode(sequence(0, {salts_of_key} - 1)) AS _salt")
     return join_matching_nulls(salted_rows, salted_facts, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join ``rows`` to a narrow table with few keys, such as the files that were loaded, each of which is then hot.
+
+    The table is counted first. It is broadcast if it has at most ``max_broadcast`` rows, and salted otherwise.
+    """
+    if facts.count() <= max_broadcast:
+        return join_matching_nulls(rows, F.broadcast(facts), keys, how)
+    return salted_join(rows, facts, keys, how)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.ordering import in_sorted_slices, number_stored_slices
-from tripmart.scratch import write_and_reread
+from tripmart.operators.skew import lookup_join
+from tripmart.scratch import cut_lineage, write_and_reread
 
 PICKUP_ORDER = ("pickup_datetime", "trip_id")
 
@@ -16,7 +17,6 @@ def store_in_pickup_order(silver: DataFrame, path: str) -> DataFrame:
     that the write needs anyway.
     """
     numbered = number_stored_slices(write_and_reread(in_sorted_slices(silver, PICKUP_ORDER), path))
-    # One date and one number per calendar day, so its size doesn't depend on the number of trips.
-    day_starts = F.broadcast(numbered.groupBy("pickup_date").agg(F.min("position").alias("day_start")))
-    placed = numbered.join(day_starts, "pickup_date")
+    day_starts = cut_lineage(numbered.groupBy("pickup_date").agg(F.min("position").alias("day_start")))
+    placed = lookup_join(numbered, day_starts, ["pickup_date"])
     return placed.withColumn("day_position", F.expr("position - day_start + 1")).drop("day_start")
