@@ -1,9 +1,10 @@
 """The batch ingest on real files: reruns, corrections, refusals, the gate and recovery."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -20,6 +21,7 @@ from tripmart.operators.metrics import daily_metrics
 from tripmart.plans.batch_ingest import ingest_batch
 from tripmart.plans.recovery_drill import rehearse_outage
 from tripmart.plans.trip_store import TripStore
+from tripmart.sources.batches import SOURCE_ORDER, read_batch
 
 FIRST = [raw_trip("A", fare_amount="99"), raw_trip("A"), raw_trip("B", "2024-01-03")]
 MOVE = [raw_trip("A", "2024-01-07", fare_amount="20", cab_class="van"), raw_trip("C", "2023-12-30")]
@@ -77,6 +79,17 @@ def test_times_in_another_format_are_wall_clock_times_and_are_archived_as_sent(s
     assert values(spark.read.parquet(str(archive)), "pickup_datetime") == ["02/30/2024 02:30 AM", "03/10/2024 02:30 AM"]
 
 
+@pytest.mark.parametrize("kind", [pa.timestamp("ns"), pa.timestamp("ms"), pa.timestamp("us", "UTC")], ids=str)
+def test_parquet_times_of_any_unit_keep_their_clock_reading(spark, tmp_path, kind):
+    times = {"pickup_datetime": datetime(2024, 3, 10, 2, 30), "dropoff_datetime": datetime(2024, 3, 10, 3, 0, 0, 1000)}
+    batch = pa.table({name: [cell] for name, cell in raw_trip("A").items() if name not in times})
+    for name, moment in times.items():
+        batch = batch.append_column(name, pa.array([moment], kind))
+    pq.write_table(batch, tmp_path / "rides.parquet")
+    trips = clean_trips(read_batch(spark, str(tmp_path / "rides.parquet")), [SOURCE_ORDER])
+    assert values(trips, *times) == [tuple(times.values())]
+
+
 def test_refused_batches_leave_only_an_attempt(store, journal, tmp_path):
     (tmp_path / "empty.csv").write_text(",".join(RAW))
     refusals = {
@@ -160,6 +173,15 @@ def test_a_backfill_fills_both_layers_of_an_empty_store_only(spark, store):
         store.backfill(trips)
 
 
+def test_a_store_whose_first_run_stopped_is_not_empty(spark, store, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(TripStore, "_publish_silver", lambda *_: None)
+        rehearse_outage(store, write_csv(tmp_path / "first.csv", FIRST))
+    with pytest.raises(FileExistsError):
+        store.backfill(clean_trips(feed(spark, MOVE)))
+    assert values(store.silver.read(), "trip_id") == ["A", "B"]
+
+
 def test_absent_gold_is_rebuilt_in_full(spark, store):
     store.silver.replace_partitions(clean_trips(feed(spark, FIRST)))
     store.apply(clean_trips(feed(spark, MOVE)))

@@ -9,6 +9,7 @@ from tests.builders import METER_FILE, arrow_table, data_files, meter_row, raw_t
 from tripmart.cli import main
 from tripmart.plans.inbox_ingest import refused_files
 from tripmart.plans.trip_store import TripStore
+from tripmart.queries.index import named_queries
 
 
 @pytest.fixture
@@ -60,6 +61,13 @@ def test_a_meter_file_is_loaded_and_offered_to_sql(spark, run, tmp_path):
     assert values(spark.table("cabs_meter.gold"), "pickup_location_id", "total_revenue") == [(7, 12.0)]
 
 
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    text = capsys.readouterr().out
+    assert all(name in text and query.__doc__ in text for name, query in named_queries().items())
+
+
 def test_a_named_query_is_written_as_parquet(spark, data_dir, tmp_path):
     assert main(["query", "top_zones", "--tables", data_dir, "--output", str(tmp_path / "result")], spark) == 0
     assert values(spark.read.parquet(str(tmp_path / "result")), "position") == list(range(1, 11))

@@ -10,7 +10,7 @@ from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.merges import split_by_dates
 from tripmart.operators.meter import as_records, silver_rows, upsert_trip_records
 from tripmart.plans.trip_store import TripStore
-from tripmart.queries import demand, feed, health, inbox, meter, quality, reports
+from tripmart.queries import demand, feed, health, inbox, ingest, meter, quality, reports
 from tripmart.sources.dataset import read_table
 
 
@@ -75,6 +75,7 @@ def test_the_audit_reads_only_key_columns(plan_of):
 @pytest.mark.parametrize(
     "query",
     [
+        ingest.ingested_site_health,
         quality.model_tests,
         health.check_rollup,
         reports.top_zones,

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import math
+import random
 from datetime import date
 from pathlib import Path
 
@@ -59,6 +60,16 @@ def test_csv_cells_are_verbatim_text(spark, tmp_path, text, expected):
     assert _in_delivered_order(spark, tmp_path / "batch.csv") == expected
 
 
+@pytest.mark.parametrize("line_break", [[], ["\n"]], ids=["single lines", "quoted line breaks"])
+def test_random_cells_are_read_back_whichever_columns_are_selected(spark, tmp_path, line_break):
+    draw, alphabet = random.Random(7), ["a", " ", '"', ",", "\\", "#", "\t", "'", *line_break]
+    records = [{name: "".join(draw.choices(alphabet, k=draw.randint(0, 4))) for name in "xyz"} for _ in range(3000)]
+    raw = read_batch(spark, write_csv(tmp_path / "batch.csv", records)).orderBy(SOURCE_ORDER)
+    for columns in ("xyz", "z"):
+        expected = [tuple(record[name] or None for name in columns) for record in records]
+        assert raw.select(*columns).collect() == expected
+
+
 # Deliberately corrupted files, made up for the test.
 @pytest.mark.parametrize(
     ("name", "text", "error"),

@@ -82,6 +82,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _describe_queries() -> str:
+    return "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in named_queries().items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -109,7 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     health.add_argument("--max-data-age-days", type=float, help="warn if the newest trip is older")
     health.add_argument("--max-run-age-hours", type=float, help="warn if the latest success is older")
     query = add("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.epilog, query.formatter_class = _describe_queries(), argparse.RawDescriptionHelpFormatter
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
     query.add_argument("--tables", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result")
     return parser

@@ -67,10 +67,22 @@ def parse_flag(text: Column) -> Column:
     return F.when(word == "true", True).when(word == "false", False)
 
 
+def _as_wall_clock(cell: Column, found: str) -> Column:
+    """An instant is taken as its UTC clock reading, and a ``bigint`` as nanoseconds since 1970."""
+    match found:
+        case "string":
+            return parse_wall_clock(cell)
+        case "timestamp":
+            return utc_clock_of(cell)
+        case "bigint":
+            return utc_clock_of(F.timestamp_micros(F.call_function("div", cell, F.lit(1000))))
+    return cell.try_cast("timestamp_ntz")
+
+
 def convert(cell: Column, found: str, wanted: str) -> Column:
-    """Bring a cell from the type ``found`` in a file to the declared type, reading text by the strict parsers."""
+    """Bring a cell from the type ``found`` in a file to a declared time or number, reading text strictly."""
     if found == wanted:
         return cell
-    if found == "string":
-        cell = parse_wall_clock(cell) if wanted == "timestamp_ntz" else parse_number(cell)
-    return cell.try_cast(wanted)
+    if wanted == "timestamp_ntz":
+        return _as_wall_clock(cell, found)
+    return (parse_number(cell) if found == "string" else cell).try_cast(wanted)

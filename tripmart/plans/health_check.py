@@ -40,13 +40,15 @@ def tables_of_store(
     store: TripStore, max_data_age_days: float | None = None, max_run_age_hours: float | None = None, site_id: int = 1
 ) -> SiteTables:
     """Present what the ingest left in ``store`` as the tables of one site with the given warning limits."""
+    site = {"site_id": site_id, "max_data_age_days": max_data_age_days, "max_run_age_hours": max_run_age_hours}
+    sites = literal_rows(store.spark, [site], SITE_LIMITS)
 
     def of_site(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("site_id", F.lit(site_id).cast("bigint"))
+        # A literal id would be folded away, leaving the joins on it without a key.
+        return rows.withColumn("site_id", sites.select("site_id").scalar())
 
-    site = {"site_id": site_id, "max_data_age_days": max_data_age_days, "max_run_age_hours": max_run_age_hours}
     return SiteTables(
-        sites=literal_rows(store.spark, [site], SITE_LIMITS),
+        sites=sites,
         silver=of_site(store.silver.read()),
         gold=of_site(store.gold.read()),
         history=of_site(_latest_summary(store)),

@@ -13,6 +13,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, Spark refuses Parquet files with times in nanoseconds, which is how pandas writes them.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Every batch runs the same plans, and their generated code is more than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression more than doubles the time to build a plan.

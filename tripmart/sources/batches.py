@@ -86,14 +86,18 @@ def _text_order() -> Column:
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV cells as text. Of repeated header names the first counts; part files must share one header."""
+    """Read CSV cells as text. Of repeated header names the first counts; part files must share one header.
+
+    Cells are verbatim, except that a quoted CRLF in a file with CRLF line ends becomes LF.
+    """
     lines = spark.read.text(path)
     first_line = lines.where("value != ''").first()
     if first_line is None:
         raise EmptyBatchError(f"{path} is empty")
     header = next(csv.reader([first_line.value]))
     slots = [f"field_{slot}" for slot in range(len(header) + 1)]
-    reader = spark.read.schema(ddl(dict.fromkeys(slots, "string")))
+    # With pruning, Spark's parser can lose its place in a quoted field that it skips, and shift the cells after it.
+    reader = spark.read.schema(ddl(dict.fromkeys(slots, "string"))).option("columnPruning", False)
     fields = reader.csv(path, header=True, escape='"', multiLine=_has_quoted_line_breaks(lines, path))
     if not fields.where(F.col(slots[-1]).isNotNull()).isEmpty():
         raise MalformedCsvError(f"{path} has a record with more fields than its header")
