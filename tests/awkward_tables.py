@@ -115,6 +115,8 @@ def _history() -> list[tuple]:
     odd_dates = ["2024-01-05", "2024-01-05", "2024-02-30", "2024-1-6", 7, None]
     older = [
         *("", "[]", "null", "3", summary_text()[:-1], summary_text() + " x", f"[{summary_text()}]"),
+        summary_text().replace('"]', '"-]'),
+        f"{summary_text()}, {summary_text()}",
         *(summary_text(gold_rows=count) for count in ("03", -1, None, True, " 2")),
         *(summary_text(processing_duration_seconds=seconds) for seconds in ("1.5", -1, math.nan, None, 0)),
         *(summary_text(run_utc=text) for text in ("2024-04-02T11:45:00", "2024-02-30T11:45:00Z", 5, None)),

@@ -7,17 +7,20 @@ from tripmart.functions.cells import finite
 from tripmart.schemas import Schema, ddl
 
 
-def parse_object(text: Column, fields: Schema) -> Column:
-    """Parse text that holds exactly one JSON object; null for any other text. A field of the wrong type is null.
+def is_one_object(text: Column) -> Column:
+    """Test that text is well-formed JSON that holds exactly one object.
 
-    ``from_json`` ignores whatever follows the first value. Inside brackets, such a tail is either a syntax error or
-    a second element.
+    ``from_json`` forgives two things. It recovers from a syntax error inside a field that it converts, so none is
+    asked for. And it ignores what follows the first value, which inside brackets is an error or a second element.
     """
     bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(bracketed, f"array<struct<{ddl(fields)}>>", {"allowSingleQuotes": "false"})
-    # The lambda gives the parsed values a name, so that the text is parsed once although they are used twice.
-    only_value = F.transform(F.array(values), lambda found: F.when(F.array_size(found) == 1, F.get(found, 0)))[0]
-    return F.when(text.rlike(r"\}\s*\z"), only_value)
+    values = F.from_json(bracketed, "array<struct<no_such_field int>>", {"allowSingleQuotes": "false"})
+    return text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & (F.array_size(values) == 1)
+
+
+def parse_object(text: Column, fields: Schema) -> Column:
+    """Parse text that holds exactly one JSON object; null for any other text. A field of the wrong type is null."""
+    return F.when(is_one_object(text), F.from_json(text, ddl(fields)))
 
 
 def plain_count(spelling: Column) -> Column:

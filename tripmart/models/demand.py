@@ -74,7 +74,7 @@ def forecast_demand(trips: DataFrame, learn_from: date, forecast_from: date, day
 
 def _assign_clusters(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     """Run k-means from several starts until it settles, and label by the best run that fills its clusters."""
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:
         return profiles.withColumn("label", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
