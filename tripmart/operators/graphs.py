@@ -9,31 +9,34 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.scratch import cut_lineage, materialize
+from tripmart.scratch import LoopState, cut_lineage, materialize
 from tripmart.session import on_all_cores
 
 _STEPS_PER_CHECKPOINT = 6
+_STEPS_BY_ID = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of an undirected graph a ``component``, which is one of the component's nodes.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each node merges into whichever of itself and
-    its neighbours hashes lowest, which shrinks even a long chain by a constant factor in every step.
+    its neighbours hashes lowest, which shrinks even a long chain by a constant factor in every step. The first steps
+    go by the nodes' own order instead, which finishes stars at once.
     """
-    merges = []
+    merges, remaining = [], LoopState("edges")
     for step in count():
         neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
         neighbour, node = (f"struct(xxhash64({step}, {name}) AS draw, {name} AS id)" for name in ("neighbour", "node"))
-        lowest = F.expr(f"least(min({neighbour}), {node}).id AS component")
-        merge = materialize(neighbours.groupBy("node").agg(lowest), "merges")
+        lowest = "least(min(neighbour), node)" if step < _STEPS_BY_ID else f"least(min({neighbour}), {node}).id"
+        merge = materialize(neighbours.groupBy("node").agg(F.expr(lowest).alias("component")), "merges")
         merges.append(merge)
         for end in ("source", "target"):
             edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         undirected = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        edges = materialize(undirected.where("source != target").distinct(), "edges")
+        edges = remaining.replace(undirected.where("source != target").distinct())
         if edges.isEmpty():
             break
+    remaining.free()
     components = merges.pop()
     for merge in reversed(merges):
         followed = merge.join(components.toDF("component", "merged"), "component", "left")

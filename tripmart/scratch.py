@@ -42,18 +42,40 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
-def write_and_reread(frame: DataFrame, path: str) -> DataFrame:
+def write_and_reread(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``frame`` as a new Parquet table and return a scan of that table."""
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into shared scratch space.
 
     The copy lets each reader prune columns, and gives the planner its true size.
     """
-    return write_and_reread(frame, work_folder(frame.sparkSession, purpose))
+    return write_and_reread(frame, work_folder(frame.sparkSession, purpose), compression)
+
+
+class LoopState:
+    """The table that a loop carries from step to step. Only the newest version takes up scratch space."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: OwnFolder | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame``, which may read the version before it, and then free that version."""
+        folder = OwnFolder(frame.sparkSession, work_folder(frame.sparkSession, self._purpose))
+        stored = write_and_reread(frame, f"{folder.path}/rows")
+        self.free()
+        self._folder = folder
+        return stored
+
+    def free(self) -> None:
+        """Remove the newest version, once no result needs it."""
+        if self._folder is not None:
+            self._folder.remove()
+            self._folder = None
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:

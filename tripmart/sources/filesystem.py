@@ -66,10 +66,14 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return stream.readAllBytes().decode()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, in place of any earlier content."""
+        with closing(self._file_system.create(self._hadoop_path)) as stream:
+            stream.write(content)
+
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, in place of any earlier content."""
-        with closing(self._file_system.create(self._hadoop_path)) as stream:
-            stream.write(text.encode())
+        self.write_bytes(text.encode())
 
     def create_text(self, text: str) -> None:
         """Write a small new file that readers see either whole or not at all."""
