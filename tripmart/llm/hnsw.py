@@ -26,7 +26,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert vectors, which must be in random order, with ``degree`` links per layer and twice that on the ground."""
+        """Insert vectors that are in random order, with ``degree`` links per layer and twice that on the ground."""
         levels = range(int(math.log(len(vectors), degree)) + 1)
         shapes = [(max(len(vectors) // degree**level, 1), degree if level else 2 * degree) for level in levels]
         graph = cls(_single_precision(vectors), [np.full(shape, FREE, np.int32) for shape in shapes])
@@ -104,7 +104,8 @@ class Graph:
     def _link_back(self, layer: np.ndarray, sources: np.ndarray) -> None:
         """Offer each new node to the first half of its neighbours, which choose again among their old and new ones."""
         offered_to = layer[sources, : layer.shape[1] // 2]
-        rows, columns = np.nonzero(offered_to != FREE)
+        is_linked = (layer[offered_to] == sources[:, None, None]).any(axis=2)
+        rows, columns = np.nonzero((offered_to != FREE) & ~is_linked)
         order = np.argsort(offered_to[rows, columns], kind="stable")
         targets, offers = offered_to[rows, columns][order], sources[rows][order]
         while len(targets):
