@@ -7,8 +7,8 @@ from functools import cache
 
 import numpy as np
 
-# Lower-case letters of the Cyrillic, Greek and extended Latin alphabets that pass for a basic Latin letter. The letter l
-# counts as i, since I, l and 1 stand in for each other.
+# Lower-case letters of the Cyrillic, Greek and extended Latin alphabets that pass for a basic Latin letter. The letter
+# l counts as i, since I, l and 1 stand in for each other.
 HOMOGLYPHS = {
     "a": "аαɑ",
     "b": "вьβ",
@@ -37,13 +37,25 @@ HOMOGLYPHS = {
 }
 
 # Digits and signs that are typed in place of letters.
-SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+SUBSTITUTES = {
+    "0": "o",
+    "1": "i",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+}
 
 _LOOK_ALIKES = str.maketrans({glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs})
 _AS_LETTERS = str.maketrans(SUBSTITUTES)
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
 _SIGNS = re.compile(r"[@$!]+")
-_CLOSING_SIGNS = re.compile(r"(?<![@$!])(?:![@$!]*+|[@$!]{3,}+)\Z")
+_CLOSING_SIGNS = re.compile(r"(?<![@$!])[@$!]{3,}+\Z")
 _INVISIBLE_CATEGORIES = ("Mn", "Me", "Cf")
 
 _SPACE, _DROPPED, _NOT_SEEN = ord(" "), 0, 0xFFFFFFFF
@@ -87,5 +99,5 @@ def _read_as_letters(run: re.Match) -> str:
         opens_word = run.string[run.start() - 1] == " "
         return (run[0].lstrip("!") if opens_word else run[0]).translate(_AS_LETTERS)
     if run.string[run.start() - 1] != " ":
-        return _CLOSING_SIGNS.sub("", run[0]).translate(_AS_LETTERS)
+        return _CLOSING_SIGNS.sub("", run[0].rstrip("!")).translate(_AS_LETTERS)
     return _SIGNS.sub(" ", run[0])

@@ -38,31 +38,34 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright *+(?:\(c\)|[©\d\[<{])|©|\(c\) *+(?:\d{4}|copyright)).*"
+# A reservation of rights that follows a copyright line belongs to it.
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright *+(?:\(c\)|[©\d\[<{])|©|\(c\) *+(?:\d{4}|copyright)).*"
+    r"(?:[^\p{L}\p{N}]*+all rights reserved)?"
+)
 _LINE_BREAK = r"\r\n?"
 _NO_LETTER_OR_DIGIT = r"[^a-z\p{L}\p{N}\n]+"
 
-# Copyright lines are often followed by this on a line of its own.
-_LEADING_RESERVATION = r"^(?:allrightsreserved)++(?=.)"
-
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Find where a document, or a paragraph or line of it, is the entire text of a ``known`` licence or notice.
 
-    ``known`` has a ``license`` and its ``text``. Both sides are compared without case, punctuation, white space, copyright
-    lines and ``EQUIVALENT_SPELLINGS``. Any other change of wording is no match. If two licences have one text, both are
-    reported.
+    ``known`` has a ``license`` and its ``text``. Both sides are compared without case, punctuation, white space,
+    copyright lines and ``EQUIVALENT_SPELLINGS``. Any other change of wording is no match. If two licences have one
+    text, both are reported.
 
     Returns ``doc_id``; ``canonical_sha256`` of the whole text; ``is_license``, which says that the whole text is one;
     the sorted ``licenses`` found anywhere in it; and ``n_rows``. Repeated rows are reported once, with their number in
     ``n_rows``; a null id is an id like any other. A null or empty text has no licences. No input gives no rows.
     """
-    digests = known.select("license", _without_breaks(_canonical_lines(F.col("text"))).alias("part")).where("part != ''")
-    digests = digests.groupBy(F.sha2("part", 256).alias("digest")).agg(F.collect_set("license").alias("licenses"))
+    wordings = known.select("license", _without_breaks(_canonical_lines(F.col("text"))).alias("wording"))
+    digests = wordings.where("wording != ''").groupBy(F.sha2("wording", 256).alias("digest"))
+    digests = materialize(digests.agg(F.collect_set("license").alias("licenses")), "licenses")
 
     rows = ids_and_texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    parts = rows.select("doc_id", "text_hash", F.posexplode_outer(let(_canonical_lines(F.col("text")), _part_digests)))
-    matched = lookup_join(parts.withColumnRenamed("col", "digest"), materialize(digests, "licenses"), ["digest"], "left")
+    part_digests = let(_canonical_lines(F.col("text")), _part_digests)
+    parts = rows.select("doc_id", "text_hash", F.posexplode_outer(part_digests).alias("pos", "digest"))
+    matched = lookup_join(parts, digests, ["digest"], "left")
     by_document = matched.where("pos = 0 OR licenses IS NOT NULL").groupBy("doc_id", "text_hash")
     return by_document.agg(
         F.expr("max(if(pos = 0, digest, NULL)) AS canonical_sha256"),
@@ -74,17 +77,17 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def _canonical_lines(text: Column) -> Column:
     """Keep only the letters, digits and line breaks of a text, in lower case and in one spelling."""
-    spellings = F.map_entries(F.map_from_arrays(F.lit(list(EQUIVALENT_SPELLINGS)), F.lit(list(EQUIVALENT_SPELLINGS.values()))))
+    spellings = F.lit([list(pair) for pair in EQUIVALENT_SPELLINGS.items()])
 
-    def respell(so_far: Column, spelling: Column) -> Column:
-        return F.when(so_far.contains(spelling["key"]), F.replace(so_far, spelling["key"], spelling["value"])).otherwise(so_far)
+    def respell(so_far: Column, pair: Column) -> Column:
+        return F.when(so_far.contains(pair[0]), F.replace(so_far, pair[0], pair[1])).otherwise(so_far)
 
     without_copyright = F.regexp_replace(F.regexp_replace(F.lower(text), _LINE_BREAK, "\n"), _COPYRIGHT_LINE, "")
     return F.regexp_replace(F.aggregate(spellings, without_copyright, respell), _NO_LETTER_OR_DIGIT, "")
 
 
 def _without_breaks(lines: Column) -> Column:
-    return F.regexp_replace(F.array_join(F.split(lines, "\n"), ""), _LEADING_RESERVATION, "")
+    return F.array_join(F.split(lines, "\n"), "")
 
 
 def _part_digests(lines: Column) -> Column:
