@@ -66,6 +66,7 @@ class InvertedIndex:
         short_lists = [self._listed_sets[begin:end] for begin, end in zip(begins[short].tolist(), ends[short].tolist())]
         for found, overlap in merge_skip(short_lists, needed - long_count, next_wanted):
             probes = long_keys + found
-            overlap += np.count_nonzero(self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes)
+            nearest = self._postings.take(np.searchsorted(self._postings, probes), mode="clip")
+            overlap += np.count_nonzero(nearest == probes)
             if overlap >= needed:
                 yield found, overlap

@@ -68,7 +68,8 @@ class Directory:
         """Split until every bucket holds at most ``capacity`` of ``loads``, or only one of the distinct ``keys``."""
         directory = self
         while True:
-            buckets, bucket_at, key_counts = np.unique(directory.bucket_of(keys), return_inverse=True, return_counts=True)
+            homes = directory.bucket_of(keys)
+            buckets, bucket_at, key_counts = np.unique(homes, return_inverse=True, return_counts=True)
             overfull = buckets[(np.bincount(bucket_at, loads) > capacity) & (key_counts > 1)]
             if not len(overfull):
                 return directory
@@ -79,9 +80,9 @@ class TextIndex:
     """The distinct texts of all documents added so far, under ``root``. Use one writer at a time.
 
     Texts are equal if their bytes are, at any length, and null equals the empty text. Of equal texts, the row with the
-    largest ``doc_id`` stays; a null id loses to any other, and of rows that also share their id, any one stays. Repeated
-    rows all count towards the size of their group. An empty batch changes nothing. All batches must have the same
-    columns. Fewer ``hash_bits`` only make the chains longer.
+    largest ``doc_id`` stays; a null id loses to any other, and of rows that also share their id, any one stays.
+    Repeated rows all count towards the size of their group. An empty batch changes nothing. All batches must have the
+    same columns. Fewer ``hash_bits`` only make the chains longer.
     """
 
     def __init__(self, spark: SparkSession, root: str, bucket_bytes: int = BUCKET_BYTES, hash_bits: int = _KEY_BITS):
@@ -116,7 +117,8 @@ class TextIndex:
         directory = self.directory.grown_for(keys[touched], loads[touched], self._bucket_bytes)
         buckets = np.unique(directory.bucket_of(keys[touched]))
         written = self._write_buckets(entries.union(self._entries(replaced)), directory, buckets) if replaced else {}
-        self._commit(directory, {bucket: at for bucket, at in self._folders.items() if bucket not in replaced} | written)
+        unchanged = {bucket: folder for bucket, folder in self._folders.items() if bucket not in replaced}
+        self._commit(directory, unchanged | written)
         return self
 
     def kept_documents(self) -> DataFrame:

@@ -38,7 +38,7 @@ def running_totals(values: Column) -> Column:
 
 
 def located_matches(text: Column, pattern: str) -> Column:
-    """List the leftmost non-overlapping matches, each with its ``value``, ``start`` and exclusive ``end`` in code points.
+    """List the leftmost non-overlapping matches: ``value``, and ``start`` and exclusive ``end`` in code points.
 
     The pattern must not match the empty text. A text without a match is scanned only once.
     """

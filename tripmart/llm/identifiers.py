@@ -27,7 +27,7 @@ class Mention(NamedTuple):
 
 
 def find_identifiers(text: str) -> list[Mention]:
-    """List the valid ones among each kind's leftmost non-overlapping matches, by kind and then start, in linear time."""
+    """List each kind's leftmost non-overlapping matches that are valid, by kind and then start, in linear time."""
     found = list(_emails(text)) if "@" in text else []
     if first_digit := _DIGIT.search(text):
         for kind, pattern, canonical in (("ip", _IP, _ip), ("card", _CARD, _card), ("phone", _PHONE, _phone)):

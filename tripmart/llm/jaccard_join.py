@@ -101,9 +101,9 @@ class JaccardJoin:
 
         The last two are the smallest ``doc_id`` that links reach, and the smallest with the same non-empty set.
         """
-        linked = self._profiles.join(self._keepers, "twin").selectExpr("doc_id", "n_shingles", "keeper.doc_id", "set_id")
+        linked = self._profiles.join(self._keepers, "twin").withColumn("component_id", F.col("keeper.doc_id"))
         alone = self._profiles.where("twin IS NULL").select("doc_id", "n_shingles", "doc_id", "doc_id")
-        return linked.union(alone).toDF("doc_id", "n_shingles", "component_id", "set_id")
+        return linked.select("doc_id", "n_shingles", "component_id", "set_id").union(alone)
 
     def kept_documents(self) -> DataFrame:
         """Keep one row of each group, with all its columns: the first that was read of those with the smallest id."""

@@ -47,7 +47,7 @@ def tempered(power: float, factors: Tokens | None = None) -> Weights:
 
 @dataclass(frozen=True)
 class MixtureTargets:
-    """The weights to reach, the tokens to draw as a ``budget`` times those available, and the most copies of any text."""
+    """The weights to reach, the ``budget`` as a multiple of the available tokens, and the most copies of a text."""
 
     domain_weights: Weights = tempered(1)
     source_weights: Weights = tempered(1)

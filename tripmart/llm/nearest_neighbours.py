@@ -1,7 +1,7 @@
 """Approximate search for the largest inner products, with one small-world graph for each shard of the vectors.
 
-Vectors are dealt to shards by hash, so a dense cluster or a much repeated vector spreads over all of them. Each block of
-queries searches every shard, and the shards' best results are merged.
+Vectors are dealt to shards by hash, so a dense cluster or a much repeated vector spreads over all of them. Each block
+of queries searches every shard, and the shards' best results are merged.
 """
 
 import math
@@ -41,7 +41,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """Return ``vec_id``, ``vector`` and ``dimensions`` of the rows that have an id and a finite, non-zero ``embedding``."""
+    """Return ``vec_id``, ``vector`` and ``dimensions`` of the rows with an id and a finite, non-zero ``embedding``."""
     rows = set_aside_extras(embeddings, "vec_id", "embedding")
     rows = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
@@ -78,10 +78,10 @@ class VectorIndex:
         return cls(spark.read.schema(spark_schema(_NODES)).parquet(path))
 
     def search(self, queries: DataFrame, k: int, beam: int = 128, block_queries: int = BLOCK_QUERIES) -> DataFrame:
-        """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found, other than the query's id.
+        """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
-        Scores are inner products of the original vectors in double precision, and ties go to the smaller id. A wider
-        ``beam`` finds more of the true neighbours.
+        A query never finds its own id. Scores are inner products of the original vectors in double precision, and ties
+        go to the smaller id. A wider ``beam`` finds more of the true neighbours.
         """
         return self._nearest(queries, k, block_queries, partial(_graph_search, max(beam, k + 1)))
 
@@ -102,7 +102,8 @@ class VectorIndex:
         keys = ("dimensions", "shard", "block")
         meetings = _copy_to_all(self.nodes, blocks, "block").groupBy(*keys)
         meetings = meetings.cogroup(_copy_to_all(asked, shards, "shard").groupBy(*keys))
-        found = meetings.applyInArrow(lambda nodes, block: _search_shard(propose, k, nodes, block), spark_schema(_FOUND))
+        search = partial(_search_shard, propose, k)
+        found = meetings.applyInArrow(lambda nodes, block: search(nodes, block), spark_schema(_FOUND))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -177,7 +178,8 @@ def _search_shard(propose: Callable, k: int, nodes: pa.Table, block: pa.Table) -
         scores = sum(queries[asking, axis] * vectors[found, axis] for axis in range(vectors.shape[1]))
         # A node's ids rise, so beyond the first k, and the query's own, none can win a tie.
         copies = np.minimum(id_counts[found], k + 1)
-        asking, scores, found_ids = np.repeat(asking, copies), np.repeat(scores, copies), ids[ranges(id_bounds[found], copies)]
+        found_ids = ids[ranges(id_bounds[found], copies)]
+        asking, scores = np.repeat(asking, copies), np.repeat(scores, copies)
         order = np.lexsort((found_ids, -scores, asking))
         order = order[found_ids[order] != query_ids[asking[order]]]
         firsts = run_starts(asking[order])

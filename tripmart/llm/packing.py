@@ -63,8 +63,9 @@ def pack_documents(
     """Tokenize documents with a ``tokenizers`` JSON file, and return the pieces that the sequences are made of.
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of that document, its
-    ``sequence_id``, its ``offset`` among the ``sequence_tokens`` there, and its ``ids`` as little-endian unsigned 32-bit
-    numbers. Sequence ids rise in the order of the documents, with gaps. The result doesn't depend on partitioning.
+    ``sequence_id``, its ``offset`` among the ``sequence_tokens`` there, and its ``ids`` as little-endian unsigned
+    32-bit numbers. Sequence ids rise in the order of the documents, with gaps. The result doesn't depend on
+    partitioning.
 
     Documents go by ``doc_id``, with null last and ties ordered by a hash of the text. Repeated rows are packed as often
     as they occur. A null or empty text is just the end id, and a long one spans as many sequences as it needs. No input
@@ -89,7 +90,8 @@ def pack_documents(
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Join pieces into one row per sequence: ``sequence_id``, unpadded ``ids``, and ``piece_lengths`` for masking."""
-    gathered = pieces.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, length, ids))) AS parts"))
+    in_order = F.expr("sort_array(collect_list(struct(offset, length, ids))) AS parts")
+    gathered = pieces.groupBy("sequence_id").agg(in_order)
     joined = "aggregate(parts.ids, X'', (ids, more) -> concat(ids, more)) AS ids"
     return gathered.selectExpr("sequence_id", joined, "parts.length AS piece_lengths")
 
@@ -97,9 +99,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], sequence_tokens: int) -> list[int]:
     """Choose cuts among rising ``places``, from the first to the last, with the least padding plus penalties.
 
-    Ending a sequence at j after a cut at i costs ``best[i] + sequence_tokens - (places[j] - places[i]) + penalties[j]``.
-    Only ``best[i] + places[i]`` depends on i, so the best i is the minimum of a sliding window, which a monotone queue
-    gives in constant time. Neighbouring places must be at most a sequence apart.
+    Ending a sequence at j after a cut at i costs ``best[i] + sequence_tokens - (places[j] - places[i]) +
+    penalties[j]``. Only ``best[i] + places[i]`` depends on i, so the best i is the minimum of a sliding window, which a
+    monotone queue gives in constant time. Neighbouring places must be at most a sequence apart.
     """
     previous = [0] * len(places)
     queue = deque([(0, places[0], 0)])
@@ -124,8 +126,8 @@ def _in_ranges(docs: DataFrame, range_bytes: int) -> DataFrame:
     Spark's own range partitioning counts rows and samples anew on every run. Here documents are drawn as markers by
     their content and in proportion to their size, so the same corpus always gives the same ranges.
     """
-    unsigned_id = "coalesce(doc_id ^ shiftleft(1L, 63), -1L)"
-    placed = docs.withColumn("place", F.expr(f"lpad(hex({unsigned_id}), 16, '0') || lpad(hex(xxhash64(text)), 16, '0')"))
+    unsigned_id, tie_break = "coalesce(doc_id ^ shiftleft(1L, 63), -1L)", "xxhash64(text)"
+    placed = docs.selectExpr("*", f"lpad(hex({unsigned_id}), 16, '0') || lpad(hex({tie_break}), 16, '0') AS place")
     is_marker = stable_draw("place") < (F.octet_length("text") + ROW_BYTES) / (range_bytes / _MARKERS_PER_RANGE)
     markers = materialize(placed.where(is_marker).select("place").distinct(), "range-markers")
     stride = max(_MARKERS_PER_RANGE, math.ceil(markers.count() / MAX_RANGES))

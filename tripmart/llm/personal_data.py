@@ -138,7 +138,8 @@ def term_disclosures(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -
         pairs = pairs.agg(F.count("*").alias("together"), F.expr("min(wording) < max(wording) AS is_associated"))
         # Stored tables are joined in a way that lets Spark split the rows of a frequent entity or term.
         pairs = write_and_reread(pairs.where("is_associated"), f"{folder}/pairs")
-        entities = write_and_reread(contexts.groupBy("entity").agg(F.count("*").alias("with_entity")), f"{folder}/entities")
+        entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
+        entities = write_and_reread(entities, f"{folder}/entities")
         counts = pairs.join(entities, "entity").select("term", "together", "with_entity").distinct()
         counts = counts.join(_document_frequencies(texts, _Sieve(pairs), policy), "term")
         information = -F.log(F.col("with_entity") / texts.count())
@@ -179,8 +180,8 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     unfinished = screened.where("size(suspects) > 0")
     confirmed = unfinished.selectExpr("row_id", "explode(suspects) AS term").join(revealing, "term")
     confirmed = confirmed.groupBy("row_id").agg(F.collect_list("term").alias("terms"))
-    finished = map_texts(unfinished.join(confirmed, "row_id", "left").select("doc_id", "text", "terms"), finish, _SANITISED)
-    return screened.where("size(suspects) = 0").select(*_SANITISED.names).union(finished)
+    judged = unfinished.join(confirmed, "row_id", "left").select("doc_id", "text", "terms")
+    return screened.where("size(suspects) = 0").select(*_SANITISED.names).union(map_texts(judged, finish, _SANITISED))
 
 
 class _Sieve:

@@ -29,7 +29,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word passages, and a digest of the words that stay."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=20)
     kept_words = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*+| [ \t-\r]++", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "longest_repeat")
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a lexicon learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_toxicity(docs, recipe.toxicity_lexicon(spark, docs, data_dir)).withColumn("held_out", recipe.is_held_out())
-    terms = "array_join(map_keys(terms), ',') AS terms"
-    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", terms)
+    return score_toxicity(docs, recipe.toxicity_lexicon(spark, docs, data_dir)).select(
+        "doc_id",
+        recipe.is_held_out().alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+        F.array_join(F.map_keys("terms"), ",").alias("terms"),
+    )
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +80,15 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), recipe.tokenizer_path())
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every embedding whose id is a multiple of 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return VectorIndex.build(embeddings, work_folder(spark, "vector-index")).search(embeddings.where("vec_id % 20 = 0"), k=20)
+    index = VectorIndex.build(embeddings, work_folder(spark, "vector-index"))
+    return index.search(embeddings.where("vec_id % 20 = 0"), k=20)
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +103,8 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds)
     digest = F.sha2(listed(of_kinds(*base_kinds)), 256)

@@ -6,14 +6,16 @@ WITH RECURSIVE split AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+            AS shingle
     FROM words
     QUALIFY place = 1 OR place + 3 <= n_words
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT one.doc_id, other.doc_id AS other_id
-    FROM (FROM shingles JOIN sizes USING (doc_id)) AS one JOIN (FROM shingles JOIN sizes USING (doc_id)) AS other USING (shingle)
+    FROM (FROM shingles JOIN sizes USING (doc_id)) AS one
+    JOIN (FROM shingles JOIN sizes USING (doc_id)) AS other USING (shingle)
     GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
     HAVING 100 * count(*) >= 85 * (one.n_shingles + other.n_shingles - count(*))
 ), reached AS (

@@ -28,18 +28,18 @@ _CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[^0-9A-Z]")
 
 def encoding_of(token: Column) -> Column:
     """Return the ``name`` and ``alphabet`` of the smallest encoding that has all of the token's symbols, or null."""
-    fitting = (
-        F.when(F.btrim(token, F.lit(alphabet)) == "", F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet")))
-        for name, alphabet in ENCODINGS.items()
-    )
-    return F.coalesce(*fitting)
+
+    def if_it_fits(name: Column, alphabet: Column) -> Column:
+        return F.when(F.btrim(token, alphabet) == "", F.struct(name.alias("name"), alphabet.alias("alphabet")))
+
+    return F.coalesce(*(if_it_fits(F.lit(name), F.lit(alphabet)) for name, alphabet in ENCODINGS.items()))
 
 
 def surprise(token: Column, alphabet: Column) -> Column:
     """Return minus the log of the p-value that ``token`` is random, so that higher means more orderly.
 
-    There are four tests: chi-squared on the symbols and on the character classes, runs above and below the middle of the
-    alphabet, and the correlation of neighbours. The least likely outcome counts, with Bonferroni's correction.
+    There are four tests: chi-squared on the symbols and on the character classes, runs above and below the middle of
+    the alphabet, and the correlation of neighbours. The least likely outcome counts, with Bonferroni's correction.
     """
     length, size = F.length(token).cast("double"), F.length(alphabet).cast("double")
     centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (size + 1) / 2)
@@ -82,6 +82,7 @@ def _class_uniformity(token: Column, alphabet: Column) -> Column:
     terms, classes = [], []
     for members in map(F.lit, _CHARACTER_CLASSES):
         expected = F.length(token) * (F.regexp_count(alphabet, members) / F.length(alphabet))
-        terms.append(F.coalesce(F.try_divide(F.pow(F.regexp_count(token, members) - expected, 2), expected), F.lit(0.0)))
+        squared_miss = F.pow(F.regexp_count(token, members) - expected, 2)
+        terms.append(F.coalesce(F.try_divide(squared_miss, expected), F.lit(0.0)))
         classes.append(F.rlike(alphabet, members).cast("int"))
     return _normal_score(sum(terms), sum(classes) - 1)

@@ -41,12 +41,12 @@ _LENGTH_BANDS = 31
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """Return ``doc_id`` and ``spans`` for each row. A span has a ``kind``, and ``start`` and ``end`` in code points.
 
-    Every match of ``KNOWN_FORMS`` is a span. Besides, each long token is tested for randomness in its inferred encoding,
-    and is a span of the kind ``random_`` plus that encoding unless it is discovered to be orderly. Those discoveries
-    are made by the Benjamini-Hochberg procedure over all distinct tokens of the corpus, so about
-    ``false_discovery_rate`` of the dismissed tokens at most are keys. The tests are weaker on short tokens, so each band
-    of lengths is judged apart. Spans of different kinds may overlap. They are ordered by start, and then by kind as
-    above.
+    Every match of ``KNOWN_FORMS`` is a span. Besides, each long token is tested for randomness in its inferred
+    encoding, and is a span of the kind ``random_`` plus that encoding unless it is discovered to be orderly. Those
+    discoveries are made by the Benjamini-Hochberg procedure over all distinct tokens of the corpus, so about
+    ``false_discovery_rate`` of the dismissed tokens at most are keys. The tests are weaker on short tokens, so each
+    band of lengths is judged apart. Spans of different kinds may overlap. They are ordered by start, and then by kind
+    as above.
 
     Whole texts are scanned, and a null or empty one has no spans. Null ids and repeated rows pass through, and copies
     don't sway the thresholds. No input gives no rows.
@@ -55,12 +55,17 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     limits = F.lit(_surprise_limits(texts, false_discovery_rate))
     found = [_known_spans(text, rank, kind, form) for rank, (kind, form) in enumerate(KNOWN_FORMS.items())]
     ordered = F.sort_array(F.concat(*found, _random_spans(text, len(found), limits)))
-    spans = F.transform(ordered, lambda span: F.struct(*(span[field].alias(field) for field in ("kind", "start", "end"))))
+    spans = F.transform(ordered, lambda span: _struct(kind=span["kind"], start=span["start"], end=span["end"]))
     return texts.select("doc_id", spans.alias("spans"))
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _span(match: Column, rank: int, kind: Column) -> Column:
-    return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"), kind.alias("kind"))
+    """Put a span's fields in the order that spans are sorted by."""
+    return _struct(start=match["start"], rank=F.lit(rank), end=match["end"], kind=kind)
 
 
 def _known_spans(text: Column, rank: int, kind: str, form: Form) -> Column:
@@ -83,14 +88,14 @@ def _random_spans(text: Column, rank: int, limits: Column) -> Column:
 
 
 def _test(token: Column) -> Column:
-    """Return a token's ``encoding``, length ``band`` and ``surprise``, or null if it is too plain or short for a key."""
+    """Return a token's ``encoding``, length ``band`` and ``surprise``, or null if it is too plain or too short."""
 
     def results(encoding: Column) -> Column:
         is_mixed = sum(token.rlike(members).cast("int") for members in ("[0-9]", "[A-Z]", "[a-z]")) > 1
         has_room = F.length(token) * F.log2(F.length(encoding["alphabet"])) >= _MIN_KEY_BITS
         steps = F.floor(F.least(surprise(token, encoding["alphabet"]), F.lit(_SURPRISE_CEILING)) / _SURPRISE_STEP)
         band = F.floor(F.log2(F.length(token))).cast("int")
-        tested = F.struct(encoding["name"].alias("encoding"), band.alias("band"), (steps * _SURPRISE_STEP).alias("surprise"))
+        tested = _struct(encoding=encoding["name"], band=band, surprise=steps * _SURPRISE_STEP)
         return F.when(is_mixed & has_room, tested)
 
     return let(encoding_of(token), results)

@@ -49,8 +49,8 @@ def _frequency_classes(key: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.minimum(totals, coarse).clip(max=255).astype(np.uint8)[group]
 
 
-# The answer is 1 only for a fingerprint that occurs once, and rises with its count. Owners tell fingerprints apart by 32
-# bits, so a rare one may be overcounted, but never undercounted, and every shard gets the same answer for it.
+# The answer is 1 only for a fingerprint that occurs once, and rises with its count. Owners tell fingerprints apart by
+# 32 bits, so a rare one may be overcounted, but never undercounted, and every shard gets the same answer for it.
 FREQUENCY = Inquiry({"key": np.uint32, "count": np.uint8}, _frequency_classes)
 
 
@@ -115,7 +115,8 @@ class Shards:
             firsts = run_starts(owner)
             bounds = np.append(firsts, len(owner))
             packed = {name: as_binary(fields[name].astype(kind), bounds) for name, kind in inquiry.fields.items()}
-            return pa.table({"shard": pa.repeat(rows["shard"][0], len(firsts)), "owner": owner[firsts]} | packed, letters)
+            addresses = {"shard": pa.repeat(rows["shard"][0], len(firsts)), "owner": owner[firsts]}
+            return pa.table(addresses | packed, letters)
 
         def reply(received: pa.Table) -> pa.Table:
             fields = {}

@@ -2,7 +2,8 @@
 
 A window can only repeat if both its halves do. So the search starts with all short windows, and at each level extends
 only the repeated ones to twice their length, until no candidate survives. The level of ``window_words`` decides what is
-removed. The levels beyond it measure how long each document's repeats get, which tells boilerplate from copied articles.
+removed. The levels beyond it measure how long each document's repeats get, which tells boilerplate from copied
+articles.
 """
 
 from collections.abc import Iterator, Sequence
@@ -52,8 +53,8 @@ def remove_repeated_passages(
     occurrence always stays. ``seed_words`` is the length at which the search starts, and doesn't affect the result.
 
     Returns one row per input row: ``doc_id``; the remaining ``text``, with the white space around the cuts intact;
-    ``n_words`` of the input; the ``removed`` spans; ``longest_repeat``, the greatest of ``window_words``, its double and
-    so on at which a run of this document occurs twice anywhere, or 0; and ``n_removed``.
+    ``n_words`` of the input; the ``removed`` spans; ``longest_repeat``, the greatest of ``window_words``, its double
+    and so on at which a run of this document occurs twice anywhere, or 0; and ``n_removed``.
 
     A null text is empty, and a text shorter than a window stays as it is. A null id comes after all others. Rows that
     share an id don't precede each other, so repeated rows get equal results. No input gives no rows. At the deciding
@@ -139,7 +140,9 @@ def _answer_precedence(**fields: np.ndarray) -> np.ndarray:
     return about_window[found.group] + _EARLIER_ELSEWHERE * found.is_later
 
 
-_PRECEDENCE = Inquiry({"key": np.uint64, "doc_id": np.int64, "place": np.int32, "before": np.uint32}, _answer_precedence)
+_PRECEDENCE = Inquiry(
+    {"key": np.uint64, "doc_id": np.int64, "place": np.int32, "before": np.uint32}, _answer_precedence
+)
 
 
 class _DecidingWindows:

@@ -65,7 +65,8 @@ class Encoder:
         has_mark = pc.match_substring_regex(coded.dictionary, f"{_SENTENCE_MARK}$").to_numpy(zero_copy_only=False)
         follows_sentence = np.append(False, has_mark[coded.indices.to_numpy()])
         follows_sentence[line_bounds] = True
-        return ids.flatten().to_numpy(), word_bounds[line_bounds[lines.offsets.to_numpy()]], word_bounds[follows_sentence]
+        text_bounds = word_bounds[line_bounds[lines.offsets.to_numpy()]]
+        return ids.flatten().to_numpy(), text_bounds, word_bounds[follows_sentence]
 
     def _encode_vocabulary(self, words: pa.Array) -> pa.Array:
         """Encode many words in a call, kept apart by a token that no word can hold."""

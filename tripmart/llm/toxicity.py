@@ -1,4 +1,4 @@
-"""Score toxicity with a weighted lexicon, matched by Aho-Corasick on folded text, and learn such a lexicon from labels."""
+"""Score toxicity with a weighted lexicon, matched by Aho-Corasick on folded text, and learn one from labels."""
 
 import math
 from collections import Counter
@@ -153,7 +153,8 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
         for text, label in zip(table["text"].to_pylist(), table["label"].to_pylist()):
             in_all.update(terms := _words_and_stems(text))
             in_toxic.update(terms if label else ())
-        return {"term": list(in_all), "toxic": [in_toxic.get(term, 0) for term in in_all], "examples": list(in_all.values())}
+        toxic = [in_toxic.get(term, 0) for term in in_all]
+        return {"term": list(in_all), "toxic": toxic, "examples": list(in_all.values())}
 
     counts = map_texts(examples, count_terms, _TERM_COUNTS).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
