@@ -10,36 +10,41 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Beyond this a double no longer holds six decimal places, and is added as it is.
-_SIX_PLACES_LIMIT = 1e10
+# Below this, a value's units and millionths are added as integers, which is several times faster than as decimals.
+_FAST_LIMIT = 1e9
+
+# From here on, neighbouring doubles are thousands of units apart. Such values have no decimals to round.
+_DECIMAL_LIMIT = 1e20
 
 
 def _exact_sum(name: str) -> Column:
-    """Sum whole units and millionths as integers, which is several times faster than casting each row to a decimal."""
-    value = f"if(abs({name}) < {_SIX_PLACES_LIMIT}D, {name}, 0D)"
+    value = f"if(abs({name}) < {_FAST_LIMIT}D, {name}, 0D)"
     units = f"bigint({value})"
     millionths = f"bigint(({value} - {units}) * 1e6 + signum({value}) / 2)"
-    return F.expr(f"zeroifnull(sum({units}) + sum({millionths}) * 0.000001BD)")
+    is_large = f"abs({name}) >= {_FAST_LIMIT}D AND abs({name}) < {_DECIMAL_LIMIT}D"
+    large = f"CAST(if({is_large}, {name}, NULL) AS decimal(28,6))"
+    return F.expr(f"zeroifnull(sum({units}) + sum({millionths}) * 0.000001BD) + zeroifnull(sum({large}))")
 
 
-def _inexact_sum(name: str) -> Column:
-    return F.expr(f"zeroifnull(sum(if(abs({name}) >= {_SIX_PLACES_LIMIT}D, {name}, 0D)))")
+def _whole_sum(name: str) -> Column:
+    return F.expr(f"zeroifnull(sum(if(abs({name}) >= {_DECIMAL_LIMIT}D, {name}, 0D)))")
 
 
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """Divide a decimal or whole number by a positive whole number, rounding once."""
     unit = 10**places
-    steps = F.call_function("div", F.abs(dividend) * (2 * unit) + divisor, divisor * 2)
-    return F.when(dividend < 0, -steps).otherwise(steps) / unit
+    half_up = F.floor(F.abs(dividend) * (2 * unit), 0) + divisor
+    steps = (half_up - half_up % (divisor * 2)) / (divisor * 2)
+    return (F.when(dividend < 0, -steps).otherwise(steps) / unit).cast("double")
 
 
 def rounded_sum(*columns: str, places: int) -> Column:
     """Aggregate: the total of all ``columns``, to which nulls add nothing."""
-    exact, inexact = (reduce(add, map(total, columns)) for total in (_exact_sum, _inexact_sum))
-    return F.round(exact, places).cast("double") + inexact
+    exact, whole = (reduce(add, map(total, columns)) for total in (_exact_sum, _whole_sum))
+    return F.round(exact, places).cast("double") + whole
 
 
 def rounded_mean(column: str, places: int) -> Column:
     """Aggregate: the mean of the non-null values of ``column``."""
     values = F.count(column)
-    return F.when(values > 0, rounded_quotient(_exact_sum(column), values, places) + _inexact_sum(column) / values)
+    return F.when(values > 0, rounded_quotient(_exact_sum(column), values, places) + _whole_sum(column) / values)
