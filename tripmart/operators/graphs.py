@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.scratch import LoopState, cut_lineage, materialize
+from tripmart.scratch import LoopState, materialize
 from tripmart.session import on_all_cores
 
 _STEPS_PER_CHECKPOINT = 6
@@ -47,25 +47,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Find the least total ``cost`` between all connected, different nodes, and the fewest ``edges`` at that cost.
 
-    Costs are not negative. A best path of more than k edges starts with a best path of exactly k, so each step extends
-    only those by all known paths, and the reach doubles.
+    Costs are not negative. A best path of k + 1 edges starts with a best path of exactly k, so each step extends only
+    the paths that the step before found or improved, and only by single edges.
     """
-    paths = edges.selectExpr("source", "target", "cost", "1 AS edges")
-    reach = 1
-    while not (longest := paths.where(F.col("edges") == reach)).isEmpty():
+    paths, known = edges.selectExpr("source", "target", "cost", "1 AS edges"), LoopState("paths")
+    for length in count(1):
+        newest = paths.where(F.col("edges") == length)
+        if newest.isEmpty():
+            return paths
         extended = (
-            on_all_cores(longest, "source")
-            .toDF("source", "via", "first_cost", "first_edges")
-            .join(paths.toDF("via", "target", "cost", "edges"), "via")
+            on_all_cores(newest, "source")
+            .selectExpr("source", "target AS via", "cost AS cost_so_far")
+            .join(edges.selectExpr("source AS via", "target", "cost"), "via")
             .where("source != target")
-            .selectExpr("source", "target", "first_cost + cost AS cost", "first_edges + edges AS edges")
+            .selectExpr("source", "target", "cost_so_far + cost AS cost", f"{length + 1} AS edges")
         )
-        reach *= 2
         # One number orders by cost and then by edges, which keeps the aggregation hash-based.
-        ranking = f"cost * {reach + 1} + edges"
-        best = (F.min("cost").alias("cost"), F.expr(f"min_by(edges, {ranking}) AS edges"))
-        paths = materialize(paths.union(extended).groupBy("source", "target").agg(*best), "paths")
-    return paths
+        best = (F.min("cost").alias("cost"), F.expr(f"min_by(edges, cost * {length + 2} + edges) AS edges"))
+        paths = known.replace(paths.union(extended).groupBy("source", "target").agg(*best))
 
 
 def _walk_transitions(edges: DataFrame, follow_chance: float) -> DataFrame:
@@ -98,10 +97,11 @@ def stationary_shares(edges: DataFrame, follow_chance: float = 0.85, relative_er
         arriving = before.join(moves, F.expr("node <=> source"))
         return arriving.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * chance) AS share"))
 
+    latest = LoopState("shares")
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             shares = step(shares)
-        shares = cut_lineage(shares)
+        shares = latest.replace(shares)
         change = (
             shares.selectExpr("node", "share", "-share AS change")
             .union(step(shares).selectExpr("node", "0D", "share"))

@@ -32,7 +32,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Tell whether every task runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
