@@ -42,7 +42,7 @@ def _ingest_inbox(spark: SparkSession, options: argparse.Namespace) -> dict | No
 
 def _load_meter_file(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Load one monthly meter file through Bronze, Silver and Gold."""
-    return MeterWarehouse(spark, f"{options.root}/meter", options.check).load_file(options.source)
+    return MeterWarehouse(spark, f"{options.root}/meter", options.check, options.namespace).load_file(options.source)
 
 
 def _build_mart(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("source", help="a .csv or .parquet file or folder")
     batch.add_argument("--time-format", help="the Spark datetime pattern of text times that are not in ISO form")
     add("ingest-inbox", _ingest_inbox, root, check).add_argument("source", help="the inbox folder")
-    add("load-meter-file", _load_meter_file, root, check).add_argument("source", help="a Parquet file or folder")
+    meter = add("load-meter-file", _load_meter_file, root, check)
+    meter.add_argument("source", help="a Parquet file or folder")
+    meter.add_argument("--namespace", help="keep the tables registered under this name in Spark's catalog")
     add("build-mart", _build_mart, root, check).add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     add("export", _export, root)
     add("register", _register, root).add_argument("namespace")

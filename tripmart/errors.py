@@ -12,7 +12,7 @@ class UnsupportedFormatError(RefusedInputError):
 
 
 class MalformedCsvError(RefusedInputError):
-    """A CSV input has an unclosed quote, or a record with more fields than its header."""
+    """A CSV input has an unclosed quote, a record with more fields than its header, or parts with different columns."""
 
 
 class MissingColumnsError(RefusedInputError):

@@ -86,3 +86,16 @@ def convert(cell: Column, found: str, wanted: str) -> Column:
     if wanted == "timestamp_ntz":
         return _as_wall_clock(cell, found)
     return (parse_number(cell) if found == "string" else cell).try_cast(wanted)
+
+
+def converts_exactly(cell: Column, found: str, wanted: str) -> Column:
+    """Test that ``convert`` keeps a cell's value: ``1.0`` is the whole number 1, but ``1.5`` and ``CSH`` are none."""
+    converted = convert(cell, found, wanted)
+    if wanted == "timestamp_ntz":
+        is_exact = cell % 1000 == 0 if found == "bigint" else converted.isNotNull()
+    elif found == "string":
+        as_decimal = (text.try_cast("decimal(38,18)") for text in (cell, converted.cast("string")))
+        is_exact = F.isnotnull(converted) & F.equal_null(*as_decimal)
+    else:
+        is_exact = converted.try_cast(found).eqNullSafe(cell)
+    return cell.isNull() | is_exact

@@ -9,6 +9,8 @@ from tripmart.schemas import quoted
 
 # The spellings that stored ids depend on. Changing one gives every stored record, trip or archive a new identity.
 _RECORD_JSON = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS", "timeZone": "UTC"}
+_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_JSON = _RECORD_JSON | {"timestampNTZFormat": _TO_THE_MICROSECOND, "timestampFormat": f"{_TO_THE_MICROSECOND}X"}
 _KEY_SEPARATOR = "|"
 _KEY_NULL = "<null>"
 _MONTH_IN_PATH = r"\d{4}-\d{2}"
@@ -37,16 +39,14 @@ def unpacked(digest: Column | str) -> Column:
     return F.lower(F.hex(digest))
 
 
-def rows_digest(columns: Iterable[str]) -> Column:
-    """Aggregate: a SHA-256 over the column names, the row count and two independent sums of row hashes.
+def exact_json(cells: Column) -> Column:
+    """Spell a struct as JSON without losing anything: times go to the microsecond, and only nulls are left out."""
+    return F.to_json(cells, _EXACT_JSON)
 
-    Sums can be taken by many tasks at once, and don't depend on how the rows are split or ordered.
-    """
-    names = sorted(columns)
-    # xxhash64 skips nulls, so each cell is paired with whether it is null.
-    cells = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in names)
-    sums = (F.expr(f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(28,0)))") for seed in (1, 2))
-    return F.sha2(F.concat_ws(",", F.lit(",".join(names)), F.count("*"), *sums), 256)
+
+def exact_row_hash(columns: Iterable[str]) -> Column:
+    """Like ``record_hash``, but different for rows that differ by as little as a microsecond."""
+    return F.sha2(exact_json(F.struct(*map(quoted, sorted(columns)))), 256)
 
 
 def source_month(path: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.merges import union_batches
+from tripmart.operators.rows import possible_matches
 from tripmart.schemas import GOLD_METRICS, ZONES
 
 Terms = Mapping[str, str]
@@ -100,9 +101,14 @@ def layer_facts(
     by: Sequence[str] = (),
     zones: Sequence[str] = ZONES,
 ) -> DataFrame:
-    """Measure the ``layer_totals`` and also the repeated keys, which takes a shuffle of each layer's key columns."""
-    parts = _row_parts(silver, gold, bronze, by, zones)
-    parts.append(_evaluate(duplicate_keys(silver, [*by, "trip_id"]), by, _REPEATED_TRIP_TERMS))
+    """Measure the ``layer_totals`` and also the repeated keys.
+
+    Of each trip only a hash of its id is shuffled. The ids themselves are compared where a hash occurs twice.
+    """
+    parts, trip_key = _row_parts(silver, gold, bronze, by, zones), [*by, "trip_id"]
+    repeated_hashes = silver.groupBy(F.xxhash64(*trip_key)).count().where("count > 1").drop("count")
+    suspects = possible_matches(silver.select(*trip_key), F.xxhash64(*trip_key), repeated_hashes)
+    parts.append(_evaluate(duplicate_keys(suspects, trip_key), by, _REPEATED_TRIP_TERMS))
     if gold is not None:
         parts.append(_evaluate(duplicate_keys(gold, [*by, "pickup_date", zones[0]]), by, _REPEATED_GOLD_TERMS))
     return _add_up(parts, by)

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.rows import possible_matches
+
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Stack batches by column name; a column that a batch lacks is null in its rows."""
@@ -19,20 +21,14 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 
 
 def prior_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the stored rows that an upsert of ``incoming`` would replace."""
-    return stored.join(incoming.select(*keys), list(keys), "semi")
-
-
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace stored rows by the incoming row of their key, whole and nulls included, and add the other incoming rows.
-
-    ``incoming`` has one row per key and always wins, however old it is. No key is ever deleted.
-    """
-    return union_batches(unseen_rows(stored, incoming, keys), incoming)
+    """Keep the stored rows that an upsert of ``incoming`` would replace. Hardly any other stored row is shuffled."""
+    key_hash = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
+    candidates = possible_matches(stored, key_hash, incoming.select(key_hash))
+    return candidates.join(incoming.select(*keys), list(keys), "semi")
 
 
 def delete_and_insert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Do what ``upsert`` does while computing ``fresh`` only once, for a fresh side that is costly but small."""
+    """Replace the stored rows of each key that ``fresh`` has, and add its other rows. It is computed only once."""
     both = union_batches(stored.selectExpr("*", "false AS _fresh"), fresh.selectExpr("*", "true AS _fresh"))
     side = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_fresh")))
     return both.withColumn("_side", side).where("_side = 1").drop("_fresh", "_side")
@@ -68,20 +64,18 @@ def with_dates_replaced(stored: DataFrame, fresh: DataFrame, dates: Collection[d
     return union_batches(untouched, fresh)
 
 
-def date_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Tell what upserting the ``incoming`` trips does to each date it affects.
+def date_changes(stored: DataFrame, replaced: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Tell what upserting the ``incoming`` trips, in place of the ``replaced`` ones, does to each date it affects.
 
     A date is affected if an incoming trip has it, or if a trip that is replaced had it. Returns ``pickup_date``,
     ``incoming_trips``, ``replaced_trips`` and ``trips_after``, which is 0 for a date that is emptied.
     """
-    marked = stored.join(incoming.selectExpr("trip_id", "true AS _replaced"), "trip_id", "left")
-    changes = union_batches(
-        marked.selectExpr("pickup_date", "_replaced"), incoming.selectExpr("pickup_date", "true AS _incoming")
-    )
+    roles = {"_stored": stored, "_replaced": replaced, "_incoming": incoming}
+    changes = union_batches(*(trips.selectExpr("pickup_date", f"true AS {role}") for role, trips in roles.items()))
     counted = changes.groupBy("pickup_date").agg(
         F.count("_incoming").alias("incoming_trips"),
         F.count("_replaced").alias("replaced_trips"),
-        F.expr("count_if(_replaced IS NULL) AS trips_after"),
+        F.expr("count(_stored) - count(_replaced) + count(_incoming) AS trips_after"),
     )
     return counted.where("incoming_trips + replaced_trips > 0")
 

@@ -4,13 +4,17 @@ In hex, those two hashes are larger than the row itself. So while records are sh
 trip gets its id and features only afterwards, from ``silver_rows``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.cells import convert, finite
+from tripmart.functions.cells import convert, converts_exactly, finite
 from tripmart.functions.features import time_features, trip_features
-from tripmart.functions.identity import key_hash, packed, record_hash, source_month, unpacked
+from tripmart.functions.identity import exact_json, key_hash, packed, record_hash, source_month, unpacked
 from tripmart.operators.columns import resolve_columns
+from tripmart.operators.date_cells import DateCells
+from tripmart.operators.merges import union_batches
 from tripmart.operators.rows import first_per_key, latest_per_key
 from tripmart.operators.skew import lookup_join
 from tripmart.schemas import METER_EXTRAS, METER_INPUT, METER_LINEAGE, METER_SILVER
@@ -37,18 +41,28 @@ VALIDITY_RULES = {
     "bad_fare": "fare_amount >= 0 AND fare_amount < double('Infinity')",
 }
 
+# What makes two rows the same record: their hash, which sees times to the millisecond, or also their exact times.
+RECORD_KEY = ("source_record_id",)
+EXACT_RECORD_KEY = (*RECORD_KEY, "tpep_pickup_datetime", "tpep_dropoff_datetime")
+
 _NOT_FROM_THE_FILE = {*METER_LINEAGE, "load_no", "run_id"}
 
 
 def conform(file_rows: DataFrame) -> DataFrame:
     """Bring a file to lower-case names and the declared types, so that its spelling never changes a hash.
 
-    Raises ``MissingColumnsError`` if it lacks a required column. Unknown columns pass through.
+    Cells that their declared type can't hold are also kept as they came, as JSON in ``delivered_cells``, so they are
+    stored and hashed too. Raises ``MissingColumnsError`` if it lacks a required column. Unknown columns pass through.
     """
     rows = resolve_columns(file_rows, METER_INPUT)
     declared = METER_INPUT | METER_EXTRAS
     differing = {name: found for name, found in rows.dtypes if declared.get(name, found) != found}
-    return rows.withColumns({name: convert(F.col(name), found, declared[name]) for name, found in differing.items()})
+    casts = {name: (F.col(name), found, declared[name]) for name, found in sorted(differing.items())}
+    if not casts:
+        return rows
+    lost = F.struct(*(F.when(~converts_exactly(*cast), F.col(name)).alias(name) for name, cast in casts.items()))
+    converted = {name: convert(*cast) for name, cast in casts.items()}
+    return rows.withColumns(converted | {"delivered_cells": F.nullif(exact_json(lost), F.lit("{}"))})
 
 
 def source_columns(rows: DataFrame) -> list[str]:
@@ -77,19 +91,28 @@ def stored_records(layer: DataFrame) -> DataFrame:
     return layer.withColumnsRenamed(SOURCE_NAMES).withColumn("source_record_id", packed("source_record_id"))
 
 
+def _record_order() -> list[Column]:
+    """The first load has a record. Of rows that differ only below a millisecond, the later one stands for them."""
+    return [F.asc("load_no"), F.desc("tpep_pickup_datetime"), F.desc("tpep_dropoff_datetime")]
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Keep one of each set of records with the same hash, valid or not, from the first load that has it.
+    """Keep one of each set of records with the same hash, valid or not."""
+    return first_per_key(records, RECORD_KEY, _record_order())
 
-    The hash sees times to the millisecond, so the times decide between rows that differ only below that.
-    """
-    order = ["load_no", F.desc("tpep_pickup_datetime"), F.desc("tpep_dropoff_datetime")]
-    return first_per_key(records, ["source_record_id"], order)
+
+def unseen_records(stored: DataFrame, incoming: DataFrame, cells: DateCells, key: Sequence[str]) -> DataFrame:
+    """Keep one incoming record for each ``key`` that isn't stored. One shuffle both deduplicates and compares."""
+    candidates = union_batches(
+        incoming.select("*", pickup_date(), F.lit(True).alias("_incoming")),
+        stored.selectExpr(*key, "pickup_date", "false AS _incoming"),
+    )
+    return cells.first_per_key(candidates, key, ["_incoming", *_record_order()]).where("_incoming").drop("_incoming")
 
 
 def bronze_rows(records: DataFrame) -> DataFrame:
     """Give records the form in which Bronze stores them."""
-    month = F.trunc(pickup_date(), "month")
-    return records.withColumns({"source_record_id": unpacked("source_record_id"), "pickup_month": month})
+    return records.withColumns({"source_record_id": unpacked("source_record_id"), "pickup_date": pickup_date()})
 
 
 def silver_rows(records: DataFrame) -> DataFrame:
@@ -99,7 +122,7 @@ def silver_rows(records: DataFrame) -> DataFrame:
     return keyed.withColumnsRenamed(SILVER_NAMES).withColumns(trip_features()).selectExpr(*METER_SILVER)
 
 
-def upsert_trip_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert_trip_records(stored: DataFrame, incoming: DataFrame, cells: DateCells) -> DataFrame:
     """Keep one record per trip, preferring a valid incoming one. One shuffle both deduplicates and replaces.
 
     Of several incoming records of one trip the greatest hash wins, which is arbitrary but the same on every run.
@@ -108,7 +131,8 @@ def upsert_trip_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     candidates = stored.selectExpr(*columns, "false AS _incoming").union(
         incoming.where(is_valid()).selectExpr(*columns, "true AS _incoming")
     )
-    return latest_per_key(candidates, TRIP_KEY_BY_TIME, ["_incoming", "source_record_id"]).drop("_incoming")
+    order = [F.desc("_incoming"), F.desc("source_record_id")]
+    return cells.first_per_key(candidates.select("*", pickup_date()), TRIP_KEY_BY_TIME, order).select(*columns)
 
 
 def _one_load_per_file(loads: DataFrame, order: Column) -> DataFrame:

@@ -131,7 +131,7 @@ def trips_by_month(meter_rows: DataFrame, loads: DataFrame) -> DataFrame:
 
 def layers_by_month(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Count the rows of the stored layers per pickup month, with the trips and revenue on which they should agree."""
-    silver, gold = (layer.withColumn("pickup_month", F.trunc("pickup_date", "month")) for layer in (silver, gold))
-    return layer_totals(silver, gold, bronze, by=["pickup_month"], zones=LOCATIONS).select(
+    layers = (layer.withColumn("pickup_month", F.trunc("pickup_date", "month")) for layer in (silver, gold, bronze))
+    return layer_totals(*layers, by=["pickup_month"], zones=LOCATIONS).select(
         "pickup_month", "bronze_rows", "silver_rows", "silver_revenue", "gold_rows", "gold_trips", "gold_revenue"
     )

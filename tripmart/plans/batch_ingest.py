@@ -13,6 +13,7 @@ from tripmart.operators.columns import require_columns
 from tripmart.plans.ingest_run import IngestRun
 from tripmart.plans.trip_store import StagedChange, TripStore
 from tripmart.schemas import TRIP_INPUT
+from tripmart.scratch import temporary_folder
 from tripmart.session import in_parallel
 from tripmart.sources.batches import SOURCE_ORDER, Fingerprint, fingerprint, read_batch
 from tripmart.sources.filesystem import Location
@@ -34,13 +35,13 @@ def ingest_batch(
     A run that broke off while publishing is finished first; if it had this very batch, nothing is left to do.
     """
     spark, run = store.spark, IngestRun(store, "batch", scope)
-    with store.journal.attempt(Location(spark, path).name):
-        raw = require_columns(read_batch(spark, path), TRIP_INPUT)
+    with store.journal.attempt(Location(spark, path).name), temporary_folder(spark, "batch") as scratch:
+        raw = require_columns(read_batch(spark, path, f"{scratch}/parsed"), TRIP_INPUT)
         finished = store.finish_stopped_run()
         if finished and finished["source_sha256"] == fingerprint(raw, path).sha256:
             return finished
 
-        with store.staging() as folder:
+        with store.staging.new_folder() as folder:
             raw_copy = folder / "bronze"
             rows = with_formatted_times(raw, time_format) if time_format else raw
             source, change = in_parallel(

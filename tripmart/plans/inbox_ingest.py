@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.identity import rows_digest
+from tripmart.functions.identity import exact_row_hash
 from tripmart.operators import inbox
 from tripmart.operators.checks import CheckScope
 from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.digests import tree_digest
 from tripmart.operators.merges import unseen_rows
 from tripmart.plans.ingest_run import IngestRun
-from tripmart.plans.trip_store import TripStore
+from tripmart.plans.trip_store import TripStore, ingested_files
 from tripmart.scratch import materialize, write_and_reread
 from tripmart.session import in_parallel, on_all_cores
 from tripmart.sources.batches import Fingerprint
@@ -36,28 +37,33 @@ def refused_files(store: TripStore) -> FlatTable:
 
 
 def ingest_inbox(store: TripStore, files: DataFrame, scope: CheckScope = CheckScope.ALL_DATES) -> dict | None:
-    """Ingest all admitted files as one gated run, with the result of ingesting them one by one as they arrived.
+    """Ingest all new, admitted files as one gated run, with the result of ingesting them one by one as they arrived.
 
-    Returns the run's summary, or ``None`` if no file was admitted. A refused file is logged and stops no other.
+    A ``file_id`` is applied only once, so files may stay in the inbox without undoing later corrections. Returns the
+    run's summary, or ``None`` if there was nothing to apply. A refused file is logged and stops no other.
     """
-    run = IngestRun(store, _INBOX, scope)
+    spark, run = store.spark, IngestRun(store, _INBOX, scope)
     with store.journal.attempt(_INBOX):
         store.finish_stopped_run()
-        with store.staging() as folder:
-            judged = write_and_reread(inbox.judge_files(on_all_cores(files)), f"{folder.path}/judged")
-            source, change, _ = in_parallel(
-                store.spark,
-                partial(_fingerprint_admitted, judged),
+        new_files = unseen_rows(on_all_cores(files), ingested_files(spark, store.root).read(), ["file_id"])
+        with store.staging.new_folder() as folder:
+            judged = write_and_reread(inbox.judge_files(new_files), f"{folder.path}/judged")
+            admitted = judged.where(inbox.IS_ADMITTED)
+            source, change, *_ = in_parallel(
+                spark,
+                partial(_fingerprint_files, admitted),
                 lambda: store.stage(clean_trips(inbox.admitted_records(judged), inbox.RECORD_ORDER), folder),
+                partial(ingested_files(spark, folder.path).append, admitted),
                 partial(_log_refusals, refused_files(store), judged),
             )
             return run.publish(change, run.gate(source, change)) if change.dates else None
 
 
-def _fingerprint_admitted(judged: DataFrame) -> Fingerprint:
-    """Identify the admitted files together, by a digest of their digests."""
-    sizes = (F.zeroifnull(F.sum(size)) for size in ("byte_count", "record_count"))
-    digest, byte_count, row_count = judged.where(inbox.IS_ADMITTED).agg(rows_digest(["source_sha256"]), *sizes).first()
+def _fingerprint_files(judged: DataFrame) -> Fingerprint:
+    """Identify files together, by their contents and their order of arrival."""
+    leaf = exact_row_hash(["arrived_at_utc", "file_id", "source_sha256"])
+    sizes = {name: F.col(name) for name in ("byte_count", "record_count")}
+    digest, byte_count, row_count = tree_digest(judged, leaf, (F.left(leaf, F.lit(4)), leaf), **sizes).first()
     return Fingerprint(_INBOX, digest, "files", byte_count, row_count)
 
 

@@ -52,13 +52,14 @@ ATTEMPTS = {
 
 
 class RunJournal:
-    """The audit records of one site under ``root``. Only the latest summary is ever overwritten."""
+    """The audit records of one site under ``root``. Only the latest summary and checks are ever overwritten."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.check_results = RecordLog(spark, f"{root}/check_results", GATE_RESULTS)
         self.history = RecordLog(spark, f"{root}/run_history", RUN_SUMMARY)
         self.attempts = RecordLog(spark, f"{root}/run_attempts", ATTEMPTS)
         self.latest_summary = Location(spark, f"{root}/latest_summary.json")
+        self.latest_checks = Location(spark, f"{root}/latest_checks.csv")
 
     @contextmanager
     def attempt(self, source_file_name: str) -> Iterator[None]:
@@ -72,10 +73,12 @@ class RunJournal:
         self._record_attempt(source_file_name, "success")
 
     def save_checks(self, run_id: int, results: Sequence[Row]) -> None:
-        """Append one run's check results, passed or not."""
+        """Append one run's check results, passed or not, and keep them as the latest in CSV."""
         stamp = {"run_id": run_id, "checked_at_utc": utc_wall_clock(utc_now())}
         records = ({"result_id": run_id + place, **stamp, **result.asDict()} for place, result in enumerate(results))
         self.check_results.append(run_id, records)
+        lines = sorted(f"{result.check_name},{json_text(result.passed)},{result.observed}\n" for result in results)
+        self.latest_checks.write_text("".join(["check_name,passed,observed\n", *lines]))
 
     def log_success(self, summary: dict) -> None:
         """Append a run's summary to the history, once however often it is logged, and keep it as the latest."""

@@ -9,6 +9,7 @@ from tripmart.operators.mart import LOOKBACK_DAYS, lookback_cutoff, staging_trip
 from tripmart.operators.merges import delete_and_insert
 from tripmart.operators.metrics import GOLD_KEY, rounded_daily_metrics
 from tripmart.schemas import GOLD
+from tripmart.sources.staging import StagedWriter
 from tripmart.sources.tables import PartitionedTable
 
 STAGING_VIEW = "staging_trips"
@@ -26,6 +27,7 @@ class Mart:
     def __init__(self, spark: SparkSession, path: str, scope: CheckScope = CheckScope.ALL_DATES):
         self.table = PartitionedTable(spark, path, GOLD | {"pickup_month": "date"}, "pickup_month")
         self.scope = scope
+        self._writer = StagedWriter(self.table)
 
     def read(self) -> DataFrame:
         """Scan the stored facts."""
@@ -36,16 +38,20 @@ class Mart:
 
         Any other row stays, even if its trips have changed or are gone; ``stale_rows`` finds those. Raises
         ``QualityGateError`` if a test fails on the stored mart, or on the staged trips within the mart's ``scope``.
+        The lookback prunes ``silver`` whether it is partitioned by ``pickup_date`` or by a ``pickup_month``.
         """
+        self._writer.finish_stopped_run()
         staging = recent = offer_staging_view(silver)
         if self.table.location.exists():
             stored = self.table.read()
             cutoff = lookback_cutoff(stored, lookback_days)
-            recent = staging.where(F.col("pickup_date") >= cutoff)
-            open_months = stored.where(F.col("pickup_month") >= cutoff.replace(day=1)).drop("pickup_month")
+            is_open_month = F.col("pickup_month") >= cutoff.replace(day=1)
+            months = silver.where(is_open_month) if "pickup_month" in silver.columns else silver
+            recent = staging_trips(months.where(F.col("pickup_date") >= cutoff))
+            open_months = stored.where(is_open_month).drop("pickup_month")
             facts = delete_and_insert(open_months, rounded_daily_metrics(recent), GOLD_KEY)
         else:
             facts = rounded_daily_metrics(staging)
-        self.table.replace_partitions(facts.withColumn("pickup_month", F.trunc("pickup_date", "month")))
+        self._writer.replace_partitions(facts.withColumn("pickup_month", F.trunc("pickup_date", "month")))
         tested = staging if self.scope is CheckScope.ALL_DATES else recent
         enforce(run_checks(layer_facts(tested, self.read()), MART_TESTS).collect())

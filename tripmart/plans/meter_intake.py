@@ -38,17 +38,17 @@ class LoadRequest:
 
 @dataclass(frozen=True)
 class Load:
-    """One file on its way in: its stamped ``records``, the pickup dates of all of them, and those of the valid ones."""
+    """One file on its way in: its stamped ``records``, their number on each pickup date, and the valid ones' dates."""
 
     records: DataFrame
-    record_dates: Collection[date | None]
+    record_dates: Mapping[date | None, int]
     trip_dates: Collection[date]
 
     @classmethod
     def of(cls, records: DataFrame) -> "Load":
         """Find the dates of ``records``, which decide the partitions that loading them reads and writes."""
-        dates = records.groupBy(meter.pickup_date()).agg(F.count_if(meter.is_valid()).alias("valid_rows")).collect()
-        return cls(records, [row.pickup_date for row in dates], [row.pickup_date for row in dates if row.valid_rows])
+        dates = records.groupBy(meter.pickup_date()).agg(F.count("*"), F.count_if(meter.is_valid())).collect()
+        return cls(records, {day: rows for day, rows, _ in dates}, [day for day, _, valid_rows in dates if valid_rows])
 
 
 def open_meter_file(spark: SparkSession, path: str) -> DataFrame:

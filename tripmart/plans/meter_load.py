@@ -1,15 +1,16 @@
 """Load monthly meter files through Bronze, Silver and Gold, with a check history, a run log and extracts.
 
 A record's hash and a trip's key both cover the pickup time. So a file can only match stored rows of its own pickup
-dates, no trip ever changes its date, and a load merges just those partitions. Every step can be repeated safely: a
-load that broke off between two of them is completed by loading the same file again.
+dates, no trip ever changes its date, and a load merges just those partitions. A load is staged before it touches a
+layer, so one that breaks off has either changed nothing or is completed by the next load of any file.
 """
 
 import logging
 import time
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
+from dataclasses import asdict, replace
+from datetime import date, datetime
 from functools import partial
 from uuid import uuid4
 
@@ -18,16 +19,19 @@ from pyspark.sql import functions as F
 
 from tripmart.clock import utc_wall_clock
 from tripmart.errors import QualityGateError, RefusedInputError
-from tripmart.functions.identity import packed
 from tripmart.operators import meter
 from tripmart.operators.checks import METER_LOAD_CHECKS, CheckScope, enforce, run_checks
+from tripmart.operators.date_cells import DateCells
 from tripmart.operators.facts import layer_facts, layer_totals
-from tripmart.operators.merges import split_by_dates, unseen_rows
 from tripmart.operators.metrics import METER_GOLD_KEY, rounded_daily_metrics
 from tripmart.plans.meter_intake import Load, LoadRequest, open_load
 from tripmart.schemas import LOCATIONS, METER_BRONZE, METER_GOLD, METER_SILVER
+from tripmart.scratch import write_and_reread
 from tripmart.session import in_parallel
+from tripmart.sources.catalog import register_tables
 from tripmart.sources.extracts import export_csv
+from tripmart.sources.filesystem import Location
+from tripmart.sources.staging import Staging, mark_ready
 from tripmart.sources.tables import PartitionedTable, RecordLog, StoredTable
 
 _log = logging.getLogger(__name__)
@@ -56,6 +60,9 @@ RUN_LOG = {
 
 _LAYER_COUNTS = ("bronze_rows", "silver_rows", "gold_rows")
 
+# No stored row takes less, because its hashes don't compress.
+_LEAST_STORED_ROW_BYTES = 64
+
 
 @contextmanager
 def skip_if_refused(request: LoadRequest) -> Iterator[None]:
@@ -69,104 +76,104 @@ def skip_if_refused(request: LoadRequest) -> Iterator[None]:
 class MeterWarehouse:
     """The tables of the monthly meter files under ``root``. The first load creates them.
 
-    After each load, the table checks cover the dates that ``scope`` names.
+    After each load, the table checks cover the dates that ``scope`` names. Given a ``namespace``, each load also
+    creates or updates the tables' entries in Spark's catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, scope: CheckScope = CheckScope.ALL_DATES):
+    def __init__(
+        self, spark: SparkSession, root: str, scope: CheckScope = CheckScope.ALL_DATES, namespace: str | None = None
+    ):
         self.spark = spark
         self.root = root
         self.scope = scope
-        self.bronze = PartitionedTable(spark, f"{root}/bronze", METER_BRONZE, "pickup_month")
+        self.namespace = namespace
+        self.bronze = PartitionedTable(spark, f"{root}/bronze", METER_BRONZE)
         self.silver = PartitionedTable(spark, f"{root}/silver", METER_SILVER)
         self.gold = PartitionedTable(spark, f"{root}/gold", METER_GOLD)
         self.check_history = RecordLog(spark, f"{root}/check_history", CHECK_HISTORY)
         self.run_log = RecordLog(spark, f"{root}/run_log", RUN_LOG)
+        self._staging = Staging(spark, f"{root}/staging")
 
     def tables(self) -> list[StoredTable]:
         """List the three layers and the two logs."""
         return [self.bronze, self.silver, self.gold, self.check_history, self.run_log]
 
     def load_file(self, path: str) -> dict:
-        """Load the Parquet file at ``path``, refresh the extracts and return the load's entry in the run log."""
-        entry = self.load(LoadRequest.for_path(path))
-        self.export_extracts(entry["run_id"])
-        return entry
+        """Load the Parquet file at ``path``, refresh the extracts and return the load's summary."""
+        summary = self.load(LoadRequest.for_path(path))
+        self.export_extracts(summary["run_id"])
+        return summary
 
     def load_backlog(self, requests: Iterable[LoadRequest]) -> None:
-        """Serve ``requests`` in order, going on after any that fails.
-
-        The extracts are refreshed once, at the end, and only if the tables passed their latest checks.
-        """
-        passed_last = None
+        """Serve ``requests`` in order, refreshing the extracts after each success and going on after any failure."""
         for request in requests:
             try:
                 with skip_if_refused(request):
-                    passed_last = self.load(request)
+                    self.export_extracts(self.load(request)["run_id"])
             except QualityGateError as error:
                 _log.warning("load %s of %s failed: %s", request.load_no, request.source_file, error)
-                passed_last = None
-        if passed_last:
-            self.export_extracts(passed_last["run_id"])
 
     def load(self, request: LoadRequest) -> dict:
-        """Load one file into all three layers, check them, and return the load's entry in the run log.
+        """Load one file into all three layers and check them. Returns its entry in the run log, with check totals.
 
         A file that is missing, empty or lacks required columns raises before any write. Failed checks raise
         ``QualityGateError`` after their results are saved, and such a load is not logged.
         """
         started = time.monotonic()
         load = open_load(self.spark, request)
+        self.finish_stopped_run()
+        with self._staging.new_folder() as folder:
+            load = replace(load, records=write_and_reread(load.records, f"{folder.path}/records"))
+            trip_records = write_and_reread(self._upserted_trip_records(load), f"{folder.path}/trip_records")
+            had_gold = self.gold.exists()
+            mark_ready(folder, {"request": asdict(request), "had_gold": had_gold})
+            self._publish(load, trip_records, had_gold)
+            summary, results = self._check_and_log(request, load, started)
+        enforce(results)
+        return summary
 
-        def curate() -> None:
-            self.merge_silver(load)
-            self.refresh_gold(load.trip_dates)
+    def finish_stopped_run(self) -> None:
+        """Publish, check and log the load that broke off, if there is one."""
 
-        in_parallel(self.spark, curate, partial(self.merge_bronze, load))
-        totals = self._check_tables(request, load)
-        entry = {
-            "run_id": request.run_id,
-            "load_no": request.load_no,
-            "run_utc": utc_wall_clock(request.started_at),
-            "source_file": request.source_file,
-            **{name: totals[name] for name in _LAYER_COUNTS},
-            "date_partitions_refreshed": len(load.trip_dates),
-            "duration_seconds": round(time.monotonic() - started, 2),
-            "status": "SUCCEEDED",
-        }
-        self.run_log.append(request.run_id, [entry])
-        return entry
+        def publish_again(folder: Location, note: dict) -> None:
+            started = time.monotonic()
+            started_at = datetime.fromisoformat(note["request"]["started_at"])
+            load = Load.of(self.spark.read.parquet(f"{folder.path}/records"))
+            self._publish(load, self.spark.read.parquet(f"{folder.path}/trip_records"), note["had_gold"])
+            self._check_and_log(LoadRequest(**note["request"] | {"started_at": started_at}), load, started)
+
+        self._staging.finish_stopped_run(publish_again)
 
     def backfill(self, meter_rows: DataFrame, loads: DataFrame) -> None:
         """Fill empty layers with what running ``loads`` in order over the rows of all files would end with.
 
-        History is then shuffled and written once, however many loads it consists of. Nothing is logged.
+        History is then deduplicated and written once, however many loads it consists of. Nothing is logged.
         """
+        self.finish_stopped_run()
         if self.bronze.exists() or self.silver.exists():
             raise FileExistsError(f"{self.root} already holds records")
         records = meter.records_of_all_loads(meter_rows, loads).withColumn("run_id", F.lit(str(uuid4())))
 
+        def by_date(narrow_records: DataFrame) -> DataFrame:
+            return self.silver.rebalanced(narrow_records.select("*", meter.pickup_date()))
+
         def curate() -> None:
-            self._replace_silver_dates(meter.trip_records_of_all_loads(meter_rows, loads))
+            trip_records = meter.trip_records_of_all_loads(meter_rows, loads)
+            self.silver.overwrite_partitions(meter.silver_rows(by_date(trip_records)))
             self.refresh_gold()
 
-        in_parallel(self.spark, curate, partial(self.bronze.append, meter.bronze_rows(records)))
-
-    def merge_bronze(self, load: Load) -> None:
-        """Append the records that Bronze hasn't seen. A stored record keeps the lineage of its first load."""
-        stored = meter.stored_records(self._bronze_on(load.record_dates))
-        unseen = unseen_rows(meter.distinct_records(load.records), stored, ["source_record_id"])
-        self.bronze.append(meter.bronze_rows(unseen))
+        in_parallel(self.spark, curate, partial(self.bronze.append, meter.bronze_rows(by_date(records))))
+        self._update_catalog()
 
-    def merge_silver(self, load: Load) -> None:
-        """Replace the stored trips that the load brings again, and insert its other trips."""
-        if load.trip_dates:
-            stored = meter.stored_records(self.silver.read(load.trip_dates))
-            self._replace_silver_dates(meter.upsert_trip_records(stored, load.records))
+    def merge_bronze(self, load: Load, key: Sequence[str] = meter.RECORD_KEY) -> None:
+        """Append the records whose ``key`` Bronze hasn't seen. A stored record keeps the lineage of its first load."""
+        if load.record_dates:
+            stored, cells = meter.stored_records(self.bronze.read(load.record_dates)), self._cells(load, self.bronze)
+            self.bronze.append(meter.bronze_rows(meter.unseen_records(stored, load.records, cells, key)))
 
     def refresh_gold(self, dates: Collection[date] | None = None) -> None:
-        """Recompute Gold's ``dates`` from stored Silver; every date if none are given or there is no Gold yet."""
-        trips = self.silver.read(dates if self.gold.exists() else None)
-        self.gold.replace_partitions(rounded_daily_metrics(trips, METER_GOLD_KEY), each_is_small=True)
+        """Recompute Gold's ``dates`` from stored Silver, or every date."""
+        self.gold.replace_partitions(rounded_daily_metrics(self.silver.read(dates), METER_GOLD_KEY), each_is_small=True)
 
     def export_extracts(self, run_id: str) -> None:
         """Replace the two sorted CSV extracts: all of Gold, and the check results of the load ``run_id``."""
@@ -177,32 +184,56 @@ class MeterWarehouse:
             partial(export_csv, results, ["check_name"], f"{self.root}/extracts/latest_checks"),
         )
 
-    def _replace_silver_dates(self, trip_records: DataFrame) -> None:
-        """Gather the records by date while they are still narrow, and only then turn them into Silver rows."""
-        by_date = self.silver.rebalanced(trip_records.select("*", meter.pickup_date()))
-        self.silver.overwrite_partitions(meter.silver_rows(by_date))
-
-    def _bronze_on(self, dates: Collection[date | None]) -> DataFrame:
-        months = self.bronze.read({day and day.replace(day=1) for day in dates})
-        on_dates, _ = split_by_dates(months.select("*", meter.pickup_date()), dates)
-        return on_dates
-
-    def _layers_touched_by(self, load: Load) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return self.silver.read(load.trip_dates), self.gold.read(load.trip_dates), self._bronze_on(load.record_dates)
-
-    def _check_tables(self, request: LoadRequest, load: Load) -> Row:
-        """Run, save and enforce the checks on the stored tables, and return the row counts of the whole layers."""
-        whole_layers = self.silver.read(), self.gold.read(), self.bronze.read()
-        checks_all_dates = self.scope is CheckScope.ALL_DATES
-        silver, gold, bronze = whole_layers if checks_all_dates else self._layers_touched_by(load)
-        # Looking for repeated ids shuffles every one of them, and 128 bits tell ids apart as well as 64 hex digits.
-        facts = layer_facts(silver.withColumn("trip_id", packed(F.md5("trip_id"))), gold, bronze, zones=LOCATIONS)
-        results = run_checks(facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint").collect()
-        stamp = {
-            "run_id": request.run_id,
-            "load_no": request.load_no,
-            "checked_at_utc": utc_wall_clock(request.started_at),
+    def _cells(self, load: Load, layer: PartitionedTable) -> DateCells:
+        """Size the tasks of a merge by the load's rows and the stored rows of its dates."""
+        stored = layer.partition_bytes(load.record_dates)
+        rows = {day: count + stored.get(day, 0) // _LEAST_STORED_ROW_BYTES for day, count in load.record_dates.items()}
+        return DateCells(rows, self.spark.sparkContext.defaultParallelism)
+
+    def _upserted_trip_records(self, load: Load) -> DataFrame:
+        """Return the record of every trip that Silver will have on the load's dates, gathered by date."""
+        stored = meter.stored_records(self.silver.read(load.trip_dates))
+        return meter.upsert_trip_records(stored, load.records, self._cells(load, self.silver))
+
+    def _publish(self, load: Load, trip_records: DataFrame, had_gold: bool) -> None:
+        def curate() -> None:
+            if load.trip_dates:
+                self.silver.overwrite_partitions(meter.silver_rows(trip_records))
+            self.refresh_gold(load.trip_dates if had_gold else None)
+
+        in_parallel(self.spark, curate, partial(self.merge_bronze, load))
+
+    def _check_and_log(self, request: LoadRequest, load: Load, started: float) -> tuple[dict, list[Row]]:
+        """Run and save the checks, and log the load if they pass. Returns its summary and the results."""
+        results, totals = self._check_tables(load)
+        stamp, run_utc = {"run_id": request.run_id, "load_no": request.load_no}, utc_wall_clock(request.started_at)
+        stamped = (stamp | result.asDict() | {"checked_at_utc": run_utc} for result in results)
+        self.check_history.append(request.run_id, stamped)
+        summary = stamp | {
+            "run_utc": run_utc,
+            "source_file": request.source_file,
+            **{name: totals[name] for name in _LAYER_COUNTS},
+            "date_partitions_refreshed": len(load.trip_dates),
+            "quality_checks_passed": sum(result.passed for result in results),
+            "quality_checks_total": len(results),
+            "duration_seconds": round(time.monotonic() - started, 2),
+            "status": "SUCCEEDED",
         }
-        self.check_history.append(request.run_id, (stamp | result.asDict() for result in results))
-        enforce(results)
-        return results[0] if checks_all_dates else layer_totals(*whole_layers, zones=LOCATIONS)[_LAYER_COUNTS].first()
+        if all(result.passed for result in results):
+            self.run_log.append(request.run_id, [summary])
+        self._update_catalog()
+        return summary, results
+
+    def _check_tables(self, load: Load) -> tuple[list[Row], Row]:
+        """Return the results of the checks on the stored tables, and the row counts of the whole layers."""
+        checked = whole = self.silver.read(), self.gold.read(), self.bronze.read()
+        if self.scope is CheckScope.CHANGED_DATES:
+            dates = load.trip_dates
+            checked = self.silver.read(dates), self.gold.read(dates), self.bronze.read(load.record_dates)
+        facts = layer_facts(*checked, zones=LOCATIONS)
+        results = run_checks(facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint").collect()
+        return results, results[0] if checked is whole else layer_totals(*whole, zones=LOCATIONS)[_LAYER_COUNTS].first()
+
+    def _update_catalog(self) -> None:
+        if self.namespace:
+            register_tables(self.spark, self.namespace, self.tables())

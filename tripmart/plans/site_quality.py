@@ -1,10 +1,10 @@
 """Quality jobs over the layers of many sites at once. One site's damage never affects another."""
 
+import math
 from collections.abc import Iterable
 from functools import partial
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.clock import rising_id, utc_literal, utc_now
@@ -15,7 +15,8 @@ from tripmart.operators.skew import salted_join
 from tripmart.schemas import GOLD, SILVER
 from tripmart.scratch import write_and_reread
 from tripmart.session import in_parallel
-from tripmart.sources.filesystem import OwnFolder
+from tripmart.sources.filesystem import Location
+from tripmart.sources.staging import Staging, mark_ready
 from tripmart.sources.tables import FlatTable, PartitionedTable
 
 SITE_CHECKS = {
@@ -27,6 +28,10 @@ SITE_CHECKS = {
     "observed": "double",
 }
 
+# A shard is planned to hold no more than either of these.
+_SITES_PER_SHARD = 64
+_TRIPS_PER_SHARD = 2_000_000
+
 
 def check_sites(sites: DataFrame, silver: DataFrame, gold: DataFrame, checks: Iterable[Check], path: str) -> DataFrame:
     """Run ``checks`` on every site, append all results to the history at ``path`` and return this run's."""
@@ -48,50 +53,63 @@ def repair_gold(silver: DataFrame, gold: DataFrame, folder: str) -> DataFrame:
 class PublishedLayers:
     """The Silver and Gold of all sites under ``root``, which a site's candidates enter only together.
 
-    A folder per site would mean tiny files, so sites are hashed into ``shards`` folders, and publishing rewrites the
-    shards of the published sites. Keep that number the same for the life of the tables.
+    A folder per site would mean tiny files, so sites are hashed into ``shards`` folders, and publishing rewrites only
+    the shards of the published sites. Unless given, their number follows from the size of the first candidates. It is
+    stored with the tables. A run that stops while publishing is completed by the next one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = 8):
+    def __init__(self, spark: SparkSession, root: str, shards: int | None = None):
         self.spark = spark
         self.root = root
-        self.shards = shards
         site, shard = {"site_id": "bigint"}, {"site_shard": "int"}
         self.silver = PartitionedTable(spark, f"{root}/silver", site | SILVER | shard, "site_shard")
         self.gold = PartitionedTable(spark, f"{root}/gold", site | GOLD | shard, "site_shard")
+        self._shards = shards
+        self._staging = Staging(spark, f"{root}/staging")
 
     def gate_and_publish(self, sites: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
         """Stage the candidates, and replace both layers of each site that passes the cross-layer checks.
 
         A site that is held back keeps what it had. Returns ``site_id``, ``published`` and sorted ``failed_checks``.
         """
-        staging = OwnFolder(self.spark, f"{self.root}/staging/{uuid4().hex}")
-        try:
+        self._staging.finish_stopped_run(lambda folder, _: self._publish(folder))
+        with self._staging.new_folder() as folder:
             silver, gold = in_parallel(
                 self.spark,
-                partial(write_and_reread, silver, f"{staging.path}/silver"),
-                partial(write_and_reread, gold, f"{staging.path}/gold"),
+                partial(write_and_reread, silver, f"{folder.path}/candidate_silver"),
+                partial(write_and_reread, gold, f"{folder.path}/candidate_gold"),
             )
             results = check_sites(sites, silver, gold, CROSS_LAYER_CHECKS, f"{self.root}/check_history")
             verdicts = results.groupBy("site_id").agg(
                 F.bool_and("passed").alias("published"),
                 F.expr("sort_array(collect_list(if(passed, NULL, check_name))) AS failed_checks"),
             )
-            passed = write_and_reread(verdicts.where("published").select("site_id"), f"{staging.path}/passed")
-            in_parallel(
-                self.spark,
-                partial(self._replace_sites, self.silver, silver, passed),
-                partial(self._replace_sites, self.gold, gold, passed),
-            )
-        finally:
-            staging.remove()
+            passed = write_and_reread(verdicts.where("published").select("site_id"), f"{folder.path}/passed")
+            shards = self.silver.fixed_shard_count(lambda: self._shards or _shards_for(sites, silver))
+            stage = partial(_stage_shards, folder, passed, F.pmod(F.hash("site_id"), F.lit(shards)))
+            in_parallel(self.spark, partial(stage, self.silver, silver), partial(stage, self.gold, gold))
+            mark_ready(folder)
+            self._publish(folder)
         return verdicts
 
-    def _replace_sites(self, table: PartitionedTable, candidates: DataFrame, sites: DataFrame) -> None:
-        shard = F.pmod(F.hash("site_id"), F.lit(self.shards))
-        rows = salted_join(candidates, sites, ["site_id"], "semi").withColumn("site_shard", shard)
-        if table.exists():
-            (touched_shards,) = sites.agg(F.collect_set(shard)).first()
-            neighbours = salted_join(table.read_with_extras(touched_shards), sites, ["site_id"], "anti")
-            rows = rows.unionByName(neighbours, allowMissingColumns=True)
-        table.replace_partitions(rows)
+    def _publish(self, folder: Location) -> None:
+        def swap_in(table: PartitionedTable) -> None:
+            table.overwrite_partitions(self.spark.read.parquet(f"{folder.path}/new_{table.location.name}"))
+
+        in_parallel(self.spark, partial(swap_in, self.silver), partial(swap_in, self.gold))
+
+
+def _shards_for(sites: DataFrame, silver: DataFrame) -> int:
+    return math.ceil(max(sites.count() / _SITES_PER_SHARD, silver.count() / _TRIPS_PER_SHARD, 1))
+
+
+def _stage_shards(
+    folder: Location, sites: DataFrame, shard: Column, table: PartitionedTable, candidates: DataFrame
+) -> None:
+    """Write aside the complete new content of the shards of ``sites``."""
+    rows = salted_join(candidates, sites, ["site_id"], "semi").withColumn("site_shard", shard)
+    if table.exists():
+        (touched_shards,) = sites.agg(F.collect_set(shard)).first()
+        neighbours = salted_join(table.read_with_extras(touched_shards), sites, ["site_id"], "anti")
+        rows = rows.unionByName(neighbours, allowMissingColumns=True)
+    table.rebalanced(rows).write.parquet(f"{folder.path}/new_{table.location.name}")

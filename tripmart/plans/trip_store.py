@@ -1,33 +1,33 @@
-"""Stored Silver and Gold, changed together: stage the affected dates aside, check them, then publish.
+"""Stored Silver and Gold, changed together: stage the affected dates aside, check them, then publish."""
 
-Two Parquet tables can't be swapped in one step. A change is therefore marked ready before either table is touched,
-and stays staged until it is through. If a run stops in between, the next one publishes the same staged rows again.
-"""
-
-import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.clock import utc_now
 from tripmart.operators.columns import conform_extras
-from tripmart.operators.merges import date_changes, union_batches, unseen_rows, with_dates_replaced
+from tripmart.operators.merges import (
+    date_changes,
+    newer_than_stored,
+    prior_versions,
+    union_batches,
+    unseen_rows,
+    with_dates_replaced,
+)
 from tripmart.operators.metrics import daily_metrics
 from tripmart.plans.journal import RunJournal
 from tripmart.schemas import GOLD, SILVER, SILVER_EXTRAS, Schema
 from tripmart.scratch import write_and_reread
 from tripmart.session import in_parallel
-from tripmart.sources.filesystem import Location, OwnFolder
-from tripmart.sources.literals import json_text, no_rows
-from tripmart.sources.tables import PartitionedTable, StoredTable
+from tripmart.sources.filesystem import Location
+from tripmart.sources.literals import no_rows
+from tripmart.sources.staging import Staging, mark_ready
+from tripmart.sources.tables import FlatTable, PartitionedTable, StoredTable
 
-_READY_MARK = "ready.json"
-_PUBLISHED_MARK = "published.json"
+_TRIP_ID = ["trip_id"]
 _TRIPS_IN_A_SMALL_DATE = 100_000
 
 
@@ -45,6 +45,11 @@ class StagedChange:
     dates_are_small: bool = False
 
 
+def ingested_files(spark: SparkSession, folder: str) -> FlatTable:
+    """Return the ledger of the inbox files that were applied: a store's under its root, or a staged change's."""
+    return FlatTable(spark, f"{folder}/ingested_files", {"file_id": "bigint"})
+
+
 class TripStore:
     """Silver and Gold of one site under ``root``, both partitioned by pickup date, with the journal of its runs.
 
@@ -57,6 +62,7 @@ class TripStore:
         self.silver = PartitionedTable(spark, f"{root}/silver", {**SILVER, **typed_extras})
         self.gold = PartitionedTable(spark, f"{root}/gold", GOLD)
         self.journal = RunJournal(spark, root)
+        self.staging = Staging(spark, f"{root}/staging")
 
     def tables(self) -> list[StoredTable]:
         """List both layers and the journal's logs."""
@@ -70,45 +76,37 @@ class TripStore:
         self.silver.replace_partitions(conform_extras(trips, self.silver.schema))
         self.gold.replace_partitions(daily_metrics(self.silver.read()), each_is_small=True)
 
-    def apply(self, trips: DataFrame) -> Sequence[date]:
-        """Upsert clean ``trips`` and refresh Gold, without a gate. Returns the affected dates."""
+    def apply(self, trips: DataFrame, version: Sequence[str] = ()) -> Sequence[date]:
+        """Upsert clean ``trips`` as in ``stage`` and refresh Gold, without a gate. Returns the affected dates."""
         self.finish_stopped_run()
-        with self.staging() as folder:
-            change = self.stage(trips, folder)
+        with self.staging.new_folder() as folder:
+            change = self.stage(trips, folder, version)
             self.publish(change)
         return change.dates
 
-    @contextmanager
-    def staging(self) -> Iterator[Location]:
-        """Provide a new folder to stage a change in. It is removed afterwards, unless publishing broke off."""
-        folder = OwnFolder(self.spark, f"{self.root}/staging/{uuid4().hex}")
-        try:
-            yield folder
-        except Exception:
-            if not _is_ready(folder):
-                folder.remove()
-            raise
-        # The mark goes first: a folder that is half removed must never look ready.
-        if _is_ready(folder):
-            _mark_published(folder)
-        folder.remove()
-
-    def stage(self, trips: DataFrame, folder: Location) -> StagedChange:
+    def stage(self, trips: DataFrame, folder: Location, version: Sequence[str] = ()) -> StagedChange:
         """Write into ``folder`` what both layers will hold on the dates that upserting clean ``trips`` affects.
 
-        Old versions are found from Silver's id and date columns alone; only affected dates are read in full. If
-        there is no Gold, it is staged for every date.
+        A trip replaces the stored one whole, nulls included: always, or given ``version`` columns, if it is greater by
+        those. Old versions are found in one scan of a few columns; only affected dates are read in full. If there is no
+        Gold, it is staged for every date.
         """
-        incoming = write_and_reread(conform_extras(trips, self.silver.schema), f"{folder.path}/silver/incoming")
-        stored = self.silver.read()
-        changes = date_changes(stored, incoming).collect()
+        stored, trips = self.silver.read(), conform_extras(trips, self.silver.schema)
+        looked_up = stored
+        if version and self.silver.exists():
+            offered = write_and_reread(trips, f"{folder.path}/offered")
+            known = prior_versions(stored, offered, _TRIP_ID).select(*_TRIP_ID, "pickup_date", *version)
+            looked_up = write_and_reread(known, f"{folder.path}/known")
+            trips = newer_than_stored(offered, looked_up, _TRIP_ID, version)
+        incoming = write_and_reread(trips, f"{folder.path}/silver/incoming")
+        changes = date_changes(stored, prior_versions(looked_up, incoming, _TRIP_ID), incoming).collect()
         if not changes:
             return StagedChange(folder, incoming, no_rows(self.spark, GOLD))
 
         dates = sorted(change.pickup_date for change in changes)
         silver = incoming
         if shared_dates := [change.pickup_date for change in changes if change.trips_after > change.incoming_trips]:
-            kept = unseen_rows(self.silver.read_with_extras(shared_dates), incoming, ["trip_id"])
+            kept = unseen_rows(self.silver.read_with_extras(shared_dates), incoming, _TRIP_ID)
             silver = union_batches(incoming, write_and_reread(kept, f"{folder.path}/silver/kept"))
         gold = daily_metrics(silver if self.gold.exists() else with_dates_replaced(stored, silver, dates))
         return StagedChange(
@@ -132,43 +130,30 @@ class TripStore:
     def publish(self, change: StagedChange, summary: dict | None = None) -> None:
         """Replace the affected dates of both layers. ``summary`` is kept for whoever may have to finish this run."""
         if change.dates:
-            mark = {"emptied_dates": change.emptied_dates, "summary": summary}
-            (change.folder / _READY_MARK).create_text(json_text(mark))
+            mark_ready(change.folder, {"emptied_dates": change.emptied_dates, "summary": summary})
             self._publish_layers(change)
 
     def finish_stopped_run(self) -> dict | None:
-        """Publish and log the change of a run that broke off, if there is one, and return that run's summary.
+        """Publish and log the change of a run that broke off, if there is one, and return that run's summary."""
+        return self.staging.finish_stopped_run(self._publish_again)
 
-        Its staged rows are marked as published and left where they are, since they belong to that other run.
-        """
-        staging = Location(self.spark, f"{self.root}/staging")
-        folder = next(filter(_is_ready, (staging / name for name in staging.child_names())), None)
-        if folder is None:
-            return None
-        mark = json.loads((folder / _READY_MARK).read_text())
+    def _publish_again(self, folder: Location, note: dict) -> dict | None:
         reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         silver, gold = (reader.parquet(f"{folder.path}/{layer}") for layer in ("silver", "gold"))
-        emptied_dates = [date.fromisoformat(day) for day in mark["emptied_dates"]]
+        emptied_dates = [date.fromisoformat(day) for day in note["emptied_dates"]]
         self._publish_layers(StagedChange(folder, silver, gold, emptied_dates=emptied_dates))
-        if summary := mark["summary"]:
+        if summary := note["summary"]:
             summary["run_utc"] = utc_now().isoformat()
             self.journal.log_success(summary)
-        _mark_published(folder)
         return summary
 
     def _publish_layers(self, change: StagedChange) -> None:
         in_parallel(self.spark, partial(self._publish_silver, change), partial(self._publish_gold, change))
+        if (staged_files := ingested_files(self.spark, change.folder.path)).location.exists():
+            ingested_files(self.spark, self.root).append(staged_files.read())
 
     def _publish_silver(self, change: StagedChange) -> None:
         self.silver.replace_partitions(change.silver, change.emptied_dates, each_is_small=change.dates_are_small)
 
     def _publish_gold(self, change: StagedChange) -> None:
         self.gold.replace_partitions(change.gold, change.emptied_dates, each_is_small=True)
-
-
-def _is_ready(folder: Location) -> bool:
-    return (folder / _READY_MARK).exists()
-
-
-def _mark_published(folder: Location) -> None:
-    (folder / _READY_MARK).move_to(folder / _PUBLISHED_MARK)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.clock import utc_now
-from tripmart.errors import EmptyBatchError, NoValidTripsError
+from tripmart.errors import EmptyBatchError, NoValidTripsError, QualityGateError
 from tripmart.functions.labels import comma_joined
 from tripmart.operators.cleaning import FEED_ORDER, clean_trips
 from tripmart.operators.facts import layer_totals
@@ -27,11 +27,11 @@ def _new_store(spark: SparkSession) -> TripStore:
 
 
 def _ingest_every_batch(spark: SparkSession, data_dir: str) -> TripStore:
-    """Ingest the feed batch by batch. A refused batch is recorded as a failed attempt, and the next one goes on."""
+    """Ingest the feed batch by batch. One that is refused or fails the gate is recorded, and the next one goes on."""
     store = _new_store(spark)
     with landed_batches(read_table(spark, data_dir, "trip_feed")) as paths:
         for path in paths:
-            with suppress(NoValidTripsError):
+            with suppress(NoValidTripsError, QualityGateError):
                 ingest_batch(store, path, FEED_ORDER)
     return store
 
@@ -70,7 +70,7 @@ def feed_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layers' daily totals after the last batch was stopped between Silver and Gold and then run again."""
     store, last = _store_before_last_batch(spark, data_dir)
-    with landed_batches(last) as paths, suppress(NoValidTripsError):
+    with landed_batches(last) as paths, suppress(NoValidTripsError, QualityGateError):
         for path in paths:
             rehearse_outage(store, path, FEED_ORDER)
             ingest_batch(TripStore(spark, store.root), path, FEED_ORDER)
@@ -81,7 +81,7 @@ def feed_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingested_site_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health report on what the ingest itself leaves behind, after taking the whole feed as one batch."""
     store = _new_store(spark)
-    with suppress(EmptyBatchError, NoValidTripsError):
+    with suppress(EmptyBatchError, NoValidTripsError, QualityGateError):
         ingest_batch(store, table_path(data_dir, "trip_feed"), FEED_ORDER)
     return health_reports(tables_of_store(store), utc_now()).select(
         "status",

@@ -9,13 +9,17 @@ from tripmart.plans.mart_build import Mart, offer_staging_view
 from tripmart.schemas import SILVER
 from tripmart.scratch import materialize, work_folder
 from tripmart.sources.dataset import read_table
+from tripmart.sources.tables import PartitionedTable
 
 
 def _build_after_every_batch(spark: SparkSession, data_dir: str) -> tuple[Mart, DataFrame]:
     """Build the mart from Silver as it stood after each batch, and return it with the final Silver."""
     feed = read_table(spark, data_dir, "trip_feed")
-    versions = materialize(trip_versions(feed).select(*STAGING, "batch_no", "replaced_in_batch"), "trip-versions")
-    mart = Mart(spark, work_folder(spark, "mart"))
+    month = "trunc(pickup_date, 'month') AS pickup_month"
+    versions = trip_versions(feed).selectExpr(*STAGING, "batch_no", "replaced_in_batch", month)
+    stored = PartitionedTable(spark, work_folder(spark, "trip-versions"), dict(versions.dtypes), "pickup_month")
+    stored.replace_partitions(versions)
+    versions, mart = stored.read(), Mart(spark, work_folder(spark, "mart"))
     for (batch_no,) in sorted(feed.select("batch_no").distinct().collect()):
         mart.build(silver_as_of(versions, batch_no))
     return mart, versions.where("replaced_in_batch IS NULL")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import UTC
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from tripmart.plans.meter_load import MeterWarehouse, skip_if_refused
 from tripmart.scratch import work_folder
 from tripmart.sources.dataset import read_table, read_tables
 from tripmart.sources.landing import landed_files
+from tripmart.sources.tables import PartitionedTable
 
 
 def _new_warehouse(spark: SparkSession) -> MeterWarehouse:
@@ -61,11 +63,19 @@ def meter_bronze_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Silver: each trip once, as the latest load that had a valid row of it left it."""
-    warehouse = _new_warehouse(spark)
-    for request in _load_requests(spark, data_dir):
-        with skip_if_refused(request):
-            warehouse.merge_silver(open_load(spark, request))
-    return warehouse.silver.read().drop("vendorid")
+    return _run_loads(spark, data_dir).silver.read().drop("vendorid")
+
+
+def meter_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three layers per pickup month as SQL users see them: by the table names that each load keeps up to date."""
+    namespace = f"meter_{uuid4().hex}"
+    warehouse = MeterWarehouse(spark, work_folder(spark, "meter-warehouse"), namespace=namespace)
+    warehouse.load_backlog(_load_requests(spark, data_dir))
+
+    def by_name(layer: PartitionedTable) -> DataFrame:
+        return spark.table(f"{namespace}.{layer.location.name}") if layer.exists() else layer.read()
+
+    return meter_profiles.layers_by_month(*map(by_name, (warehouse.bronze, warehouse.silver, warehouse.gold)))
 
 
 def meter_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from tripmart.streaming.running import replay_in_pieces
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
-    """Deliver half of the table's pieces, let the job catch up and stop, and then deliver the other half."""
+    """Deliver the table in four pieces. Each is a micro-batch of its own, after which the job stops."""
     with temporary_folder(spark, "replay") as folder:
-        yield from replay_in_pieces(read_table(spark, data_dir, table), folder, pieces=4, at_a_time=2)
+        yield from replay_in_pieces(read_table(spark, data_dir, table), folder, pieces=4)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ METER_BRONZE = {
     "run_id": "string",
     **METER_INPUT,
     **METER_EXTRAS,
-    "pickup_month": "date",
+    "delivered_cells": "string",
+    "pickup_date": "date",
 }
 
 METER_SILVER = {

@@ -1,27 +1,28 @@
 """Read one delivered batch, a file or a folder of part files, keeping the order of its rows."""
 
-import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.errors import EmptyBatchError, MalformedCsvError, UnsupportedFormatError
+from tripmart.errors import UnsupportedFormatError
 from tripmart.functions.cells import utc_clock_of
-from tripmart.functions.csv_text import closes_every_quote, null_if_missing
-from tripmart.functions.identity import rows_digest
-from tripmart.schemas import ddl
+from tripmart.functions.identity import exact_row_hash
+from tripmart.operators.digests import tree_digest
+from tripmart.scratch import work_folder
+from tripmart.sources.csv_files import read_csv_files
 from tripmart.sources.filesystem import Location
+from tripmart.sources.literals import literal_rows
 
 SOURCE_ORDER = "_source_order"
 
-# SHA-256 is sequential, so a file's bytes are hashed only up to the size of one task's usual input.
-MAX_BYTES_HASHED_WHOLE = 128 * 1024 * 1024
+# Stored digests depend on this number.
+_ROWS_PER_DIGEST_BLOCK = 4096
 
 
 @dataclass(frozen=True)
 class Fingerprint:
-    """What identifies a batch. ``digest_of`` says what was hashed: its ``bytes``, ``records`` or ``files``."""
+    """What identifies a batch. ``digest_of`` says what was hashed: its ``records``, or the ``files`` of an inbox."""
 
     name: str
     sha256: str
@@ -30,44 +31,42 @@ class Fingerprint:
     row_count: int
 
 
-def read_batch(spark: SparkSession, path: str) -> DataFrame:
+def read_batch(spark: SparkSession, path: str, scratch: str | None = None) -> DataFrame:
     """Read a ``.csv`` or ``.parquet`` batch by its suffix, in any letter case.
 
-    The added column ``SOURCE_ORDER`` sorts rows as they were delivered: by file path, then by place in the file.
+    The added column ``SOURCE_ORDER`` sorts rows as they were delivered: by file path, then by place in the file. CSV is
+    parsed once, into the new folder ``scratch`` or else into shared scratch space.
     """
     name = Location(spark, path).require().name.lower()
     if name.endswith(".csv"):
-        return _read_csv(spark, path)
+        return read_csv_files(spark, path, SOURCE_ORDER, scratch or work_folder(spark, "parsed-csv"))
     if name.endswith(".parquet"):
-        return spark.read.parquet(path).withColumn(SOURCE_ORDER, F.struct("_metadata.file_path", "_metadata.row_index"))
+        place = F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row)")
+        return spark.read.parquet(path).withColumn(SOURCE_ORDER, place)
     raise UnsupportedFormatError(f"{path} is neither .csv nor .parquet")
 
 
-def fingerprint(raw: DataFrame, path: str, max_bytes_hashed_whole: int = MAX_BYTES_HASHED_WHOLE) -> Fingerprint:
-    """Identify the batch that ``raw`` was read from.
+def fingerprint(raw: DataFrame, path: str) -> Fingerprint:
+    """Identify the batch that ``raw`` was read from, by a SHA-256 tree over its records in their delivered order.
 
-    A single file of modest size gets the SHA-256 of its bytes. Anything larger, and any folder, gets a digest of its
-    records, which all tasks compute together and which doesn't depend on how the records are split or ordered.
+    The last version of a trip wins, so the same records in another order are another batch. Its name doesn't count.
     """
-    location = Location(raw.sparkSession, path)
-    byte_count = location.byte_count()
-    if location.is_file() and 0 < byte_count <= max_bytes_hashed_whole:
-        digest = file_manifest(raw.sparkSession, path).first().source_sha256
-        return Fingerprint(location.name, digest, "bytes", byte_count, raw.count())
-    cells = raw.drop(SOURCE_ORDER)
-    digest, row_count = cells.agg(rows_digest(cells.columns), F.count("*")).first()
-    return Fingerprint(location.name, digest, "records", byte_count, row_count)
+    location, place = Location(raw.sparkSession, path), F.col(SOURCE_ORDER)
+    blocks = (place["file"], F.floor(place["row"] / _ROWS_PER_DIGEST_BLOCK), place["row"])
+    leaf = exact_row_hash(raw.drop(SOURCE_ORDER).columns)
+    digest, row_count = tree_digest(raw, leaf, blocks, row_count=F.lit(1)).first()
+    return Fingerprint(location.name, digest, "records", location.byte_count(), row_count)
 
 
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     """List the name, SHA-256 and size of every file under a path or glob, hashing the files in parallel."""
     return _whole_files(spark, path).selectExpr(
-        "file_name", "sha2(content, 256) AS source_sha256", "length AS source_byte_count"
+        "file_name", "sha2(content, 256) AS source_sha256", "bigint(length(content)) AS source_byte_count"
     )
 
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of small files as inbox rows. A file arrived when it was last written; Spark skips empty ones."""
+    """Read a folder of small files as inbox rows. A file arrived when it was last written, and gets a new id then."""
     return _whole_files(spark, Location(spark, folder).require().path).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         "file_name",
@@ -77,51 +76,9 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).withColumn("file_name", F.substring_index("path", "/", -1))
-
-
-def _text_order() -> Column:
-    """Order the rows of a text scan, which has no row index. The id rises within a split and is the same on a retry."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-
-
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV cells as text. Of repeated header names the first counts; part files must share one header.
-
-    Cells are verbatim, except that a quoted CRLF in a file with CRLF line ends becomes LF.
-    """
-    lines = spark.read.text(path)
-    first_line = lines.where("value != ''").first()
-    if first_line is None:
-        raise EmptyBatchError(f"{path} is empty")
-    header = next(csv.reader([first_line.value]))
-    slots = [f"field_{slot}" for slot in range(len(header) + 1)]
-    # With pruning, Spark's parser can lose its place in a quoted field that it skips, and shift the cells after it.
-    reader = spark.read.schema(ddl(dict.fromkeys(slots, "string"))).option("columnPruning", False)
-    fields = reader.csv(path, header=True, escape='"', multiLine=_has_quoted_line_breaks(lines, path))
-    if not fields.where(F.col(slots[-1]).isNotNull()).isEmpty():
-        raise MalformedCsvError(f"{path} has a record with more fields than its header")
-    cells = (null_if_missing(F.col(slots[header.index(name)])).alias(name) for name in dict.fromkeys(header) if name)
-    return fields.select(*cells, _text_order().alias(SOURCE_ORDER))
-
-
-def _has_quoted_line_breaks(lines: DataFrame, path: str) -> bool:
-    """Tell whether a record spans lines; only then can't a file be split among tasks. Raises if a quote never closes.
-
-    A line can end inside or outside a quoted field, depending on where it starts. Most lines keep the state they
-    start in; the others either flip it or force it. A file ends in the last forced state, flipped by what follows.
-    """
-    line = F.col("value")
-    turns = lines.select(
-        F.col("_metadata.file_path"),
-        _text_order().alias("place"),
-        (~closes_every_quote(line)).alias("open_from_outside"),
-        (~line.contains('"') | ~closes_every_quote(F.concat(F.lit('"'), line))).alias("open_from_inside"),
-    ).where("open_from_outside OR NOT open_from_inside")
-    if turns.where("open_from_outside").isEmpty():
-        return False
-    forced = turns.where("open_from_outside = open_from_inside").groupBy("file_path").agg(F.max("place").alias("last"))
-    deciding = turns.join(forced, "file_path", "left").where("open_from_outside AND (last IS NULL OR place >= last)")
-    if not deciding.groupBy("file_path").agg(F.expr("bit_xor(1) AS ends_open")).where("ends_open = 1").isEmpty():
-        raise MalformedCsvError(f"{path} ends inside a quoted field")
-    return True
+    """Spark's scan skips files without bytes, so those are added from the folder's listing."""
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "content")
+    listed = ({"path": name, "written": written} for name, written in Location(spark, path).empty_files().items())
+    empty = literal_rows(spark, listed, {"path": "string", "written": "bigint"})
+    files = files.union(empty.selectExpr("path", "timestamp_millis(written)", "X''"))
+    return files.withColumn("file_name", F.substring_index("path", "/", -1))

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from tripmart.schemas import ddl, quoted
-from tripmart.sources.tables import PartitionedTable, StoredTable
+from tripmart.sources.filesystem import Location
+from tripmart.sources.tables import NULL_PARTITION, PartitionedTable, StoredTable
 
 
 def _text_literal(text: str) -> str:
@@ -15,8 +16,8 @@ def _text_literal(text: str) -> str:
 def register_tables(spark: SparkSession, namespace: str, tables: Iterable[StoredTable]) -> list[str]:
     """Register each table that has been written under its folder's name in ``namespace``, and return those names.
 
-    The tables are external, so dropping one leaves its files. The catalog doesn't notice new partitions by itself:
-    call this again after a load.
+    The tables are external, so dropping one leaves its files. Calling this again brings the entries up to date: new
+    partitions and extra columns are added, and partitions without rows are left out.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)}")
     written = [table for table in tables if table.location.exists()]
@@ -27,7 +28,34 @@ def register_tables(spark: SparkSession, namespace: str, tables: Iterable[Stored
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING {table.file_format} {layout} "
             f"LOCATION {_text_literal(table.location.absolute_path())}"
         )
+        _require_own_entry(name, table)
         if layout:
-            spark.catalog.recoverPartitions(name)
+            _follow_folder(name, table)
         spark.catalog.refreshTable(name)
     return [table.location.name for table in written]
+
+
+def _require_own_entry(name: str, table: StoredTable) -> None:
+    """Never alter a table of the same name that has other files, or whose files Spark would delete with a partition."""
+    details = {row.col_name: row.data_type for row in table.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    folder = table.location.absolute_path()
+    if details.get("Type") != "EXTERNAL" or Location(table.spark, details["Location"]).absolute_path() != folder:
+        raise FileExistsError(f"{name} already names a table other than {folder}")
+
+
+def _follow_folder(name: str, table: PartitionedTable) -> None:
+    spark, stored, partition = table.spark, table.read_with_extras(), table.partition_column
+    listed = set(spark.table(name).columns)
+    if extras := {column: kind for column, kind in stored.dtypes if column not in listed}:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(extras)})")
+    filled = {value or NULL_PARTITION for (value,) in stored.selectExpr(f"string({partition})").distinct().collect()}
+    known = {spec.partition("=")[2] for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if added := filled - known:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(_partition_specs(partition, added))}")
+    if emptied := known - filled:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(_partition_specs(partition, emptied))}")
+
+
+def _partition_specs(column: str, values: Iterable[str]) -> list[str]:
+    literals = ("null" if value == NULL_PARTITION else _text_literal(value) for value in sorted(values))
+    return [f"PARTITION ({column} = {literal})" for literal in literals]

@@ -51,6 +51,13 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def empty_files(self) -> dict[str, int]:
+        """Map the path of each visible file without bytes in this folder to when it was written, in milliseconds."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
+        empty = (entry for entry in entries if entry.getLen() == 0 and entry.isFile())
+        visible = (entry for entry in empty if not entry.getPath().getName().startswith(("_", ".")))
+        return {entry.getPath().toString(): entry.getModificationTime() for entry in visible}
+
     def has_child(self, pattern: str) -> bool:
         """Tell whether the name of any entry of this folder matches a glob."""
         return bool(self._file_system.globStatus((self / pattern)._hadoop_path))

@@ -1,6 +1,6 @@
 """Stored tables as plain folders: no catalog or table format is needed, and an absent table reads as empty."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,7 +16,7 @@ from tripmart.sources.literals import Record, json_text, no_rows
 
 Partitions = Collection[date | int | None]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_SETTINGS = "spark.sql.sources.parallelPartitionDiscovery"
 _FOLDERS_LISTED_DIRECTLY = 10_000
 
@@ -88,6 +88,19 @@ class PartitionedTable(StoredTable):
         partition = self.partition_column
         return rows.withColumn(partition, F.col(partition).cast(self.schema[partition]))
 
+    def fixed_shard_count(self, choose: Callable[[], int]) -> int:
+        """Return the number of hash shards that this table has. The first writer chooses it, for the table's life."""
+        stored = self.location / "_shard_count"
+        if not stored.exists():
+            stored.create_text(str(choose()))
+        return int(stored.read_text())
+
+    def partition_bytes(self, partitions: Partitions) -> dict[date | int | None, int]:
+        """Return the stored size of each of ``partitions`` that exists."""
+        location, stored = self.location, set(self.location.child_names())
+        names = {value: self._folder_name(value) for value in partitions}
+        return {value: (location / name).byte_count() for value, name in names.items() if name in stored}
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
         rows.write.partitionBy(self.partition_column).mode("append").parquet(self.path)
@@ -135,5 +148,8 @@ class PartitionedTable(StoredTable):
     def _folders_of(self, partitions: Partitions | None) -> list[str]:
         if partitions is None:
             return [self.path] if self.exists() else []
-        wanted = {f"{self.partition_column}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        wanted = set(map(self._folder_name, partitions))
         return [f"{self.path}/{name}" for name in self.location.child_names() if name in wanted]
+
+    def _folder_name(self, value: date | int | None) -> str:
+        return f"{self.partition_column}={NULL_PARTITION if value is None else value}"

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.run_records import valid_attempts
 from tripmart.operators.run_trends import attempt_standing, since_last_success
+from tripmart.sources.staging import StagedWriter
 from tripmart.sources.tables import PartitionedTable
 from tripmart.streaming.running import catch_up_in_batches
 
 _RECENT_ATTEMPTS = {"site_id": "bigint", "attempt_id": "bigint", "status": "string", "attempt_utc": "timestamp_ntz"}
-_SITE_SHARDS = 4
 
 
 class AttemptTracker:
@@ -17,11 +17,15 @@ class AttemptTracker:
 
     A late success can split a site's failures anywhere, so all failures since the last success must be remembered. As
     one value in Spark's state store, that list would be unbounded; here the state is a table with a row for each.
+    Sites are hashed into ``shards``, by default as many as the session's shuffle partitions, like a state store's. That
+    number is stored with the table, and a micro-batch reads and rewrites only the shards of its own sites.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shards: int | None = None):
         self.root = root
         self.recent = PartitionedTable(spark, f"{root}/recent", _RECENT_ATTEMPTS | {"site_shard": "int"}, "site_shard")
+        self._shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._writer = StagedWriter(self.recent)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in the newly arrived attempts."""
@@ -29,9 +33,13 @@ class AttemptTracker:
 
     def take_in(self, attempts: DataFrame) -> None:
         """Merge attempts into the state, ignoring unusable ones. Taking the same ones in again changes nothing."""
-        shard = F.pmod(F.hash("site_id"), F.lit(_SITE_SHARDS)).alias("site_shard")
-        known = self.recent.read().unionByName(valid_attempts(attempts).select(*_RECENT_ATTEMPTS, shard))
-        self.recent.replace_partitions(since_last_success(known).distinct())
+        self._writer.finish_stopped_run()
+        shard = F.pmod(F.hash("site_id"), F.lit(self.recent.fixed_shard_count(lambda: self._shards)))
+        arrived = valid_attempts(attempts).select(*_RECENT_ATTEMPTS, shard.alias("site_shard"))
+        (touched_shards,) = arrived.agg(F.collect_set("site_shard")).first()
+        if touched_shards:
+            known = self.recent.read(touched_shards).unionByName(arrived)
+            self._writer.replace_partitions(since_last_success(known).distinct())
 
     def standing(self) -> DataFrame:
         """Describe each site by the attempts taken in so far."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.labels import first_broken
 from tripmart.operators.cleaning import FEED_ORDER, clean_trips, typed_rows, validity_rules
-from tripmart.operators.merges import newer_than_stored, prior_versions
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import temporary_setting
 from tripmart.sources.tables import FlatTable
@@ -24,10 +23,7 @@ def apply_piece(store: TripStore, raw: DataFrame, version: Sequence[str] = FEED_
 
     The version picks the winner, not the arrival, so pieces may come in any order and a repeated one changes nothing.
     """
-    store.finish_stopped_run()
-    # Narrowing Silver to the piece's ids first lets Spark look up a small piece without shuffling all of Silver.
-    stored = prior_versions(store.silver.read(), raw.select("trip_id").distinct(), ["trip_id"])
-    store.apply(newer_than_stored(clean_trips(raw, version), stored, ["trip_id"], version))
+    store.apply(clean_trips(raw, version), version)
 
 
 def ingest_stream(store: TripStore, stream: DataFrame, version: Sequence[str] = FEED_ORDER) -> None:

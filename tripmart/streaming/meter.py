@@ -37,6 +37,7 @@ _HOURLY_TOTALS = {LOCATION: "bigint", "window_start": "timestamp_ntz", "trips":
 def land_in_bronze(warehouse: MeterWarehouse, stream: DataFrame) -> None:
     """Append the unseen records of a stream of meter rows, which name their ``source_file``, to Bronze.
 
+    Rows that differ at all are different records, also below the millisecond to which they are hashed.
     A record's ``load_no`` is the micro-batch that first brought it. One that is passed again finds nothing unseen.
     """
     run_id = str(uuid4())
@@ -47,7 +48,7 @@ def land_in_bronze(warehouse: MeterWarehouse, stream: DataFrame) -> None:
             "run_id": F.lit(run_id),
             "ingested_at_utc": utc_literal(utc_now()),
         }
-        warehouse.merge_bronze(Load.of(meter.as_records(rows.withColumns(lineage))))
+        warehouse.merge_bronze(Load.of(meter.as_records(rows.withColumns(lineage))), meter.EXACT_RECORD_KEY)
 
     catch_up_in_batches(meter.conform(stream), land, f"{warehouse.root}/stream_progress")
 

@@ -25,8 +25,8 @@ def catch_up_in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], No
     start_catching_up(stream.writeStream.foreachBatch(handle), checkpoint).awaitTermination()
 
 
-def replay_in_pieces(table: DataFrame, folder: str, pieces: int = 3, at_a_time: int = 1) -> Iterator[DataFrame]:
-    """Deliver all rows of ``table`` to a watched folder in ``pieces``, yielding the stream over it after each delivery.
+def replay_in_pieces(table: DataFrame, folder: str, pieces: int = 3) -> Iterator[DataFrame]:
+    """Deliver all rows of ``table`` to a watched folder in ``pieces``, yielding the stream over it after each one.
 
     Rows are dealt out by their hash, so the pieces arrive in no order of time or id. A job that catches up after each
     delivery is stopped and resumed from its checkpoint between any two of them.
@@ -34,8 +34,7 @@ def replay_in_pieces(table: DataFrame, folder: str, pieces: int = 3, at_a_time:
     spark = table.sparkSession
     waiting, watched = Location(spark, f"{folder}/waiting"), Location(spark, f"{folder}/watched")
     table.withColumn("piece", F.pmod(F.xxhash64("*"), F.lit(pieces))).write.partitionBy("piece").parquet(waiting.path)
-    names = [name for name in waiting.child_names() if name.startswith("piece=")]
-    for first in range(0, len(names), at_a_time):
-        for name in names[first : first + at_a_time]:
+    for name in waiting.child_names():
+        if name.startswith("piece="):
             (waiting / name).move_to(watched / name.replace("=", "-"))
-        yield watch_folder(spark, watched.path, dict(table.dtypes))
+            yield watch_folder(spark, watched.path, dict(table.dtypes))
