@@ -76,17 +76,17 @@ def _meter_loads() -> list[tuple]:
 def _stored_trip(site_id: int, trip_id: str | None, day: int, **cells) -> dict:
     pickup = datetime(2024, 3, 30, 23, 30) + timedelta(day)
     identity = {"site_id": site_id, "trip_id": trip_id, "pickup_datetime": pickup, "pickup_date": pickup.date()}
-    figures = {"trip_distance": 2.0, "trip_minutes": 15.0, "revenue": 12.0, "is_peak": 0}
+    figures = {"trip_distance": 5.5, "trip_minutes": 24.0, "revenue": 25.0, "is_peak": 0}
     return identity | {"pickup_zone": "Harbour", "dropoff_zone": "Old Town"} | figures | cells
 
 
 def _stored_metric(site_id: int, day: int, **cells) -> dict:
-    row = (site_id, date(2024, 3, 30) + timedelta(day), "Harbour", 1, 12.0, 2.0, 15.0, 0.0)
+    row = (site_id, date(2024, 3, 30) + timedelta(day), "Harbour", 1, 25.0, 5.5, 24.0, 0.0)
     return dict(zip(_SITE | GOLD, row)) | cells
 
 
 def _stored_layers() -> tuple[list[dict], list[dict]]:
-    healthy = [(site, day) for site in (*range(1, 13), 99) for day in (1, 2)]
+    healthy = [(site, day) for site in (*range(1, 13), 99) for day in range(-4, 3)]
     silver = [
         *(_stored_trip(site, f"T{day}", day) for site, day in healthy),
         *[_stored_trip(2, "T1", 1), _stored_trip(2, None, 4, pickup_zone=None, dropoff_zone=None)] * 2,
@@ -108,7 +108,7 @@ def _stored_layers() -> tuple[list[dict], list[dict]]:
 
 def _history() -> list[tuple]:
     latest = {
-        4: summary_text(silver_rows=2.0),
+        4: summary_text(silver_rows=7.0),
         5: summary_text("processing_duration_seconds", "quality_checks_total", bronze_batch_rows="4"),
         6: summary_text(run_utc="2024-04-02T17:29:58.2+05:30", processing_duration_seconds=0.0125),
     }
@@ -132,9 +132,9 @@ def _attempts() -> list[tuple]:
     earliest = ["failed", "failed", None]
     attempts = [
         *((1, f"2024-03-10T0{hour}:30:00.5-05:00", status, None) for hour, status in enumerate(earliest)),
-        *((site, "2024-04-02T11:45:00Z", "success", None) for site in range(1, 11)),
+        *((site, "2024-04-02T03:30:00Z", "success", None) for site in range(1, 11)),
         (7, "2024-01-01T00:00:00+01:00", "failed", "OSError"),
-        (8, "2024-04-02T12:44:59+01:00", "success", "ignored"),
+        (8, "2024-04-02T04:29:59+01:00", "success", "ignored"),
         (9, "2024-04-02T11:50:00", "failed", None),
         (10, "2024-04-02T11:50:00Z", "SUCCESS", None),
     ]
@@ -144,7 +144,7 @@ def _attempts() -> list[tuple]:
 def _check_results() -> list[tuple]:
     results = [
         (1, 1, "old", "maybe"),
-        *((site, 2, name, "TRUE") for site in range(1, 12) for name in ("first", "second")),
+        *((site, 2, name, "TRUE") for site in range(1, 12) for name in ("first", "second", "third")),
         *((2, 2, name, "False") for name in ("zeta", "alpha", "zeta")),
         (3, 3, "padded", "true "),
         (99, 1, "unknown site", None),
@@ -155,7 +155,7 @@ def _check_results() -> list[tuple]:
 def write_awkward_tables(folder: Path) -> None:
     """Write all ten tables into ``folder``."""
     silver, gold = _stored_layers()
-    limits = {1: (0.0, 0.25), 2: (None, 0.01), 12: (-1.0, None)}
+    limits = {1: (0.0, 8.5), 2: (None, 0.01), 12: (-1.0, None)}
     contents = ["", None, "a", "a", "\ufeffé\r\n", None]
     files = [(number, "same.csv", datetime(2024, 1, 9 - number // 2), text) for number, text in enumerate(contents)]
     tables = {

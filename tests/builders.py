@@ -48,18 +48,18 @@ def _nulls_first(row: tuple) -> list:
     return [(cell is not None, cell) for cell in row]
 
 
-def raw_trip(trip_id: str | None, day: str = "2024-01-02", **cells) -> dict:
-    """Return the text cells of a valid quarter-hour trip with a revenue of 12."""
+def raw_trip(trip_id: str | None, day: str = "2024-05-14", **cells) -> dict:
+    """Return the text cells of a valid evening trip of 24 minutes, with a revenue of 25."""
     return {
         "trip_id": trip_id,
-        "pickup_datetime": f"{day} 09:00:00",
-        "dropoff_datetime": f"{day} 09:15:00",
+        "pickup_datetime": f"{day} 17:42:00",
+        "dropoff_datetime": f"{day} 18:06:00",
         "pickup_zone": "Harbour",
         "dropoff_zone": "Old Town",
-        "passenger_count": "1",
-        "trip_distance": "2",
-        "fare_amount": "10",
-        "tip_amount": "2",
+        "passenger_count": "3",
+        "trip_distance": "5.5",
+        "fare_amount": "21.5",
+        "tip_amount": "3.5",
     } | cells
 
 
@@ -84,27 +84,30 @@ def meter_row(pickup: str | datetime = "2024-01-31 08:05:00", seconds: float = 6
         "tpep_dropoff_datetime": start + timedelta(seconds=seconds),
         "pulocationid": 7,
         "dolocationid": 9,
-        "passenger_count": 1,
-        "trip_distance": 2.0,
-        "fare_amount": 10.0,
-        "tip_amount": 2.0,
+        "passenger_count": 4,
+        "trip_distance": 3.25,
+        "fare_amount": 16.5,
+        "tip_amount": 1.5,
     } | cells
 
 
 def summary_text(*without: str, **fields) -> str:
-    """Return the JSON summary of a run that took three rows and left two trips in two Gold rows."""
+    """Return the JSON summary of a depot's night run, where resends made up most of the batch.
+
+    Of its 38 rows 6 were distinct trips, and it left 7 trips in as many Gold rows, after 3 checks.
+    """
     summary = {
-        "run_utc": "2024-04-02T11:45:00+00:00",
-        "source_file_name": "rides.csv",
-        "source_sha256": "aa",
-        "processing_duration_seconds": 1.2717,
-        "bronze_batch_rows": 3,
-        "silver_rows": 2,
-        "gold_rows": 2,
-        "quality_checks_passed": 2,
-        "quality_checks_total": 2,
-        "affected_dates": ["2024-01-01"],
-        "upsert": {"incoming_valid_unique_trips": 2, "incoming_filtered_or_duplicate_rows": 1},
+        "run_utc": "2024-04-02T03:30:00+00:00",
+        "source_file_name": "night_shift.csv",
+        "source_sha256": "5e1f",
+        "processing_duration_seconds": 48.0638,
+        "bronze_batch_rows": 38,
+        "silver_rows": 7,
+        "gold_rows": 7,
+        "quality_checks_passed": 3,
+        "quality_checks_total": 3,
+        "affected_dates": ["2024-03-31"],
+        "upsert": {"incoming_valid_unique_trips": 6, "incoming_filtered_or_duplicate_rows": 32},
     } | fields
     return json.dumps({name: value for name, value in summary.items() if name not in without})
 
@@ -112,7 +115,7 @@ def summary_text(*without: str, **fields) -> str:
 def write_csv(path: Path, records: list[dict]) -> str:
     """Write records as one CSV file with a header."""
     with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, list(records[0]))
+        writer = csv.DictWriter(file, list({name: None for record in records for name in record}))
         writer.writeheader()
         writer.writerows(records)
     return str(path)

@@ -21,11 +21,13 @@ from tripmart.operators.metrics import daily_metrics
 from tripmart.plans.batch_ingest import ingest_batch
 from tripmart.plans.recovery_drill import rehearse_outage
 from tripmart.plans.trip_store import TripStore
+from tripmart.queries.ingest import feed_run_summaries
 from tripmart.sources.batches import SOURCE_ORDER, read_batch
 
-FIRST = [raw_trip("A", fare_amount="99"), raw_trip("A"), raw_trip("B", "2024-01-03")]
-MOVE = [raw_trip("A", "2024-01-07", fare_amount="20", cab_class="van"), raw_trip("C", "2023-12-30")]
-GOLD_AFTER_MOVE = [(date(2023, 12, 30), 12.0), (date(2024, 1, 3), 12.0), (date(2024, 1, 7), 22.0)]
+# Trip A is sent with a mistyped tip and put right in the same batch. Later its date turns out to be two weeks earlier.
+FIRST = [raw_trip("A", tip_amount="350"), raw_trip("B", "2024-05-21"), raw_trip("A")]
+MOVE = [raw_trip("C", "2024-06-08", fare_amount="36.5"), raw_trip("A", "2024-04-29", tip_amount=None, cab_class="van")]
+GOLD_AFTER_MOVE = [(date(2024, 4, 29), 21.5), (date(2024, 5, 21), 25.0), (date(2024, 6, 8), 40.0)]
 
 
 @pytest.fixture
@@ -54,11 +56,11 @@ def test_load_rerun_and_correction(store, journal, tmp_path):
     archived = data_files(f"{store.root}/bronze")
     assert list(ingest_batch(store, first)["upsert"].values()) == [3, 2, 1, 0, 2]
     assert archived and data_files(f"{store.root}/bronze") == archived
-    assert _revenue_by_date(store) == [(date(2024, 1, 2), 12.0), (date(2024, 1, 3), 12.0)]
+    assert _revenue_by_date(store) == [(date(2024, 5, 14), 25.0), (date(2024, 5, 21), 25.0)]
 
-    untouched = {file for file in data_files(store.root) if "2024-01-03" in str(file)}
+    untouched = {file for file in data_files(store.root) if "2024-05-21" in str(file)}
     summary = ingest_batch(store, write_csv(tmp_path / "move.csv", MOVE))
-    assert summary["affected_dates"] == ["2023-12-30", "2024-01-02", "2024-01-07"]
+    assert summary["affected_dates"] == ["2024-04-29", "2024-05-14", "2024-06-08"]
     assert _revenue_by_date(store) == GOLD_AFTER_MOVE
     assert values(store.silver.read_with_extras(), "trip_id", "cab_class") == [("A", "van"), ("B", None), ("C", None)]
     assert len(untouched) == 2 and untouched <= data_files(store.root)
@@ -107,7 +109,7 @@ def test_refused_batches_leave_only_an_attempt(store, journal, tmp_path):
 
 def test_a_failed_check_is_saved_and_publishes_nothing(filled_store, journal, tmp_path):
     gold = filled_store.gold
-    gold.replace_partitions(gold.read([date(2024, 1, 3)]).withColumn("trip_count", F.col("trip_count") + 3))
+    gold.replace_partitions(gold.read([date(2024, 5, 21)]).withColumn("trip_count", F.col("trip_count") + 3))
     before = data_files(filled_store.root)
     with pytest.raises(QualityGateError) as refusal:
         ingest_batch(filled_store, write_csv(tmp_path / "move.csv", MOVE))
@@ -115,11 +117,12 @@ def test_a_failed_check_is_saved_and_publishes_nothing(filled_store, journal, tm
     records = data_files(journal.attempts.path) | data_files(journal.check_results.path)
     assert data_files(filled_store.root) == before | records
     assert values(journal.check_results.read().where("NOT passed"), "observed") == [3]
+    assert "gold_trip_counts_reconciled,false,3.0" in Path(journal.latest_checks.path).read_text().splitlines()
 
 
 def test_checking_only_the_changed_dates_still_counts_the_whole_layers(filled_store, tmp_path):
     gold = filled_store.gold
-    gold.replace_partitions(gold.read([date(2024, 1, 3)]).withColumn("trip_count", F.col("trip_count") + 3))
+    gold.replace_partitions(gold.read([date(2024, 5, 21)]).withColumn("trip_count", F.col("trip_count") + 3))
     summary = ingest_batch(filled_store, write_csv(tmp_path / "move.csv", MOVE), scope=CheckScope.CHANGED_DATES)
     assert (summary["silver_rows"], summary["gold_rows"], summary["quality_checks_passed"]) == (3, 3, 10)
     assert _revenue_by_date(filled_store) == GOLD_AFTER_MOVE
@@ -129,7 +132,7 @@ def test_a_stopped_run_is_finished_and_logged_once(filled_store, journal, tmp_pa
     move = write_csv(tmp_path / "move.csv", MOVE)
     rehearse_outage(filled_store, move)
     assert values(filled_store.silver.read(), "pickup_date") == [day for day, _ in GOLD_AFTER_MOVE]
-    assert values(filled_store.gold.read(), "pickup_date") == [date(2024, 1, 2), date(2024, 1, 3)]
+    assert values(filled_store.gold.read(), "pickup_date") == [date(2024, 5, 14), date(2024, 5, 21)]
     ingest_batch(filled_store, move)
     assert _revenue_by_date(filled_store) == GOLD_AFTER_MOVE
     assert values(journal.history.read(), "upsert.new_trip_ids", "date_partitions_refreshed") == [(1, 3)]
@@ -139,18 +142,18 @@ def test_a_stopped_run_is_finished_and_logged_once(filled_store, journal, tmp_pa
 
 def test_another_batch_finishes_a_stopped_run_first(filled_store, journal, tmp_path):
     rehearse_outage(filled_store, write_csv(tmp_path / "move.csv", MOVE))
-    ingest_batch(filled_store, write_csv(tmp_path / "next.csv", [raw_trip("D", "2024-02-01")]))
-    assert _revenue_by_date(filled_store) == [*GOLD_AFTER_MOVE, (date(2024, 2, 1), 12.0)]
+    ingest_batch(filled_store, write_csv(tmp_path / "next.csv", [raw_trip("D", "2024-07-01")]))
+    assert _revenue_by_date(filled_store) == [*GOLD_AFTER_MOVE, (date(2024, 7, 1), 25.0)]
     assert values(journal.history.read(), "source_file_name") == ["move.csv", "next.csv"]
 
 
 def test_recovery_restores_the_stored_trips_of_a_date_that_was_lost_midway(filled_store, tmp_path):
     path = write_csv(tmp_path / "more.csv", [raw_trip("C", cab_class="van")])
     rehearse_outage(filled_store, path)
-    filled_store.silver.replace_partitions(filled_store.silver.read([]), emptied=[date(2024, 1, 2)])
+    filled_store.silver.replace_partitions(filled_store.silver.read([]), emptied=[date(2024, 5, 14)])
     ingest_batch(filled_store, path)
     stored = filled_store.silver.read_with_extras()
-    assert values(stored, "trip_id", "row_no", "cab_class") == [("A", 2, None), ("B", 3, None), ("C", None, "van")]
+    assert values(stored, "trip_id", "row_no", "cab_class") == [("A", 3, None), ("B", 2, None), ("C", None, "van")]
 
 
 def test_tasks_that_fail_midway_and_are_retried_lose_and_double_nothing(spark, filled_store):
@@ -192,7 +195,7 @@ def test_an_extra_column_may_change_its_type_and_case_between_batches(store, tmp
     typed = arrow_table([raw_trip("A", Payment_Type=1)], RAW | {"Payment_Type": "int"})
     pq.write_table(typed, tmp_path / "typed.parquet")
     ingest_batch(store, str(tmp_path / "typed.parquet"))
-    ingest_batch(store, write_csv(tmp_path / "text.csv", [raw_trip("B", "2024-01-03", payment_type="cash")]))
+    ingest_batch(store, write_csv(tmp_path / "text.csv", [raw_trip("B", "2024-05-21", payment_type="cash")]))
     assert values(store.silver.read_with_extras(), "payment_type") == ["1", "cash"]
 
 
@@ -212,3 +215,21 @@ def test_any_sequence_of_batches_ends_as_a_full_rebuild(spark, tmp_path_factory,
     for batch in batches:
         store.apply(clean_trips(feed(spark, batch)))
     assert_same_rows(store.gold.read().collect(), daily_metrics(clean_trips(feed(spark, *batches))).collect())
+
+
+def test_the_same_records_in_another_order_are_another_batch(store, tmp_path):
+    cheap, dear = raw_trip("A", fare_amount="10"), raw_trip("A", fare_amount="99")
+    for name, records in {"one.csv": [cheap, dear], "other.csv": [dear, cheap], "resent.csv": [dear, cheap]}.items():
+        (tmp_path / name).mkdir()
+        write_csv(tmp_path / name / "part.csv", records)
+    rehearse_outage(store, str(tmp_path / "one.csv"))
+    for name in ("other.csv", "resent.csv"):
+        ingest_batch(store, str(tmp_path / name))
+        assert values(store.silver.read(), "fare_amount") == [10]
+        assert len(list(Path(store.root, "bronze").iterdir())) == 2
+
+
+def test_a_batch_that_fails_the_gate_does_not_stop_the_later_ones(spark, tmp_path):
+    overflowing = [raw_trip(trip_id, fare_amount="1.7e308") for trip_id in "AB"]
+    feed(spark, overflowing, [raw_trip("C")]).write.parquet(str(tmp_path / "trip_feed.parquet"))
+    assert values(feed_run_summaries(spark, str(tmp_path)), "batch_no", "status") == [(1, "failed"), (2, "success")]

@@ -14,7 +14,7 @@ from tripmart.scratch import cut_lineage
 
 @pytest.fixture(scope="module")
 def silver(spark):
-    return cut_lineage(clean_trips(feed(spark, [raw_trip("A"), raw_trip("B", fare_amount="16")])))
+    return cut_lineage(clean_trips(feed(spark, [raw_trip("A"), raw_trip("B", fare_amount="1.5")])))
 
 
 @pytest.fixture(scope="module")

@@ -10,17 +10,17 @@ from tests.comparison import assert_same_rows
 from tripmart.errors import MissingColumnsError
 from tripmart.operators import merges
 from tripmart.operators.cleaning import clean_trips, rejected_rows
-from tripmart.operators.metrics import daily_metrics, refresh_metrics
+from tripmart.operators.metrics import daily_metrics
 from tripmart.schemas import TRIP_INPUT
 
 ID = ["trip_id"]
 
 
 def test_the_last_valid_row_wins_whatever_its_times(spark):
-    rows = [raw_trip("A", "2024-01-09"), raw_trip("A", fare_amount="11"), raw_trip("A", trip_distance="-5")]
+    rows = [raw_trip("A", "2024-05-30"), raw_trip("A", fare_amount="11"), raw_trip("A", trip_distance="-5")]
     trips = clean_trips(feed(spark, rows))
     features = ("pickup_date", "revenue", "trip_minutes", "pickup_hour", "is_peak")
-    assert values(trips, *features) == [(date(2024, 1, 2), 13.0, 15.0, 9, 1)]
+    assert values(trips, *features) == [(date(2024, 5, 14), 14.5, 24.0, 17, 1)]
 
 
 def test_missing_columns_are_listed_in_order_and_case_matters(spark):
@@ -39,36 +39,38 @@ def test_typed_input_is_cleaned_like_text_and_extras_pass_through(spark):
 
 def test_quarantine_keeps_the_raw_cells(spark):
     rejected = rejected_rows(feed(spark, [raw_trip("A"), raw_trip("A", fare_amount="$9"), raw_trip("A")]))
-    assert values(rejected, "fare_amount", "reason", "kept_row_no") == [("$9", "bad_fare", 3), ("10", "superseded", 3)]
+    found = values(rejected, "fare_amount", "reason", "kept_row_no")
+    assert found == [("$9", "bad_fare", 3), ("21.5", "superseded", 3)]
 
 
 @pytest.fixture
 def stored(spark):
-    return clean_trips(feed(spark, [raw_trip("A"), raw_trip("B", "2024-01-03")]))
+    return clean_trips(feed(spark, [raw_trip("A"), raw_trip("B", "2024-05-21")]))
 
 
 @pytest.fixture
 def incoming(spark):
-    return clean_trips(feed(spark, [raw_trip("C", "2023-12-30"), raw_trip("A", "2024-01-07", tip_amount=None)]))
+    return clean_trips(feed(spark, [raw_trip("C", "2024-06-08"), raw_trip("A", "2024-04-29", tip_amount=None)]))
 
 
-def test_upsert_replaces_whole_rows(stored, incoming):
-    merged = merges.upsert(stored.drop("note"), incoming, ID)
-    assert values(merged, "trip_id", "tip_amount", "note") == [("A", None, None), ("B", 2.0, None), ("C", 2.0, None)]
+def test_a_merge_replaces_whole_rows(stored, incoming):
+    merged = merges.delete_and_insert(stored.drop("note"), incoming, ID)
+    assert values(merged, "trip_id", "tip_amount", "note") == [("A", None, None), ("B", 3.5, None), ("C", 3.5, None)]
 
 
 def test_key_sets(stored, incoming):
     assert values(merges.new_keys(incoming, stored, ID), *ID) == ["C"]
     assert values(merges.matched_keys(incoming, stored, ID), *ID) == ["A"]
     assert values(merges.unseen_rows(incoming, stored, ID), *ID) == ["C"]
-    assert values(merges.prior_versions(stored, incoming, ID), "pickup_date") == [date(2024, 1, 2)]
+    assert values(merges.prior_versions(stored, incoming, ID), "pickup_date") == [date(2024, 5, 14)]
     assert values(merges.newer_than_stored(stored, incoming, ID, ["row_no"]), *ID) == ["B"]
 
 
 def test_a_moved_trip_affects_both_dates_and_refreshing_them_equals_a_rebuild(stored, incoming):
-    changes = values(merges.date_changes(stored, incoming), "pickup_date", "replaced_trips", "trips_after")
-    assert changes == [(date(2023, 12, 30), 0, 1), (date(2024, 1, 2), 1, 0), (date(2024, 1, 7), 0, 1)]
-    gold, silver = daily_metrics(stored), merges.upsert(stored, incoming, ID)
-    refreshed = refresh_metrics(gold, silver, [change[0] for change in changes])
-    assert_same_rows(refreshed.collect(), daily_metrics(silver).collect())
-    assert_same_rows(refresh_metrics(gold, silver, []).collect(), gold.collect())
+    replaced = merges.prior_versions(stored, incoming, ID)
+    changes = values(merges.date_changes(stored, replaced, incoming), "pickup_date", "replaced_trips", "trips_after")
+    assert changes == [(date(2024, 4, 29), 0, 1), (date(2024, 5, 14), 1, 0), (date(2024, 6, 8), 0, 1)]
+    gold, silver = daily_metrics(stored), merges.delete_and_insert(stored, incoming, ID)
+    for dates, expected in (([change[0] for change in changes], daily_metrics(silver)), ([], gold)):
+        refreshed = merges.with_dates_replaced(gold, daily_metrics(merges.split_by_dates(silver, dates)[0]), dates)
+        assert_same_rows(refreshed.collect(), expected.collect())

@@ -31,7 +31,7 @@ def test_a_site_is_healthy_until_an_attempt_fails(run, tmp_path):
 
     assert run("build-mart") == run("export") == (0, {})
     (extract,) = data_files(tmp_path / "site" / "extracts" / "daily_zone_metrics")
-    assert extract.read_text().splitlines()[1] == "1,2024-01-02,Harbour,2,24.0,2.0,15.0,1.0"
+    assert extract.read_text().splitlines()[1] == "1,2024-05-14,Harbour,2,50.0,5.5,24.0,1.0"
 
     with pytest.raises(FileNotFoundError):
         run("ingest-batch", str(tmp_path / "absent.csv"))
@@ -39,16 +39,21 @@ def test_a_site_is_healthy_until_an_attempt_fails(run, tmp_path):
     assert (code, report["errors"], report["attempt"]["error_type"]) == (2, ["attempt_failed"], "FileNotFoundError")
 
 
-def test_an_inbox_folder_is_ingested(spark, run, tmp_path):
-    (tmp_path / "inbox").mkdir()
+def test_an_inbox_folder_is_ingested_and_its_files_apply_only_once(spark, run, tmp_path):
+    inbox, store = tmp_path / "inbox", TripStore(spark, str(tmp_path / "site"))
+    inbox.mkdir()
+    (inbox / "blank.csv").touch()
     for name, trip_id in (("north.csv", "A"), ("south.csv", "B"), ("notes.txt", "C")):
-        write_csv(tmp_path / "inbox" / name, [raw_trip(trip_id)])
-    store = TripStore(spark, str(tmp_path / "site"))
-    for new_trip_ids in (2, 0):
-        code, summary = run("ingest-inbox", str(tmp_path / "inbox"), "--check", "changed-dates")
-        assert (code, summary["bronze_batch_rows"], summary["upsert"]["new_trip_ids"]) == (0, 2, new_trip_ids)
-        assert values(store.silver.read(), "trip_id") == ["A", "B"]
-        assert values(refused_files(store).read(), "file_name") == ["notes.txt"]
+        write_csv(inbox / name, [raw_trip(trip_id)])
+    code, summary = run("ingest-inbox", str(inbox), "--check", "changed-dates")
+    assert (code, summary["bronze_batch_rows"], summary["upsert"]["new_trip_ids"]) == (0, 2, 2)
+
+    run("ingest-batch", write_csv(tmp_path / "correction.csv", [raw_trip("A", fare_amount="77")]))
+    assert run("ingest-inbox", str(inbox)) == (0, {})
+    write_csv(inbox / "west.csv", [raw_trip("D")])
+    assert run("ingest-inbox", str(inbox))[1]["bronze_batch_rows"] == 1
+    assert values(store.silver.read(), "trip_id", "fare_amount") == [("A", 77), ("B", 21.5), ("D", 21.5)]
+    assert values(refused_files(store).read(), "file_name") == ["blank.csv", "notes.txt"]
     assert run("health")[1]["status"] == "passed"
 
 
@@ -56,9 +61,10 @@ def test_a_meter_file_is_loaded_and_offered_to_sql(spark, run, tmp_path):
     pq.write_table(arrow_table([meter_row()], METER_FILE), tmp_path / "cabs.parquet")
     code, entry = run("load-meter-file", str(tmp_path / "cabs.parquet"))
     assert (code, entry["status"], entry["gold_rows"]) == (0, "SUCCEEDED", 1)
+    assert entry["quality_checks_passed"] == entry["quality_checks_total"] == 8
     registered = {"cabs": [], "cabs_meter": ["bronze", "silver", "gold", "check_history", "run_log"]}
     assert run("register", "cabs") == (0, registered)
-    assert values(spark.table("cabs_meter.gold"), "pickup_location_id", "total_revenue") == [(7, 12.0)]
+    assert values(spark.table("cabs_meter.gold"), "pickup_location_id", "total_revenue") == [(7, 18.0)]
 
 
 def test_the_help_describes_every_query(capsys):

@@ -6,6 +6,7 @@ import random
 from datetime import datetime
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import METER_FILE, frame, meter_row, values
@@ -59,9 +60,9 @@ def test_time_features_ignore_daylight_saving(spark):
 def test_identities_are_hashes_of_a_fixed_spelling(spark):
     row = frame(spark, [meter_row(vendorid=None, seconds=600.1234, tip_amount=math.nan, total_amount=1e7)], METER_FILE)
     record = (
-        '{"dolocationid":9,"fare_amount":10.0,"passenger_count":1,"pulocationid":7,"tip_amount":"NaN",'
+        '{"dolocationid":9,"fare_amount":16.5,"passenger_count":4,"pulocationid":7,"tip_amount":"NaN",'
         '"total_amount":1.0E7,"tpep_dropoff_datetime":"2024-01-31T08:15:00.123",'
-        '"tpep_pickup_datetime":"2024-01-31T08:05:00.000","trip_distance":2.0}'
+        '"tpep_pickup_datetime":"2024-01-31T08:05:00.000","trip_distance":3.25}'
     )
     key = "<null>|2024-01-31 08:05:00|2024-01-31 08:15:00.1234|7|9"
     found = row.select(identity.record_hash(row.columns), identity.key_hash(TRIP_KEY)).first()
@@ -90,3 +91,17 @@ def test_rounding_survives_absurd_and_missing_amounts(spark):
     amounts = frame(spark, [(1, 1e300), (1, 1.0), (2, None)], {"number": "int", "amount": "double"})
     rounded = amounts.groupBy("number").agg(rounded_sum("amount", places=2), rounded_mean("amount", places=2))
     assert sorted(map(tuple, rounded.collect())) == [(1, 1e300, 5e299), (2, 0.0, None)]
+
+
+@pytest.mark.parametrize(
+    ("amounts", "total", "mean"),
+    [
+        ([1e10, 10.125, 0.0], 10000000010.13, 3333333336.71),
+        ([1e10 + 0.0025, 0.0025, 3.0], 10000000003.01, 3333333334.34),
+        ([1e12 + 0.5, 1e12, 0.005], 2000000000000.51, 666666666666.84),
+        ([9e19, -9e19, -0.015], -0.02, -0.01),
+    ],
+)
+def test_large_amounts_are_rounded_once_with_the_rest(spark, amounts, total, mean):
+    rows = frame(spark, [(amount,) for amount in amounts], {"amount": "double"})
+    assert rows.agg(rounded_sum("amount", places=2), rounded_mean("amount", places=2)).first() == (total, mean)

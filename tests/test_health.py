@@ -23,12 +23,12 @@ SCHEMAS = {
 
 def _silver(**second) -> list[dict]:
     first = {"trip_id": "A", "pickup_datetime": datetime(2024, 3, 30, 23, 59), "pickup_zone": "X", "dropoff_zone": "Y"}
-    return [first, first | {"trip_id": "B"} | second]
+    return [first, first | {"trip_id": "B"} | second, *(first | {"trip_id": other} for other in "CDEFG")]
 
 
 def _gold(**second) -> list[dict]:
     first = {"pickup_date": date(2024, 3, 30), "pickup_zone": "X", "trip_count": 1}
-    return [first, first | {"pickup_zone": "Y"} | second]
+    return [first, first | {"pickup_zone": "Y"} | second, *(first | {"pickup_zone": other} for other in "PQRST")]
 
 
 def _history(*without: str, **fields) -> list[dict]:
@@ -37,7 +37,7 @@ def _history(*without: str, **fields) -> list[dict]:
 
 
 def _attempts(**latest) -> list[dict]:
-    older = {"attempt_id": 1, "run_utc": "2024-04-02T13:45:00+02:00", "status": "failed"}
+    older = {"attempt_id": 1, "run_utc": "2024-04-02T05:30:00+02:00", "status": "failed"}
     return [older, older | {"attempt_id": 2, "status": "success"} | latest]
 
 
@@ -51,19 +51,19 @@ HEALTHY = {
     "gold": _gold(),
     "history": _history(),
     "attempts": _attempts(),
-    "check_results": _checks("true", "TRUE"),
+    "check_results": _checks("true", "TRUE", "True"),
 }
 
 # What differs from the healthy site, and the status and codes that follow.
 CASES = {
     "healthy": ({}, PASSED, ""),
-    "just within its limits": ({"sites": [{"max_data_age_days": 3, "max_run_age_hours": 0.25}]}, PASSED, ""),
+    "just within its limits": ({"sites": [{"max_data_age_days": 3, "max_run_age_hours": 8.5}]}, PASSED, ""),
     "old data": ({"sites": [{"max_data_age_days": 2}]}, PASSED, "data_too_old"),
-    "old run": ({"sites": [{"max_run_age_hours": 0.249}]}, PASSED, "run_too_old"),
+    "old run": ({"sites": [{"max_run_age_hours": 8.499}]}, PASSED, "run_too_old"),
     "trip of tomorrow": ({"silver": _silver(pickup_datetime=datetime(2024, 4, 3))}, PASSED, "data_in_future"),
     "untimed run": ({"history": _history("processing_duration_seconds")}, PASSED, "no_duration"),
     "no attempt": ({"attempts": []}, UNKNOWN, "no_attempt"),
-    "attempt before the summary": ({"attempts": _attempts(run_utc="2024-04-02T11:44:59Z")}, UNKNOWN, "stale_attempt"),
+    "attempt before the summary": ({"attempts": _attempts(run_utc="2024-04-02T03:29:59Z")}, UNKNOWN, "stale_attempt"),
     "failed attempt": ({"attempts": _attempts(status="failed")}, FAILED, "attempt_failed"),
     "no Silver": ({"silver": []}, FAILED, "missing_layer"),
     "no Gold": ({"gold": [], "sites": [{"max_data_age_days": 0}]}, FAILED, "missing_layer"),
@@ -78,7 +78,11 @@ CASES = {
     "no summary": ({"history": []}, FAILED, "no_summary"),
     "no checks": ({"check_results": []}, FAILED, "no_checks"),
     "checks cut short": ({"check_results": _checks("true")}, FAILED, "check_totals_mismatch"),
-    "failed check": ({"check_results": _checks("true", "False")}, FAILED, "check_totals_mismatch failed_checks"),
+    "failed check": (
+        {"check_results": _checks("true", "False", "true")},
+        FAILED,
+        "check_totals_mismatch failed_checks",
+    ),
     "unreadable flag": ({"check_results": _checks("true", "yes")}, REFUSED, ""),
     "negative count in the summary": ({"history": _history(gold_rows=-1)}, REFUSED, ""),
     "attempt without an offset": ({"attempts": _attempts(run_utc="2024-04-02T11:50:00")}, REFUSED, ""),

@@ -173,7 +173,7 @@ def test_ingest_keeps_unknown_columns_and_logs_refusals(spark, tmp_path):
     rows = _awkward_rows()
     ingest_inbox(store, frame(spark, [rows[1], rows[5]], INBOX_FILES))
     assert store.silver.read_with_extras().first().other_cells == {"depot": "north"}
-    assert values(store.gold.read(), "trip_count", "total_revenue") == [(1, 22.0)]
+    assert values(store.gold.read(), "trip_count", "total_revenue") == [(1, 23.5)]
     assert values(refused_files(store).read(), "file_name", "verdict") == [("absent.txt", "not_found")]
 
 

@@ -25,7 +25,7 @@ def test_day_62_is_refreshed_and_day_63_is_missed(spark, tmp_path):
     mart.build(clean_trips(feed(spark, first)))
     mart.build(silver)
     days_back = f"datediff(DATE '{NEWEST}', pickup_date)"
-    assert values(mart.read(), days_back, "total_revenue") == [(0, 12), (0, 12), (62, 22), (63, 12), (200, 12)]
+    assert values(mart.read(), days_back, "total_revenue") == [(0, 25), (0, 25), (62, 23.5), (63, 25), (200, 25)]
     findings = values(stale_rows(mart.read(), silver), days_back, "finding")
     assert findings == [(0, "orphaned"), (63, "outdated"), (64, "missing")]
 

@@ -124,3 +124,27 @@ def test_files_are_judged_by_their_own_schema(spark, tmp_path):
         ("narrow", False, "tip_amount,vendorid", None, None, None),
         ("text", True, "", 1, 1, 3),
     ]
+
+
+def test_each_successful_load_of_a_backlog_is_exported(warehouse, tmp_path):
+    def requests():
+        yield LoadRequest.for_path(_file(tmp_path / "february.parquet", FEBRUARY))
+        warehouse.gold.append(warehouse.gold.read())
+        yield LoadRequest.for_path(_file(tmp_path / "january.parquet", [meter_row()]))
+
+    warehouse.load_backlog(requests())
+    assert [row["pickup_date"] for row in _extract(warehouse, "daily_location_metrics")] == ["2024-02-02"]
+
+
+def test_values_that_do_not_fit_their_type_are_kept_and_keep_records_apart(warehouse, tmp_path):
+    cells = [("CRD", 1.5), ("CSH", 1.0), ("2", 1.0), (None, 1.0)]
+    rows = [meter_row(payment_type=payment, passenger_count=passengers) for payment, passengers in cells]
+    retyped = METER_FILE | {"payment_type": "string", "passenger_count": "double"}
+    warehouse.load_file(_file(tmp_path / "retyped.parquet", rows, retyped))
+    warehouse.load_file(_file(tmp_path / "plain.parquet", [meter_row(payment_type=2, passenger_count=1)]))
+    assert values(warehouse.bronze.read(), "payment_type", "delivered_cells") == [
+        (None, None),
+        (None, '{"passenger_count":1.5,"payment_type":"CRD"}'),
+        (None, '{"payment_type":"CSH"}'),
+        (2, None),
+    ]

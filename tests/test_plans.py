@@ -4,14 +4,20 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests import builders
 from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.merges import split_by_dates
-from tripmart.operators.meter import as_records, silver_rows, upsert_trip_records
+from tripmart.operators.date_cells import DateCells
+from tripmart.operators.merges import prior_versions, split_by_dates
+from tripmart.operators.rows import possible_matches
+from tripmart.plans.mart_build import Mart
+from tripmart.plans.meter_intake import LoadRequest
+from tripmart.plans.meter_load import MeterWarehouse
 from tripmart.plans.trip_store import TripStore
 from tripmart.queries import demand, feed, health, inbox, ingest, meter, quality, reports
-from tripmart.sources.dataset import read_table
+from tripmart.streaming.feed import apply_piece
 
 
 @pytest.fixture
@@ -46,14 +52,65 @@ def test_meter_validity_reaches_the_scan(plan_of):
     assert "GreaterThan(trip_distance,0.0)" in scan and "tip_amount" not in scan
 
 
-def test_the_meter_upsert_shuffles_once_and_keys_trips_afterwards(plan_of):
-    def upsert(spark, data_dir):
-        rows = read_table(spark, data_dir, "meter_trips").selectExpr("*", "localtimestamp() AS ingested_at_utc")
-        return silver_rows(upsert_trip_records(as_records(rows), as_records(rows)))
+@pytest.fixture
+def written_plans(monkeypatch, settings) -> dict[str, str]:
+    """Record the plan of every Parquet write under the name of its folder."""
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *arguments, **options):
+        plans[path.rpartition("/")[2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_a_meter_load_hashes_once_and_shuffles_once_per_layer_on_its_own_dates(spark, written_plans, tmp_path):
+    warehouse = MeterWarehouse(spark, str(tmp_path / "warehouse"))
+    for name, days in (("month", (3, 4, 5)), ("stray", (4,))):
+        rows = [builders.meter_row(f"2024-02-0{day} 10:00") for day in days]
+        builders.frame(spark, rows, builders.METER_FILE).write.parquet(str(tmp_path / name))
+        warehouse.load(LoadRequest.for_path(str(tmp_path / name)))
+    steps = {name: written_plans[name] for name in ("records", "trip_records", "silver", "bronze")}
+    assert [name for name, plan in steps.items() if "StructsToJson" in plan] == ["records"]
+    assert [name for name, plan in steps.items() if "concat_ws" in plan] == ["silver"]
+    assert [plan.count("Exchange") for plan in steps.values()] == [0, 1, 0, 1]
+    assert re.findall(r"bronze/pickup_date=([\d-]+)", steps["bronze"]) == ["2024-02-04"]
 
-    after, before = plan_of(upsert).split("Exchange")
-    assert "concat_ws" in after and "concat_ws" not in before
-    assert re.match(r".*\n.*WindowGroupLimit.*Partial", before)
+
+def test_a_key_that_would_overfill_its_cell_is_thinned_before_the_shuffle(spark, plan_of):
+    cells = DateCells({date(2024, 2, 4): 9000}, cores=4, max_cell_rows=500)
+    for key, distinct_keys, shuffles in (("id", 9000, 1), ("if(id % 3 = 0, 0, id)", 6001, 2)):
+        rows = spark.range(9000).selectExpr("id", f"{key} AS key", "DATE '2024-02-04' AS pickup_date")
+        kept = cells.first_per_key(rows, ["key"], ["id"])
+        assert plan_of(lambda *_, rows=kept: rows).count("Exchange") == shuffles
+        sizes = kept.rdd.glom().map(len).collect()
+        assert sum(sizes) == distinct_keys and max(sizes) <= 500
+
+
+def test_a_small_batch_lets_few_stored_trips_through_to_a_shuffle(spark, many_tasks, plan_of):
+    stored, wanted = spark.range(200_000), spark.range(0, 200_000, 100).select(F.xxhash64("id"))
+    passed = possible_matches(stored, F.xxhash64("id"), wanted)
+    assert passed.where("id % 100 = 0").count() == 2000 and passed.count() < 2020
+    plan = plan_of(lambda *_: prior_versions(stored, spark.range(5), ["id"]))
+    assert re.search(r"Exchange hashpartitioning\(id(.*\n){1,2}.*BroadcastHashJoin.*LeftSemi", plan)
+
+
+def test_a_piece_of_a_stream_looks_up_stored_ids_once(spark, written_plans, tmp_path):
+    store = TripStore(spark, str(tmp_path))
+    for day in ("2024-05-14", "2024-05-15"):
+        apply_piece(store, builders.feed(spark, [builders.raw_trip(day, day)]))
+    assert [name for name, plan in written_plans.items() if f"{store.silver.path}]" in plan] == ["known"]
+
+
+def test_the_lookback_prunes_a_silver_that_is_partitioned_by_month(spark, written_plans, tmp_path):
+    trips = clean_trips(builders.feed(spark, [builders.raw_trip("A")]))
+    by_month = trips.withColumn("pickup_month", F.trunc("pickup_date", "month")).write.partitionBy("pickup_month")
+    by_month.parquet(str(tmp_path / "silver"))
+    for _ in range(2):
+        Mart(spark, str(tmp_path / "mart")).build(spark.read.parquet(str(tmp_path / "silver")))
+    assert re.search(r"silver\], PartitionFilters: \[[^]]*>= 2024-03-01", written_plans["rows"])
 
 
 def test_both_sides_of_a_split_by_dates_prune_partitions(spark, plan_of, tmp_path):

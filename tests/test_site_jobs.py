@@ -65,7 +65,7 @@ def test_publishing_again_doubles_nothing_and_a_held_back_site_keeps_its_layers(
     before = [layer.read().collect() for layer in (published.silver, published.gold)]
     verdicts = published.gate_and_publish(tables.sites, tables.silver, tables.gold.where("site_id != 1"))
     assert values(verdicts.where("site_id = 1"), "published") == [False]
-    assert sum(row.site_id == 1 for row in before[1]) == 2
+    assert sum(row.site_id == 1 for row in before[1]) == 7
     for layer, rows in zip((published.silver, published.gold), before):
         assert_same_rows(layer.read().collect(), rows)
 
@@ -82,8 +82,8 @@ def test_reports_are_written_for_failing_sites_too_and_use_every_code(tables, tm
     assert {code for report in reports for code in report["warnings"] or []} == set(WARNING_CODES.split())
     (healthy,) = (report for report in reports if report["site_id"] == 1)
     assert (healthy["status"], healthy["warnings"]) == ("passed", ["data_too_old"])
-    assert (healthy["batch"]["duration_seconds"], healthy["attempt"]["state"]) == (1.272, "fresh")
-    assert healthy["snapshot"]["silver_rows"] == healthy["checks"]["checks_total"] == 2
+    assert (healthy["batch"]["duration_seconds"], healthy["attempt"]["state"]) == (48.064, "fresh")
+    assert (healthy["snapshot"]["silver_rows"], healthy["checks"]["checks_total"]) == (7, 3)
     assert healthy["freshness"]["newest_pickup_date"] == "2024-04-01"
 
 

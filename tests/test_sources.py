@@ -6,6 +6,7 @@ import math
 import random
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from tests.comparison import assert_same_rows
 from tripmart.errors import EmptyBatchError, MalformedCsvError, UnsupportedFormatError
 from tripmart.operators.cleaning import FEED_ORDER, clean_trips
 from tripmart.schemas import SILVER
-from tripmart.scratch import work_folder
+from tripmart.scratch import LoopState, shared_folder, work_folder
 from tripmart.session import in_parallel, temporary_setting
 from tripmart.sources.batches import SOURCE_ORDER, file_manifest, fingerprint, read_batch
 from tripmart.sources.catalog import register_tables
@@ -78,6 +79,9 @@ def test_random_cells_are_read_back_whichever_columns_are_selected(spark, tmp_pa
         ("batch.txt", "a\n1", UnsupportedFormatError),
         ("batch.csv", "", EmptyBatchError),
         ("batch.csv", "a,b\n1,2,3", MalformedCsvError),
+        ("batch.csv", "a,b\n1,2,,lost", MalformedCsvError),
+        ("batch.csv", "a,b\n1,2,", MalformedCsvError),
+        ("batch.csv", 'a,"b\nc"\n1,2', MalformedCsvError),
         ("batch.csv", 'a,b\n1,"x\ny"\n2,"open\n3,4', MalformedCsvError),
     ],
 )
@@ -88,23 +92,48 @@ def test_unreadable_batches_raise(spark, tmp_path, name, text, error):
         read_batch(spark, str(tmp_path / name))
 
 
-def test_a_file_is_identified_by_its_bytes(spark, tmp_path):
-    file = tmp_path / "rides 1+2.csv"
-    path = write_csv(file, [{"cell": "é"}])
-    expected = (file.name, hashlib.sha256(file.read_bytes()).hexdigest(), file.stat().st_size)
-    found = fingerprint(read_batch(spark, path), path)
-    assert (found.name, found.sha256, found.byte_count, found.row_count) == (*expected, 1)
-    assert [tuple(row) for row in file_manifest(spark, str(tmp_path)).collect()] == [expected]
+def test_the_manifest_identifies_files_by_their_bytes(spark, tmp_path):
+    write_csv(tmp_path / "rides 1+2.csv", [{"cell": "é"}])
+    (tmp_path / "blank.csv").touch()
+    expected = [(f.name, hashlib.sha256(f.read_bytes()).hexdigest(), f.stat().st_size) for f in tmp_path.iterdir()]
+    assert_same_rows(file_manifest(spark, str(tmp_path)).collect(), expected)
 
 
-def test_a_large_batch_is_identified_by_its_records(spark, tmp_path):
+def test_a_batch_is_identified_by_its_records_in_their_order_however_it_is_split(spark, settings, tmp_path):
     def digest(name: str, *records: tuple) -> str:
-        path = write_csv(tmp_path / f"{name}.csv", [dict(zip("ab", record)) for record in records])
-        return fingerprint(read_batch(spark, path), path, max_bytes_hashed_whole=0).sha256
-
-    original = digest("original", ("1", ""), ("2", "3"))
-    assert original == digest("renamed", ("1", ""), ("2", "3"))
-    assert original != digest("shifted", ("", "1"), ("2", "3"))
+        file = tmp_path / f"{name}.csv"
+        path = write_csv(file, [dict(zip("ab", record)) for record in records])
+        found = fingerprint(read_batch(spark, path), path)
+        assert (found.name, found.byte_count, found.row_count) == (file.name, file.stat().st_size, len(records))
+        return found.sha256
+
+    first, second, *rest = [(str(number), "") for number in range(9000)]
+    original = digest("original", first, second, *rest)
+    settings({"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "1"})
+    assert original == digest("renamed 1+2", first, second, *rest)
+    assert original != digest("shifted", first[::-1], second, *rest)
+    assert original != digest("reordered", second, first, *rest)
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks_in_order(spark, settings, many_tasks, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    draw, alphabet = random.Random(3), ["a", '"', ",", "\n", "\r\n"]
+    records = [{name: "x" + "".join(draw.choices(alphabet, k=draw.randint(0, 9))) for name in "ab"} for _ in range(900)]
+    records[400]["b"] = "longer than several splits\n" * 90
+    path = write_csv(tmp_path / "batch.csv", records)
+    assert len(read_batch(spark, path).inputFiles()) > 4
+    assert _in_delivered_order(spark, path) == [tuple(record.values()) for record in records]
+
+
+def test_parts_are_aligned_by_their_own_headers_or_refused(spark, tmp_path):
+    folder = tmp_path / "batch.csv"
+    folder.mkdir()
+    for name, text in {"1.csv": "miles,fare\n2,10\n", "2.csv": "\nfare,miles\n30,4\n", "3.csv": "fare,miles\n"}.items():
+        (folder / name).write_text(text)
+    assert _in_delivered_order(spark, folder) == [("2", "10"), ("4", "30")]
+    (folder / "4.csv").write_text("miles,tip\n1,1\n")
+    with pytest.raises(MalformedCsvError, match="fare.*tip"):
+        read_batch(spark, str(folder))
 
 
 def test_the_feed_survives_a_round_trip_through_csv(spark, data_dir, tmp_path):
@@ -144,9 +173,18 @@ def test_registered_tables_follow_their_folders_and_can_be_dropped_safely(spark,
         assert register_tables(spark, "depot", [layer, log, unwritten]) == ["layer", "log"]
         joined = spark.sql("SELECT layer.pickup_date FROM depot.layer JOIN depot.log USING (number)")
         assert values(joined, "pickup_date") == DAYS[: number + 1]
+    layer.replace_partitions(frame(spark, [(None, 7)], NUMBERED).withColumn("extra", F.lit("x")), emptied=DAYS[:1])
+    register_tables(spark, "depot", [layer])
+    assert values(spark.table("depot.layer"), "pickup_date", "extra") == [(None, "x"), (DAYS[1], None)]
+    assert spark.sql("SHOW PARTITIONS depot.layer").count() == 2
     spark.sql("DROP TABLE depot.layer")
     assert layer.read().count() == 2
 
+    frame(spark, [(DAYS[2], 1)], NUMBERED).write.partitionBy("pickup_date").saveAsTable("depot.layer")
+    with pytest.raises(FileExistsError):
+        register_tables(spark, "depot", [layer])
+    assert spark.table("depot.layer").count() == 1
+
 
 def test_an_extract_is_sorted_lossless_and_replaces_the_last(spark, many_tasks, tmp_path):
     schema = {"number": "int", "text": "string", "amount": "double"}
@@ -198,6 +236,32 @@ def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     assert work_folder(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_on_a_cluster_partitions_are_listed_by_a_task_per_core(spark, tmp_path, monkeypatch):
+    table, context = PartitionedTable(spark, str(tmp_path), NUMBERED, "number"), spark.sparkContext
+    table.append(frame(spark, [(DAYS[0], number) for number in range(70)], NUMBERED))
+    monkeypatch.setattr("tripmart.sources.tables.runs_on_one_machine", lambda _: False)
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    rows = table.read()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    (stage,) = (stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds)
+    assert tracker.getStageInfo(stage).numTasks == min(context.defaultParallelism, 70) and rows.count() == 70
+
+
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state, rows = LoopState("counting"), spark.range(3)
+    for _ in range(3):
+        rows = state.replace(rows.selectExpr("id + 1 AS id"))
+    assert values(rows, "id") == [3, 4, 5] and len(list(Path(shared_folder(spark)).glob("*counting*"))) == 1
+
+
 def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

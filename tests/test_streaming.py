@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import METER_ROWS, data_files, feed, frame, meter_row, raw_trip, values
+from tripmart.plans.meter_load import MeterWarehouse
 from tripmart.plans.trip_store import TripStore
 from tripmart.schemas import RUN_ATTEMPTS
 from tripmart.sources.tables import PartitionedTable
 from tripmart.streaming.attempts import AttemptTracker
 from tripmart.streaming.feed import apply_piece, ingest_stream
-from tripmart.streaming.meter import HourlyDemand
+from tripmart.streaming.meter import HourlyDemand, land_in_bronze
 from tripmart.streaming.running import catch_up_in_batches, replay_in_pieces
 
 
@@ -71,3 +72,22 @@ def test_a_late_success_splits_the_failures(spark, tmp_path):
     assert standing_after((2, "failed"), (4, "failed"), (5, "failed"), (6, "running")) == [(5, None, 3)]
     assert standing_after((3, "success"), (4, "failed")) == [(5, 3, 2)]
     assert standing_after((1, "success"), (2, "failed")) == [(5, 3, 2)]
+
+
+def test_streamed_rows_that_differ_below_a_millisecond_are_different_records(spark, tmp_path):
+    rows = [meter_row(seconds=600 + step * 0.0001, source_file=name) for step in range(5) for name in "abc"]
+    warehouse = MeterWarehouse(spark, str(tmp_path / "warehouse"))
+    for stream in replay_in_pieces(frame(spark, rows, METER_ROWS), str(tmp_path / "replay")):
+        land_in_bronze(warehouse, stream)
+    assert warehouse.bronze.read().count() == 5
+
+
+def test_attempts_rewrite_only_their_own_shards_and_the_shard_count_is_stored(spark, tmp_path):
+    def failures(number: int, sites: range):
+        return frame(spark, [(number, site, "2024-01-01T00:00Z", "failed") for site in sites], RUN_ATTEMPTS)
+
+    AttemptTracker(spark, str(tmp_path), shards=5).take_in(failures(1, range(40)))
+    tracker, before = AttemptTracker(spark, str(tmp_path), shards=3), data_files(tmp_path)
+    tracker.take_in(failures(2, range(1)))
+    assert len(before) == 5 and len(before - data_files(tmp_path)) == 1
+    assert values(tracker.standing(), "failures_since_success") == [1] * 39 + [2]
