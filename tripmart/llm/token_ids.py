@@ -15,6 +15,7 @@ _SENTENCE_MARK = "[.!?…。！？][\"'”’»)\\]]*"
 _SENTENCE_END = re.compile(rf"{_SENTENCE_MARK}(?=[ \t-\r])|\n")
 
 _WORDS_PER_CALL = 256
+_WORDS_REMEMBERED = 1_000_000
 _WORD_SEPARATOR = "\n"
 _SPACING_PROBE = "One  two,\tthree's\n\n4 5 . Été"
 
@@ -39,6 +40,7 @@ class Encoder:
         self._drops_white_space = by_word == self._ids(_SPACING_PROBE)
         if self._drops_white_space:
             self._tokenizer.add_tokens([AddedToken(_WORD_SEPARATOR, normalized=False)])
+        self._recent = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, texts: ArrowColumn, end_id: int) -> TokenStream:
         """Encode texts without special tokens, and put ``end_id`` after each. A line break ends a sentence too."""
@@ -60,7 +62,7 @@ class Encoder:
         lines = pc.split_pattern(texts, "\n")
         words = pc.ascii_split_whitespace(lines.flatten())
         coded = words.flatten().dictionary_encode()
-        ids = self._encode_vocabulary(coded.dictionary).take(coded.indices)
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         word_bounds, line_bounds = ids.offsets.to_numpy().astype(np.int64), words.offsets.to_numpy()
         has_mark = pc.match_substring_regex(coded.dictionary, f"{_SENTENCE_MARK}$").to_numpy(zero_copy_only=False)
         follows_sentence = np.append(False, has_mark[coded.indices.to_numpy()])
@@ -68,9 +70,22 @@ class Encoder:
         text_bounds = word_bounds[line_bounds[lines.offsets.to_numpy()]]
         return ids.flatten().to_numpy(), text_bounds, word_bounds[follows_sentence]
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Return the ids of distinct words. Only those that aren't among the most recently used are encoded."""
+        places = pc.index_in(self._recent["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        encoded = [self._encode_vocabulary(words.take(new))] if len(new) else []
+        ids = pa.concat_arrays([*self._recent["ids"].filter(places.is_valid()).chunks, *encoded])
+        ids = ids.take(np.argsort(np.concatenate((known, new))))
+        used = pa.table([words, ids], schema=self._recent.schema)
+        self._recent = pa.concat_tables([used, self._recent.filter(places.is_null())])[:_WORDS_REMEMBERED]
+        return ids
+
     def _encode_vocabulary(self, words: pa.Array) -> pa.Array:
         """Encode many words in a call, kept apart by a token that no word can hold."""
-        calls = (words[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(words), _WORDS_PER_CALL))
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        calls = (words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False) for first in firsts)
         ids = np.concatenate([np.array(self._ids(_WORD_SEPARATOR.join([*some, ""])), "<u4") for some in calls])
         is_separator = ids == self._tokenizer.token_to_id(_WORD_SEPARATOR)
         return as_lists(ids[~is_separator], np.append(0, np.flatnonzero(is_separator) - np.arange(len(words))))
