@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows
 from tripmart.errors import EmptyBatchError, MalformedCsvError, UnsupportedFormatError
 from tripmart.operators.cleaning import FEED_ORDER, clean_trips
 from tripmart.schemas import SILVER
-from tripmart.scratch import LoopState, shared_folder, work_folder
+from tripmart.scratch import LoopState, materialize, scratch_scope, shared_folder, work_folder
 from tripmart.session import in_parallel, temporary_setting
 from tripmart.sources.batches import SOURCE_ORDER, file_manifest, fingerprint, read_batch
 from tripmart.sources.catalog import register_tables
@@ -262,6 +262,13 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert values(rows, "id") == [3, 4, 5] and len(list(Path(shared_folder(spark)).glob("*counting*"))) == 1
 
 
+def test_a_scope_frees_its_own_scratch_and_no_other(spark):
+    outside = materialize(spark.range(3), "scoped")
+    with scratch_scope(spark):
+        assert materialize(outside, "scoped").count() == 3
+    assert len(list(Path(shared_folder(spark)).rglob("*scoped*"))) == 1 and outside.count() == 3
+
+
 def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.session import runs_on_one_machine
 from tripmart.sources.filesystem import OwnFolder
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the scratch folder that all executors can reach, which ``spark.checkpoint.dir`` names.
@@ -29,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in shared scratch space."""
-    return f"{shared_folder(spark)}/tripmart-{purpose}-{uuid4().hex}"
+    return f"{_SCOPE.get() or shared_folder(spark)}/tripmart-{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -42,6 +45,17 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all work folders that are named within the block, once it ends. Name the result's folder before it."""
+    with temporary_folder(spark, "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def write_and_reread(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``frame`` as a new Parquet table and return a scan of that table."""
     frame.write.parquet(path, compression=compression)
