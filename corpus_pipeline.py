@@ -4,10 +4,13 @@ Every stage works on all that the one before it kept, and its result is stored i
 executor costs part of one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm import recipe
-from tripmart.scratch import LoopState
+from tripmart.scratch import scratch_scope, work_folder, write_and_reread
+from tripmart.session import build_session
 from tripmart.sources.dataset import read_table
 
 STAGES = [
@@ -21,7 +24,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder, and return the pieces of the packed sequences."""
-    docs, latest = read_table(spark, sf_dir, "documents"), LoopState("corpus")
-    for _, stage in STAGES:
-        docs = latest.replace(stage(spark, docs, sf_dir))
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = work_folder(spark, name)
+        with scratch_scope(spark):
+            docs = write_and_reread(stage(spark, docs, sf_dir), result, "zstd")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the packed sequences")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
