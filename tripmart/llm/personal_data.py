@@ -8,20 +8,22 @@ A term above the threshold is replaced by its most specific generalisation that
 
 import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.arrays import as_lists, bounds_of, run_starts
 from tripmart.llm.documents import ids_and_texts
 from tripmart.llm.identifiers import KINDS, Mention, find_identifiers
-from tripmart.llm.tasks import map_texts
+from tripmart.llm.tasks import map_tasks, map_texts, portions, spark_schema
 from tripmart.scratch import materialize, temporary_folder, write_and_reread
 
 SPAN_KINDS = (*KINDS, "protected", "generalised", "removed")
@@ -32,6 +34,10 @@ _TERM = re.compile(r"\w+")
 _SIEVE_BITS = 1 << 26
 _SPARK_HASH_SEED = 42
 
+# A task looks at the distinct words of this much text at a time, and adds up the counts of this many terms.
+_VOCABULARY_BYTES = 6 << 20
+_TERMS_HELD = 1_000_000
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SANITISED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": _SPANS})
 _SCREENED = _SANITISED.append(pa.field("suspects", pa.list_(pa.string())))
@@ -56,27 +62,25 @@ class PrivacyPolicy:
 
     def generalisations(self, term: str) -> list[str]:
         """List what a term may be replaced by, most specific first."""
+        if term not in self.broader_terms:
+            return [f"{term[: self.stem_letters]}*"]
         chain = [term]
         while chain[-1] in self.broader_terms and self.broader_terms[chain[-1]] not in chain:
             chain.append(self.broader_terms[chain[-1]])
-        return chain[1:] or [f"{term[: self.stem_letters]}*"]
+        return chain[1:]
 
 
 class _Text:
-    """A text's mentions of protected entities, and the terms around them."""
+    """A text's mentions of protected entities, and the terms in the ``rest`` of it."""
 
     def __init__(self, text: str, policy: PrivacyPolicy):
         self.text, self._policy = text, policy
         self.mentions = find_identifiers(text)
-        self._rest = _replaced(text, [(m.start, m.end, None) for m in self.mentions])
+        self.rest = _replaced(text, [(m.start, m.end, None) for m in self.mentions])
         if policy.protected_terms:
             named = [Mention("protected", *term) for term in self._terms() if term[2] in policy.protected_terms]
             self.mentions += named
-            self._rest = _replaced(self._rest, [(m.start, m.end, None) for m in named])
-
-    def vocabulary(self) -> set[str]:
-        """Return the distinct terms outside the mentions, with their generalisations."""
-        return self._with_generalisations({term.lower() for term in set(_TERM.findall(self._rest))})
+            self.rest = _replaced(self.rest, [(m.start, m.end, None) for m in named])
 
     def contexts(self) -> dict[str, set[str]]:
         """Return the vocabulary near the mentions of each entity."""
@@ -84,7 +88,7 @@ class _Text:
         for mention in self.mentions:
             position = bisect_left(terms, (mention.start,))
             near[mention.entity].update(term for _, _, term in terms[max(position - reach, 0) : position + reach])
-        return {entity: self._with_generalisations(found) for entity, found in near.items()}
+        return {entity: found.union(*map(self._policy.generalisations, found)) for entity, found in near.items()}
 
     def sanitised(self, revealing: Collection[str]) -> tuple[str, list[tuple[str, int, int]]]:
         """Return the text without its mentions and ``revealing`` terms, and the spans that were changed."""
@@ -97,12 +101,7 @@ class _Text:
         return _replaced(self.text, [change[1:] for change in changes]), [change[:3] for change in changes]
 
     def _terms(self) -> list[tuple[int, int, str]]:
-        return [(*match.span(), match[0].lower()) for match in _TERM.finditer(self._rest)]
-
-    def _with_generalisations(self, terms: set[str]) -> set[str]:
-        classified, letters = terms & self._policy.broader_terms.keys(), self._policy.stem_letters
-        stems = {term[:letters] for term in terms - classified}
-        return terms.union([f"{stem}*" for stem in stems], *map(self._policy.generalisations, classified))
+        return [(*match.span(), match[0].lower()) for match in _TERM.finditer(self.rest)]
 
 
 def _replaced(text: str, changes: list[tuple[int, int, str | None]]) -> str:
@@ -164,9 +163,8 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     def screen(table: pa.Table) -> dict:
         """Finish the texts that surely have no revealing term, and list the suspects of the others."""
         texts = [_Text(text, policy) for text in table["text"].to_pylist()]
-        vocabularies = [text.vocabulary() for text in texts]
-        passed = set(sieve.passing(set().union(*vocabularies)))
-        suspects = [sorted(vocabulary & passed) for vocabulary in vocabularies]
+        rows, terms = sieve.find(texts, policy)
+        suspects = as_lists(terms, np.searchsorted(rows, np.arange(len(texts) + 1))).to_pylist()
         results = [(text.text, None) if found else text.sanitised(()) for text, found in zip(texts, suspects)]
         return dict(zip(("text", "spans"), map(list, zip(*results))), doc_id=table["doc_id"], suspects=suspects)
 
@@ -175,8 +173,8 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
         results = [_Text(text, policy).sanitised(set(terms or ())) for text, terms in rows]
         return dict(zip(("text", "spans"), map(list, zip(*results))), doc_id=table["doc_id"])
 
-    screened = map_texts(ids_and_texts(docs), screen, _SCREENED).withColumn("row_id", F.monotonically_increasing_id())
-    screened = materialize(screened, "screened-texts", "zstd")
+    screened = map_texts(ids_and_texts(docs), screen, _SCREENED, _VOCABULARY_BYTES)
+    screened = materialize(screened.withColumn("row_id", F.monotonically_increasing_id()), "screened-texts", "zstd")
     unfinished = screened.where("size(suspects) > 0")
     confirmed = unfinished.selectExpr("row_id", "explode(suspects) AS term").join(revealing, "term")
     confirmed = confirmed.groupBy("row_id").agg(F.collect_list("term").alias("terms"))
@@ -194,22 +192,46 @@ class _Sieve:
         words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
         self._words: Broadcast = terms.sparkSession.sparkContext.broadcast(words)
 
-    def passing(self, terms: Iterable[str]) -> list[str]:
-        """Return the terms that may be in the table."""
-        terms = list(terms)
+    def find(self, texts: Sequence[_Text], policy: PrivacyPolicy) -> tuple[np.ndarray, pa.Array]:
+        """Return the distinct pairs of a text's number and a passing term or generalisation in it, text by text.
+
+        Each distinct word of all the texts is taken apart only once.
+        """
+        words = pc.ascii_split_whitespace(pa.array([text.rest for text in texts], pa.string()))
+        coded, terms, bounds = words.flatten().dictionary_encode(), [], [0]
+        for word in coded.dictionary.to_numpy(zero_copy_only=False):
+            for term in map(str.lower, _TERM.findall(word)):
+                terms += (term, *policy.generalisations(term))
+            bounds.append(len(terms))
+        distinct = pa.array(terms, pa.string()).dictionary_encode()
+        numbers = distinct.indices.to_numpy()
+        passes = self._passes(distinct.dictionary.to_numpy(zero_copy_only=False))[numbers]
+        by_word = as_lists(numbers[passes], bounds_of(passes)[bounds]).take(coded.indices)
+        rows = pc.list_parent_indices(words).to_numpy()[pc.list_parent_indices(by_word).to_numpy()]
+        pairs = np.sort(rows << 32 | by_word.flatten().to_numpy())
+        pairs = pairs[run_starts(pairs)]
+        return pairs >> 32, distinct.dictionary.take(pairs.astype(np.int32))
+
+    def _passes(self, terms: Iterable[str]) -> np.ndarray:
         hashes = np.array([xxhash.xxh64_intdigest(term.encode(), _SPARK_HASH_SEED) for term in terms], np.uint64)
         bits = (hashes % _SIEVE_BITS).astype(np.int64)
-        return [terms[position] for position in np.flatnonzero(self._words.value[bits // 64] >> bits % 64 & 1)]
+        return self._words.value[bits // 64] >> bits % 64 & 1 == 1
 
 
 def _document_frequencies(texts: DataFrame, wanted: _Sieve, policy: PrivacyPolicy) -> DataFrame:
     """Count, as ``with_term``, the rows of the whole corpus that have each wanted ``term``."""
 
-    def count_terms(table: pa.Table) -> dict:
-        counts = Counter()
-        for text in table["text"].to_pylist():
-            counts.update(_Text(text, policy).vocabulary())
-        terms = wanted.passing(counts)
-        return {"term": terms, "documents": [counts[term] for term in terms]}
-
-    return map_texts(texts, count_terms, _TERM_COUNTS).groupBy("term").agg(F.sum("documents").alias("with_term"))
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        counts = _TERM_COUNTS.empty_table()
+        for table in portions(batches, _VOCABULARY_BYTES):
+            _, terms = wanted.find([_Text(text, policy) for text in table["text"].to_pylist()], policy)
+            both = pa.concat_tables([counts, pa.table([terms, np.ones(len(terms), np.int64)], schema=_TERM_COUNTS)])
+            counts = both.group_by("term", use_threads=False).aggregate([("documents", "sum")])
+            counts = counts.rename_columns(_TERM_COUNTS.names)
+            if len(counts) > _TERMS_HELD:
+                yield counts
+                counts = _TERM_COUNTS.empty_table()
+        yield counts
+
+    counted = map_tasks(texts, count_terms, spark_schema(_TERM_COUNTS))
+    return counted.groupBy("term").agg(F.sum("documents").alias("with_term"))

@@ -70,11 +70,15 @@ def map_tasks(
     return rows.mapInArrow(lambda batches: (batch for table in task(batches) for batch in table.to_batches()), schema)
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.Table], dict], schema: pa.Schema) -> DataFrame:
+def map_texts(
+    docs: DataFrame, function: Callable[[pa.Table], dict], schema: pa.Schema, portion_bytes: int = PORTION_BYTES
+) -> DataFrame:
     """Apply ``function`` to portions of documents. It returns the columns of ``schema`` by name."""
-    return map_tasks(
-        docs, lambda batches: (pa.table(function(table), schema) for table in portions(batches)), spark_schema(schema)
-    )
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        return (pa.table(function(table), schema) for table in portions(batches, portion_bytes))
+
+    return map_tasks(docs, apply, spark_schema(schema))
 
 
 def with_text_columns(docs: DataFrame, function: Callable[[pa.Table], dict], added: pa.Schema) -> DataFrame:
