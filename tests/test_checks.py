@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import feed, raw_trip
-from tripmart.operators.checks import CROSS_LAYER_CHECKS, MART_TESTS, TABLE_CHECKS, run_checks
+from tripmart.operators.checks import CROSS_LAYER_CHECKS, MART_TESTS, TABLE_CHECKS, collect_checks, run_checks
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import layer_facts
 from tripmart.operators.metrics import daily_metrics
@@ -61,3 +61,12 @@ def test_the_suites_count_nulls_differently(silver, gold):
     }
     assert _failures(TABLE_CHECKS, *damaged) == {"trip_id_complete": 2, "trip_id_unique": 1, "locations_complete": 2}
     assert _failures(MART_TESTS, *damaged) == {"staging_trip_id_not_null": 2, "staging_pickup_zone_not_null": 2}
+
+
+def test_ids_whose_hashes_collide_are_not_repeats(silver, gold, monkeypatch):
+    def surplus_rows(trips: DataFrame) -> float:
+        results = collect_checks(trips, lambda ids: layer_facts(trips, gold, trip_ids=ids), CROSS_LAYER_CHECKS)
+        return next(result.observed for result in results if result.check_name == "trip_id_unique")
+
+    monkeypatch.setattr(F, "xxhash64", lambda name: F.length(name).cast("long"))
+    assert (surplus_rows(silver), surplus_rows(silver.union(silver.where("trip_id = 'A'")))) == (0, 1)

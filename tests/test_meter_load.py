@@ -148,3 +148,11 @@ def test_values_that_do_not_fit_their_type_are_kept_and_keep_records_apart(wareh
         (None, '{"payment_type":"CSH"}'),
         (2, None),
     ]
+
+
+def test_absent_gold_is_rebuilt_in_full(warehouse, tmp_path):
+    warehouse.load_file(_file(tmp_path / "february.parquet", FEBRUARY))
+    other = MeterWarehouse(warehouse.spark, str(tmp_path / "other"))
+    other.silver.append(warehouse.silver.read())
+    other.load_file(_file(tmp_path / "january.parquet", [meter_row()]))
+    assert values(other.gold.read(), "pickup_date") == [date(2024, 1, 31), date(2024, 2, 2)]

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import builders
+from tripmart.operators.bloom import possible_matches
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.date_cells import DateCells
 from tripmart.operators.merges import prior_versions, split_by_dates
-from tripmart.operators.rows import possible_matches
 from tripmart.plans.mart_build import Mart
 from tripmart.plans.meter_intake import LoadRequest
 from tripmart.plans.meter_load import MeterWarehouse

@@ -1,12 +1,15 @@
 """Data-quality checks. Each is declared over the facts that ``layer_facts`` measures, overall or per site."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tripmart.errors import QualityGateError
+from tripmart.operators.bloom import possible_matches
+from tripmart.operators.facts import duplicate_keys
 
 # Two revenue totals agree within this share of the larger one, or of 1 if both are smaller.
 REVENUE_TOLERANCE = 1e-8
@@ -100,6 +103,29 @@ def run_checks(
     return facts.selectExpr(*keep, f"inline(array({', '.join(check.result(observed_type) for check in checks)}))")
 
 
+def collect_checks(
+    silver: DataFrame,
+    facts_given_ids: Callable[[DataFrame], DataFrame],
+    checks: Sequence[Check],
+    keep: Sequence[str] = (),
+    observed_type: str = "double",
+) -> list[Row]:
+    """Run ``checks`` on one site's layers now. ``facts_given_ids`` measures them with a stand-in for Silver's ids.
+
+    Only an 8-byte hash of each id is shuffled. If any hash occurs twice, the ids behind those hashes decide.
+    """
+
+    def results(trip_ids: DataFrame) -> list[Row]:
+        return run_checks(facts_given_ids(trip_ids), checks, [*keep, "repeated_trip_ids"], observed_type).collect()
+
+    id_hash = F.xxhash64("trip_id")
+    hashes = silver.select(id_hash.alias("trip_id"))
+    by_hash = results(hashes)
+    if not by_hash[0].repeated_trip_ids:
+        return by_hash
+    return results(possible_matches(silver, id_hash, duplicate_keys(hashes, ["trip_id"]).select("trip_id")))
+
+
 def enforce(results: Iterable[Row]) -> None:
     """Raise ``QualityGateError`` if any of one run's check results is a failure."""
     failures = {result.check_name: result.observed for result in results if not result.passed}

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.merges import union_batches
-from tripmart.operators.rows import possible_matches
 from tripmart.schemas import GOLD_METRICS, ZONES
 
 Terms = Mapping[str, str]
@@ -100,15 +99,15 @@ def layer_facts(
     bronze: DataFrame | None = None,
     by: Sequence[str] = (),
     zones: Sequence[str] = ZONES,
+    trip_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Measure the ``layer_totals`` and also the repeated keys.
+    """Measure the ``layer_totals`` and also the repeated keys, which takes a shuffle of each layer's key columns.
 
-    Of each trip only a hash of its id is shuffled. The ids themselves are compared where a hash occurs twice.
+    Repeated trips are counted among ``trip_ids`` instead, if that cheaper stand-in for Silver's ids is given.
     """
-    parts, trip_key = _row_parts(silver, gold, bronze, by, zones), [*by, "trip_id"]
-    repeated_hashes = silver.groupBy(F.xxhash64(*trip_key)).count().where("count > 1").drop("count")
-    suspects = possible_matches(silver.select(*trip_key), F.xxhash64(*trip_key), repeated_hashes)
-    parts.append(_evaluate(duplicate_keys(suspects, trip_key), by, _REPEATED_TRIP_TERMS))
+    parts = _row_parts(silver, gold, bronze, by, zones)
+    repeated_trips = duplicate_keys(silver if trip_ids is None else trip_ids, [*by, "trip_id"])
+    parts.append(_evaluate(repeated_trips, by, _REPEATED_TRIP_TERMS))
     if gold is not None:
         parts.append(_evaluate(duplicate_keys(gold, [*by, "pickup_date", zones[0]]), by, _REPEATED_GOLD_TERMS))
     return _add_up(parts, by)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.rows import possible_matches
+from tripmart.operators.bloom import possible_matches
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tripmart.operators.skew import salted_join
 from tripmart.scratch import materialize
 
-# A sieve has at most this many 64-bit words, which bounds its broadcast. It is selective up to some ten million keys.
-_SIEVE_WORDS = 1 << 20
-_SIEVE_BIT_SHIFTS = (40, 46, 52)
-
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, computing each only once.
@@ -37,18 +33,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def possible_matches(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> DataFrame:
-    """Keep the rows whose 64-bit ``key_hash`` is in the single column of ``wanted``, and a few others.
-
-    The hashes are broadcast as a blocked Bloom filter, so ``rows`` is not shuffled, whatever the session's settings.
-    """
-    word = f"pmod(_hash, {_SIEVE_WORDS})"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in _SIEVE_BIT_SHIFTS)
-    sieve = wanted.toDF("_hash").groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND (~_bits & ({mask})) = 0")
-    return rows.withColumn("_hash", key_hash).join(F.broadcast(sieve), passes, "semi").drop("_hash")
-
-
 def without_lone_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave out rows that certainly have their key to themselves, ahead of costly work on the repeated keys.
 

@@ -2,10 +2,11 @@
 
 import time
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.clock import rising_id, utc_now
-from tripmart.operators.checks import BATCH_GATE_CHECKS, CheckScope, enforce, run_checks
+from tripmart.operators.checks import BATCH_GATE_CHECKS, CheckScope, collect_checks, enforce
 from tripmart.operators.facts import layer_facts, layer_totals
 from tripmart.plans.trip_store import StagedChange, TripStore
 from tripmart.sources.batches import Fingerprint
@@ -29,8 +30,11 @@ class IngestRun:
         whole_layers = self.store.layers_after(change)
         checks_all_dates = self.scope is CheckScope.ALL_DATES
         silver, gold = whole_layers if checks_all_dates else (change.silver, change.gold)
-        facts = layer_facts(silver, gold).withColumn("bronze_rows", F.lit(source.row_count))
-        results = run_checks(facts, BATCH_GATE_CHECKS, keep=["silver_rows", "gold_rows"]).collect()
+
+        def facts(trip_ids: DataFrame) -> DataFrame:
+            return layer_facts(silver, gold, trip_ids=trip_ids).withColumn("bronze_rows", F.lit(source.row_count))
+
+        results = collect_checks(silver, facts, BATCH_GATE_CHECKS, keep=["silver_rows", "gold_rows"])
         self.store.journal.save_checks(self.run_id, results)
         enforce(results)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.checks import MART_TESTS, CheckScope, enforce, run_checks
+from tripmart.operators.checks import MART_TESTS, CheckScope, collect_checks, enforce
 from tripmart.operators.facts import layer_facts
 from tripmart.operators.mart import LOOKBACK_DAYS, lookback_cutoff, staging_trips
 from tripmart.operators.merges import delete_and_insert
@@ -54,4 +54,4 @@ class Mart:
             facts = rounded_daily_metrics(staging)
         self._writer.replace_partitions(facts.withColumn("pickup_month", F.trunc("pickup_date", "month")))
         tested = staging if self.scope is CheckScope.ALL_DATES else recent
-        enforce(run_checks(layer_facts(tested, self.read()), MART_TESTS).collect())
+        enforce(collect_checks(tested, lambda ids: layer_facts(tested, self.read(), trip_ids=ids), MART_TESTS))

@@ -7,10 +7,10 @@ layer, so one that breaks off has either changed nothing or is completed by the
 
 import logging
 import time
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, replace
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripmart.clock import utc_wall_clock
 from tripmart.errors import QualityGateError, RefusedInputError
 from tripmart.operators import meter
-from tripmart.operators.checks import METER_LOAD_CHECKS, CheckScope, enforce, run_checks
+from tripmart.operators.checks import METER_LOAD_CHECKS, CheckScope, collect_checks, enforce
 from tripmart.operators.date_cells import DateCells
 from tripmart.operators.facts import layer_facts, layer_totals
 from tripmart.operators.metrics import METER_GOLD_KEY, rounded_daily_metrics
@@ -125,9 +125,9 @@ class MeterWarehouse:
         with self._staging.new_folder() as folder:
             load = replace(load, records=write_and_reread(load.records, f"{folder.path}/records"))
             trip_records = write_and_reread(self._upserted_trip_records(load), f"{folder.path}/trip_records")
-            had_gold = self.gold.exists()
-            mark_ready(folder, {"request": asdict(request), "had_gold": had_gold})
-            self._publish(load, trip_records, had_gold)
+            lacks_gold = self.silver.exists() and not self.gold.exists()
+            mark_ready(folder, {"request": asdict(request), "lacks_gold": lacks_gold})
+            self._publish(load, trip_records, lacks_gold)
             summary, results = self._check_and_log(request, load, started)
         enforce(results)
         return summary
@@ -139,7 +139,7 @@ class MeterWarehouse:
             started = time.monotonic()
             started_at = datetime.fromisoformat(note["request"]["started_at"])
             load = Load.of(self.spark.read.parquet(f"{folder.path}/records"))
-            self._publish(load, self.spark.read.parquet(f"{folder.path}/trip_records"), note["had_gold"])
+            self._publish(load, self.spark.read.parquet(f"{folder.path}/trip_records"), note["lacks_gold"])
             self._check_and_log(LoadRequest(**note["request"] | {"started_at": started_at}), load, started)
 
         self._staging.finish_stopped_run(publish_again)
@@ -160,7 +160,7 @@ class MeterWarehouse:
         def curate() -> None:
             trip_records = meter.trip_records_of_all_loads(meter_rows, loads)
             self.silver.overwrite_partitions(meter.silver_rows(by_date(trip_records)))
-            self.refresh_gold()
+            self.rebuild_gold()
 
         in_parallel(self.spark, curate, partial(self.bronze.append, meter.bronze_rows(by_date(records))))
         self._update_catalog()
@@ -171,9 +171,9 @@ class MeterWarehouse:
             stored, cells = meter.stored_records(self.bronze.read(load.record_dates)), self._cells(load, self.bronze)
             self.bronze.append(meter.bronze_rows(meter.unseen_records(stored, load.records, cells, key)))
 
-    def refresh_gold(self, dates: Collection[date] | None = None) -> None:
-        """Recompute Gold's ``dates`` from stored Silver, or every date."""
-        self.gold.replace_partitions(rounded_daily_metrics(self.silver.read(dates), METER_GOLD_KEY), each_is_small=True)
+    def rebuild_gold(self) -> None:
+        """Recompute every date of Gold from stored Silver."""
+        self._replace_gold_dates(self.silver.read())
 
     def export_extracts(self, run_id: str) -> None:
         """Replace the two sorted CSV extracts: all of Gold, and the check results of the load ``run_id``."""
@@ -195,13 +195,20 @@ class MeterWarehouse:
         stored = meter.stored_records(self.silver.read(load.trip_dates))
         return meter.upsert_trip_records(stored, load.records, self._cells(load, self.silver))
 
-    def _publish(self, load: Load, trip_records: DataFrame, had_gold: bool) -> None:
-        def curate() -> None:
-            if load.trip_dates:
-                self.silver.overwrite_partitions(meter.silver_rows(trip_records))
-            self.refresh_gold(load.trip_dates if had_gold else None)
+    def _publish(self, load: Load, trip_records: DataFrame, lacks_gold: bool) -> None:
+        """Write all three layers from the staged rows. If Gold was lost, it is then rebuilt for every date."""
+        trips = meter.silver_rows(trip_records)
+        in_parallel(
+            self.spark,
+            partial(self.merge_bronze, load),
+            partial(self.silver.overwrite_partitions, trips),
+            partial(self._replace_gold_dates, trips),
+        )
+        if lacks_gold:
+            self.rebuild_gold()
 
-        in_parallel(self.spark, curate, partial(self.merge_bronze, load))
+    def _replace_gold_dates(self, trips: DataFrame) -> None:
+        self.gold.replace_partitions(rounded_daily_metrics(trips, METER_GOLD_KEY), each_is_small=True)
 
     def _check_and_log(self, request: LoadRequest, load: Load, started: float) -> tuple[dict, list[Row]]:
         """Run and save the checks, and log the load if they pass. Returns its summary and the results."""
@@ -230,8 +237,11 @@ class MeterWarehouse:
         if self.scope is CheckScope.CHANGED_DATES:
             dates = load.trip_dates
             checked = self.silver.read(dates), self.gold.read(dates), self.bronze.read(load.record_dates)
-        facts = layer_facts(*checked, zones=LOCATIONS)
-        results = run_checks(facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint").collect()
+
+        def facts(trip_ids: DataFrame) -> DataFrame:
+            return layer_facts(*checked, zones=LOCATIONS, trip_ids=trip_ids)
+
+        results = collect_checks(checked[0], facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint")
         return results, results[0] if checked is whole else layer_totals(*whole, zones=LOCATIONS)[_LAYER_COUNTS].first()
 
     def _update_catalog(self) -> None:
