@@ -60,6 +60,7 @@ def test_a_word_that_only_keeps_bad_company_is_not_learned_as_toxic(spark):
     known = [(n, int(n < 40)) for n in range(300)] * 2 + [(None, 1), (9001, None), (9002, 0)]
     lexicon = learn_lexicon(with_clashing_columns(frame(spark, rows)), labels(spark, known))
     assert lexicon.score(*lexicon.match("a bystander")) < 0.5 < lexicon.score(*lexicon.match("such a GR0KLING"))
+    assert not [term for term in lexicon.weights if term.startswith("byst") and term.endswith("*")]
 
 
 def test_without_documents_or_labels_nothing_is_toxic(spark):

@@ -35,14 +35,15 @@ INNOCENT_PHRASES = (
 )
 
 _STEM_MARK = "*"
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = range(4, 9)
 _USUAL_WORDS = 100
 
 # A term is tried if this many toxic examples have it, and at least this share of the examples that have it are toxic.
 _MIN_TOXIC_EXAMPLES = 2
 _MIN_TOXIC_SHARE = 0.6
 
-_SPARSITY = 0.3
+_SPARSITY = 0.01
+_RIDGE = 0.003
 _FITTING_STEPS = 2000
 
 _SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "terms": pa.map_(pa.string(), pa.int64())})
@@ -130,7 +131,7 @@ def learn_lexicon(
     """Learn terms and weights from at most ``max_examples`` documents whose ``label`` in ``labels`` is 1 or 0.
 
     The ``max_terms`` words and stems that lean most to toxic examples are weighed by logistic regression. Its weights
-    are sparse and not negative, so a word that merely occurs beside insults gets none. Without toxic examples, the
+    are sparse and not negative, so a word that merely occurs beside insults gets little. Without toxic examples, the
     lexicon is empty and finds nothing toxic.
     """
     with temporary_folder(docs.sparkSession, "toxicity-examples") as folder:
@@ -159,7 +160,15 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     counts = map_texts(examples, count_terms, _TERM_COUNTS).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
     leaning = counts.where(f"toxic >= {_MIN_TOXIC_EXAMPLES} AND toxic >= {_MIN_TOXIC_SHARE} * examples")
-    return [row.term for row in leaning.orderBy(F.expr("toxic * toxic / examples").desc(), "term").take(max_terms)]
+    toxic = dict(leaning.orderBy(F.expr("toxic * toxic / examples").desc(), "term").drop("examples").take(max_terms))
+    return _without_needless_stems(toxic)
+
+
+def _without_needless_stems(toxic_examples: Mapping[str, int]) -> list[str]:
+    """Drop each stem that covers no more than a longer term does: ``worthless`` is no evidence against ``worth*``."""
+    stems = ((term, term[:letters] + _STEM_MARK) for term in toxic_examples for letters in _STEM_LETTERS)
+    needless = {stem for term, stem in stems if stem != term and toxic_examples.get(stem) == toxic_examples[term]}
+    return [term for term in toxic_examples if term not in needless]
 
 
 def _features(examples: DataFrame, candidates: Lexicon) -> pa.Table:
@@ -178,7 +187,7 @@ def _features(examples: DataFrame, candidates: Lexicon) -> pa.Table:
 
 
 def _fit(features: pa.Table, term_count: int) -> tuple[np.ndarray, float]:
-    """Minimise log loss plus an L1 penalty over non-negative weights, by accelerated projected gradient.
+    """Minimise log loss plus an elastic-net penalty over non-negative weights, by accelerated projected gradient.
 
     One made-up clean example without terms keeps the bias finite and below zero when there are no others.
     """
@@ -187,12 +196,12 @@ def _fit(features: pa.Table, term_count: int) -> tuple[np.ndarray, float]:
     terms, values = matched.flatten().to_numpy(), in_one_piece(features["values"]).flatten().to_numpy()
     labels = np.append(features["label"].to_numpy(), 0.0)
     row_sums = 1 + np.bincount(rows, values, len(labels))
-    curvature = np.append(np.bincount(terms, values * row_sums[rows], term_count), row_sums.sum()) / 4 + 1e-9
-    penalty, floor = np.append(np.full(term_count, _SPARSITY), 0), np.append(np.zeros(term_count), -np.inf)
+    curvature = np.append(np.bincount(terms, values * row_sums[rows], term_count), row_sums.sum()) / 4 + _RIDGE
+    floor = np.append(np.zeros(term_count), -np.inf)
     fitted = ahead = np.zeros(term_count + 1)
     for step in range(_FITTING_STEPS):
         errors = (1 + np.tanh((ahead[-1] + np.bincount(rows, values * ahead[terms], len(labels))) / 2)) / 2 - labels
-        gradient = np.append(np.bincount(terms, values * errors[rows], term_count), errors.sum())
-        before, fitted = fitted, np.maximum(ahead - (gradient + penalty) / curvature, floor)
+        by_term = np.bincount(terms, values * errors[rows], term_count) + _SPARSITY + _RIDGE * ahead[:-1]
+        before, fitted = fitted, np.maximum(ahead - np.append(by_term, errors.sum()) / curvature, floor)
         ahead = fitted + step / (step + 3) * (fitted - before)
     return fitted[:-1], float(fitted[-1])
