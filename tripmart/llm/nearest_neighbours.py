@@ -97,7 +97,7 @@ class VectorIndex:
 
     def _nearest(self, queries: DataFrame, k: int, block_queries: int, propose: Callable) -> DataFrame:
         ship_library(queries.sparkSession)
-        asked, blocks = _deal(usable_vectors(queries).distinct(), "block", block_queries)
+        asked, blocks = _deal(usable_vectors(queries), "block", block_queries)
         shards = materialize(self.nodes.groupBy("dimensions").agg((F.max("shard") + 1).alias("count")), "shard-counts")
         keys = ("dimensions", "shard", "block")
         meetings = _copy_to_all(self.nodes, blocks, "block").groupBy(*keys)
@@ -109,11 +109,11 @@ class VectorIndex:
 
 
 def _deal(vectors: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Give each vector a ``part`` by hash. Also return the ``count`` of parts for each number of ``dimensions``."""
+    """Give each distinct row a ``part`` by hash. Also return the ``count`` of parts by number of ``dimensions``."""
     counts = vectors.groupBy("dimensions").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("count"))
     counts = materialize(counts, "part-counts")
-    dealt = lookup_join(vectors, counts, ["dimensions"]).withColumn(part, F.pmod(F.hash("vec_id", "vector"), "count"))
-    return dealt.drop("count"), counts
+    counted = lookup_join(vectors, counts, ["dimensions"]).distinct()
+    return counted.withColumn(part, F.pmod(F.xxhash64("vec_id", "vector"), "count").cast("int")).drop("count"), counts
 
 
 def _copy_to_all(rows: DataFrame, counts: DataFrame, part: str) -> DataFrame:
