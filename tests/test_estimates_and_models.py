@@ -124,9 +124,9 @@ def test_tipping_beats_the_training_share(spark, data_dir, feed_trips):
 
 def test_later_trips_with_unseen_values_get_the_training_mean(spark):
     unseen = {"pickup_zone": "Nowhere", "payment_type": "gold"}
-    later = unseen | {"dropoff_datetime": "2024-03-20 11:00", "tip_amount": "0"}
-    trips = clean_trips(feed(spark, [raw_trip("A"), raw_trip("B", "2024-03-20", **later)]))
-    assert_same_rows(predict_durations(trips, TEST_FROM).collect(), [("B", 120.0, 15.0)])
+    later = unseen | {"dropoff_datetime": "2024-03-20 19:42", "tip_amount": "0"}
+    trips = clean_trips(feed(spark, [raw_trip("A", "2024-02-06"), raw_trip("B", "2024-03-20", **later)]))
+    assert_same_rows(predict_durations(trips, TEST_FROM).collect(), [("B", 120.0, 24.0)])
     assert_same_rows(predict_tipping(trips, TEST_FROM).collect(), [("B", False, 1.0)])
 
 

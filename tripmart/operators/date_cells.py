@@ -1,6 +1,5 @@
 """One shuffle that both brings equal keys together and lays rows out for a table partitioned by date."""
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 

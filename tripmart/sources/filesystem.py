@@ -37,10 +37,6 @@ class Location:
             raise FileNotFoundError(f"no input at {self.path}")
         return self
 
-    def is_file(self) -> bool:
-        """Tell a file from a folder."""
-        return self._file_system.getFileStatus(self._hadoop_path).isFile()
-
     def byte_count(self) -> int:
         """Return the size of a file, or of everything in a folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
