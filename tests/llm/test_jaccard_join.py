@@ -60,6 +60,18 @@ def test_against_brute_force(spark, many_tasks, length, threshold, block_sets):
     assert bag(join.pairs()) == bag(pairs)
 
 
+def test_a_crowd_of_variants_with_words_added_and_cut(spark):
+    draw, rows = random.Random(4), []
+    for number in range(500):
+        words = prose(6, 80).split()
+        for _ in range(draw.randint(1, 5)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randint(0, 2)] = draw.choices(["a", "b"], k=draw.randint(0, 2))
+        rows.append((number, " ".join(words)))
+    groups, _ = brute_force(rows, 4, Fraction("0.85"))
+    assert bag(JaccardJoin(frame(spark, rows), 4, 0.85, block_sets=16).groups()) == bag(groups)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(5, 104).split()
     at_threshold, below = " ".join(words[:84]), " ".join(words[21:])

@@ -3,8 +3,8 @@
 1. All shingles are counted over the corpus. One that a single document has is on no useful inverted list, and a
    document with too many of those can't reach the required overlap with any other.
 2. Documents with equal sets become one node, so a group of copies is searched once.
-3. Two similar sets share one of their rarest shingles (the prefix filter of Xiao et al., 2008). Each such shingle picks
-   a leader among its sets, and the sets that picked one leader form a cell. So every link lies within some cell.
+3. Two similar sets share one of their rarest shingles (the prefix and position filters of Xiao et al., 2008). Each such
+   shingle picks a leader among its sets, and the sets with one leader form a cell. So every link lies within a cell.
 4. Cells are cut into blocks of bounded size, in which each set searches an inverted index with ``divide_skip``.
 
 The groups need only enough links to connect them. So a large cell is first searched block by block, each with the
@@ -51,7 +51,7 @@ _PROFILES = pa.schema(
         "shingles": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "n_indexed": pa.int64(),
-        "largest_partner": pa.int64(),
+        "n_shared": pa.int64(),
         "typicality": pa.float64(),
     }
 )
@@ -89,7 +89,7 @@ class JaccardJoin:
     ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-        self._docs, self._threshold, self._block_sets = docs, Fraction(str(threshold)), block_sets
+        self._docs, self._threshold, self._block_sets = docs, Fraction(threshold).limit_denominator(), block_sets
         self._corpus = Shards.of_documents(set_aside_extras(docs, "doc_id", "text"), shard_bytes)
         frequencies = self._corpus.select("text").inquire(FREQUENCY, partial(_ask_frequencies, shingle_words))
         describe = partial(_profile, shingle_words, self._threshold)
@@ -141,9 +141,12 @@ class JaccardJoin:
     def _members(self) -> DataFrame:
         """The sets of each ``cell``, with their shingles. The cell is named after its leader."""
         nodes = self._twins.withColumnRenamed("twin", "node")
-        prefixes = nodes.select("node", "n_shingles", "prefix", "n_indexed", "largest_partner", "typicality")
+        prefixes = nodes.select("node", "n_shingles", "prefix", "n_indexed", "n_shared", "typicality")
         tokens = prefixes.join(self._sets, "node", "semi").selectExpr("*", "posexplode(prefix) AS (rank, token)")
-        tokens = tokens.withColumn("indexed", F.expr("rank < n_indexed")).drop("prefix")
+        # A pair need only meet through its rarest common shingle, so the rarer ones can't add to its overlap.
+        above, below = self._threshold.as_integer_ratio()
+        largest_partner = f"(n_shared - rank) * {above + below} DIV {above} - n_shingles AS largest_partner"
+        tokens = tokens.selectExpr("*", "rank < n_indexed AS indexed", largest_partner).drop("prefix")
         # The most typical set leads, since it is the likeliest to be linked to all the others.
         leaders = tokens.groupBy("token").agg(
             F.expr("max(if(indexed, struct(typicality, node), NULL)).node AS cell"),
@@ -153,9 +156,10 @@ class JaccardJoin:
         # As a stored table, this is joined in a way that lets Spark split the rows of a frequent token.
         leaders = materialize(leaders.where("holders > 1 AND cell IS NOT NULL").drop("holders"), "leaders")
         hopeful = tokens.join(leaders, "token").where("indexed OR largest_partner >= smallest")
-        members = hopeful.groupBy("cell", "node").agg(F.max("indexed").alias("indexed"))
-        sets = nodes.select("node", "n_shingles", "largest_partner", "shingles")
-        return materialize(members.join(sets, "node"), "cells")
+        members = hopeful.groupBy("cell", "node").agg(
+            F.max("indexed").alias("indexed"), F.max("largest_partner").alias("largest_partner")
+        )
+        return materialize(members.join(nodes.select("node", "n_shingles", "shingles"), "node"), "cells")
 
     @cached_property
     def _keepers(self) -> DataFrame:
@@ -181,7 +185,7 @@ class JaccardJoin:
         unconnected = members.where("label != leader_label")
         if unconnected.isEmpty():
             return components
-        merged = self._connect(self._meetings(unconnected, members))
+        merged = self._connect(self._meetings(unconnected, _of_matching_size(members, unconnected)))
         followed = _labelled(components.toDF("member", "node"), merged).select("member", "label")
         return merged.join(components, "node", "anti").union(followed)
 
@@ -218,6 +222,15 @@ def _every_block(count: str) -> Column:
     return F.expr(f"sequence(0L, {count} - 1)")
 
 
+def _of_matching_size(members: DataFrame, partners: DataFrame) -> DataFrame:
+    """Keep the members whose size allows them to find, or be found by, one of the ``partners`` in their cell."""
+    limits = partners.groupBy("cell").agg(
+        F.expr("min(if(indexed, n_shingles, NULL)) AS smallest"), F.max("largest_partner").alias("largest")
+    )
+    compared = members.join(materialize(limits, "size-limits"), "cell")
+    return compared.where("largest_partner >= smallest OR indexed AND n_shingles <= largest").select(members.columns)
+
+
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``label``: the component of the row's ``node``, or the node itself if it has no links."""
     return rows.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
@@ -271,7 +284,7 @@ def _search_terms(shingles: np.ndarray, frequencies: np.ndarray, threshold: Frac
         "shingles": shingles[frequencies > 1].tobytes(),
         "prefix": shingles[rarest[unshared:]].view(np.int64),
         "n_indexed": size - _required_overlap(threshold, size, size) + 1 - unshared,
-        "largest_partner": math.floor((size - unshared) * (1 + threshold) / threshold) - size,
+        "n_shared": size - unshared,
         "typicality": frequencies[rarest].mean(),
     }
 
