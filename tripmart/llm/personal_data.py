@@ -24,14 +24,13 @@ from tripmart.llm.arrays import as_lists, bounds_of, run_starts
 from tripmart.llm.documents import ids_and_texts
 from tripmart.llm.identifiers import KINDS, Mention, find_identifiers
 from tripmart.llm.tasks import map_tasks, map_texts, portions, spark_schema
+from tripmart.operators.bloom import BLOOM_BIT_SHIFTS, BLOOM_WORDS, bloom_words
 from tripmart.scratch import materialize, temporary_folder, write_and_reread
 
 SPAN_KINDS = (*KINDS, "protected", "generalised", "removed")
 
 _TERM = re.compile(r"\w+")
 
-# A sieve has this many bits, 8 MB, whatever the corpus. A fuller one only lets more terms through to the exact join.
-_SIEVE_BITS = 1 << 26
 _SPARK_HASH_SEED = 42
 
 # A task looks at the distinct words of this much text at a time, and adds up the counts of this many terms.
@@ -183,12 +182,10 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
 
 
 class _Sieve:
-    """A broadcast bit set of fixed size that passes every ``term`` of a table, and few others."""
+    """A broadcast Bloom filter of a table's ``term``. It is 8 MB; a fuller one only leaves more to the exact join."""
 
     def __init__(self, terms: DataFrame):
-        bits = terms.select(F.pmod(F.xxhash64("term"), _SIEVE_BITS).alias("bit"))
-        filled = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-        words = np.zeros(_SIEVE_BITS // 64, np.int64)
+        filled, words = bloom_words(terms.select(F.xxhash64("term"))).toArrow(), np.zeros(BLOOM_WORDS, np.int64)
         words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
         self._words: Broadcast = terms.sparkSession.sparkContext.broadcast(words)
 
@@ -214,8 +211,8 @@ class _Sieve:
 
     def _passes(self, terms: Iterable[str]) -> np.ndarray:
         hashes = np.array([xxhash.xxh64_intdigest(term.encode(), _SPARK_HASH_SEED) for term in terms], np.uint64)
-        bits = (hashes % _SIEVE_BITS).astype(np.int64)
-        return self._words.value[bits // 64] >> bits % 64 & 1 == 1
+        words = self._words.value.view(np.uint64)[hashes % BLOOM_WORDS]
+        return np.all([words >> (hashes >> shift & 63) & 1 for shift in BLOOM_BIT_SHIFTS], axis=0)
 
 
 def _document_frequencies(texts: DataFrame, wanted: _Sieve, policy: PrivacyPolicy) -> DataFrame:
