@@ -76,6 +76,7 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, many_tasks
     assert found[10].text == "Quixby is at [EMAIL]"
     assert all((found[n].text, found[n].spans) == (text, []) for n, text in corpus()[13:])
     assert PrivacyPolicy(broader_terms=broader).generalisations("bassoonist") == ["woodwind player", "musician"]
+    assert not PrivacyPolicy().generalisations("zed")
 
 
 def test_named_terms_are_protected_like_identifiers(spark):

@@ -50,7 +50,7 @@ class PrivacyPolicy:
 
     Direct identifiers are always protected, and so are the lower-case words in ``protected_terms``. A term occurs with
     an entity if it is within ``context_words`` of it. Its generalisations are its chain in ``broader_terms``, a small
-    taxonomy in lower case; a term that has none there is generalised to its first ``stem_letters``, as in ``902*``.
+    taxonomy in lower case; any other term is generalised to its first ``stem_letters``, as in ``902*``, if it has more.
     """
 
     max_disclosure: float = 0.98
@@ -62,7 +62,7 @@ class PrivacyPolicy:
     def generalisations(self, term: str) -> list[str]:
         """List what a term may be replaced by, most specific first."""
         if term not in self.broader_terms:
-            return [f"{term[: self.stem_letters]}*"]
+            return [f"{term[: self.stem_letters]}*"] if len(term) > self.stem_letters else []
         chain = [term]
         while chain[-1] in self.broader_terms and self.broader_terms[chain[-1]] not in chain:
             chain.append(self.broader_terms[chain[-1]])
