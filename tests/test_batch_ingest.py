@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.builders import RAW, arrow_table, data_files, feed, raw_trip, values, write_csv
 from tests.comparison import assert_same_rows
 from tripmart.errors import EmptyBatchError, MissingColumnsError, NoValidTripsError, QualityGateError
-from tripmart.operators.checks import CheckScope
+from tripmart.operators.checks import BATCH_GATE_CHECKS, CheckScope
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.metrics import daily_metrics
 from tripmart.plans.batch_ingest import ingest_batch
@@ -117,7 +117,27 @@ def test_a_failed_check_is_saved_and_publishes_nothing(filled_store, journal, tm
     records = data_files(journal.attempts.path) | data_files(journal.check_results.path)
     assert data_files(filled_store.root) == before | records
     assert values(journal.check_results.read().where("NOT passed"), "observed") == [3]
-    assert "gold_trip_counts_reconciled,false,3.0" in Path(journal.latest_checks.path).read_text().splitlines()
+    assert not journal.latest_checks.exists() and journal.read_latest_checks().isEmpty()
+
+
+def test_the_latest_checks_are_those_of_the_last_published_run(store, journal, tmp_path):
+    first, latest = write_csv(tmp_path / "first.csv", FIRST), Path(journal.latest_checks.path)
+    ingest_batch(store, first)
+    after_first = latest.read_text()
+    zeros = [f"{check.name},true,0.0" for check in BATCH_GATE_CHECKS[2:]]
+    counts = ["bronze_nonempty,true,3.0", "silver_nonempty,true,2.0"]
+    assert after_first.splitlines() == ["check_name,passed,observed", *counts, *zeros]
+
+    rehearse_outage(store, write_csv(tmp_path / "move.csv", MOVE))
+    assert latest.read_text() == after_first
+    store.finish_stopped_run()
+    after_move = latest.read_text()
+    assert values(journal.read_latest_checks().where("observed > 0"), "position", "observed") == [(1, 2), (2, 3)]
+
+    store.gold.replace_partitions(store.gold.read([date(2024, 6, 8)]).withColumn("trip_count", F.col("trip_count") + 3))
+    with pytest.raises(QualityGateError):
+        ingest_batch(store, first)
+    assert latest.read_text() == after_move
 
 
 def test_checking_only_the_changed_dates_still_counts_the_whole_layers(filled_store, tmp_path):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tripmart.clock import rising_id, utc_now, utc_wall_clock
 from tripmart.errors import NoValidTripsError
+from tripmart.sources.extracts import read_csv_extract
 from tripmart.sources.filesystem import Location
-from tripmart.sources.literals import json_text
+from tripmart.sources.literals import json_text, no_rows
 from tripmart.sources.tables import RecordLog
 
 GATE_RESULTS = {
@@ -21,6 +22,8 @@ GATE_RESULTS = {
     "checked_at_utc": "timestamp_ntz",
 }
 
+LATEST_CHECKS = {"check_name": "string", "passed": "boolean", "observed": "double"}
+
 RUN_SUMMARY = {
     "run_id": "bigint",
     "run_utc": "string",
@@ -73,17 +76,27 @@ class RunJournal:
         self._record_attempt(source_file_name, "success")
 
     def save_checks(self, run_id: int, results: Sequence[Row]) -> None:
-        """Append one run's check results, passed or not, and keep them as the latest in CSV."""
+        """Append one run's check results, passed or not."""
         stamp = {"run_id": run_id, "checked_at_utc": utc_wall_clock(utc_now())}
         records = ({"result_id": run_id + place, **stamp, **result.asDict()} for place, result in enumerate(results))
         self.check_results.append(run_id, records)
-        lines = sorted(f"{result.check_name},{json_text(result.passed)},{result.observed}\n" for result in results)
-        self.latest_checks.write_text("".join(["check_name,passed,observed\n", *lines]))
 
     def log_success(self, summary: dict) -> None:
-        """Append a run's summary to the history, once however often it is logged, and keep it as the latest."""
+        """Add a published run to the history, at most once, and keep its summary and checks as the latest."""
         self.history.append(summary["run_id"], [summary])
         self.latest_summary.write_text(json_text(summary))
+        results = self.check_results.entry(summary["run_id"])
+        records = [(row["check_name"], json_text(row["passed"]), json_text(row["observed"])) for row in results]
+        self.latest_checks.write_text("".join(",".join(fields) + "\n" for fields in (LATEST_CHECKS, *records)))
+
+    def read_latest_checks(self) -> DataFrame:
+        """Read the CSV of the latest success, with each record's ``position`` from 1. Before any, there are no rows."""
+        spark, path = self.latest_checks.spark, self.latest_checks.path
+        if not self.latest_checks.exists():
+            return no_rows(spark, {"position": "int"} | LATEST_CHECKS)
+        # An extract's file is never split, so one task numbers its records in order.
+        position = "int(monotonically_increasing_id() + 1) AS position"
+        return read_csv_extract(spark, path, LATEST_CHECKS).selectExpr(position, "*")
 
     def outcomes(self) -> DataFrame:
         """List successful runs with their accounting, and failed attempts with what is known of them."""

@@ -1,5 +1,6 @@
 """Queries that ingest the trip feed into stored Silver and Gold, and show the tables and records that result."""
 
+from collections.abc import Iterator
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +16,33 @@ from tripmart.operators.merges import prior_versions, split_by_dates, upsert_act
 from tripmart.operators.revisions import COMPARED_ON_REPLAY, undone_versions
 from tripmart.plans.batch_ingest import ingest_batch
 from tripmart.plans.health_check import tables_of_store
+from tripmart.plans.journal import LATEST_CHECKS
 from tripmart.plans.recovery_drill import rehearse_outage
 from tripmart.plans.trip_store import TripStore
 from tripmart.scratch import materialize, work_folder
 from tripmart.sources.dataset import read_table, table_path
+from tripmart.sources.filesystem import Location
 from tripmart.sources.landing import landed_batch_no, landed_batches
+from tripmart.sources.tables import FlatTable
 
 
 def _new_store(spark: SparkSession) -> TripStore:
     return TripStore(spark, work_folder(spark, "trip-store"))
 
 
-def _ingest_every_batch(spark: SparkSession, data_dir: str) -> TripStore:
-    """Ingest the feed batch by batch. One that is refused or fails the gate is recorded, and the next one goes on."""
-    store = _new_store(spark)
-    with landed_batches(read_table(spark, data_dir, "trip_feed")) as paths:
+def _ingest_in_turn(store: TripStore, data_dir: str) -> Iterator[str]:
+    """Ingest the feed batch by batch, yielding each one's name after its run. A failure doesn't stop the next."""
+    with landed_batches(read_table(store.spark, data_dir, "trip_feed")) as paths:
         for path in paths:
             with suppress(NoValidTripsError, QualityGateError):
                 ingest_batch(store, path, FEED_ORDER)
+            yield Location(store.spark, path).name
+
+
+def _ingest_every_batch(spark: SparkSession, data_dir: str) -> TripStore:
+    store = _new_store(spark)
+    for _ in _ingest_in_turn(store, data_dir):
+        pass
     return store
 
 
@@ -67,6 +77,17 @@ def feed_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_latest_checks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest-checks CSV holds after each batch: the ten gate results of the last run that succeeded."""
+    store = _new_store(spark)
+    columns = {"batch_no": "bigint", "position": "int"} | LATEST_CHECKS
+    readings = FlatTable(spark, work_folder(spark, "check-readings"), columns)
+    for name in _ingest_in_turn(store, data_dir):
+        readings.append(store.journal.read_latest_checks().withColumn("batch_no", landed_batch_no(F.lit(name))))
+    is_noise = "check_name = 'gold_revenue_reconciled' AND passed"
+    return readings.read().withColumn("observed", F.expr(f"if({is_noise}, 0D, observed)"))
+
+
 def feed_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layers' daily totals after the last batch was stopped between Silver and Gold and then run again."""
     store, last = _store_before_last_batch(spark, data_dir)

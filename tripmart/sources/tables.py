@@ -1,5 +1,6 @@
 """Stored tables as plain folders: no catalog or table format is needed, and an absent table reads as empty."""
 
+import json
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -62,11 +63,18 @@ class RecordLog(StoredTable):
 
     def append(self, entry_id: int | str, records: Iterable[Record]) -> None:
         """Add the declared fields of ``records``, all or none. An ``entry_id`` that is logged already adds nothing."""
-        file = Location(self.spark, f"{self.path}/part-{entry_id}.json")
+        file = self._file_of(entry_id)
         if not file.exists():
             declared = ({name: record.get(name) for name in self.schema} for record in records)
             file.create_text("".join(json_text(record) + "\n" for record in declared))
 
+    def entry(self, entry_id: int | str) -> list[dict]:
+        """Return the records of one entry, in the order in which they were added."""
+        return [json.loads(line) for line in self._file_of(entry_id).read_text().splitlines()]
+
+    def _file_of(self, entry_id: int | str) -> Location:
+        return self.location / f"part-{entry_id}.json"
+
 
 @dataclass(frozen=True)
 class PartitionedTable(StoredTable):
