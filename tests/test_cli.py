@@ -62,9 +62,11 @@ def test_a_meter_file_is_loaded_and_offered_to_sql(spark, run, tmp_path):
     code, entry = run("load-meter-file", str(tmp_path / "cabs.parquet"))
     assert (code, entry["status"], entry["gold_rows"]) == (0, "SUCCEEDED", 1)
     assert entry["quality_checks_passed"] == entry["quality_checks_total"] == 8
-    registered = {"cabs": [], "cabs_meter": ["bronze", "silver", "gold", "check_history", "run_log"]}
+    layers = ["bronze_taxi_trips", "silver_taxi_trips", "gold_daily_zone_metrics"]
+    registered = {"cabs": [], "cabs_meter": [*layers, "data_quality_results", "pipeline_run_log"]}
     assert run("register", "cabs") == (0, registered)
-    assert values(spark.table("cabs_meter.gold"), "pickup_location_id", "total_revenue") == [(7, 18.0)]
+    gold = spark.table("cabs_meter.gold_daily_zone_metrics")
+    assert values(gold, "pickup_location_id", "total_revenue") == [(7, 18.0)]
 
 
 def test_the_help_describes_every_query(capsys):

@@ -16,7 +16,6 @@ QUERIES = named_queries()
 # A query's statement has its name, except where two queries must end with the same table.
 STATEMENTS = {name: name for name in QUERIES if name in sql_files()}
 STATEMENTS |= {"feed_ingest_run": "feed_gold", "stream_feed_ingest": "feed_gold"}
-STATEMENTS |= {"meter_named_tables": "meter_backfill"}
 
 
 @pytest.fixture(scope="module")

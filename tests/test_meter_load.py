@@ -156,3 +156,15 @@ def test_absent_gold_is_rebuilt_in_full(warehouse, tmp_path):
     other.silver.append(warehouse.silver.read())
     other.load_file(_file(tmp_path / "january.parquet", [meter_row()]))
     assert values(other.gold.read(), "pickup_date") == [date(2024, 1, 31), date(2024, 2, 2)]
+
+
+def test_every_load_leaves_five_named_tables_with_all_source_columns(spark, tmp_path):
+    warehouse = MeterWarehouse(spark, str(tmp_path / "warehouse"), namespace="fleet")
+    with pytest.raises(QualityGateError):
+        warehouse.load_file(_file(tmp_path / "broken.parquet", [meter_row(trip_distance=0.0)]))
+    assert [spark.table(f"fleet.{name}").count() for name in warehouse.tables()] == [1, 0, 0, 8, 0]
+
+    with_extra = METER_FILE | {"cab_class": "string"}
+    warehouse.load_file(_file(tmp_path / "vans.parquet", [meter_row(cab_class="van")], with_extra))
+    assert [spark.table(f"fleet.{name}").count() for name in warehouse.tables()] == [2, 1, 1, 16, 1]
+    assert values(spark.table("fleet.bronze_taxi_trips"), "cab_class") == [None, "van"]

@@ -170,11 +170,12 @@ def test_registered_tables_follow_their_folders_and_can_be_dropped_safely(spark,
     for number, day in enumerate(DAYS[:2]):
         layer.append(frame(spark, [(day, number)], NUMBERED))
         log.append(number, [{"number": number}])
-        assert register_tables(spark, "depot", [layer, log, unwritten]) == ["layer", "log"]
+        register_tables(spark, "depot", {"layer": layer, "log": log, "unwritten": unwritten})
+        assert spark.table("depot.unwritten").isEmpty()
         joined = spark.sql("SELECT layer.pickup_date FROM depot.layer JOIN depot.log USING (number)")
         assert values(joined, "pickup_date") == DAYS[: number + 1]
     layer.replace_partitions(frame(spark, [(None, 7)], NUMBERED).withColumn("extra", F.lit("x")), emptied=DAYS[:1])
-    register_tables(spark, "depot", [layer])
+    register_tables(spark, "depot", {"layer": layer})
     assert values(spark.table("depot.layer"), "pickup_date", "extra") == [(None, "x"), (DAYS[1], None)]
     assert spark.sql("SHOW PARTITIONS depot.layer").count() == 2
     spark.sql("DROP TABLE depot.layer")
@@ -182,10 +183,21 @@ def test_registered_tables_follow_their_folders_and_can_be_dropped_safely(spark,
 
     frame(spark, [(DAYS[2], 1)], NUMBERED).write.partitionBy("pickup_date").saveAsTable("depot.layer")
     with pytest.raises(FileExistsError):
-        register_tables(spark, "depot", [layer])
+        register_tables(spark, "depot", {"layer": layer})
     assert spark.table("depot.layer").count() == 1
 
 
+def test_registering_changed_partitions_opens_no_other_registered_one(spark, tmp_path):
+    layer = PartitionedTable(spark, str(tmp_path / "layer"), NUMBERED)
+    layer.append(frame(spark, [(DAYS[0], 0)], NUMBERED))
+    register_tables(spark, "yard", {"layer": layer}, changed=[])
+    (old_file,) = data_files(layer.path)
+    old_file.write_text("damaged for the test, so that opening it fails")
+    layer.append(frame(spark, [(DAYS[1], 1), (DAYS[2], 2)], NUMBERED))
+    register_tables(spark, "yard", {"layer": layer}, changed=[DAYS[1]])
+    assert spark.sql("SHOW PARTITIONS yard.layer").count() == 3
+
+
 def test_an_extract_is_sorted_lossless_and_replaces_the_last(spark, many_tasks, tmp_path):
     schema = {"number": "int", "text": "string", "amount": "double"}
     texts = ["", None, " padded ", 'a,"b"', "two\r\nlines\n", "back\\slash\\", "null", "Skørvne"]

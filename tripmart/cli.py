@@ -66,11 +66,17 @@ def _health(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Register the stored tables in the catalog: those of trip batches in NAMESPACE, the others in NAMESPACE_meter."""
+    mart = Mart(spark, f"{options.root}/mart").table
     tables = {
-        options.namespace: [*TripStore(spark, options.root).tables(), Mart(spark, f"{options.root}/mart").table],
+        options.namespace: TripStore(spark, options.root).tables() | {mart.location.name: mart},
         f"{options.namespace}_meter": MeterWarehouse(spark, f"{options.root}/meter").tables(),
     }
-    return {namespace: register_tables(spark, namespace, members) for namespace, members in tables.items()}
+    registered = {}
+    for namespace, members in tables.items():
+        written = {name: table for name, table in members.items() if table.location.exists()}
+        register_tables(spark, namespace, written)
+        registered[namespace] = list(written)
+    return registered
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -32,7 +32,7 @@ from tripmart.sources.catalog import register_tables
 from tripmart.sources.extracts import export_csv
 from tripmart.sources.filesystem import Location
 from tripmart.sources.staging import Staging, mark_ready
-from tripmart.sources.tables import PartitionedTable, RecordLog, StoredTable
+from tripmart.sources.tables import PartitionedTable, Partitions, RecordLog, StoredTable
 
 _log = logging.getLogger(__name__)
 
@@ -94,9 +94,15 @@ class MeterWarehouse:
         self.run_log = RecordLog(spark, f"{root}/run_log", RUN_LOG)
         self._staging = Staging(spark, f"{root}/staging")
 
-    def tables(self) -> list[StoredTable]:
-        """List the three layers and the two logs."""
-        return [self.bronze, self.silver, self.gold, self.check_history, self.run_log]
+    def tables(self) -> dict[str, StoredTable]:
+        """List the three layers and the two logs, by the names that SQL users know them by."""
+        return {
+            "bronze_taxi_trips": self.bronze,
+            "silver_taxi_trips": self.silver,
+            "gold_daily_zone_metrics": self.gold,
+            "data_quality_results": self.check_history,
+            "pipeline_run_log": self.run_log,
+        }
 
     def load_file(self, path: str) -> dict:
         """Load the Parquet file at ``path``, refresh the extracts and return the load's summary."""
@@ -105,13 +111,20 @@ class MeterWarehouse:
         return summary
 
     def load_backlog(self, requests: Iterable[LoadRequest]) -> None:
-        """Serve ``requests`` in order, refreshing the extracts after each success and going on after any failure."""
+        """Serve ``requests`` in order, going on after any failure."""
         for request in requests:
-            try:
-                with skip_if_refused(request):
-                    self.export_extracts(self.load(request)["run_id"])
-            except QualityGateError as error:
-                _log.warning("load %s of %s failed: %s", request.load_no, request.source_file, error)
+            self.serve(request)
+
+    def serve(self, request: LoadRequest) -> dict | None:
+        """Load a file, refresh the extracts and return the summary. A load that is refused or fails only warns."""
+        try:
+            with skip_if_refused(request):
+                summary = self.load(request)
+                self.export_extracts(summary["run_id"])
+                return summary
+        except QualityGateError as error:
+            _log.warning("load %s of %s failed: %s", request.load_no, request.source_file, error)
+        return None
 
     def load(self, request: LoadRequest) -> dict:
         """Load one file into all three layers and check them. Returns its entry in the run log, with check totals.
@@ -228,7 +241,7 @@ class MeterWarehouse:
         }
         if all(result.passed for result in results):
             self.run_log.append(request.run_id, [summary])
-        self._update_catalog()
+        self._update_catalog(load.record_dates)
         return summary, results
 
     def _check_tables(self, load: Load) -> tuple[list[Row], Row]:
@@ -244,6 +257,6 @@ class MeterWarehouse:
         results = collect_checks(checked[0], facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint")
         return results, results[0] if checked is whole else layer_totals(*whole, zones=LOCATIONS)[_LAYER_COUNTS].first()
 
-    def _update_catalog(self) -> None:
+    def _update_catalog(self, changed: Partitions | None = None) -> None:
         if self.namespace:
-            register_tables(self.spark, self.namespace, self.tables())
+            register_tables(self.spark, self.namespace, self.tables(), changed)

@@ -64,9 +64,10 @@ class TripStore:
         self.journal = RunJournal(spark, root)
         self.staging = Staging(spark, f"{root}/staging")
 
-    def tables(self) -> list[StoredTable]:
-        """List both layers and the journal's logs."""
-        return [self.silver, self.gold, self.journal.history, self.journal.attempts, self.journal.check_results]
+    def tables(self) -> dict[str, StoredTable]:
+        """List both layers and the journal's logs, by the names of their folders."""
+        tables = self.silver, self.gold, self.journal.history, self.journal.attempts, self.journal.check_results
+        return {table.location.name: table for table in tables}
 
     def backfill(self, trips: DataFrame) -> None:
         """Fill an empty store with clean ``trips``. With nothing stored to protect, they are written only once."""

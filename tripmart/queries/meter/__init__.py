@@ -5,6 +5,7 @@ from datetime import UTC
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators import meter_profiles
 from tripmart.operators.meter import SOURCE_NAMES, TRIP_KEY, distinct_trips
@@ -14,7 +15,28 @@ from tripmart.plans.meter_load import MeterWarehouse, skip_if_refused
 from tripmart.scratch import work_folder
 from tripmart.sources.dataset import read_table, read_tables
 from tripmart.sources.landing import landed_files
-from tripmart.sources.tables import PartitionedTable
+from tripmart.sources.tables import FlatTable
+
+_CHECK_TOTALS = ("quality_checks_passed", "quality_checks_total")
+_FROM_SUMMARY = ("load_no", *_CHECK_TOTALS)
+_COUNTS = ("bronze_rows", "silver_rows", "gold_rows", "check_rows", "log_rows", "loaded_trips", "gold_dates")
+_READINGS = {
+    **dict.fromkeys(("load_no", *_COUNTS), "bigint"),
+    "gold_revenue": "double",
+    **dict.fromkeys(_CHECK_TOTALS, "bigint"),
+}
+
+_READ_BY_NAME_SQL = """
+SELECT (SELECT count(*) FROM {namespace}.bronze_taxi_trips) AS bronze_rows,
+    (SELECT count(*) FROM {namespace}.silver_taxi_trips) AS silver_rows,
+    (SELECT count(*) FROM {namespace}.gold_daily_zone_metrics) AS gold_rows,
+    (SELECT count(*) FROM {namespace}.data_quality_results) AS check_rows,
+    (SELECT count(*) FROM {namespace}.pipeline_run_log) AS log_rows,
+    (SELECT count_if(ingested_at_utc = to_timestamp_ntz(:started_at))
+        FROM {namespace}.silver_taxi_trips) AS loaded_trips,
+    (SELECT count(DISTINCT pickup_date) FROM {namespace}.gold_daily_zone_metrics) AS gold_dates,
+    (SELECT sum(total_revenue) FROM {namespace}.gold_daily_zone_metrics) AS gold_revenue
+"""
 
 
 def _new_warehouse(spark: SparkSession) -> MeterWarehouse:
@@ -67,15 +89,16 @@ def meter_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three layers per pickup month as SQL users see them: by the table names that each load keeps up to date."""
+    """What SQL users find in the five named tables right after each successful load, with that load's check totals."""
     namespace = f"meter_{uuid4().hex}"
     warehouse = MeterWarehouse(spark, work_folder(spark, "meter-warehouse"), namespace=namespace)
-    warehouse.load_backlog(_load_requests(spark, data_dir))
-
-    def by_name(layer: PartitionedTable) -> DataFrame:
-        return spark.table(f"{namespace}.{layer.location.name}") if layer.exists() else layer.read()
-
-    return meter_profiles.layers_by_month(*map(by_name, (warehouse.bronze, warehouse.silver, warehouse.gold)))
+    readings = FlatTable(spark, work_folder(spark, "table-readings"), _READINGS)
+    for request in _load_requests(spark, data_dir):
+        if summary := warehouse.serve(request):
+            started_at = {"started_at": summary["run_utc"].isoformat()}
+            reading = spark.sql(_READ_BY_NAME_SQL.format(namespace=namespace), started_at)
+            readings.append(reading.withColumns({name: F.lit(summary[name]).cast("bigint") for name in _FROM_SUMMARY}))
+    return readings.read()
 
 
 def meter_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,31 @@
 """Offer stored tables to SQL users by name."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tripmart.schemas import ddl, quoted
 from tripmart.sources.filesystem import Location
-from tripmart.sources.tables import NULL_PARTITION, PartitionedTable, StoredTable
+from tripmart.sources.tables import NULL_PARTITION, PartitionedTable, Partitions, StoredTable
 
 
 def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_tables(spark: SparkSession, namespace: str, tables: Iterable[StoredTable]) -> list[str]:
-    """Register each table that has been written under its folder's name in ``namespace``, and return those names.
+def register_tables(
+    spark: SparkSession, namespace: str, tables: Mapping[str, StoredTable], changed: Partitions | None = None
+) -> None:
+    """Register each table under its name in ``namespace``. One that hasn't been written yet reads as empty.
 
     The tables are external, so dropping one leaves its files. Calling this again brings the entries up to date: new
-    partitions and extra columns are added, and partitions without rows are left out.
+    partitions and extra columns are added, and partitions without rows are left out. If a writer says which partitions
+    it ``changed``, no file of any other registered partition is opened.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)}")
-    written = [table for table in tables if table.location.exists()]
-    for table in written:
-        name = f"{quoted(namespace)}.{quoted(table.location.name)}"
+    for table_name, table in tables.items():
+        name = f"{quoted(namespace)}.{quoted(table_name)}"
         layout = f"PARTITIONED BY ({table.partition_column})" if isinstance(table, PartitionedTable) else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING {table.file_format} {layout} "
@@ -30,9 +33,8 @@ def register_tables(spark: SparkSession, namespace: str, tables: Iterable[Stored
         )
         _require_own_entry(name, table)
         if layout:
-            _follow_folder(name, table)
+            _follow_folder(name, table, changed)
         spark.catalog.refreshTable(name)
-    return [table.location.name for table in written]
 
 
 def _require_own_entry(name: str, table: StoredTable) -> None:
@@ -43,19 +45,29 @@ def _require_own_entry(name: str, table: StoredTable) -> None:
         raise FileExistsError(f"{name} already names a table other than {folder}")
 
 
-def _follow_folder(name: str, table: PartitionedTable) -> None:
-    spark, stored, partition = table.spark, table.read_with_extras(), table.partition_column
+def _follow_folder(name: str, table: PartitionedTable, changed: Partitions | None) -> None:
+    spark, partition = table.spark, table.partition_column
+    known = _partition_values(partition, (spec for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()))
+    unchanged = set() if changed is None else known - set(map(_spelled, changed))
+    stored = table.read_with_extras(_partition_values(partition, table.location.child_names()) - unchanged)
     listed = set(spark.table(name).columns)
     if extras := {column: kind for column, kind in stored.dtypes if column not in listed}:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(extras)})")
-    filled = {value or NULL_PARTITION for (value,) in stored.selectExpr(f"string({partition})").distinct().collect()}
-    known = {spec.partition("=")[2] for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    filled = unchanged | {_spelled(value) for (value,) in stored.select(partition).distinct().collect()}
     if added := filled - known:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(_partition_specs(partition, added))}")
     if emptied := known - filled:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(_partition_specs(partition, emptied))}")
 
 
+def _spelled(value: date | int | None) -> str:
+    return NULL_PARTITION if value is None else str(value)
+
+
+def _partition_values(column: str, folder_names: Iterable[str]) -> set[str]:
+    return {name.partition("=")[2] for name in folder_names if name.startswith(f"{column}=")}
+
+
 def _partition_specs(column: str, values: Iterable[str]) -> list[str]:
     literals = ("null" if value == NULL_PARTITION else _text_literal(value) for value in sorted(values))
     return [f"PARTITION ({column} = {literal})" for literal in literals]

@@ -15,7 +15,7 @@ from tripmart.session import in_parallel, runs_on_one_machine, temporary_setting
 from tripmart.sources.filesystem import Location
 from tripmart.sources.literals import Record, json_text, no_rows
 
-Partitions = Collection[date | int | None]
+Partitions = Collection[date | int | str | None]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_SETTINGS = "spark.sql.sources.parallelPartitionDiscovery"
