@@ -10,6 +10,7 @@ from tripmart.clock import utc_now
 from tripmart.operators.checks import CheckScope
 from tripmart.operators.mart import LOOKBACK_DAYS
 from tripmart.plans.batch_ingest import ingest_batch
+from tripmart.plans.batch_withdrawal import withdraw_batch
 from tripmart.plans.health_check import tables_of_store, write_health_reports
 from tripmart.plans.inbox_ingest import InboxArchive, ingest_inbox
 from tripmart.plans.mart_build import Mart
@@ -32,6 +33,11 @@ def _ingest_batch(spark: SparkSession, options: argparse.Namespace) -> dict:
     return ingest_batch(store, options.source, scope=options.check, time_format=options.time_format)
 
 
+def _withdraw_batch(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Take an accepted batch back out of Silver and Gold, keeping later corrections."""
+    return withdraw_batch(TripStore(spark, options.root), options.digest, options.check)
+
+
 def _ingest_inbox(spark: SparkSession, options: argparse.Namespace) -> dict | None:
     """Ingest and archive a folder of small CSV files, setting bad ones aside."""
     files = read_inbox(spark, options.source)
@@ -110,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     batch = add("ingest-batch", _ingest_batch, root, check)
     batch.add_argument("source", help="a .csv or .parquet file or folder")
     batch.add_argument("--time-format", help="the Spark datetime pattern of text times that are not in ISO form")
+    add("withdraw-batch", _withdraw_batch, root, check).add_argument("digest", help="the source_sha256 of its run")
     add("ingest-inbox", _ingest_inbox, root, check).add_argument("source", help="the inbox folder")
     meter = add("load-meter-file", _load_meter_file, root, check)
     meter.add_argument("source", help="a Parquet file or folder")

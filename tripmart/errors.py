@@ -35,6 +35,14 @@ class NoValidTripsError(RefusedInputError):
         super().__init__(f"none of the batch's {raw_rows} rows is a valid trip")
 
 
+class UnknownBatchError(RefusedInputError):
+    """No accepted batch has the given digest."""
+
+
+class UnarchivedTripsError(RefusedInputError):
+    """A batch can't be withdrawn, because it may have replaced trips of which the archive has no copy."""
+
+
 class QualityGateError(ValueError):
     """Quality checks failed; ``failures`` maps each failed check to the value it observed."""
 

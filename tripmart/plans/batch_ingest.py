@@ -18,6 +18,8 @@ from tripmart.session import in_parallel
 from tripmart.sources.batches import SOURCE_ORDER, Fingerprint, fingerprint, read_batch
 from tripmart.sources.filesystem import Location
 
+BATCH = "batch"
+
 
 def ingest_batch(
     store: TripStore,
@@ -34,11 +36,11 @@ def ingest_batch(
     No layer changes if the batch is missing, lacks columns or has no valid trip, or if a check within ``scope`` fails.
     A run that broke off while publishing is finished first; if it had this very batch, nothing is left to do.
     """
-    spark, run = store.spark, IngestRun(store, "batch", scope)
+    spark, run = store.spark, IngestRun(store, BATCH, scope)
     with store.journal.attempt(Location(spark, path).name), temporary_folder(spark, "batch") as scratch:
         raw = require_columns(read_batch(spark, path, f"{scratch}/parsed"), TRIP_INPUT)
         finished = store.finish_stopped_run()
-        if finished and finished["source_sha256"] == fingerprint(raw, path).sha256:
+        if finished and finished["mode"] == BATCH and finished["source_sha256"] == fingerprint(raw, path).sha256:
             return finished
 
         with store.staging.new_folder() as folder:
@@ -50,21 +52,21 @@ def ingest_batch(
                 lambda: store.stage(clean_trips(rows, order).drop(SOURCE_ORDER), folder),
             )
             _admit(source, change)
-            summary = run.gate(source, change)
+            summary = run.gate(source, change) | {"row_order": list(order), "time_format": time_format}
             if raw_copy.exists():
-                raw_copy.move_to(archive_of(store, source))
+                raw_copy.move_to(archive_of(store, source.sha256))
             return run.publish(change, summary)
 
 
-def archive_of(store: TripStore, source: Fingerprint) -> Location:
+def archive_of(store: TripStore, sha256: str) -> Location:
     """Locate the Bronze copy of a raw batch. It is named by the batch's digest, so a resent batch shares it."""
-    return Location(store.spark, f"{store.root}/bronze/{ARCHIVE_PREFIX}{source.sha256[:ARCHIVE_DIGITS]}")
+    return Location(store.spark, f"{store.root}/bronze/{ARCHIVE_PREFIX}{sha256[:ARCHIVE_DIGITS]}")
 
 
 def _stage_raw_copy(store: TripStore, raw: DataFrame, path: str, raw_copy: Location) -> Fingerprint:
     """Identify the batch, and write it to ``raw_copy`` unless it is archived already."""
     source = fingerprint(raw, path)
-    if not archive_of(store, source).exists():
+    if not archive_of(store, source.sha256).exists():
         raw.write.parquet(raw_copy.path)
     return source
 

@@ -1,12 +1,13 @@
 """What every gated ingest does with its staged change: check it, describe it, publish it and log it."""
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.clock import rising_id, utc_now
-from tripmart.operators.checks import BATCH_GATE_CHECKS, CheckScope, collect_checks, enforce
+from tripmart.operators.checks import BATCH_GATE_CHECKS, Check, CheckScope, collect_checks, enforce
 from tripmart.operators.facts import layer_facts, layer_totals
 from tripmart.plans.trip_store import StagedChange, TripStore
 from tripmart.sources.batches import Fingerprint
@@ -22,7 +23,7 @@ class IngestRun:
         self.run_id = rising_id(utc_now())
         self._started = time.monotonic()
 
-    def gate(self, source: Fingerprint, change: StagedChange) -> dict:
+    def gate(self, source: Fingerprint, change: StagedChange, checks: Sequence[Check] = BATCH_GATE_CHECKS) -> dict:
         """Check the layers as ``change`` would leave them, save the results and return the run's summary.
 
         Raises ``QualityGateError`` if a check fails.
@@ -34,7 +35,7 @@ class IngestRun:
         def facts(trip_ids: DataFrame) -> DataFrame:
             return layer_facts(silver, gold, trip_ids=trip_ids).withColumn("bronze_rows", F.lit(source.row_count))
 
-        results = collect_checks(silver, facts, BATCH_GATE_CHECKS, keep=["silver_rows", "gold_rows"])
+        results = collect_checks(silver, facts, checks, keep=["silver_rows", "gold_rows"])
         self.store.journal.save_checks(self.run_id, results)
         enforce(results)
 

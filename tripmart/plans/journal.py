@@ -42,6 +42,9 @@ RUN_SUMMARY = {
     "affected_dates": "array<string>",
     "upsert": """struct<incoming_bronze_rows bigint, incoming_valid_unique_trips bigint,
         incoming_filtered_or_duplicate_rows bigint, new_trip_ids bigint, existing_trip_ids_matched bigint>""",
+    "row_order": "array<string>",
+    "time_format": "string",
+    "withdrawal": "struct<kept bigint, restored bigint, deleted bigint>",
 }
 
 ATTEMPTS = {

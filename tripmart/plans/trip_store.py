@@ -33,7 +33,7 @@ _TRIPS_IN_A_SMALL_DATE = 100_000
 
 @dataclass(frozen=True)
 class StagedChange:
-    """An upsert that is written aside. ``silver`` and ``gold`` are the complete new content of the dates they have."""
+    """A change that is written aside. ``silver`` and ``gold`` are the complete new content of the dates they have."""
 
     folder: Location
     silver: DataFrame
@@ -100,14 +100,25 @@ class TripStore:
             looked_up = write_and_reread(known, f"{folder.path}/known")
             trips = newer_than_stored(offered, looked_up, _TRIP_ID, version)
         incoming = write_and_reread(trips, f"{folder.path}/silver/incoming")
-        changes = date_changes(stored, prior_versions(looked_up, incoming, _TRIP_ID), incoming).collect()
+        return self._stage_dates(stored, prior_versions(looked_up, incoming, _TRIP_ID), incoming, incoming, folder)
+
+    def stage_exchange(self, leaving: DataFrame, trips: DataFrame, folder: Location) -> StagedChange:
+        """Stage the removal of stored trips, given by id and date. ``trips`` are other versions of some of them."""
+        incoming = write_and_reread(conform_extras(trips, self.silver.schema), f"{folder.path}/silver/incoming")
+        return self._stage_dates(self.silver.read(), leaving, leaving, incoming, folder)
+
+    def _stage_dates(
+        self, stored: DataFrame, leaving: DataFrame, changed_ids: DataFrame, incoming: DataFrame, folder: Location
+    ) -> StagedChange:
+        """Stage the dates that trips are ``leaving`` or ``incoming`` to. Stored trips outside ``changed_ids`` stay."""
+        changes = date_changes(stored, leaving, incoming).collect()
         if not changes:
             return StagedChange(folder, incoming, no_rows(self.spark, GOLD))
 
         dates = sorted(change.pickup_date for change in changes)
         silver = incoming
         if shared_dates := [change.pickup_date for change in changes if change.trips_after > change.incoming_trips]:
-            kept = unseen_rows(self.silver.read_with_extras(shared_dates), incoming, _TRIP_ID)
+            kept = unseen_rows(self.silver.read_with_extras(shared_dates), changed_ids, _TRIP_ID)
             silver = union_batches(incoming, write_and_reread(kept, f"{folder.path}/silver/kept"))
         gold = daily_metrics(silver if self.gold.exists() else with_dates_replaced(stored, silver, dates))
         return StagedChange(

@@ -14,7 +14,9 @@ from tripmart.operators.facts import layer_totals
 from tripmart.operators.health import health_reports
 from tripmart.operators.merges import prior_versions, split_by_dates, upsert_actions
 from tripmart.operators.revisions import COMPARED_ON_REPLAY, undone_versions
+from tripmart.operators.skew import lookup_join
 from tripmart.plans.batch_ingest import ingest_batch
+from tripmart.plans.batch_withdrawal import ACTIONS, withdraw_batch, withdrawn_trips
 from tripmart.plans.health_check import tables_of_store
 from tripmart.plans.journal import LATEST_CHECKS
 from tripmart.plans.recovery_drill import rehearse_outage
@@ -23,6 +25,7 @@ from tripmart.scratch import materialize, work_folder
 from tripmart.sources.dataset import read_table, table_path
 from tripmart.sources.filesystem import Location
 from tripmart.sources.landing import landed_batch_no, landed_batches
+from tripmart.sources.literals import no_rows
 from tripmart.sources.tables import FlatTable
 
 
@@ -88,6 +91,17 @@ def feed_latest_checks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.read().withColumn("observed", F.expr(f"if({is_noise}, 0D, observed)"))
 
 
+def feed_batch_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What withdrawing the second accepted batch does to each of its trips, and what both layers then hold of it."""
+    store, actions = _ingest_every_batch(spark, data_dir), no_rows(spark, ACTIONS)
+    if second := store.journal.history.read().orderBy("run_id").offset(1).first():
+        actions = withdrawn_trips(store, withdraw_batch(store, second.source_sha256)["run_id"]).read()
+    cell = ["withdrawn_date", "withdrawn_zone"]
+    gold = store.gold.read().select("pickup_date", "pickup_zone", "trip_count").toDF(*cell, "gold_trips_left")
+    silver = store.silver.read().select("trip_id", "pickup_datetime", "pickup_zone", "revenue")
+    return lookup_join(actions, gold, cell, "left").fillna({"gold_trips_left": 0}).join(silver, "trip_id", "left")
+
+
 def feed_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layers' daily totals after the last batch was stopped between Silver and Gold and then run again."""
     store, last = _store_before_last_batch(spark, data_dir)
