@@ -4,9 +4,13 @@ Corpus-wide questions about word windows have about as many keys as the corpus h
 outweigh the text several times. So a shard sends its distinct fingerprints in bulk, one row for each task that owns a
 range of them, and gets one byte back for each. A fingerprint that fills a third of the corpus reaches its owner once
 per shard. The shards are a bucketed table, so the replies are brought to the texts and the texts are never shuffled.
+
+With very many shards, a row for each pair of shard and owner would hold hardly any fingerprints. The rows then go
+through relays, so that each task writes only as many as the square root of the number of shards.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -14,15 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.llm.arrays import as_binary, raw_bytes, run_starts
 from tripmart.llm.tasks import map_tasks, portions, spark_schema
-from tripmart.scratch import materialize, work_folder
+from tripmart.scratch import materialize, temporary_folder, work_folder, write_and_reread
 from tripmart.session import temporary_setting
 
 SHARD_BYTES = 8 << 20
 
+# With this many owners, a shard of the usual size has two or three fingerprints for each, and relays break even.
+MAX_DIRECT_OWNERS = 500_000
+
 _MAX_BUCKETS = 100_000
 _ROW_BITS_PER_TASK = 36
 _EXACT_COUNTS = 128
@@ -106,31 +114,83 @@ class Shards:
 
         ``ask`` returns sorted, distinct 64-bit fingerprints, and the fields of ``inquiry`` for each.
         """
-        owners = self.owners
-        letters = pa.schema({"shard": pa.int64(), "owner": pa.int32()} | dict.fromkeys(inquiry.fields, pa.binary()))
+        spark, owners = self.rows.sparkSession, self.owners
+        width = 1 if owners <= MAX_DIRECT_OWNERS else math.isqrt(owners)
+        kinds = inquiry.fields if width == 1 else {**inquiry.fields, "seat": np.uint16}
 
         def write_letters(rows: pa.Table, own_notes: pa.Table) -> pa.Table:
             fingerprints, fields = ask(rows, own_notes)
-            owner = (fingerprints >> 32) * owners >> 32
-            firsts = run_starts(owner)
-            bounds = np.append(firsts, len(owner))
-            packed = {name: as_binary(fields[name].astype(kind), bounds) for name, kind in inquiry.fields.items()}
-            addresses = {"shard": pa.repeat(rows["shard"][0], len(firsts)), "owner": owner[firsts]}
-            return pa.table(addresses | packed, letters)
-
-        def reply(received: pa.Table) -> pa.Table:
-            fields = {}
-            for name, kind in inquiry.fields.items():
-                content, byte_bounds = raw_bytes(received[name])
-                fields[name], bounds = content.view(kind), byte_bounds // np.dtype(kind).itemsize
-            answers = as_binary(inquiry.answer(**fields).astype(np.uint8), bounds)
-            return pa.table([received["shard"], received["owner"], answers], schema=_REPLIES)
-
-        sent = self.visit(write_letters, spark_schema(letters), notes)
-        replies = sent.groupBy("owner").applyInArrow(reply, spark_schema(_REPLIES))
+            district, seat = np.divmod((fingerprints >> 32) * owners >> 32, width)
+            fields = {**fields, "seat": seat}
+            return _letters(rows["shard"][0], district, {name: fields[name].astype(kinds[name]) for name in kinds})
+
+        sent = self.visit(write_letters, spark_schema(_letter_schema(kinds)), notes)
         # The letters are the bulkiest thing on the executors' disks, and nothing reads them after this.
-        with temporary_setting(sent.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            return materialize(replies, "replies", "zstd")
+        with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            if width == 1:
+                return materialize(_replies(inquiry, sent), "replies", "zstd")
+            with temporary_folder(spark, "letters") as folder:
+                stored = write_and_reread(sent, f"{folder}/rows")
+                return materialize(_relayed_replies(inquiry, stored, width), "replies", "zstd")
+
+
+def _letter_schema(fields: Iterable[str]) -> pa.Schema:
+    return pa.schema({"shard": pa.int64(), "owner": pa.int32()} | dict.fromkeys(fields, pa.binary()))
+
+
+def _letters(sender: pa.Scalar, owner: np.ndarray, fields: Mapping[str, np.ndarray]) -> pa.Table:
+    """Pack fields that are sorted by ``owner`` into one row for each owner."""
+    firsts = run_starts(owner)
+    packed = {name: as_binary(values, np.append(firsts, len(owner))) for name, values in fields.items()}
+    return pa.table({"shard": pa.repeat(sender, len(firsts)), "owner": owner[firsts]} | packed, _letter_schema(fields))
+
+
+def _unpacked(letters: pa.Table, field: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Return one field of all letters, and where each letter's values begin."""
+    content, byte_bounds = raw_bytes(letters[field])
+    return content.view(kind), byte_bounds // np.dtype(kind).itemsize
+
+
+def _answered(letters: pa.Table, answers: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    return pa.table([letters["shard"], letters["owner"], as_binary(answers.astype(np.uint8), bounds)], schema=_REPLIES)
+
+
+def _replies(inquiry: Inquiry, letters: DataFrame) -> DataFrame:
+    def reply(received: pa.Table) -> pa.Table:
+        fields = {}
+        for name, kind in inquiry.fields.items():
+            fields[name], bounds = _unpacked(received, name, kind)
+        return _answered(received, inquiry.answer(**fields), bounds)
+
+    return letters.groupBy("owner").applyInArrow(reply, spark_schema(_REPLIES))
+
+
+def _relayed_replies(inquiry: Inquiry, letters: DataFrame, width: int) -> DataFrame:
+    """Answer letters to districts of ``width`` owners, in which each fingerprint has the ``seat`` of its owner.
+
+    A district has ``width`` relays, so each gets about as much as one shard sends. A relay repacks its letters by seat
+    and asks the owners as a shard would. Then it deals their answers back in the order in which it was asked.
+    """
+
+    def forward(received: pa.Table) -> pa.Table:
+        received = received.sort_by("shard")
+        seats, _ = _unpacked(received, "seat", np.uint16)
+        order = np.argsort(seats, kind="stable")
+        fields = {name: _unpacked(received, name, kind)[0][order] for name, kind in inquiry.fields.items()}
+        first_owner = received["owner"][0].as_py() * width
+        return _letters(received["relay"][0], first_owner + seats[order].astype(np.int32), fields)
+
+    def deal_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        received = received.sort_by("shard")
+        seats, bounds = _unpacked(received, "seat", np.uint16)
+        answers = np.empty(len(seats), np.uint8)
+        answers[np.argsort(seats, kind="stable")] = answers_in(replies)
+        return _answered(received, answers, bounds)
+
+    routed = letters.withColumn("relay", F.col("owner") * width + F.pmod(F.xxhash64("shard"), F.lit(width)))
+    forwarded = routed.groupBy("relay").applyInArrow(forward, spark_schema(_letter_schema(inquiry.fields)))
+    asked = routed.drop(*inquiry.fields).groupBy("relay")
+    return asked.cogroup(_replies(inquiry, forwarded).groupBy("shard")).applyInArrow(deal_back, spark_schema(_REPLIES))
 
 
 def bucketed(rows: DataFrame) -> DataFrame:
