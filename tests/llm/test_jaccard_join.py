@@ -40,6 +40,14 @@ def brute_force(rows, length, threshold):
     return groups, {(*sorted((set_ids[a], set_ids[b])), similarity) for a, b, similarity in links if sets[a] != sets[b]}
 
 
+def brute_force_link_counts(rows, length, threshold):
+    sets = [shingles(text, length) for _, text in rows]
+    return [
+        (doc_id, sum(len(own & other) >= threshold * len(own | other) for other in sets) - 1 if own else 0)
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+
+
 def tangled_corpus():
     """A crowd of variants around the threshold, a long chain, excerpts, and texts of very few different words."""
     article, drifting = prose(1, 150), prose(2, 260).split()
@@ -58,6 +66,7 @@ def test_against_brute_force(spark, many_tasks, length, threshold, block_sets):
     join = JaccardJoin(docs, length, float(threshold), block_sets, shard_bytes=9000)
     assert bag(join.groups()) == bag(groups)
     assert bag(join.pairs()) == bag(pairs)
+    assert bag(join.link_counts()) == bag(brute_force_link_counts(rows, length, Fraction(threshold)))
 
 
 def test_a_crowd_of_variants_with_words_added_and_cut(spark):
@@ -86,6 +95,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_no_documents(spark):
     join = JaccardJoin(frame(spark, []))
     assert join.groups().count() == join.kept_documents().count() == join.pairs().count() == 0
+    assert join.link_counts().isEmpty()
 
 
 @given(st.lists(st.frozensets(st.integers(0, 14), min_size=1), min_size=1, max_size=25), st.integers(1, 8))

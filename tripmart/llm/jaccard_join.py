@@ -116,14 +116,35 @@ class JaccardJoin:
 
         Unlike ``groups``, this grows with the square of a group of texts that are all similar but not equal.
         """
-        members = self._members.withColumn("label", F.col("node"))
-        meetings = self._meetings(members, members).where("own_block <= other_block")
-        links = self._search(meetings, _all_links, _LINKS).distinct()
+        links = self._links
         for end in ("source", "target"):
             links = links.join(self._sets.selectExpr(f"node AS {end}", f"first.doc_id AS {end}_id"), end)
         ordered = ("least(source_id, target_id) AS set_id", "greatest(source_id, target_id) AS other_set_id")
         return links.selectExpr(*ordered, "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Return ``doc_id`` and ``n_links`` for each row: how many other rows it is linked to, copies included.
+
+        This takes the same search as ``pairs``. Copies are counted per set, and never paired.
+        """
+        linkable = self._profiles.where("twin IS NOT NULL")
+        twins = linkable.groupBy("twin").agg(F.max("digest").alias("digest"), F.count("*").alias("rows"))
+        twins = materialize(twins.join(self._sets, "digest").select("twin", "node", "rows"), "set-sizes")
+        sizes = twins.groupBy("node").agg(F.sum("rows").alias("rows"))
+        ends = self._links.select("source", "target").union(self._links.select("target", "source"))
+        partners = ends.toDF("linked", "node").join(sizes, "node").select("linked", "rows")
+        counts = sizes.union(partners).groupBy("node").agg((F.sum("rows") - 1).alias("n_links"))
+        by_twin = twins.join(counts, "node").select("twin", "n_links")
+        alone = self._profiles.where("twin IS NULL").selectExpr("doc_id", "0L")
+        return linkable.join(by_twin, "twin").select("doc_id", "n_links").union(alone)
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        """Every link between two nodes, once."""
+        members = self._members.withColumn("label", F.col("node"))
+        meetings = self._meetings(members, members).where("own_block <= other_block")
+        return materialize(self._search(meetings, _all_links, _LINKS).distinct(), "all-links")
+
     @cached_property
     def _twins(self) -> DataFrame:
         """Each set that may have links, once for each shard that has it."""
