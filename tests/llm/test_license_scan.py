@@ -23,6 +23,9 @@ CASES = [
     (f"{prose(1, 30)}\n\n{textwrap.fill(MIT, 60)}\n \n{prose(2, 30)}", False, ["MIT"]),
     (f"{prose(3, 20_000)}\n{TWO_NOTICES}", False, ["GPL-3.0", "MIT"]),
     (f"{prose(4, 9)}\nALL RIGHTS RESERVED!\nAll rights reserved.", False, [RIGHTS_RESERVED]),
+    (f"/* Copyright 2021 Nobody\n{textwrap.indent(BSD, ' * ')} */\n{prose(5, 40)}", False, ["BSD-3-Clause"]),
+    (f"{prose(6, 9)}\n{textwrap.fill(RESPELLED_BSD, 18)}\n{MIT}{prose(7, 9)}", False, ["BSD-3-Clause", "MIT"]),
+    (f"{prose(8, 9)}\n{MIT.replace('publish', 'conceal')}", False, []),
     (MIT.replace("free of charge", "for a fee"), False, []),
     (MIT[: len(MIT) // 2], False, []),
     ("This is not released under the MIT License.", False, []),

@@ -1,5 +1,8 @@
 """Recognise licences by the digest of their canonical text. Everything runs in the JVM."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from tripmart.llm.documents import ids_and_texts
 from tripmart.llm.expressions import let
 from tripmart.operators.skew import lookup_join
 from tripmart.scratch import materialize
+from tripmart.sources.literals import json_text
 
 # Spellings that don't change a licence's meaning, after the SPDX matching guidelines, as parts of lower-case words.
 # Variants that differ only in hyphens or spaces need no entry.
@@ -46,13 +50,20 @@ _COPYRIGHT_LINE = (
 _LINE_BREAK = r"\r\n?"
 _NO_LETTER_OR_DIGIT = r"[^a-z\p{L}\p{N}\n]+"
 
+# Bounds the outlines that every task is given. The SPDX list has fewer than a thousand licences.
+MAX_OUTLINES = 10_000
+
+# How many canonical characters at each end of a licence make its outline, together with its length.
+_END_LENGTH = 24
+
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Find where a document, or a paragraph or line of it, is the entire text of a ``known`` licence or notice.
 
     ``known`` has a ``license`` and its ``text``. Both sides are compared without case, punctuation, white space,
     copyright lines and ``EQUIVALENT_SPELLINGS``. Any other change of wording is no match. If two licences have one
-    text, both are reported.
+    text, both are reported. A licence of several lines is also found where it starts on a line of a longer document,
+    whatever paragraphs it spans, as in the header of a source file. More than ``MAX_OUTLINES`` of those are refused.
 
     Returns ``doc_id``; ``canonical_sha256`` of the whole text; ``is_license``, which says that the whole text is one;
     the sorted ``licenses`` found anywhere in it; and ``n_rows``. Repeated rows are reported once, with their number in
@@ -63,7 +74,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = materialize(digests.agg(F.collect_set("license").alias("licenses")), "licenses")
 
     rows = ids_and_texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    part_digests = let(_canonical_lines(F.col("text")), _part_digests)
+    part_digests = let(_canonical_lines(F.col("text")), partial(_part_digests, _outlines(known)))
     parts = rows.select("doc_id", "text_hash", F.posexplode_outer(part_digests).alias("pos", "digest"))
     matched = lookup_join(parts, digests, ["digest"], "left")
     by_document = matched.where("pos = 0 OR licenses IS NOT NULL").groupBy("doc_id", "text_hash")
@@ -90,7 +101,43 @@ def _without_breaks(lines: Column) -> Column:
     return F.array_join(F.split(lines, "\n"), "")
 
 
-def _part_digests(lines: Column) -> Column:
-    """List the distinct digests of the whole text, which comes first, and of its paragraphs and lines."""
-    parts = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
+def _outlines(known: DataFrame) -> dict[str, list[str]]:
+    """Map the opening of each licence of several lines to patterns for a passage with its length and both its ends."""
+    lines = known.select(F.btrim(_canonical_lines(F.col("text")), F.lit("\n")).alias("lines"))
+    wordings = lines.where(F.col("lines").contains("\n")).select(_without_breaks(F.col("lines")).alias("wording"))
+    opening, closing = (end("wording", F.lit(_END_LENGTH)) for end in (F.left, F.right))
+    between = F.length("wording") - 2 * _END_LENGTH
+    pattern = F.format_string("(?=(%s.{%d}%s))", opening, between, closing)
+    found = wordings.where(between >= 0).select(opening, pattern).distinct().take(MAX_OUTLINES + 1)
+    if len(found) > MAX_OUTLINES:
+        raise ValueError(f"more than {MAX_OUTLINES} known licences have several lines")
+    outlines = {}
+    for start, outline in found:
+        outlines.setdefault(start, []).append(outline)
+    return outlines
+
+
+def _outlined_passages(outlines: Mapping[str, Sequence[str]], lines: Column) -> Column:
+    """Cut out the passages that fit an outline. Only those outlines are tried whose opening starts some line."""
+    patterns = F.from_json(F.lit(json_text(outlines)), "map<string,array<string>>")
+
+    def openings(heads: Column) -> Column:
+        def continued(head: Column, at: Column) -> Column:
+            following = F.array_join(F.slice(heads, at + 1, _END_LENGTH), "")
+            return F.when(F.length(head) == _END_LENGTH, head).otherwise(following.substr(1, _END_LENGTH))
+
+        return F.transform(heads, continued)
+
+    def fitting(opening: Column) -> Column:
+        return F.flatten(F.transform(patterns[opening], lambda one: F.regexp_extract_all(F.array_join(lines, ""), one)))
+
+    line_heads = F.transform(F.array_remove(lines, ""), lambda line: line.substr(1, _END_LENGTH))
+    known_openings = F.split(F.lit(" ".join(outlines)), " ")
+    return F.flatten(F.transform(F.array_intersect(let(line_heads, openings), known_openings), fitting))
+
+
+def _part_digests(outlines: Mapping[str, Sequence[str]], text: Column) -> Column:
+    """List the distinct digests of a whole canonical text, which comes first, and of its parts."""
+    lines_and_passages = let(F.split(text, "\n"), lambda lines: F.concat(lines, _outlined_passages(outlines, lines)))
+    parts = F.concat(F.array(text), F.split(text, "\n\n"), lines_and_passages)
     return F.array_distinct(F.transform(parts, lambda part: F.sha2(_without_breaks(part), 256)))
