@@ -6,7 +6,9 @@ WITH silver_after_each_load AS (
     JOIN meter_loads so_far ON so_far.load_no <= this.load_no
     JOIN judged_meter_rows ON judged_meter_rows.source_file = so_far.source_file
     WHERE breach IS NULL
-    QUALIFY row_number() OVER (PARTITION BY this.load_no, trip_key ORDER BY so_far.load_no DESC, source_record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY this.load_no, trip_key ORDER BY so_far.load_no DESC, source_record_id DESC
+    ) = 1
 ), gold_after_each_load AS (
     SELECT load_no, pickup_date, pulocationid, count_if(is_loaded) AS loaded, round(sum(revenue), 2) AS revenue
     FROM silver_after_each_load GROUP BY ALL
