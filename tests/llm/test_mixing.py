@@ -79,11 +79,45 @@ def test_unreachable_targets_get_the_least_squares_compromise(docs, classifier):
     assert (misses(rates) ** 2 / scale).sum() == pytest.approx((misses(best) ** 2 / scale).sum(), rel=0.01)
 
 
-def test_odd_rows_and_pooled_sources(spark, classifier):
+@pytest.fixture(scope="module")
+def many_sources(spark):
+    """A thousand sources of one text each, and one that has a third of the rows."""
+    rows = [(n, prose(n, 20 + n % 30), f"site{n:03}") for n in range(1000)]
+    return sourced(spark, rows + [(n, prose(n, 20), "web") for n in range(1000, 1500)])
+
+
+def test_each_of_many_sources_reaches_its_own_target(many_sources, classifier, many_tasks):
+    mixture = fit_mixture(many_sources, classifier, MixtureTargets(source_weights=tempered(0.5)))
+    plan, available = mixture.plan(many_sources).collect(), Counter()
+    for row in plan:
+        available[row.source] += row.n_tokens
+    scale, reached = available.total() / sum(tokens**0.5 for tokens in available.values()), totals(plan)
+    wanted = {source: scale * tokens**0.5 for source, tokens in available.items()}
+    assert len(plan) == 1500
+    assert all(abs(reached[source] - wanted[source]) <= 0.002 * tokens for source, tokens in available.items())
+
+
+@pytest.mark.parametrize("as_function", [False, True])
+def test_a_small_source_keeps_the_weight_that_names_it(many_sources, classifier, as_function):
+    weights = {"site000": 1, "site999": 3}
+    targets = MixtureTargets(source_weights=(lambda available: weights) if as_function else weights, budget=0.002)
+    plan = fit_mixture(many_sources, classifier, targets).plan(many_sources).collect()
+    budget, reached = 0.002 * sum(row.n_tokens for row in plan), totals(plan)
+    assert [reached[source] for source in weights] == pytest.approx([budget / 4, budget * 3 / 4], rel=0.01)
+
+
+def test_a_source_that_the_fit_did_not_see_is_rated_by_its_domains(spark, docs, classifier):
+    mixture = fit_mixture(docs, classifier, MixtureTargets(domain_weights={"prose": 1, "figures": 1}), max_steps=1)
+    plan = mixture.plan(sourced(spark, [(0, prose(0, 40), "new"), (1, figures(1, 40), "new")]))
+    rates = dict(plan.select("doc_id", "rate").collect())
+    assert 0 < rates[0] < 1 < rates[1]
+
+
+def test_odd_rows_and_null_sources(spark, classifier):
     rows = [(*row, (None, "web", "web", "rare")[n % 4]) for n, row in enumerate(odd_documents())] * 2
     odd = with_clashing_columns(sourced(spark, rows))
-    mixture = fit_mixture(odd, classifier, MixtureTargets(budget=2.0), max_sources=1)
-    assert mixture.groups[-2:] == ("web", OTHER_SOURCES)
+    mixture = fit_mixture(odd, classifier, MixtureTargets(budget=2.0))
+    assert mixture.groups == (*classifier.domains, OTHER_SOURCES, "rare", "web")
     assert bag(mixture.plan(odd).select("doc_id", "copies")) == bag((row[0], 2) for row in rows)
     assert bag(mixture.sample(odd)) == bag((*row, *CLASHING_NAMES) for row in rows * 2)
 

@@ -4,24 +4,25 @@ A classifier spreads each document's tokens over the domains. Each document gets
 so that the expected tokens of every domain and of every source match their targets. That is a least-squares problem
 with one bounded unknown per document, which projected gradient solves in a few passes over a narrow table.
 
-A step changes a rate by the document's memberships times one short vector of residuals. So the rates are never stored:
-the list of those vectors gives any document's rate, and a lost executor loses nothing.
+A step changes a rate by the residuals of the document's domains and of its source. So the rates are never stored: the
+list of those residuals gives any document's rate, and a lost executor loses nothing. Domains are few, but sources may
+be as many as the documents, so their figures are kept in a table and joined.
 """
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import as_matrix, matrix_rows
+from tripmart.llm.arrays import ArrowColumn, as_matrix, matrix_rows
 from tripmart.llm.documents import restore_columns, set_aside_extras, stable_draw
 from tripmart.llm.domain_classifier import DomainClassifier, describe_texts
 from tripmart.llm.tasks import map_tasks, map_texts, spark_schema, with_text_columns
-from tripmart.scratch import temporary_folder, write_and_reread
+from tripmart.scratch import LoopState, temporary_folder, write_and_reread
 
 OTHER_SOURCES = "(other)"
 
@@ -30,9 +31,14 @@ _STEP = 0.8
 _MOMENTUM = 0.3
 _LEAST_PROGRESS = 0.01
 
-_MEMBERSHIPS = pa.schema({"n_tokens": pa.int64(), "posteriors": pa.list_(pa.float64()), "source_number": pa.int32()})
-_RATED = _MEMBERSHIPS.append(pa.field("rate", pa.float64()))
-_TOTALS = pa.schema({"totals": pa.list_(pa.float64())})
+_NUMBERS = pa.list_(pa.float64())
+_MEMBERSHIPS = pa.schema({"source_name": pa.string(), "n_tokens": pa.int64(), "posteriors": _NUMBERS})
+_RATED = pa.schema({"n_tokens": pa.int64(), "posteriors": _NUMBERS, "rate": pa.float64()})
+_TOTALS = pa.schema({"source_name": pa.string(), "expected": pa.float64(), "by_domain": _NUMBERS})
+_FACTORS = pa.schema({"source_name": pa.string(), "factor": pa.float64()})
+
+_SOURCE_NAME = f"coalesce(string(source), '{OTHER_SOURCES}') AS source_name"
+_SOURCE_RESIDUAL = "(expected - wanted) / greatest(available, 1)"
 
 Tokens = Mapping[str, float]
 
@@ -40,9 +46,20 @@ Tokens = Mapping[str, float]
 Weights = Tokens | Callable[[Tokens], Tokens]
 
 
+@dataclass(frozen=True, eq=False)
+class _Tempered:
+    """Weights that depend on each group alone, so that a table of sources can be weighed row by row."""
+
+    power: float
+    factors: Tokens
+
+    def __call__(self, available: Tokens) -> Tokens:
+        return {name: size**self.power * self.factors.get(name, 1) for name, size in available.items()}
+
+
 def tempered(power: float, factors: Tokens | None = None) -> Weights:
     """Weigh each group by a ``power`` of its size, times its entry in ``factors``. Below 1, small groups gain."""
-    return lambda available: {name: size**power * (factors or {}).get(name, 1) for name, size in available.items()}
+    return _Tempered(power, factors or {})
 
 
 @dataclass(frozen=True)
@@ -55,28 +72,66 @@ class MixtureTargets:
     max_rate: float = 4.0
 
 
+@dataclass(frozen=True)
+class _Descent:
+    """The steps of a fit, as the residuals of the domains at each."""
+
+    domains: int
+    first_rate: float
+    max_rate: float
+    residuals: tuple[np.ndarray, ...] = ()
+
+    def rates(self, posteriors: np.ndarray, source_residuals: ArrowColumn) -> np.ndarray:
+        """Take documents through the steps of the fit: down the gradient, and back into the allowed range."""
+        rates = before = np.full(len(posteriors), self.first_rate, float)
+        for of_domains, of_source in zip(self.residuals, as_matrix(source_residuals, len(self.residuals)).T):
+            gradient = posteriors @ of_domains + of_source
+            rates, before = np.clip(rates - _STEP * gradient + _MOMENTUM * (rates - before), 0, self.max_rate), rates
+        return rates
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted sampling rates. ``available``, ``wanted`` and ``expected`` hold the tokens of each of ``groups``.
 
     Tokens are words between white space, counted over the whole text. A null or empty text has none, so it gets a rate
     but doesn't affect the fit. Equal texts of one source get equal rates, and repeated rows equal copies, also if their
-    id is null. A null source counts among ``OTHER_SOURCES``. No input gives no rows.
+    id is null. A null source is named ``OTHER_SOURCES``, and a source that the fit didn't see is rated by its domains
+    alone. No input gives no rows.
+
+    ``sources`` is a stored table with the same three figures for each ``source_name``. Reading ``groups`` or one of the
+    arrays collects it; ``plan`` and ``sample`` don't.
     """
 
     classifier: DomainClassifier
-    sources: tuple[str, ...]
-    first_rate: float
-    max_rate: float
-    residuals: tuple[np.ndarray, ...] = ()
-    available: np.ndarray | None = None
-    wanted: np.ndarray | None = None
-    expected: np.ndarray | None = None
+    descent: _Descent
+    domains: pa.Table
+    sources: DataFrame
 
     @property
     def groups(self) -> tuple[str, ...]:
         """The domains, followed by the sources."""
-        return (*self.classifier.domains, *self.sources, OTHER_SOURCES)
+        return tuple(self._figures["name"].to_pylist())
+
+    @property
+    def available(self) -> np.ndarray:
+        """The tokens that each group has."""
+        return self._figures["available"].to_numpy()
+
+    @property
+    def wanted(self) -> np.ndarray:
+        """The tokens that each group should get."""
+        return self._figures["wanted"].to_numpy()
+
+    @property
+    def expected(self) -> np.ndarray:
+        """The tokens that each group gets at the fitted rates."""
+        return self._figures["expected"].to_numpy()
+
+    @cached_property
+    def _figures(self) -> pa.Table:
+        sources = self.sources.selectExpr("source_name AS name", "available", "wanted", "expected").toArrow()
+        return pa.concat_tables([self.domains, sources.cast(self.domains.schema).sort_by("name")])
 
     def plan(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Return each row's ``doc_id``, ``source``, ``n_tokens``, ``posteriors`` by domain, ``rate`` and ``copies``.
@@ -92,30 +147,19 @@ class Mixture:
         planned = self._with_copies(set_aside_extras(docs, "doc_id", "text", "source"), seed)
         return restore_columns(planned.selectExpr("*", "explode(array_repeat(0, copies))"), docs)
 
-    def memberships(self, docs: pa.Table) -> dict:
-        """Describe documents by all that their rates depend on."""
-        features, tokens = describe_texts(docs["text"])
-        numbers = pc.index_in(docs["source"].cast(pa.string()), pa.array(self.sources, pa.string()))
-        posteriors = matrix_rows(self.classifier.posteriors(features))
-        return {"n_tokens": tokens, "posteriors": posteriors, "source_number": numbers.fill_null(len(self.sources))}
-
-    def rates(self, memberships: Mapping | pa.RecordBatch) -> np.ndarray:
-        """Take documents through the steps of the fit: down the gradient, and back into the allowed range."""
-        domains = len(self.classifier.domains)
-        posteriors, sources = as_matrix(memberships["posteriors"], domains), memberships["source_number"].to_numpy()
-        rates = before = np.full(len(sources), self.first_rate)
-        for residual in self.residuals:
-            gradient = posteriors @ residual[:domains] + residual[domains:][sources]
-            rates, before = np.clip(rates - _STEP * gradient + _MOMENTUM * (rates - before), 0, self.max_rate), rates
-        return rates
-
     def _with_copies(self, docs: DataFrame, seed: int) -> DataFrame:
+        classifier, descent = self.classifier, self.descent
+
         def rate(table: pa.Table) -> dict:
-            memberships = self.memberships(table)
-            return memberships | {"rate": self.rates(memberships)}
+            features, tokens = describe_texts(table["text"])
+            posteriors = classifier.posteriors(features)
+            rates = descent.rates(posteriors, table["residuals"])
+            return {"n_tokens": tokens, "posteriors": matrix_rows(posteriors), "rate": rates}
 
+        named = docs.selectExpr("*", _SOURCE_NAME)
+        joined = _with_residuals(named, F.xxhash64("doc_id", "text"), self.sources, descent)
         copies = F.floor(F.col("rate") + stable_draw(F.lit(seed), "doc_id", "text")).cast("int")
-        return with_text_columns(docs, rate, _RATED).withColumn("copies", copies)
+        return with_text_columns(joined, rate, _RATED).withColumn("copies", copies)
 
 
 def fit_mixture(
@@ -124,63 +168,134 @@ def fit_mixture(
     targets: MixtureTargets,
     tolerance: float = 0.002,
     max_steps: int = 100,
-    max_sources: int = 255,
 ) -> Mixture:
-    """Fit rates over all of ``docs``, which have a ``source``. Sources beyond the ``max_sources`` largest are pooled.
+    """Fit rates over all of ``docs``, which have a ``source``. Every source has its own target, however many there are.
 
     The loss is each group's squared miss in tokens, divided by the tokens it has. The fit ends when no group misses by
     more than ``tolerance`` of those, or when the loss stops falling because the targets can't all be met; compare
     ``expected`` with ``wanted`` to see by how much.
+
+    Source weights that are ``tempered`` or given by name are applied in the table. Any other function is handed the
+    names and sizes of all sources at once, so those must fit in memory.
     """
     if targets.budget < 0 or targets.max_rate <= 0:
         raise ValueError("the budget can't be negative, and the highest rate must be positive")
-    texts = set_aside_extras(docs, "text", "source").selectExpr("text", "string(source) AS source")
-    largest = texts.groupBy("source").count().dropna().orderBy(F.desc("count"), "source").take(max_sources)
-    unchanged = Mixture(classifier, tuple(sorted(row.source for row in largest)), 1.0, targets.max_rate)
+    texts = set_aside_extras(docs, "text", "source").selectExpr("text", _SOURCE_NAME)
+    descent = _Descent(len(classifier.domains), min(targets.budget, targets.max_rate), targets.max_rate)
+
+    def describe(table: pa.Table) -> dict:
+        features, tokens = describe_texts(table["text"])
+        posteriors = matrix_rows(classifier.posteriors(features))
+        return {"source_name": table["source_name"], "n_tokens": tokens, "posteriors": posteriors}
 
     with temporary_folder(docs.sparkSession, "memberships") as folder:
-        memberships = write_and_reread(map_texts(texts, unchanged.memberships, _MEMBERSHIPS), f"{folder}/rows")
-        available = _expected_tokens(memberships, unchanged)
-        first_rate = min(targets.budget, targets.max_rate)
-        wanted = _wanted_tokens(unchanged, available, targets)
-        mixture = replace(unchanged, first_rate=first_rate, available=available, wanted=wanted)
-        expected, losses = available * first_rate, []
+        memberships = map_texts(texts, describe, _MEMBERSHIPS).withColumn("row_id", F.monotonically_increasing_id())
+        memberships = write_and_reread(memberships, f"{folder}/rows")
+        sizes = write_and_reread(_source_sizes(memberships, descent.domains), f"{folder}/sizes")
+        available = np.array(sizes.select(_domain_sums(descent.domains)).first()[0])
+        wanted = _domain_targets(classifier.domains, available, targets)
+        state, losses = LoopState("source-residuals"), []
+        sources = state.replace(_source_targets(sizes, targets, descent.first_rate))
+        expected, source_loss, source_miss = _progress(sources, descent.domains)
         for _ in range(max_steps):
             residual = (expected - wanted) / np.maximum(available, 1)
-            losses.append(residual @ (expected - wanted))
-            has_stalled = len(losses) > 2 and losses[-1] > (1 - _LEAST_PROGRESS) * losses[-3]
-            if np.abs(residual).max() <= tolerance or has_stalled:
+            losses.append(residual @ (expected - wanted) + source_loss)
+            # Momentum swings a rate through its target, so a single low loss is no measure for the steps after it.
+            has_stalled = len(losses) > 3 and max(losses[-2:]) > (1 - _LEAST_PROGRESS) * max(losses[-4:-2])
+            if max(np.abs(residual).max(), source_miss) <= tolerance or has_stalled:
                 break
-            mixture = replace(mixture, residuals=(*mixture.residuals, residual))
-            expected = _expected_tokens(memberships, mixture)
-    return replace(mixture, expected=expected)
-
-
-def _wanted_tokens(mixture: Mixture, available: np.ndarray, targets: MixtureTargets) -> np.ndarray:
-    def share_out(weights: Weights, part: slice) -> np.ndarray:
-        sizes = dict(zip(mixture.groups[part], available[part]))
-        by_name = weights(sizes) if callable(weights) else weights
-        shares = np.array([by_name.get(name, 0.0) if size else 0.0 for name, size in sizes.items()], float)
-        if (shares < 0).any() or (available.any() and not shares.any()):
-            raise ValueError(f"weights can't be negative, and one of {list(sizes)} that has tokens must have a weight")
-        return targets.budget * available[part].sum() * shares / (shares.sum() or 1)
-
-    domains = len(mixture.classifier.domains)
-    by_domain = share_out(targets.domain_weights, slice(domains))
-    return np.concatenate((by_domain, share_out(targets.source_weights, slice(domains, None))))
+            descent = replace(descent, residuals=(*descent.residuals, residual))
+            sources = state.replace(_after_step(memberships, sources, descent))
+            expected, source_loss, source_miss = _progress(sources, descent.domains)
+    names = pa.array(map(str, classifier.domains), pa.string())
+    domains = pa.table({"name": names, "available": available, "wanted": wanted, "expected": expected})
+    return Mixture(classifier, descent, domains, sources)
+
+
+def _domain_sums(domains: int) -> Column:
+    return F.array(*(F.expr(f"coalesce(sum(by_domain[{at}]), 0D)") for at in range(domains))).alias("by_domain")
+
+
+def _source_sizes(memberships: DataFrame, domains: int) -> DataFrame:
+    """Count each source's ``documents`` and ``available`` tokens, and split those ``by_domain``."""
+    spread = memberships.withColumn("by_domain", F.expr("transform(posteriors, share -> share * n_tokens)"))
+    available = F.sum("n_tokens").cast("double").alias("available")
+    return spread.groupBy("source_name").agg(F.count("*").alias("documents"), available, _domain_sums(domains))
+
+
+def _domain_targets(domains: tuple[str, ...], available: np.ndarray, targets: MixtureTargets) -> np.ndarray:
+    sizes, weights = dict(zip(domains, available)), targets.domain_weights
+    by_name = weights(sizes) if callable(weights) else weights
+    shares = np.array([by_name.get(name, 0.0) if size else 0.0 for name, size in sizes.items()], float)
+    if (shares < 0).any() or (available.any() and not shares.any()):
+        raise ValueError(f"weights can't be negative, and one of {list(sizes)} that has tokens must have a weight")
+    return targets.budget * available.sum() * shares / (shares.sum() or 1)
+
+
+def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``weight``, which is 0 if it has no tokens."""
+    if isinstance(weights, _Tempered):
+        by_name, weight = weights.factors, F.pow("available", float(weights.power)) * F.coalesce("factor", F.lit(1.0))
+    else:
+        by_name = weights(dict(sizes.select("source_name", "available").collect())) if callable(weights) else weights
+        weight = F.coalesce("factor", F.lit(0.0))
+    factors = pa.table([list(map(str, by_name)), list(map(float, by_name.values()))], schema=_FACTORS)
+    named = sizes.join(sizes.sparkSession.createDataFrame(factors), "source_name", "left")
+    return named.withColumn("weight", F.when(F.col("available") > 0, weight).otherwise(0.0))
+
+
+def _source_targets(sizes: DataFrame, targets: MixtureTargets, first_rate: float) -> DataFrame:
+    """Return the table of sources before the first step. ``salts`` is how many partitions a source's rows fill."""
+    weighed = _with_weights(sizes, targets.source_weights)
+    sums = weighed.agg(F.sum("documents"), F.sum("available"), F.sum("weight"), F.min("weight")).first()
+    documents, tokens, total_weight, least_weight = (value or 0 for value in sums)
+    if least_weight < 0 or (tokens and not total_weight):
+        raise ValueError("weights can't be negative, and a source that has tokens must have a weight")
+    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return weighed.select(
+        "source_name",
+        F.ceil(F.col("documents") * partitions / (documents or 1)).alias("salts"),
+        "available",
+        (F.col("weight") * (targets.budget * tokens) / (total_weight or 1)).alias("wanted"),
+        F.array().cast("array<double>").alias("residuals"),
+        (F.col("available") * first_rate).alias("expected"),
+        F.transform("by_domain", lambda size: size * first_rate).alias("by_domain"),
+    )
+
+
+def _progress(sources: DataFrame, domains: int) -> tuple[np.ndarray, float, float]:
+    """Return each domain's expected tokens, the sources' part of the loss, and their largest residual."""
+    loss, miss = F.expr(f"sum({_SOURCE_RESIDUAL} * (expected - wanted))"), F.expr(f"max(abs({_SOURCE_RESIDUAL}))")
+    found = sources.select(_domain_sums(domains), loss.alias("loss"), miss.alias("miss")).first()
+    return np.array(found.by_domain), found.loss or 0.0, found.miss or 0.0
+
+
+def _with_residuals(rows: DataFrame, row_hash: Column, sources: DataFrame, descent: _Descent) -> DataFrame:
+    """Add the ``residuals`` of each row's source.
+
+    A source that fills more than one partition is spread by ``row_hash``. There are fewer of those than partitions.
+    """
+    large = F.broadcast(sources.where("salts > 1").select("source_name", "salts"))
+    salted = rows.join(large, "source_name", "left").withColumn("salt", F.pmod(row_hash, F.coalesce("salts", F.lit(1))))
+    copied = sources.selectExpr("source_name", "explode(sequence(0L, salts - 1)) AS salt", "residuals")
+    joined = salted.join(copied, ["source_name", "salt"], "left").drop("salts", "salt")
+    return joined.withColumn("residuals", F.coalesce("residuals", F.array_repeat(F.lit(0.0), len(descent.residuals))))
 
 
-def _expected_tokens(memberships: DataFrame, mixture: Mixture) -> np.ndarray:
-    """Add up each group's tokens at the mixture's rates. A task sends one row, however large any group is."""
-    domains, groups = len(mixture.classifier.domains), len(mixture.groups)
+def _after_step(memberships: DataFrame, sources: DataFrame, descent: _Descent) -> DataFrame:
+    """Take the sources through the newest step. A batch gives one row for each of its sources, however large."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        totals = np.zeros(groups)
-        for batch in batches:
-            tokens = mixture.rates(batch) * batch["n_tokens"].to_numpy()
-            totals[:domains] += tokens @ as_matrix(batch["posteriors"], domains)
-            totals[domains:] += np.bincount(batch["source_number"], tokens, groups - domains)
-        yield pa.table([[totals]], schema=_TOTALS)
-
-    by_task = map_tasks(memberships, add_up, spark_schema(_TOTALS))
-    return np.array(by_task.selectExpr(*(f"coalesce(sum(totals[{group}]), 0D)" for group in range(groups))).first())
+        for batch in filter(len, batches):
+            posteriors = as_matrix(batch["posteriors"], descent.domains)
+            tokens = descent.rates(posteriors, batch["residuals"]) * batch["n_tokens"].to_numpy()
+            names = batch["source_name"].dictionary_encode()
+            numbers = names.indices.to_numpy()
+            by_domain = np.column_stack([np.bincount(numbers, tokens * shares) for shares in posteriors.T])
+            yield pa.table([names.dictionary, np.bincount(numbers, tokens), matrix_rows(by_domain)], schema=_TOTALS)
+
+    stepped = sources.withColumn("residuals", F.array_append("residuals", F.expr(_SOURCE_RESIDUAL)))
+    joined = _with_residuals(memberships, F.xxhash64("row_id"), stepped, descent)
+    totals = map_tasks(joined, add_up, spark_schema(_TOTALS)).groupBy("source_name")
+    totals = totals.agg(F.sum("expected").alias("expected"), _domain_sums(descent.domains))
+    return stepped.drop("expected", "by_domain").join(totals, "source_name")
