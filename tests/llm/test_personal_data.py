@@ -4,6 +4,8 @@ import hashlib
 import math
 import re
 import time
+from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,6 +81,41 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, many_tasks
     assert not PrivacyPolicy().generalisations("zed")
 
 
+def test_a_revealing_term_is_found_far_from_its_identifier(spark):
+    rows = [(n, f"Zwolkow {prose(n, 1)} {'and so on ' * 200}z.w@example.org") for n in range(4)]
+    rows += [(n, f"zwo zwolf {prose(n % 4, 1)} and so on") for n in range(4, 40)]
+    found = sanitise(frame(spark, rows)).where("doc_id < 4").collect()
+    assert [row.text.split()[0] for row in found] == ["zwo*"] * 4
+
+
+def plain_disclosures(texts, policy):
+    with_entity, with_term, wordings = Counter(), Counter(), defaultdict(list)
+    for words in map(str.split, texts):
+        entities = {word for word in words if "@" in word}
+        terms = frozenset(form for word in set(words) - entities for form in (word, *policy.generalisations(word)))
+        with_entity.update(entities)
+        with_term.update(terms)
+        for pair in product(entities, terms):
+            wordings[pair].append(terms)
+    greatest = {}
+    for (entity, term), seen in wordings.items():
+        if len(set(seen)) == 1:
+            continue
+        share = with_entity[entity] / len(texts)
+        estimate = len(seen) / with_term[term]
+        greatest[term] = max(greatest.get(term, -math.inf), math.log(estimate / share) / -math.log(share))
+    return greatest
+
+
+@pytest.mark.parametrize("above", [-math.inf, 0.7])
+def test_disclosures_against_counting_every_pair(spark, many_tasks, above):
+    texts = [f"{prose(n, 60, 3000)} u{n % 7}@example.org v{n % 7}@example.org w{n}@example.org" for n in range(40)]
+    texts += texts[:5] * 2 + [prose(n, 60, 3000) for n in range(40, 100)]
+    expected = {term: value for term, value in plain_disclosures(texts, PrivacyPolicy()).items() if value > above}
+    found = term_disclosures(frame(spark, list(enumerate(texts))), above=above)
+    assert expected and dict(found.collect()) == pytest.approx(expected)
+
+
 def test_named_terms_are_protected_like_identifiers(spark):
     rows = [(n, f"{prose(n, 2)} Glumpox needs vexamol") for n in range(3)]
     rows += [(n, "it needs rest") for n in range(3, 30)]

@@ -7,8 +7,6 @@ A term above the threshold is replaced by its most specific generalisation that
 """
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import as_lists, bounds_of, run_starts
@@ -40,7 +38,7 @@ _TERMS_HELD = 1_000_000
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SANITISED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": _SPANS})
 _SCREENED = _SANITISED.append(pa.field("suspects", pa.list_(pa.string())))
-_CONTEXTS = pa.schema({"entity": pa.binary(), "wording": pa.int64(), "terms": pa.list_(pa.string())})
+_CONTEXTS = pa.schema({"entities": pa.list_(pa.binary()), "wording": pa.binary(), "terms": pa.list_(pa.string())})
 _TERM_COUNTS = pa.schema({"term": pa.string(), "documents": pa.int64()})
 
 
@@ -49,12 +47,11 @@ class PrivacyPolicy:
     """What to protect, and how much may be disclosed about it.
 
     Direct identifiers are always protected, and so are the lower-case words in ``protected_terms``. A term occurs with
-    an entity if it is within ``context_words`` of it. Its generalisations are its chain in ``broader_terms``, a small
+    an entity if it is anywhere in the same text. Its generalisations are its chain in ``broader_terms``, a small
     taxonomy in lower case; any other term is generalised to its first ``stem_letters``, as in ``902*``, if it has more.
     """
 
     max_disclosure: float = 0.98
-    context_words: int = 20
     protected_terms: frozenset[str] = frozenset()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
     stem_letters: int = 3
@@ -81,13 +78,10 @@ class _Text:
             self.mentions += named
             self.rest = _replaced(self.rest, [(m.start, m.end, None) for m in named])
 
-    def contexts(self) -> dict[str, set[str]]:
-        """Return the vocabulary near the mentions of each entity."""
-        terms, near, reach = self._terms() if self.mentions else [], defaultdict(set), self._policy.context_words
-        for mention in self.mentions:
-            position = bisect_left(terms, (mention.start,))
-            near[mention.entity].update(term for _, _, term in terms[max(position - reach, 0) : position + reach])
-        return {entity: found.union(*map(self._policy.generalisations, found)) for entity, found in near.items()}
+    def vocabulary(self) -> list[str]:
+        """List the distinct terms of the whole text and their generalisations, in order."""
+        terms = set(map(str.lower, _TERM.findall(self.rest)))
+        return sorted(terms.union(*map(self._policy.generalisations, terms)))
 
     def sanitised(self, revealing: Collection[str]) -> tuple[str, list[tuple[str, int, int]]]:
         """Return the text without its mentions and ``revealing`` terms, and the spans that were changed."""
@@ -113,36 +107,59 @@ def _replaced(text: str, changes: list[tuple[int, int, str | None]]) -> str:
     return "".join([*parts, text[position:]])
 
 
-def term_disclosures(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
+def term_disclosures(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy(), above: float = -np.inf) -> DataFrame:
     """Return each ``term`` that occurs with a protected entity, and its greatest ``disclosure`` of any.
 
     Probabilities are shares of all rows. A term and an entity count as associated only if they occur together in at
     least two different wordings: one coincidence is no evidence, however often it was copied. An entity that is in
     every row has no information to disclose.
+
+    Only disclosures ``above`` a bound are returned. A pair isn't counted if its term is too frequent to pass that bound
+    even with the largest overlap possible, which changes no result.
     """
     texts = ids_and_texts(docs).select("text")
 
     def list_contexts(table: pa.Table) -> dict:
-        found = [item for text in table["text"].to_pylist() for item in _Text(text, policy).contexts().items()]
+        found = [text for text in (_Text(text, policy) for text in table["text"].to_pylist()) if text.mentions]
+        vocabularies = [text.vocabulary() for text in found]
         return {
-            "entity": [xxhash.xxh3_128_digest(entity.encode()) for entity, _ in found],
-            "wording": [xxhash.xxh3_64_intdigest(" ".join(sorted(terms)).encode()) >> 1 for _, terms in found],
-            "terms": [sorted(terms) for _, terms in found],
+            "entities": [sorted({xxhash.xxh3_128_digest(m.entity.encode()) for m in text.mentions}) for text in found],
+            "wording": [xxhash.xxh3_128_digest("\n".join(terms).encode()) for terms in vocabularies],
+            "terms": vocabularies,
         }
 
+    entity_share = F.col("with_entity") / texts.count()
+
+    def disclosure(share_given_term: Column) -> Column:
+        return 1 + F.try_divide(F.log(share_given_term), -F.log(entity_share))
+
     with temporary_folder(docs.sparkSession, "contexts") as folder:
         contexts = write_and_reread(map_texts(texts, list_contexts, _CONTEXTS), f"{folder}/contexts")
-        pairs = contexts.selectExpr("entity", "wording", "explode(terms) AS term").groupBy("entity", "term")
-        pairs = pairs.agg(F.count("*").alias("together"), F.expr("min(wording) < max(wording) AS is_associated"))
+        terms = contexts.dropDuplicates(["wording"]).selectExpr("wording", "explode(terms) AS term")
         # Stored tables are joined in a way that lets Spark split the rows of a frequent entity or term.
-        pairs = write_and_reread(pairs.where("is_associated"), f"{folder}/pairs")
-        entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-        entities = write_and_reread(entities, f"{folder}/entities")
-        counts = pairs.join(entities, "entity").select("term", "together", "with_entity").distinct()
-        counts = counts.join(_document_frequencies(texts, _Sieve(pairs), policy), "term")
-        information = -F.log(F.col("with_entity") / texts.count())
-        disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
-        return materialize(counts.groupBy("term").agg(F.max(disclosure).alias("disclosure")).dropna(), "disclosures")
+        terms = write_and_reread(terms, f"{folder}/terms")
+        frequencies = write_and_reread(_document_frequencies(texts, _Sieve(terms), policy), f"{folder}/frequencies")
+        pairs = terms.join(frequencies, "term").join(_distinct_mentions(contexts, folder), "wording")
+        pairs = pairs.where(disclosure(F.least("with_entity", "with_term") / F.col("with_term")) > above)
+        pairs = pairs.groupBy("entity", "term", "with_entity", "with_term")
+        pairs = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("wordings"))
+        pairs, estimate = pairs.where("wordings > 1"), F.col("together") / F.col("with_term")
+        greatest = pairs.groupBy("term").agg(F.max(disclosure(estimate)).alias("disclosure"))
+        return materialize(greatest.where(F.col("disclosure") > above), "disclosures")
+
+
+def _distinct_mentions(contexts: DataFrame, folder: str) -> DataFrame:
+    """Count the ``copies`` of each ``wording`` that mention an ``entity``, and as ``with_entity`` all its rows.
+
+    Entities with the same copies of the same wordings are disclosed alike, so one stands for all. That keeps a long
+    list of addresses from pairing each of them with each of its words.
+    """
+    mentions = contexts.selectExpr("explode(entities) AS entity", "wording").groupBy("entity", "wording")
+    mentions = write_and_reread(mentions.agg(F.count("*").alias("copies")), f"{folder}/mentions")
+    places = F.expr("struct(bit_xor(xxhash64(0, wording, copies)), bit_xor(xxhash64(1, wording, copies))) AS places")
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), places)
+    entities = entities.groupBy("with_entity", "places").agg(F.min("entity").alias("entity")).drop("places")
+    return mentions.join(write_and_reread(entities, f"{folder}/entities"), "entity")
 
 
 def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
@@ -156,7 +173,7 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     Whole texts are read, and a null text is empty. Null ids and repeated rows pass through, with equal results for
     equal texts. No input gives no rows.
     """
-    revealing = term_disclosures(docs, policy).where(F.col("disclosure") > policy.max_disclosure).select("term")
+    revealing = term_disclosures(docs, policy, above=policy.max_disclosure).select("term")
     sieve = _Sieve(revealing)
 
     def screen(table: pa.Table) -> dict:
