@@ -65,17 +65,18 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     found = dict(term_disclosures(frame(spark, corpus())).collect())
     for term, documents in {"90210": 9, "zwolkow": 10, "902*": 66, "the": 67}.items():
         assert found[term] == pytest.approx(math.log((9 / 70) / (9 / 70 * documents / 70)) / -math.log(9 / 70))
-    assert "quixby" not in found
+    assert found["quixby"] == pytest.approx(math.log((3 + 0.1 * 3 / 70) / 3.1 / (3 / 70)) / -math.log(3 / 70))
 
 
 def test_revealing_terms_are_generalised_or_removed_everywhere(spark, many_tasks):
     broader = {"bassoonist": "woodwind player", "woodwind player": "musician", "musician": "bassoonist"}
     policy = PrivacyPolicy(max_disclosure=0.9, broader_terms={**broader, "musician": "artist"})
     found = {row.doc_id: row for row in sanitise(frame(spark, corpus()), policy).collect()}
-    assert found[0].text == f"{prose(0, 3)} the [REMOVED] musician in 902*: [EMAIL] {prose(50, 3)}"
+    # No other text has the three opening words, while the closing ones also occur without the address.
+    assert found[0].text == f"god* goh* gog* the [REMOVED] musician in 902*: [EMAIL] {prose(50, 3)}"
     assert found[9].text == "Ask [REMOVED], the musician."
     assert [tuple(span) for span in found[9].spans] == [("generalised", 17, 27), ("removed", 4, 11)]
-    assert found[10].text == "Quixby is at [EMAIL]"
+    assert found[10].text == "[REMOVED] [REMOVED] [REMOVED] [EMAIL]"
     assert all((found[n].text, found[n].spans) == (text, []) for n, text in corpus()[13:])
     assert PrivacyPolicy(broader_terms=broader).generalisations("bassoonist") == ["woodwind player", "musician"]
     assert not PrivacyPolicy().generalisations("zed")
@@ -88,6 +89,12 @@ def test_a_revealing_term_is_found_far_from_its_identifier(spark):
     assert [row.text.split()[0] for row in found] == ["zwo*"] * 4
 
 
+def test_a_name_is_removed_if_its_address_is_in_one_text_or_in_copies_of_one(spark):
+    texts = ["Quixby is at q@example.org"] + ["Zwolkow is at z.w@example.org"] * 50 + ["the cat is at home"] * 200
+    found = sanitise(frame(spark, list(enumerate(texts))))
+    assert bag(found.select("text")) == {("[REMOVED] is at [EMAIL]",): 51, ("the cat is at home",): 200}
+
+
 def plain_disclosures(texts, policy):
     with_entity, with_term, wordings = Counter(), Counter(), defaultdict(list)
     for words in map(str.split, texts):
@@ -99,10 +106,8 @@ def plain_disclosures(texts, policy):
             wordings[pair].append(terms)
     greatest = {}
     for (entity, term), seen in wordings.items():
-        if len(set(seen)) == 1:
-            continue
-        share = with_entity[entity] / len(texts)
-        estimate = len(seen) / with_term[term]
+        share, added = with_entity[entity] / len(texts), policy.smoothing * (len(set(seen)) == 1)
+        estimate = (len(seen) + added * share) / (with_term[term] + added)
         greatest[term] = max(greatest.get(term, -math.inf), math.log(estimate / share) / -math.log(share))
     return greatest
 

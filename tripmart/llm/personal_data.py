@@ -49,12 +49,16 @@ class PrivacyPolicy:
     Direct identifiers are always protected, and so are the lower-case words in ``protected_terms``. A term occurs with
     an entity if it is anywhere in the same text. Its generalisations are its chain in ``broader_terms``, a small
     taxonomy in lower case; any other term is generalised to its first ``stem_letters``, as in ``902*``, if it has more.
+
+    ``smoothing`` weighs against the evidence of a single wording. Counts can't tell a rare name from any other word
+    that only an entity's one text has, so by default both go, in all but corpora of about a hundred rows or fewer.
     """
 
     max_disclosure: float = 0.98
     protected_terms: frozenset[str] = frozenset()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
     stem_letters: int = 3
+    smoothing: float = 0.1
 
     def generalisations(self, term: str) -> list[str]:
         """List what a term may be replaced by, most specific first."""
@@ -110,9 +114,9 @@ def _replaced(text: str, changes: list[tuple[int, int, str | None]]) -> str:
 def term_disclosures(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy(), above: float = -np.inf) -> DataFrame:
     """Return each ``term`` that occurs with a protected entity, and its greatest ``disclosure`` of any.
 
-    Probabilities are shares of all rows. A term and an entity count as associated only if they occur together in at
-    least two different wordings: one coincidence is no evidence, however often it was copied. An entity that is in
-    every row has no information to disclose.
+    Probabilities are shares of all rows. A pair that is seen in only one wording may be a coincidence, so its estimate
+    is smoothed: the term counts as being in ``policy.smoothing`` more rows, which have the entity as often as the
+    corpus does. An entity that is in every row has no information to disclose.
 
     Only disclosures ``above`` a bound are returned. A pair isn't counted if its term is too frequent to pass that bound
     even with the largest overlap possible, which changes no result.
@@ -143,7 +147,8 @@ def term_disclosures(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy(), a
         pairs = pairs.where(disclosure(F.least("with_entity", "with_term") / F.col("with_term")) > above)
         pairs = pairs.groupBy("entity", "term", "with_entity", "with_term")
         pairs = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("wordings"))
-        pairs, estimate = pairs.where("wordings > 1"), F.col("together") / F.col("with_term")
+        added = F.when(F.col("wordings") == 1, policy.smoothing).otherwise(0.0)
+        estimate = (F.col("together") + added * entity_share) / (F.col("with_term") + added)
         greatest = pairs.groupBy("term").agg(F.max(disclosure(estimate)).alias("disclosure"))
         return materialize(greatest.where(F.col("disclosure") > above), "disclosures")
 
