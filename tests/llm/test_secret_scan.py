@@ -64,6 +64,26 @@ def test_random_keys_are_found_and_orderly_tokens_are_not(spark):
     assert all(kind == keys[key] for key, kind in flagged.items() if len(key) == 400)
 
 
+def test_a_key_is_found_inside_a_token_that_fits_no_encoding(spark):
+    # Made-up keys, with no separator of their own and with either kind.
+    key = "".join(random.Random(3).choices(ENCODINGS["base62"], k=40))
+    cases = [("/services/team-1/", key), ("/v1/", f"{key[:14]}-{key[14:28]}_{key[28:]}")]
+    cases += [("live_", f"{key[:14]}/{key[14:28]}+{key[28:]}")]
+    rows = scan_secrets(frame(spark, [(n, f"😀 {before}{secret};") for n, (before, secret) in enumerate(cases)]))
+    for row in rows.collect():
+        before, secret = cases[row.doc_id]
+        assert [(span.start, span.end) for span in row.spans].count((2 + len(before), 2 + len(before + secret))) == 1
+
+
+def test_short_keys_of_small_alphabets_are_judged(spark):
+    # Made-up keys.
+    draw, shapes = random.Random(4), [("upper_hex", 20), ("upper_hex", 27), ("base32", 22), ("base36", 21)] * 25
+    keys = ["".join(draw.choices(ENCODINGS[name], k=length)) for name, length in shapes]
+    orderly = ["A1" * 10, "0123456789ABCDEF0123", "AAAAAAAAAA2222222222"]
+    flagged = flagged_as_random(spark, keys + orderly)
+    assert flagged.keys().isdisjoint(orderly) and len(flagged) >= 0.97 * len(keys)
+
+
 def test_a_doubtful_token_is_judged_by_the_distinct_tokens_of_its_own_length(spark):
     doubtful = "kqzvwxmjhdtrbnpfglcyesuoiaxkwq7mzj3v"
     same_length, longer = ([f"{'a1' * pairs}{n:03}" for n in range(50)] for pairs in (17, 80))

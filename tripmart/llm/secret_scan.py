@@ -27,8 +27,8 @@ KNOWN_FORMS = {
 
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 
-# A token must have room for this many random bits. Shorter ones can pass the tests by luck.
-_MIN_KEY_BITS = 112
+# No encoding has both kinds of separator. A key may hold either, so such a token is cut at one, the other, and both.
+_PARTS = (r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}", r"[A-Za-z0-9]{20,}")
 
 # Surprises are counted in a histogram with steps of this size, up to a ceiling that no random token reaches.
 _SURPRISE_STEP = 1 / 16
@@ -48,6 +48,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     band of lengths is judged apart. Spans of different kinds may overlap. They are ordered by start, and then by kind
     as above.
 
+    A token is tested if it has at least 20 characters, and two of digits, capitals and small letters. One that fits no
+    encoding, such as a path with both ``/`` and ``-``, is cut at its separators, and the parts are tested as tokens.
+
     Whole texts are scanned, and a null or empty one has no spans. Null ids and repeated rows pass through, and copies
     don't sway the thresholds. No input gives no rows.
     """
@@ -84,26 +87,45 @@ def _random_spans(text: Column, rank: int, limits: Column) -> Column:
 
         return let(_test(match["value"]), judge)
 
-    return F.array_compact(F.transform(located_matches(text, _TOKEN), span_if_random))
+    return F.array_compact(F.transform(_located_tokens(text), span_if_random))
+
+
+def _fits_no_encoding(token: Column) -> Column:
+    return token.rlike("[+/]") & token.rlike("[_-]")
+
+
+def _located_tokens(text: Column) -> Column:
+    """List the ``value``, ``start`` and ``end`` of each token that fits an encoding, and of the others' parts."""
+
+    def whole_or_parts(token: Column) -> Column:
+        def in_text(part: Column) -> Column:
+            return _struct(value=part["value"], start=token["start"] + part["start"], end=token["start"] + part["end"])
+
+        parts = F.array_distinct(F.concat(*(located_matches(token["value"], pattern) for pattern in _PARTS)))
+        return F.when(_fits_no_encoding(token["value"]), F.transform(parts, in_text)).otherwise(F.array(token))
+
+    return F.flatten(F.transform(located_matches(text, _TOKEN), whole_or_parts))
 
 
 def _test(token: Column) -> Column:
-    """Return a token's ``encoding``, length ``band`` and ``surprise``, or null if it is too plain or too short."""
+    """Return a token's ``encoding``, length ``band`` and ``surprise``, or null if it is too plain."""
 
     def results(encoding: Column) -> Column:
         is_mixed = sum(token.rlike(members).cast("int") for members in ("[0-9]", "[A-Z]", "[a-z]")) > 1
-        has_room = F.length(token) * F.log2(F.length(encoding["alphabet"])) >= _MIN_KEY_BITS
         steps = F.floor(F.least(surprise(token, encoding["alphabet"]), F.lit(_SURPRISE_CEILING)) / _SURPRISE_STEP)
         band = F.floor(F.log2(F.length(token))).cast("int")
         tested = _struct(encoding=encoding["name"], band=band, surprise=steps * _SURPRISE_STEP)
-        return F.when(is_mixed & has_room, tested)
+        return F.when(is_mixed, tested)
 
     return let(encoding_of(token), results)
 
 
 def _surprise_limits(texts: DataFrame, false_discovery_rate: float) -> list[float]:
     """Return for each length band the least surprise at which a token is dismissed. Only a histogram is ranked."""
-    tokens = texts.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token")).distinct()
+    tokens = texts.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
+    parts = F.concat(*(F.regexp_extract_all("token", F.lit(pattern), 0) for pattern in _PARTS))
+    whole_or_parts = F.when(_fits_no_encoding(F.col("token")), parts).otherwise(F.array("token"))
+    tokens = tokens.select(F.explode_outer(whole_or_parts).alias("token")).distinct()
     tested = tokens.select(F.inline(F.array(_test(F.col("token"))))).dropna()
     in_band = Window.partitionBy("band")
     share_as_surprising = F.sum("count").over(in_band.orderBy(F.desc("surprise"))) / F.sum("count").over(in_band)
