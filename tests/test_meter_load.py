@@ -11,6 +11,7 @@ from tests.builders import METER_FILE, arrow_table, data_files, meter_row, value
 from tests.comparison import assert_matches_sql
 from tripmart.errors import EmptyBatchError, MissingColumnsError, QualityGateError
 from tripmart.operators.checks import CheckScope
+from tripmart.operators.date_cells import DateCells
 from tripmart.operators.meter import TRIP_KEY
 from tripmart.plans.meter_intake import LoadRequest, inspect_meter_files
 from tripmart.plans.meter_load import MeterWarehouse
@@ -168,3 +169,30 @@ def test_every_load_leaves_five_named_tables_with_all_source_columns(spark, tmp_
     warehouse.load_file(_file(tmp_path / "vans.parquet", [meter_row(cab_class="van")], with_extra))
     assert [spark.table(f"fleet.{name}").count() for name in warehouse.tables()] == [2, 1, 1, 16, 1]
     assert values(spark.table("fleet.bronze_taxi_trips"), "cab_class") == [None, "van"]
+
+
+def test_only_records_with_a_rival_are_shuffled_whole(warehouse, tmp_path, monkeypatch):
+    shuffled, first_per_key = [], DateCells.first_per_key
+
+    def count_records(cells, rows, *arguments):
+        shuffled.append(rows.where("fare_amount IS NOT NULL").count())
+        return first_per_key(cells, rows, *arguments)
+
+    monkeypatch.setattr(DateCells, "first_per_key", count_records)
+    lone = [meter_row(seconds=seconds, fare_amount=5.0) for seconds in range(1, 51)]
+    rivals = [meter_row(), meter_row(), meter_row(seconds=700.0001), meter_row(seconds=700.0002)]
+    first = warehouse.load(LoadRequest.for_path(_file(tmp_path / "month.parquet", lone + rivals)))
+    assert shuffled == [4, 4]
+    assert (first["bronze_rows"], first["silver_rows"]) == (52, 53)
+
+    amendments = [lone[0], meter_row(seconds=2, fare_amount=7.0), meter_row(seconds=3, fare_amount=-1.0)]
+    second = warehouse.load(LoadRequest.for_path(_file(tmp_path / "amended.parquet", amendments)))
+    assert (second["bronze_rows"], second["silver_rows"]) == (54, 53)
+    assert values(warehouse.silver.read().where("trip_minutes < 0.06"), "fare_amount") == [5.0, 5.0, 7.0]
+
+
+def test_a_stored_row_takes_less_space_than_the_hex_digits_of_its_ids(warehouse, tmp_path):
+    rows = [meter_row(seconds=seconds) for seconds in range(1, 5001)]
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "month.parquet", rows)))
+    assert warehouse.bronze.location.byte_count() < 64 * len(rows)
+    assert warehouse.silver.location.byte_count() < 128 * len(rows)

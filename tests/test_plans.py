@@ -79,6 +79,13 @@ def test_a_meter_load_hashes_once_and_shuffles_once_per_layer_on_its_own_dates(s
     assert re.findall(r"bronze/pickup_date=([\d-]+)", steps["bronze"]) == ["2024-02-04"]
 
 
+def test_a_meter_load_sorts_records_by_date_before_they_get_their_stored_size(spark, written_plans, tmp_path):
+    builders.frame(spark, [builders.meter_row()], builders.METER_FILE).write.parquet(str(tmp_path / "month"))
+    MeterWarehouse(spark, str(tmp_path / "warehouse")).load(LoadRequest.for_path(str(tmp_path / "month")))
+    for layer in ("silver", "bronze"):
+        assert re.search(r"hex\(source_record_id(.*\n){1,3}.*Sort \[cast\(tpep_pickup", written_plans[layer])
+
+
 def test_a_key_that_would_overfill_its_cell_is_thinned_before_the_shuffle(spark, plan_of):
     cells = DateCells({date(2024, 2, 4): 9000}, cores=4, max_cell_rows=500)
     for key, distinct_keys, shuffles in (("id", 9000, 1), ("if(id % 3 = 0, 0, id)", 6001, 2)):

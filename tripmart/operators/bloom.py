@@ -11,6 +11,7 @@ BLOOM_BIT_SHIFTS = (40, 46, 52)
 
 _WORD = f"pmod(_hash, {BLOOM_WORDS})"
 _MASK = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in BLOOM_BIT_SHIFTS)
+_PASSES = f"{_WORD} = _word AND (~_bits & ({_MASK})) = 0"
 
 
 def bloom_words(hashes: DataFrame) -> DataFrame:
@@ -20,5 +21,13 @@ def bloom_words(hashes: DataFrame) -> DataFrame:
 
 def possible_matches(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> DataFrame:
     """Keep the rows whose ``key_hash`` is in the single column of ``wanted``, and a few others, without a shuffle."""
-    passes = F.expr(f"{_WORD} = _word AND (~_bits & ({_MASK})) = 0")
-    return rows.withColumn("_hash", key_hash).join(F.broadcast(bloom_words(wanted)), passes, "semi").drop("_hash")
+    return _join_words(rows, key_hash, wanted, "semi")
+
+
+def mark_certain_misses(rows: DataFrame, key_hash: Column, wanted: DataFrame, mark: str) -> DataFrame:
+    """Add the column ``mark``, which is true in the rows that ``possible_matches`` would leave out."""
+    return _join_words(rows, key_hash, wanted, "left").withColumn(mark, F.isnull("_word")).drop("_word", "_bits")
+
+
+def _join_words(rows: DataFrame, key_hash: Column, wanted: DataFrame, how: str) -> DataFrame:
+    return rows.withColumn("_hash", key_hash).join(F.broadcast(bloom_words(wanted)), F.expr(_PASSES), how).drop("_hash")

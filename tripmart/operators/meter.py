@@ -1,10 +1,11 @@
 """Monthly meter files. Their rows have no id and no order, so records and trips are identified by hashes.
 
 In hex, those two hashes are larger than the row itself. So while records are shuffled their hash is packed, and a
-trip gets its id and features only afterwards, from ``silver_rows``.
+trip gets its id and features only afterwards, from ``silver_rows``. A record that has no rival is not shuffled at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.cells import convert, converts_exactly, finite
 from tripmart.functions.features import time_features, trip_features
 from tripmart.functions.identity import exact_json, key_hash, packed, record_hash, source_month, unpacked
+from tripmart.operators.bloom import mark_certain_misses
 from tripmart.operators.columns import resolve_columns
 from tripmart.operators.date_cells import DateCells
-from tripmart.operators.merges import union_batches
+from tripmart.operators.merges import split_by_dates, union_batches
 from tripmart.operators.rows import first_per_key, latest_per_key
 from tripmart.operators.skew import lookup_join
 from tripmart.schemas import METER_EXTRAS, METER_INPUT, METER_LINEAGE, METER_SILVER
@@ -45,7 +47,9 @@ VALIDITY_RULES = {
 RECORD_KEY = ("source_record_id",)
 EXACT_RECORD_KEY = (*RECORD_KEY, "tpep_pickup_datetime", "tpep_dropoff_datetime")
 
-_NOT_FROM_THE_FILE = {*METER_LINEAGE, "load_no", "run_id"}
+_LONE = "_lone_in_its_file"
+_NOT_FROM_THE_FILE = {*METER_LINEAGE, "load_no", "run_id", _LONE}
+_TRIP_RECORD = (*METER_INPUT, *METER_LINEAGE)
 
 
 def conform(file_rows: DataFrame) -> DataFrame:
@@ -86,6 +90,25 @@ def as_records(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"source_record_id": record_id, "source_month": source_month(F.col("source_file"))})
 
 
+def mark_lone_rows(rows: DataFrame) -> DataFrame:
+    """Mark the rows that certainly share neither their record nor their trip with another of ``rows``.
+
+    Rows that share either have the same trip key to the second. Only an 8-byte hash of that is shuffled.
+    """
+    times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    clocks = (part(name) for name in times for part in (F.to_date, F.hour, F.minute, F.second))
+    key_hash = F.xxhash64(*(name for name in TRIP_KEY if name not in times), *clocks)
+    repeated = rows.groupBy(key_hash.alias("key_hash")).count().where("count > 1").select("key_hash")
+    return mark_certain_misses(rows, key_hash, repeated, _LONE)
+
+
+def _split_lone(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split into the records that are marked as lone and all others, and date them. Unmarked ones may have rivals."""
+    is_lone = F.col(_LONE) if _LONE in records.columns else F.lit(False)
+    dated = records.select("*", pickup_date())
+    return dated.where(is_lone).drop(_LONE), dated.where(~is_lone).drop(_LONE)
+
+
 def stored_records(layer: DataFrame) -> DataFrame:
     """Turn stored Bronze or Silver rows back into records that can be compared with incoming ones."""
     return layer.withColumnsRenamed(SOURCE_NAMES).withColumn("source_record_id", packed("source_record_id"))
@@ -101,13 +124,30 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return first_per_key(records, RECORD_KEY, _record_order())
 
 
-def unseen_records(stored: DataFrame, incoming: DataFrame, cells: DateCells, key: Sequence[str]) -> DataFrame:
-    """Keep one incoming record for each ``key`` that isn't stored. One shuffle both deduplicates and compares."""
+def unseen_records(
+    stored: DataFrame, stored_dates: Collection[date | None], incoming: DataFrame, cells: DateCells, key: Sequence[str]
+) -> DataFrame:
+    """Keep one incoming record for each ``key`` that isn't stored. One shuffle both deduplicates and compares.
+
+    A lone record outside ``stored_dates`` has nothing to be compared with, and skips that shuffle.
+    """
+    lone, others = _split_lone(incoming)
+    on_stored_dates, on_new_dates = split_by_dates(lone, stored_dates)
     candidates = union_batches(
-        incoming.select("*", pickup_date(), F.lit(True).alias("_incoming")),
+        others.union(on_stored_dates).withColumn("_incoming", F.lit(True)),
         stored.selectExpr(*key, "pickup_date", "false AS _incoming"),
     )
-    return cells.first_per_key(candidates, key, ["_incoming", *_record_order()]).where("_incoming").drop("_incoming")
+    unseen = cells.first_per_key(candidates, key, ["_incoming", *_record_order()]).where("_incoming").drop("_incoming")
+    return union_batches(unseen, on_new_dates)
+
+
+def in_date_order(records: DataFrame) -> DataFrame:
+    """Sort each task's records for a layer's writer, which would else sort them at their full size and may spill.
+
+    Within a date they go by pickup, because times in order take less space.
+    """
+    pickup = F.col("tpep_pickup_datetime")
+    return records.sortWithinPartitions(pickup.cast("date"), pickup)
 
 
 def bronze_rows(records: DataFrame) -> DataFrame:
@@ -122,17 +162,30 @@ def silver_rows(records: DataFrame) -> DataFrame:
     return keyed.withColumnsRenamed(SILVER_NAMES).withColumns(trip_features()).selectExpr(*METER_SILVER)
 
 
-def upsert_trip_records(stored: DataFrame, incoming: DataFrame, cells: DateCells) -> DataFrame:
+def upsert_trip_records(
+    stored: DataFrame, stored_dates: Collection[date | None], incoming: DataFrame, cells: DateCells
+) -> DataFrame:
     """Keep one record per trip, preferring a valid incoming one. One shuffle both deduplicates and replaces.
 
     Of several incoming records of one trip the greatest hash wins, which is arbitrary but the same on every run.
+    A lone record always wins, so it only sends its key to displace a stored trip. ``with_lone_trips`` adds its row.
     """
-    columns = [*METER_INPUT, *METER_LINEAGE]
-    candidates = stored.selectExpr(*columns, "false AS _incoming").union(
-        incoming.where(is_valid()).selectExpr(*columns, "true AS _incoming")
+    lone, others = _split_lone(incoming.where(is_valid()))
+    on_stored_dates, _ = split_by_dates(lone, stored_dates)
+    candidates = union_batches(
+        stored.selectExpr(*_TRIP_RECORD, "false AS _incoming", "true AS _whole"),
+        others.selectExpr(*_TRIP_RECORD, "true AS _incoming", "true AS _whole"),
+        on_stored_dates.selectExpr(*TRIP_KEY, "true AS _incoming", "false AS _whole"),
     )
     order = [F.desc("_incoming"), F.desc("source_record_id")]
-    return cells.first_per_key(candidates.select("*", pickup_date()), TRIP_KEY_BY_TIME, order).select(*columns)
+    winners = cells.first_per_key(candidates.select("*", pickup_date()), TRIP_KEY_BY_TIME, order)
+    return winners.where("_whole").select(*_TRIP_RECORD)
+
+
+def with_lone_trips(upserted: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Complete the result of ``upsert_trip_records`` with the valid lone records of ``incoming``."""
+    lone, _ = _split_lone(incoming.where(is_valid()))
+    return upserted.unionByName(lone.select(*_TRIP_RECORD))
 
 
 def _one_load_per_file(loads: DataFrame, order: Column) -> DataFrame:

@@ -1,11 +1,11 @@
 """Open meter files, whose column case, order, types and extras may differ. Nothing here writes to a table."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.clock import rising_id, utc_literal, utc_now
@@ -38,11 +38,15 @@ class LoadRequest:
 
 @dataclass(frozen=True)
 class Load:
-    """One file on its way in: its stamped ``records``, their number on each pickup date, and the valid ones' dates."""
+    """One file on its way in: its stamped ``records``, their number on each pickup date, and the valid ones' dates.
+
+    ``lineage`` has columns that are known to be the same in all records, and so needn't be shuffled or sorted.
+    """
 
     records: DataFrame
     record_dates: Mapping[date | None, int]
     trip_dates: Collection[date]
+    lineage: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
     def of(cls, records: DataFrame) -> "Load":
@@ -67,7 +71,7 @@ def open_load(spark: SparkSession, request: LoadRequest) -> Load:
     load = Load.of(meter.as_records(open_meter_file(spark, request.path).withColumns(lineage)))
     if not load.record_dates:
         raise EmptyBatchError(f"{request.path} has no rows")
-    return load
+    return replace(load, lineage=lineage)
 
 
 def inspect_meter_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

@@ -7,10 +7,10 @@ layer, so one that breaks off has either changed nothing or is completed by the
 
 import logging
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from uuid import uuid4
 
@@ -60,8 +60,15 @@ RUN_LOG = {
 
 _LAYER_COUNTS = ("bronze_rows", "silver_rows", "gold_rows")
 
-# No stored row takes less, because its hashes don't compress.
-_LEAST_STORED_ROW_BYTES = 64
+# Hex digests are most of a stored row. Snappy can't shrink them, and Zstandard halves them, best at its fastest level.
+_CODEC = "zstd"
+_DIGEST_FILES = {"compression": _CODEC, "parquet.compression.codec.zstd.level": "1"}
+
+# Parquet's delta encodings shrink ids and times further. Bronze does without, as its extras may be of any type.
+_SILVER_FILES = _DIGEST_FILES | {"parquet.writer.version": "v2"}
+
+# No stored row takes less, because its hash doesn't compress any further.
+_LEAST_STORED_ROW_BYTES = 32
 
 
 @contextmanager
@@ -87,8 +94,8 @@ class MeterWarehouse:
         self.root = root
         self.scope = scope
         self.namespace = namespace
-        self.bronze = PartitionedTable(spark, f"{root}/bronze", METER_BRONZE)
-        self.silver = PartitionedTable(spark, f"{root}/silver", METER_SILVER)
+        self.bronze = PartitionedTable(spark, f"{root}/bronze", METER_BRONZE, write_options=_DIGEST_FILES)
+        self.silver = PartitionedTable(spark, f"{root}/silver", METER_SILVER, write_options=_SILVER_FILES)
         self.gold = PartitionedTable(spark, f"{root}/gold", METER_GOLD)
         self.check_history = RecordLog(spark, f"{root}/check_history", CHECK_HISTORY)
         self.run_log = RecordLog(spark, f"{root}/run_log", RUN_LOG)
@@ -136,8 +143,10 @@ class MeterWarehouse:
         load = open_load(self.spark, request)
         self.finish_stopped_run()
         with self._staging.new_folder() as folder:
-            load = replace(load, records=write_and_reread(load.records, f"{folder.path}/records"))
-            trip_records = write_and_reread(self._upserted_trip_records(load), f"{folder.path}/trip_records")
+            rows = meter.mark_lone_rows(load.records.drop(*meter.RECORD_KEY))
+            records = meter.as_records(write_and_reread(rows, f"{folder.path}/rows", _CODEC))
+            load = replace(load, records=write_and_reread(records, f"{folder.path}/records", _CODEC))
+            trip_records = write_and_reread(self._upserted_trip_records(load), f"{folder.path}/trip_records", _CODEC)
             lacks_gold = self.silver.exists() and not self.gold.exists()
             mark_ready(folder, {"request": asdict(request), "lacks_gold": lacks_gold})
             self._publish(load, trip_records, lacks_gold)
@@ -181,8 +190,10 @@ class MeterWarehouse:
     def merge_bronze(self, load: Load, key: Sequence[str] = meter.RECORD_KEY) -> None:
         """Append the records whose ``key`` Bronze hasn't seen. A stored record keeps the lineage of its first load."""
         if load.record_dates:
-            stored, cells = meter.stored_records(self.bronze.read(load.record_dates)), self._cells(load, self.bronze)
-            self.bronze.append(meter.bronze_rows(meter.unseen_records(stored, load.records, cells, key)))
+            stored = meter.stored_records(self.bronze.read(load.record_dates))
+            sizes = self.bronze.partition_bytes(load.record_dates)
+            unseen = meter.unseen_records(stored, sizes.keys(), load.records, self._cells(load, sizes), key)
+            self.bronze.append(meter.bronze_rows(meter.in_date_order(unseen).withColumns(dict(load.lineage))))
 
     def rebuild_gold(self) -> None:
         """Recompute every date of Gold from stored Silver."""
@@ -197,25 +208,25 @@ class MeterWarehouse:
             partial(export_csv, results, ["check_name"], f"{self.root}/extracts/latest_checks"),
         )
 
-    def _cells(self, load: Load, layer: PartitionedTable) -> DateCells:
-        """Size the tasks of a merge by the load's rows and the stored rows of its dates."""
-        stored = layer.partition_bytes(load.record_dates)
+    def _cells(self, load: Load, stored: Mapping[date | None, int]) -> DateCells:
+        """Size the tasks of a merge by the load's rows and the ``stored`` bytes of its dates."""
         rows = {day: count + stored.get(day, 0) // _LEAST_STORED_ROW_BYTES for day, count in load.record_dates.items()}
         return DateCells(rows, self.spark.sparkContext.defaultParallelism)
 
     def _upserted_trip_records(self, load: Load) -> DataFrame:
-        """Return the record of every trip that Silver will have on the load's dates, gathered by date."""
+        """Return the records that Silver will have on the load's dates besides its lone ones, gathered by date."""
         stored = meter.stored_records(self.silver.read(load.trip_dates))
-        return meter.upsert_trip_records(stored, load.records, self._cells(load, self.silver))
+        sizes = self.silver.partition_bytes(load.trip_dates)
+        return meter.upsert_trip_records(stored, sizes.keys(), load.records, self._cells(load, sizes))
 
     def _publish(self, load: Load, trip_records: DataFrame, lacks_gold: bool) -> None:
         """Write all three layers from the staged rows. If Gold was lost, it is then rebuilt for every date."""
-        trips = meter.silver_rows(trip_records)
+        trips = meter.with_lone_trips(trip_records, load.records)
         in_parallel(
             self.spark,
             partial(self.merge_bronze, load),
-            partial(self.silver.overwrite_partitions, trips),
-            partial(self._replace_gold_dates, trips),
+            partial(self.silver.overwrite_partitions, meter.silver_rows(meter.in_date_order(trips))),
+            partial(self._replace_gold_dates, meter.silver_rows(trips)),
         )
         if lacks_gold:
             self.rebuild_gold()

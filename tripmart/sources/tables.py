@@ -1,13 +1,13 @@
 """Stored tables as plain folders: no catalog or table format is needed, and an absent table reads as empty."""
 
 import json
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import Schema, ddl
@@ -81,6 +81,7 @@ class PartitionedTable(StoredTable):
     """A Parquet table with one folder per value of a date or integer column. It expects one writer at a time."""
 
     partition_column: str = "pickup_date"
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Tell whether any partition has been written."""
@@ -111,7 +112,7 @@ class PartitionedTable(StoredTable):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
-        rows.write.partitionBy(self.partition_column).mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they fill few files per partition. A partition too large for one task is split."""
@@ -122,8 +123,7 @@ class PartitionedTable(StoredTable):
 
         Spark swaps the folders only after every task has succeeded, so ``rows`` may be derived from this table.
         """
-        writer = rows.write.partitionBy(self.partition_column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, emptied: Partitions = (), each_is_small: bool = False) -> None:
         """Lay out and overwrite the partitions that ``rows`` has, empty the ``emptied`` ones and leave the others.
@@ -137,6 +137,9 @@ class PartitionedTable(StoredTable):
         if emptied:
             in_parallel(self.spark, *(partial(self._empty, folder) for folder in self._folders_of(emptied)))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.options(**self.write_options).partitionBy(self.partition_column)
+
     def _empty(self, folder: str) -> None:
         """Overwrite one partition with no rows. A dynamic overwrite skips the partitions it has no rows for."""
         no_rows(self.spark, self.schema).drop(self.partition_column).write.mode("overwrite").parquet(folder)
