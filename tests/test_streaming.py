@@ -1,9 +1,11 @@
 """Streaming jobs when pieces come out of order, twice, or again after a failure."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import METER_ROWS, data_files, feed, frame, meter_row, raw_trip, values
 from tripmart.plans.meter_load import MeterWarehouse
@@ -91,3 +93,26 @@ def test_attempts_rewrite_only_their_own_shards_and_the_shard_count_is_stored(sp
     tracker.take_in(failures(2, range(1)))
     assert len(before) == 5 and len(before - data_files(tmp_path)) == 1
     assert values(tracker.standing(), "failures_since_success") == [1] * 39 + [2]
+
+
+def test_a_piece_broadcasts_one_filter_and_never_its_own_ids(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"})
+    store = TripStore(spark, str(tmp_path))
+    rows = feed(spark, [raw_trip("A"), raw_trip("B")], [raw_trip("A", "2024-01-07"), raw_trip("C")])
+    apply_piece(store, rows.where("batch_no = 1"))
+    plans, write, collect = [], DataFrameWriter.parquet, type(rows).collect
+
+    def record(result):
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    def record_write(writer, *arguments, **options):
+        record(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_write)
+    monkeypatch.setattr(type(rows), "collect", lambda result: collect(record(result)))
+    apply_piece(store, rows.where("batch_no = 2"))
+    broadcasts = re.findall(r"BroadcastExchange.*?(?:(bit_or)|FileScan[^\n]*?/(\w+)\])", "".join(plans), re.DOTALL)
+    assert ["".join(source) for source in broadcasts] == ["bit_or", "known", "leaving"]
+    assert values(store.silver.read(), "trip_id", "batch_no") == [("A", 2), ("B", 1), ("C", 2)]

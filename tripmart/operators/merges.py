@@ -1,4 +1,4 @@
-"""Merges and set operations that keep a keyed table current. Spark chooses each join's strategy from real sizes."""
+"""Merges and set operations that keep a keyed table current. Spark chooses most joins' strategy from real sizes."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -20,11 +20,15 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return incoming.join(stored.select(*keys), list(keys), "anti")
 
 
+def matching_rows(candidates: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep those of a few ``candidates`` whose key is incoming. A broadcast would pass all keys through the driver."""
+    return candidates.join(incoming.select(*keys).hint("merge"), list(keys), "semi")
+
+
 def prior_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the stored rows that an upsert of ``incoming`` would replace. Hardly any other stored row is shuffled."""
     key_hash = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
-    candidates = possible_matches(stored, key_hash, incoming.select(key_hash))
-    return candidates.join(incoming.select(*keys), list(keys), "semi")
+    return matching_rows(possible_matches(stored, key_hash, incoming.select(key_hash)), incoming, keys)
 
 
 def delete_and_insert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from tripmart.clock import utc_now
 from tripmart.operators.columns import conform_extras
 from tripmart.operators.merges import (
     date_changes,
+    matching_rows,
     newer_than_stored,
     prior_versions,
     union_batches,
@@ -93,24 +94,28 @@ class TripStore:
         Gold, it is staged for every date.
         """
         stored, trips = self.silver.read(), conform_extras(trips, self.silver.schema)
-        looked_up = stored
+        replaced_by = partial(prior_versions, stored)
         if version and self.silver.exists():
             offered = write_and_reread(trips, f"{folder.path}/offered")
             known = prior_versions(stored, offered, _TRIP_ID).select(*_TRIP_ID, "pickup_date", *version)
             looked_up = write_and_reread(known, f"{folder.path}/known")
             trips = newer_than_stored(offered, looked_up, _TRIP_ID, version)
+            replaced_by = partial(matching_rows, looked_up)
         incoming = write_and_reread(trips, f"{folder.path}/silver/incoming")
-        return self._stage_dates(stored, prior_versions(looked_up, incoming, _TRIP_ID), incoming, incoming, folder)
+        leaving = replaced_by(incoming, _TRIP_ID).select(*_TRIP_ID, "pickup_date")
+        if self.silver.exists():
+            leaving = write_and_reread(leaving, f"{folder.path}/leaving")
+        return self._stage_dates(stored, leaving, incoming, folder)
 
     def stage_exchange(self, leaving: DataFrame, trips: DataFrame, folder: Location) -> StagedChange:
         """Stage the removal of stored trips, given by id and date. ``trips`` are other versions of some of them."""
         incoming = write_and_reread(conform_extras(trips, self.silver.schema), f"{folder.path}/silver/incoming")
-        return self._stage_dates(self.silver.read(), leaving, leaving, incoming, folder)
+        return self._stage_dates(self.silver.read(), leaving, incoming, folder)
 
     def _stage_dates(
-        self, stored: DataFrame, leaving: DataFrame, changed_ids: DataFrame, incoming: DataFrame, folder: Location
+        self, stored: DataFrame, leaving: DataFrame, incoming: DataFrame, folder: Location
     ) -> StagedChange:
-        """Stage the dates that trips are ``leaving`` or ``incoming`` to. Stored trips outside ``changed_ids`` stay."""
+        """Stage the dates that trips are ``leaving`` or ``incoming`` to. All other stored trips stay."""
         changes = date_changes(stored, leaving, incoming).collect()
         if not changes:
             return StagedChange(folder, incoming, no_rows(self.spark, GOLD))
@@ -118,7 +123,7 @@ class TripStore:
         dates = sorted(change.pickup_date for change in changes)
         silver = incoming
         if shared_dates := [change.pickup_date for change in changes if change.trips_after > change.incoming_trips]:
-            kept = unseen_rows(self.silver.read_with_extras(shared_dates), changed_ids, _TRIP_ID)
+            kept = unseen_rows(self.silver.read_with_extras(shared_dates), leaving, _TRIP_ID)
             silver = union_batches(incoming, write_and_reread(kept, f"{folder.path}/silver/kept"))
         gold = daily_metrics(silver if self.gold.exists() else with_dates_replaced(stored, silver, dates))
         return StagedChange(
