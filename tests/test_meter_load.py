@@ -5,11 +5,14 @@ from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import METER_FILE, arrow_table, data_files, meter_row, values
 from tests.comparison import assert_matches_sql
 from tripmart.errors import EmptyBatchError, MissingColumnsError, QualityGateError
+from tripmart.operators import bloom
 from tripmart.operators.checks import CheckScope
 from tripmart.operators.date_cells import DateCells
 from tripmart.operators.meter import TRIP_KEY
@@ -196,3 +199,24 @@ def test_a_stored_row_takes_less_space_than_the_hex_digits_of_its_ids(warehouse,
     warehouse.load(LoadRequest.for_path(_file(tmp_path / "month.parquet", rows)))
     assert warehouse.bronze.location.byte_count() < 64 * len(rows)
     assert warehouse.silver.location.byte_count() < 128 * len(rows)
+
+
+def test_a_file_is_staged_once(warehouse, tmp_path, monkeypatch):
+    rows, copies, write = [meter_row(seconds=seconds) for seconds in range(1, 51)], [], DataFrameWriter.parquet
+
+    def note_copies(writer, path, *arguments, **options):
+        write(writer, path, *arguments, **options)
+        if sum(pq.read_metadata(file).num_rows for file in data_files(path)) == len(rows):
+            copies.append(path.rpartition("/")[2])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_copies)
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "month.parquet", rows)))
+    assert sorted(copies) == ["bronze", "records", "silver"]
+
+
+@pytest.mark.parametrize(("keys", "expected_keys"), [(0, 0), (3000, 1), (3000, 10**12)])
+def test_a_stored_filter_passes_every_wanted_key_and_few_others(spark, tmp_path, keys, expected_keys):
+    key_hash = F.xxhash64("id")
+    passes = bloom.stored_filter(key_hash, spark.range(keys).select(key_hash), expected_keys, str(tmp_path / "filter"))
+    passed = values(spark.range(10_000).where(passes), "id")
+    assert set(range(keys)) <= set(passed) and len(passed) <= keys * 1.02

@@ -1,33 +1,54 @@
 """A blocked Bloom filter of 64-bit hashes, which spares a large table a shuffle when few of its rows can match."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.scratch import write_and_reread
+
 # A filter has at most this many 64-bit words, which bounds its broadcast. It is selective up to some ten million keys.
 BLOOM_WORDS = 1 << 20
 
 # A hash's low bits pick the word, and the six bits at each of these shifts pick a bit in it.
 BLOOM_BIT_SHIFTS = (40, 46, 52)
 
+# A stored filter is sized by its keys, since every task gets a copy.
+_KEYS_PER_WORD = 8
+_FEWEST_WORDS = 1 << 10
+
 _WORD = f"pmod(_hash, {BLOOM_WORDS})"
 _MASK = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in BLOOM_BIT_SHIFTS)
 _PASSES = f"{_WORD} = _word AND (~_bits & ({_MASK})) = 0"
 
 
-def bloom_words(hashes: DataFrame) -> DataFrame:
+def bloom_words(hashes: DataFrame, size: int = BLOOM_WORDS) -> DataFrame:
     """Return the number and the bits of each word that the single column of ``hashes`` sets any bit in."""
-    return hashes.toDF("_hash").groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_MASK}) AS _bits"))
+    word = F.expr(f"pmod(_hash, {size}) AS _word")
+    return hashes.toDF("_hash").groupBy(word).agg(F.expr(f"bit_or({_MASK}) AS _bits"))
 
 
 def possible_matches(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> DataFrame:
     """Keep the rows whose ``key_hash`` is in the single column of ``wanted``, and a few others, without a shuffle."""
-    return _join_words(rows, key_hash, wanted, "semi")
+    words = F.broadcast(bloom_words(wanted))
+    return rows.withColumn("_hash", key_hash).join(words, F.expr(_PASSES), "semi").drop("_hash")
+
 
+def stored_filter(key_hash: Column, wanted: DataFrame, expected_keys: int, path: str) -> Column:
+    """Return a test that every ``key_hash`` in the single column of ``wanted`` passes, and a few others.
 
-def mark_certain_misses(rows: DataFrame, key_hash: Column, wanted: DataFrame, mark: str) -> DataFrame:
-    """Add the column ``mark``, which is true in the rows that ``possible_matches`` would leave out."""
-    return _join_words(rows, key_hash, wanted, "left").withColumn(mark, F.isnull("_word")).drop("_word", "_bits")
+    The filter is computed once and kept at ``path``, so any number of plans can use the test without a join.
+    More than ``expected_keys`` only let more others pass.
+    """
+    size = min(max(expected_keys // _KEYS_PER_WORD, _FEWEST_WORDS), BLOOM_WORDS)
+    in_order = bloom_words(wanted, size).selectExpr("sort_array(collect_list(struct(_word, _bits))) AS used")
+    gap = "array_repeat(0L, int(word._word - coalesce(get(used, place - 1)._word, -1) - 1))"
+    words = in_order.selectExpr(f"flatten(transform(used, (word, place) -> {gap} || array(word._bits))) AS words")
+    bits = F.get(write_and_reread(words, path).scalar(), F.pmod(key_hash, size).cast("int"))
+    mask = reduce(lambda mask, shift: mask.bitwiseOR(_bit(key_hash, shift)), BLOOM_BIT_SHIFTS, F.lit(0).cast("bigint"))
+    return F.bitwise_not(F.zeroifnull(bits)).bitwiseAND(mask) == 0
 
 
-def _join_words(rows: DataFrame, key_hash: Column, wanted: DataFrame, how: str) -> DataFrame:
-    return rows.withColumn("_hash", key_hash).join(F.broadcast(bloom_words(wanted)), F.expr(_PASSES), how).drop("_hash")
+def _bit(key_hash: Column, shift: int) -> Column:
+    place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

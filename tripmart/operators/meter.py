@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.cells import convert, converts_exactly, finite
 from tripmart.functions.features import time_features, trip_features
 from tripmart.functions.identity import exact_json, key_hash, packed, record_hash, source_month, unpacked
-from tripmart.operators.bloom import mark_certain_misses
+from tripmart.operators.bloom import stored_filter
 from tripmart.operators.columns import resolve_columns
 from tripmart.operators.date_cells import DateCells
 from tripmart.operators.merges import split_by_dates, union_batches
@@ -90,7 +90,7 @@ def as_records(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"source_record_id": record_id, "source_month": source_month(F.col("source_file"))})
 
 
-def mark_lone_rows(rows: DataFrame) -> DataFrame:
+def mark_lone_rows(rows: DataFrame, row_count: int, filter_path: str) -> DataFrame:
     """Mark the rows that certainly share neither their record nor their trip with another of ``rows``.
 
     Rows that share either have the same trip key to the second. Only an 8-byte hash of that is shuffled.
@@ -99,7 +99,7 @@ def mark_lone_rows(rows: DataFrame) -> DataFrame:
     clocks = (part(name) for name in times for part in (F.to_date, F.hour, F.minute, F.second))
     key_hash = F.xxhash64(*(name for name in TRIP_KEY if name not in times), *clocks)
     repeated = rows.groupBy(key_hash.alias("key_hash")).count().where("count > 1").select("key_hash")
-    return mark_certain_misses(rows, key_hash, repeated, _LONE)
+    return rows.withColumn(_LONE, ~stored_filter(key_hash, repeated, row_count, filter_path))
 
 
 def _split_lone(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -54,6 +54,11 @@ class Load:
         dates = records.groupBy(meter.pickup_date()).agg(F.count("*"), F.count_if(meter.is_valid())).collect()
         return cls(records, {day: rows for day, rows, _ in dates}, [day for day, _, valid_rows in dates if valid_rows])
 
+    @property
+    def row_count(self) -> int:
+        """The number of records on all dates."""
+        return sum(self.record_dates.values())
+
 
 def open_meter_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file by its own schema and conform it. Raises if it is missing or lacks required columns."""

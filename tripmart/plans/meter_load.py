@@ -143,8 +143,7 @@ class MeterWarehouse:
         load = open_load(self.spark, request)
         self.finish_stopped_run()
         with self._staging.new_folder() as folder:
-            rows = meter.mark_lone_rows(load.records.drop(*meter.RECORD_KEY))
-            records = meter.as_records(write_and_reread(rows, f"{folder.path}/rows", _CODEC))
+            records = meter.mark_lone_rows(load.records, load.row_count, f"{folder.path}/repeated_keys")
             load = replace(load, records=write_and_reread(records, f"{folder.path}/records", _CODEC))
             trip_records = write_and_reread(self._upserted_trip_records(load), f"{folder.path}/trip_records", _CODEC)
             lacks_gold = self.silver.exists() and not self.gold.exists()
