@@ -220,3 +220,27 @@ def test_a_stored_filter_passes_every_wanted_key_and_few_others(spark, tmp_path,
     passes = bloom.stored_filter(key_hash, spark.range(keys).select(key_hash), expected_keys, str(tmp_path / "filter"))
     passed = values(spark.range(10_000).where(passes), "id")
     assert set(range(keys)) <= set(passed) and len(passed) <= keys * 1.02
+
+
+MONTH = [meter_row(seconds=seconds, vendorid=None, fare_amount=5.0) for seconds in range(1, 51)]
+
+
+@pytest.fixture
+def merged_rows(warehouse, tmp_path, monkeypatch) -> dict[str, int]:
+    """Load ``MONTH``, and then record how many rows the next load sends into the shuffle of each layer's merge."""
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "cabs_2024-01.parquet", MONTH)))
+    counts, first_per_key = {}, DateCells.first_per_key
+
+    def count_rows(cells, rows, keys, order):
+        counts["bronze" if "source_record_id" in keys else "silver"] = rows.count()
+        return first_per_key(cells, rows, keys, order)
+
+    monkeypatch.setattr(DateCells, "first_per_key", count_rows)
+    return counts
+
+
+def test_trips_that_a_resent_month_replaces_stay_out_of_the_merge(warehouse, tmp_path, merged_rows):
+    repriced = [row | {"fare_amount": 7.0} for row in MONTH[2:]] + [MONTH[0] | {"fare_amount": -1.0}]
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "repriced.parquet", repriced)))
+    assert merged_rows["silver"] == 2
+    assert values(warehouse.silver.read(), "fare_amount", "source_month") == [(5.0, "2024-01")] * 2 + [(7.0, "")] * 48

@@ -4,10 +4,10 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.bloom import possible_matches
+from tripmart.operators.bloom import possible_matches, stored_filter
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -55,6 +55,30 @@ def matched_keys(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return incoming.select(*keys).distinct().intersect(stored.select(*keys))
 
 
+def share_most_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> bool:
+    """Estimate from sketches whether over half of all keys are on both sides. Fit to choose a plan, not a result."""
+    both = _keys_of_both(rows, others, keys).select("_other", F.xxhash64(*keys).alias("_hash"))
+    sides = ("_hash", "if(_other, NULL, _hash)", "if(_other, _hash, NULL)")
+    in_either, in_rows, in_others = both.selectExpr(*(f"approx_count_distinct({side})" for side in sides)).first()
+    return in_rows + in_others - in_either > in_either / 2
+
+
+def unmatched_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """List the distinct keys of ``rows`` that ``others`` lacks, in one shuffle. Null keys match each other."""
+    matched = _keys_of_both(rows, others, keys).groupBy(*keys).agg(F.max("_other").alias("_matched"))
+    return matched.where("NOT _matched").select(*keys)
+
+
+def _keys_of_both(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*keys, "false AS _other").union(others.selectExpr(*keys, "true AS _other"))
+
+
+def key_filter(rows: DataFrame, keys: Sequence[str], expected_keys: int, path: str) -> Column:
+    """Return a test that every key of ``rows`` passes, in any table, and a few others. Its filter is at ``path``."""
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    return stored_filter(key_hash, rows.select(key_hash), expected_keys, path)
+
+
 def split_by_dates(rows: DataFrame, dates: Collection[date | None]) -> tuple[DataFrame, DataFrame]:
     """Split into the rows picked up on ``dates`` and all others. Both filters prune date partitions."""
     listed = ", ".join(["NULL", *(f"DATE '{day.isoformat()}'" for day in sorted(filter(None, dates)))])

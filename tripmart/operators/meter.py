@@ -16,7 +16,7 @@ from tripmart.functions.identity import exact_json, key_hash, packed, record_has
 from tripmart.operators.bloom import stored_filter
 from tripmart.operators.columns import resolve_columns
 from tripmart.operators.date_cells import DateCells
-from tripmart.operators.merges import split_by_dates, union_batches
+from tripmart.operators.merges import key_filter, share_most_keys, split_by_dates, union_batches, unmatched_keys
 from tripmart.operators.rows import first_per_key, latest_per_key
 from tripmart.operators.skew import lookup_join
 from tripmart.schemas import METER_EXTRAS, METER_INPUT, METER_LINEAGE, METER_SILVER
@@ -163,15 +163,29 @@ def silver_rows(records: DataFrame) -> DataFrame:
 
 
 def upsert_trip_records(
-    stored: DataFrame, stored_dates: Collection[date | None], incoming: DataFrame, cells: DateCells
+    stored: DataFrame,
+    stored_dates: Collection[date | None],
+    incoming: DataFrame,
+    cells: DateCells,
+    row_count: int,
+    filter_path: str,
 ) -> DataFrame:
     """Keep one record per trip, preferring a valid incoming one. One shuffle both deduplicates and replaces.
 
     Of several incoming records of one trip the greatest hash wins, which is arbitrary but the same on every run.
     A lone record always wins, so it only sends its key to displace a stored trip. ``with_lone_trips`` adds its row.
+
+    If the ``row_count`` incoming records mostly replace stored trips, keys alone are compared first, and the replaced
+    trips stay out of the shuffle.
     """
-    lone, others = _split_lone(incoming.where(is_valid()))
+    valid = incoming.where(is_valid())
+    lone, others = _split_lone(valid)
     on_stored_dates, _ = split_by_dates(lone, stored_dates)
+    if stored_dates:
+        rivals, _ = split_by_dates(valid.select(*TRIP_KEY, pickup_date()), stored_dates)
+        if share_most_keys(stored, rivals, TRIP_KEY):
+            may_stay = key_filter(unmatched_keys(stored, rivals, TRIP_KEY), TRIP_KEY, row_count, filter_path)
+            stored, on_stored_dates = stored.where(may_stay), on_stored_dates.where(may_stay)
     candidates = union_batches(
         stored.selectExpr(*_TRIP_RECORD, "false AS _incoming", "true AS _whole"),
         others.selectExpr(*_TRIP_RECORD, "true AS _incoming", "true AS _whole"),

@@ -145,7 +145,8 @@ class MeterWarehouse:
         with self._staging.new_folder() as folder:
             records = meter.mark_lone_rows(load.records, load.row_count, f"{folder.path}/repeated_keys")
             load = replace(load, records=write_and_reread(records, f"{folder.path}/records", _CODEC))
-            trip_records = write_and_reread(self._upserted_trip_records(load), f"{folder.path}/trip_records", _CODEC)
+            upserted = self._upserted_trip_records(load, f"{folder.path}/trip_keys")
+            trip_records = write_and_reread(upserted, f"{folder.path}/trip_records", _CODEC)
             lacks_gold = self.silver.exists() and not self.gold.exists()
             mark_ready(folder, {"request": asdict(request), "lacks_gold": lacks_gold})
             self._publish(load, trip_records, lacks_gold)
@@ -212,11 +213,12 @@ class MeterWarehouse:
         rows = {day: count + stored.get(day, 0) // _LEAST_STORED_ROW_BYTES for day, count in load.record_dates.items()}
         return DateCells(rows, self.spark.sparkContext.defaultParallelism)
 
-    def _upserted_trip_records(self, load: Load) -> DataFrame:
+    def _upserted_trip_records(self, load: Load, filter_path: str) -> DataFrame:
         """Return the records that Silver will have on the load's dates besides its lone ones, gathered by date."""
         stored = meter.stored_records(self.silver.read(load.trip_dates))
         sizes = self.silver.partition_bytes(load.trip_dates)
-        return meter.upsert_trip_records(stored, sizes.keys(), load.records, self._cells(load, sizes))
+        cells = self._cells(load, sizes)
+        return meter.upsert_trip_records(stored, sizes.keys(), load.records, cells, load.row_count, filter_path)
 
     def _publish(self, load: Load, trip_records: DataFrame, lacks_gold: bool) -> None:
         """Write all three layers from the staged rows. If Gold was lost, it is then rebuilt for every date."""
