@@ -244,3 +244,10 @@ def test_trips_that_a_resent_month_replaces_stay_out_of_the_merge(warehouse, tmp
     warehouse.load(LoadRequest.for_path(_file(tmp_path / "repriced.parquet", repriced)))
     assert merged_rows["silver"] == 2
     assert values(warehouse.silver.read(), "fare_amount", "source_month") == [(5.0, "2024-01")] * 2 + [(7.0, "")] * 48
+
+
+def test_resent_records_stay_out_of_the_merge_and_unseen_ones_are_stored_once(warehouse, tmp_path, merged_rows):
+    unseen = [MONTH[0] | {"fare_amount": 7.0}, meter_row("2024-02-02 10:00"), meter_row(tpep_pickup_datetime=None)]
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "resent.parquet", MONTH + MONTH[:5] + unseen * 2)))
+    assert merged_rows["bronze"] == 6
+    assert values(warehouse.bronze.read(), "source_month") == [""] * 3 + ["2024-01"] * 50

@@ -79,11 +79,16 @@ def key_filter(rows: DataFrame, keys: Sequence[str], expected_keys: int, path: s
     return stored_filter(key_hash, rows.select(key_hash), expected_keys, path)
 
 
+def is_on_dates(dates: Collection[date | None]) -> Column:
+    """Test whether a row was picked up on one of ``dates``. The answer is never null."""
+    listed = ", ".join(["NULL", *(f"DATE '{day.isoformat()}'" for day in sorted(filter(None, dates)))])
+    return F.expr(f"if(pickup_date IS NULL, {None in dates}, (pickup_date IN ({listed})) IS TRUE)")
+
+
 def split_by_dates(rows: DataFrame, dates: Collection[date | None]) -> tuple[DataFrame, DataFrame]:
     """Split into the rows picked up on ``dates`` and all others. Both filters prune date partitions."""
-    listed = ", ".join(["NULL", *(f"DATE '{day.isoformat()}'" for day in sorted(filter(None, dates)))])
-    is_listed = f"if(pickup_date IS NULL, {None in dates}, (pickup_date IN ({listed})) IS TRUE)"
-    return rows.where(is_listed), rows.where(f"NOT {is_listed}")
+    is_listed = is_on_dates(dates)
+    return rows.where(is_listed), rows.where(~is_listed)
 
 
 def with_dates_replaced(stored: DataFrame, fresh: DataFrame, dates: Collection[date]) -> DataFrame:

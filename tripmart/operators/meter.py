@@ -16,7 +16,14 @@ from tripmart.functions.identity import exact_json, key_hash, packed, record_has
 from tripmart.operators.bloom import stored_filter
 from tripmart.operators.columns import resolve_columns
 from tripmart.operators.date_cells import DateCells
-from tripmart.operators.merges import key_filter, share_most_keys, split_by_dates, union_batches, unmatched_keys
+from tripmart.operators.merges import (
+    is_on_dates,
+    key_filter,
+    share_most_keys,
+    split_by_dates,
+    union_batches,
+    unmatched_keys,
+)
 from tripmart.operators.rows import first_per_key, latest_per_key
 from tripmart.operators.skew import lookup_join
 from tripmart.schemas import METER_EXTRAS, METER_INPUT, METER_LINEAGE, METER_SILVER
@@ -124,19 +131,43 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return first_per_key(records, RECORD_KEY, _record_order())
 
 
+def possibly_unseen(
+    stored: DataFrame,
+    stored_dates: Collection[date | None],
+    incoming: DataFrame,
+    key: Sequence[str],
+    row_count: int,
+    filter_path: str,
+) -> Column:
+    """Return a test on a record's ``key`` that every unseen incoming record on ``stored_dates`` passes.
+
+    If the ``row_count`` incoming records are mostly stored already, keys alone are compared, and few stored ones pass.
+    """
+    rivals, _ = split_by_dates(incoming.select(*key, pickup_date()), stored_dates)
+    if not share_most_keys(rivals, stored, key):
+        return F.lit(True)
+    return key_filter(unmatched_keys(rivals, stored, key), key, row_count, filter_path)
+
+
 def unseen_records(
-    stored: DataFrame, stored_dates: Collection[date | None], incoming: DataFrame, cells: DateCells, key: Sequence[str]
+    stored: DataFrame,
+    stored_dates: Collection[date | None],
+    incoming: DataFrame,
+    cells: DateCells,
+    key: Sequence[str],
+    may_be_unseen: Column,
 ) -> DataFrame:
     """Keep one incoming record for each ``key`` that isn't stored. One shuffle both deduplicates and compares.
 
-    A lone record outside ``stored_dates`` has nothing to be compared with, and skips that shuffle.
+    A lone record outside ``stored_dates`` has nothing to be compared with, and skips that shuffle. On those dates,
+    only the records that pass ``may_be_unseen`` take part in it.
     """
     lone, others = _split_lone(incoming)
     on_stored_dates, on_new_dates = split_by_dates(lone, stored_dates)
     candidates = union_batches(
         others.union(on_stored_dates).withColumn("_incoming", F.lit(True)),
         stored.selectExpr(*key, "pickup_date", "false AS _incoming"),
-    )
+    ).where(may_be_unseen | ~is_on_dates(stored_dates))
     unseen = cells.first_per_key(candidates, key, ["_incoming", *_record_order()]).where("_incoming").drop("_incoming")
     return union_batches(unseen, on_new_dates)
 

@@ -187,12 +187,18 @@ class MeterWarehouse:
         in_parallel(self.spark, curate, partial(self.bronze.append, meter.bronze_rows(by_date(records))))
         self._update_catalog()
 
-    def merge_bronze(self, load: Load, key: Sequence[str] = meter.RECORD_KEY) -> None:
-        """Append the records whose ``key`` Bronze hasn't seen. A stored record keeps the lineage of its first load."""
+    def merge_bronze(self, load: Load, key: Sequence[str] = meter.RECORD_KEY, filter_path: str | None = None) -> None:
+        """Append the records whose ``key`` Bronze hasn't seen. A stored record keeps the lineage of its first load.
+
+        Given a new ``filter_path``, keys are screened ahead of the shuffle. That pays if the load's hashes are staged.
+        """
         if load.record_dates:
             stored = meter.stored_records(self.bronze.read(load.record_dates))
             sizes = self.bronze.partition_bytes(load.record_dates)
-            unseen = meter.unseen_records(stored, sizes.keys(), load.records, self._cells(load, sizes), key)
+            dates, may_be_unseen = sizes.keys(), F.lit(True)
+            if dates and filter_path:
+                may_be_unseen = meter.possibly_unseen(stored, dates, load.records, key, load.row_count, filter_path)
+            unseen = meter.unseen_records(stored, dates, load.records, self._cells(load, sizes), key, may_be_unseen)
             self.bronze.append(meter.bronze_rows(meter.in_date_order(unseen).withColumns(dict(load.lineage))))
 
     def rebuild_gold(self) -> None:
@@ -223,12 +229,13 @@ class MeterWarehouse:
     def _publish(self, load: Load, trip_records: DataFrame, lacks_gold: bool) -> None:
         """Write all three layers from the staged rows. If Gold was lost, it is then rebuilt for every date."""
         trips = meter.with_lone_trips(trip_records, load.records)
-        in_parallel(
-            self.spark,
-            partial(self.merge_bronze, load),
-            partial(self.silver.overwrite_partitions, meter.silver_rows(meter.in_date_order(trips))),
-            partial(self._replace_gold_dates, meter.silver_rows(trips)),
-        )
+        with self._staging.new_folder() as folder:
+            in_parallel(
+                self.spark,
+                partial(self.merge_bronze, load, filter_path=f"{folder.path}/record_keys"),
+                partial(self.silver.overwrite_partitions, meter.silver_rows(meter.in_date_order(trips))),
+                partial(self._replace_gold_dates, meter.silver_rows(trips)),
+            )
         if lacks_gold:
             self.rebuild_gold()
 
