@@ -251,3 +251,12 @@ def test_resent_records_stay_out_of_the_merge_and_unseen_ones_are_stored_once(wa
     warehouse.load(LoadRequest.for_path(_file(tmp_path / "resent.parquet", MONTH + MONTH[:5] + unseen * 2)))
     assert merged_rows["bronze"] == 6
     assert values(warehouse.bronze.read(), "source_month") == [""] * 3 + ["2024-01"] * 50
+
+
+def test_an_amendment_merges_only_the_stored_rows_that_it_meets(warehouse, tmp_path, merged_rows):
+    amendments = [MONTH[0], MONTH[1] | {"fare_amount": 7.0}, meter_row(fare_amount=9.0)]
+    summary = warehouse.load(LoadRequest.for_path(_file(tmp_path / "amended.parquet", amendments)))
+    assert merged_rows == {"silver": 5, "bronze": 4}
+    assert summary["bronze_rows"] == 52
+    assert values(warehouse.silver.read(), "fare_amount") == [5.0] * 49 + [7.0, 9.0]
+    assert values(warehouse.silver.read(), "source_month") == [""] * 3 + ["2024-01"] * 48

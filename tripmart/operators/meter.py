@@ -141,12 +141,13 @@ def possibly_unseen(
 ) -> Column:
     """Return a test on a record's ``key`` that every unseen incoming record on ``stored_dates`` passes.
 
-    If the ``row_count`` incoming records are mostly stored already, keys alone are compared, and few stored ones pass.
+    Few keys pass that aren't incoming. If the ``row_count`` incoming records are mostly stored already, keys alone
+    are compared first, and few stored ones pass at all.
     """
     rivals, _ = split_by_dates(incoming.select(*key, pickup_date()), stored_dates)
-    if not share_most_keys(rivals, stored, key):
-        return F.lit(True)
-    return key_filter(unmatched_keys(rivals, stored, key), key, row_count, filter_path)
+    if share_most_keys(rivals, stored, key):
+        rivals = unmatched_keys(rivals, stored, key)
+    return key_filter(rivals, key, row_count, filter_path)
 
 
 def unseen_records(
@@ -207,16 +208,20 @@ def upsert_trip_records(
     A lone record always wins, so it only sends its key to displace a stored trip. ``with_lone_trips`` adds its row.
 
     If the ``row_count`` incoming records mostly replace stored trips, keys alone are compared first, and the replaced
-    trips stay out of the shuffle.
+    trips stay out of the shuffle. Otherwise the stored trips that certainly meet no incoming one go around it.
     """
     valid = incoming.where(is_valid())
     lone, others = _split_lone(valid)
     on_stored_dates, _ = split_by_dates(lone, stored_dates)
+    untouched = stored.limit(0)
     if stored_dates:
         rivals, _ = split_by_dates(valid.select(*TRIP_KEY, pickup_date()), stored_dates)
         if share_most_keys(stored, rivals, TRIP_KEY):
             may_stay = key_filter(unmatched_keys(stored, rivals, TRIP_KEY), TRIP_KEY, row_count, filter_path)
             stored, on_stored_dates = stored.where(may_stay), on_stored_dates.where(may_stay)
+        else:
+            may_go = key_filter(rivals, TRIP_KEY, row_count, filter_path)
+            stored, untouched = stored.where(may_go), stored.where(~may_go)
     candidates = union_batches(
         stored.selectExpr(*_TRIP_RECORD, "false AS _incoming", "true AS _whole"),
         others.selectExpr(*_TRIP_RECORD, "true AS _incoming", "true AS _whole"),
@@ -224,7 +229,7 @@ def upsert_trip_records(
     )
     order = [F.desc("_incoming"), F.desc("source_record_id")]
     winners = cells.first_per_key(candidates.select("*", pickup_date()), TRIP_KEY_BY_TIME, order)
-    return winners.where("_whole").select(*_TRIP_RECORD)
+    return winners.where("_whole").select(*_TRIP_RECORD).union(untouched.select(*_TRIP_RECORD))
 
 
 def with_lone_trips(upserted: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -220,7 +220,7 @@ class MeterWarehouse:
         return DateCells(rows, self.spark.sparkContext.defaultParallelism)
 
     def _upserted_trip_records(self, load: Load, filter_path: str) -> DataFrame:
-        """Return the records that Silver will have on the load's dates besides its lone ones, gathered by date."""
+        """Return the records that Silver will have on the load's dates besides its lone ones."""
         stored = meter.stored_records(self.silver.read(load.trip_dates))
         sizes = self.silver.partition_bytes(load.trip_dates)
         cells = self._cells(load, sizes)
