@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_awkward_tables
@@ -260,3 +260,39 @@ def test_an_amendment_merges_only_the_stored_rows_that_it_meets(warehouse, tmp_p
     assert summary["bronze_rows"] == 52
     assert values(warehouse.silver.read(), "fare_amount") == [5.0] * 49 + [7.0, 9.0]
     assert values(warehouse.silver.read(), "source_month") == [""] * 3 + ["2024-01"] * 48
+
+
+def _rows_scanned(executed: DataFrame) -> int:
+    leaves = executed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan" in scan.nodeName())
+
+
+def test_a_stray_row_on_a_stored_date_costs_no_passes_over_the_new_dates(warehouse, tmp_path, settings, monkeypatch):
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "february.parquet", FEBRUARY[:1])))
+    scanned, write = {}, DataFrameWriter.parquet
+
+    def note_scans(writer, path, *arguments, **options):
+        writer._df.collect()
+        scanned[path.rpartition("/")[2]] = _rows_scanned(writer._df)
+        write(writer, path, *arguments, **options)
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_scans)
+    rows = MONTH + [MONTH[0], meter_row("2024-02-02 11:00")]
+    summary = warehouse.load(LoadRequest.for_path(_file(tmp_path / "january.parquet", rows)))
+    assert (summary["bronze_rows"], summary["silver_rows"]) == (52, 52)
+    assert scanned["trip_keys"] == scanned["record_keys"] == 1
+    assert scanned["trip_records"] <= 5 and scanned["bronze"] == len(rows) + 1
+
+
+def test_null_and_repeated_rows_are_merged_on_dates_that_only_one_layer_has(warehouse, tmp_path):
+    earlier = MeterWarehouse(warehouse.spark, str(tmp_path / "earlier"))
+    earlier.load(LoadRequest.for_path(_file(tmp_path / "first.parquet", FEBRUARY + MONTH[:1])))
+    warehouse.silver.append(earlier.silver.read([date(2024, 2, 2)]))
+    warehouse.bronze.append(earlier.bronze.read([date(2024, 1, 31), None]))
+    blank = dict.fromkeys(METER_FILE)
+    rows = [FEBRUARY[0] | {"fare_amount": 7.0}, FEBRUARY[2], MONTH[0], MONTH[1], MONTH[1], blank, blank]
+    assert warehouse.load(LoadRequest.for_path(_file(tmp_path / "second.parquet", rows)))["bronze_rows"] == 5
+    assert values(warehouse.silver.read(), "fare_amount") == [5.0, 5.0, 7.0]
+    assert set(warehouse.bronze.read_with_extras().columns) == set(warehouse.bronze.schema)

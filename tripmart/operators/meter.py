meter_silver_merge: stage records in parts so merges scan only their own

Symptom: A new month with a few rows on stored dates was scanned whole by every step of the Silver and Bronze merges.
Evidence: At ten times sf0.1 the query read 57,355,241 rows for 1,798,762 input rows, passing over such a month's staged copy 11 times.
Fix: Partition the staged records by whether they have a rival in the file and lie on a stored date, written without a sort, so each step prunes the rest. A resumed load drops the date mark, which may be stale.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1828 -> 1730 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 17.17 -> 10.28 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7006 -> 7204 s, shuffle 12.05 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 114.15 -> 65.29 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1820 -> 1700 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 17.23 -> 10.34 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -54,7 +54,11 @@ VALIDITY_RULES = {
 RECORD_KEY = ("source_record_id",)
 EXACT_RECORD_KEY = (*RECORD_KEY, "tpep_pickup_datetime", "tpep_dropoff_datetime")
 
+# Where a record may have a rival. Staged records are partitioned by these marks, so each step scans only its own.
 _LONE = "_lone_in_its_file"
+_ON_STORED_DATE = "_on_a_stored_date"
+MARKS = (_LONE, _ON_STORED_DATE)
+
 _NOT_FROM_THE_FILE = {*METER_LINEAGE, "load_no", "run_id", _LONE}
 _TRIP_RECORD = (*METER_INPUT, *METER_LINEAGE)
 
@@ -109,11 +113,39 @@ def mark_lone_rows(rows: DataFrame, row_count: int, filter_path: str) -> DataFra
     return rows.withColumn(_LONE, ~stored_filter(key_hash, repeated, row_count, filter_path))
 
 
-def _split_lone(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split into the records that are marked as lone and all others, and date them. Unmarked ones may have rivals."""
-    is_lone = F.col(_LONE) if _LONE in records.columns else F.lit(False)
+def mark_stored_dates(records: DataFrame, stored_dates: Collection[date | None]) -> DataFrame:
+    """Mark the records on ``stored_dates``. No layer that they will be merged into may have another of their dates."""
+    return records.select("*", pickup_date()).withColumn(_ON_STORED_DATE, is_on_dates(stored_dates)).drop("pickup_date")
+
+
+def resumed_records(staged: DataFrame) -> DataFrame:
+    """Keep the mark that still holds after a load broke off, which may have stored more dates by then.
+
+    Read without a schema, a mark is the text in its folder's name.
+    """
+    return staged.withColumn(_LONE, _is_lone(staged).cast("boolean")).drop(_ON_STORED_DATE)
+
+
+def _is_lone(records: DataFrame) -> Column:
+    return F.col(_LONE) if _LONE in records.columns else F.lit(False)
+
+
+def _may_meet_stored(records: DataFrame, stored_dates: Collection[date | None]) -> Column:
+    return F.col(_ON_STORED_DATE) if _ON_STORED_DATE in records.columns else is_on_dates(stored_dates)
+
+
+def _split_lone(records: DataFrame, unless: Column | bool = False) -> tuple[DataFrame, DataFrame]:
+    """Date the records and split off those marked as lone, ``unless`` a test holds. Unmarked ones may have rivals."""
+    is_lone = _is_lone(records) & ~F.lit(unless)
     dated = records.select("*", pickup_date())
-    return dated.where(is_lone).drop(_LONE), dated.where(~is_lone).drop(_LONE)
+    return dated.where(is_lone), dated.where(~is_lone)
+
+
+def _keys_on_dates(records: DataFrame, key: Sequence[str], stored_dates: Collection[date | None]) -> DataFrame:
+    """List the ``key`` of each record on ``stored_dates``, without scanning the parts that are marked to have none."""
+    marked = records.withColumn("pickup_date", pickup_date()).where(_may_meet_stored(records, stored_dates))
+    on_dates, _ = split_by_dates(marked, stored_dates)
+    return on_dates.select(*key)
 
 
 def stored_records(layer: DataFrame) -> DataFrame:
@@ -144,7 +176,7 @@ def possibly_unseen(
     Few keys pass that aren't incoming. If the ``row_count`` incoming records are mostly stored already, keys alone
     are compared first, and few stored ones pass at all.
     """
-    rivals, _ = split_by_dates(incoming.select(*key, pickup_date()), stored_dates)
+    rivals = _keys_on_dates(incoming, key, stored_dates)
     if share_most_keys(rivals, stored, key):
         rivals = unmatched_keys(rivals, stored, key)
     return key_filter(rivals, key, row_count, filter_path)
@@ -163,14 +195,13 @@ def unseen_records(
     A lone record outside ``stored_dates`` has nothing to be compared with, and skips that shuffle. On those dates,
     only the records that pass ``may_be_unseen`` take part in it.
     """
-    lone, others = _split_lone(incoming)
-    on_stored_dates, on_new_dates = split_by_dates(lone, stored_dates)
+    on_new_dates, others = _split_lone(incoming, unless=_may_meet_stored(incoming, stored_dates))
     candidates = union_batches(
-        others.union(on_stored_dates).withColumn("_incoming", F.lit(True)),
+        others.drop(*MARKS).withColumn("_incoming", F.lit(True)),
         stored.selectExpr(*key, "pickup_date", "false AS _incoming"),
     ).where(may_be_unseen | ~is_on_dates(stored_dates))
     unseen = cells.first_per_key(candidates, key, ["_incoming", *_record_order()]).where("_incoming").drop("_incoming")
-    return union_batches(unseen, on_new_dates)
+    return union_batches(unseen, on_new_dates.drop(*MARKS))
 
 
 def in_date_order(records: DataFrame) -> DataFrame:
@@ -212,10 +243,10 @@ def upsert_trip_records(
     """
     valid = incoming.where(is_valid())
     lone, others = _split_lone(valid)
-    on_stored_dates, _ = split_by_dates(lone, stored_dates)
+    on_stored_dates = _keys_on_dates(lone, TRIP_KEY, stored_dates)
     untouched = stored.limit(0)
     if stored_dates:
-        rivals, _ = split_by_dates(valid.select(*TRIP_KEY, pickup_date()), stored_dates)
+        rivals = _keys_on_dates(valid, TRIP_KEY, stored_dates)
         if share_most_keys(stored, rivals, TRIP_KEY):
             may_stay = key_filter(unmatched_keys(stored, rivals, TRIP_KEY), TRIP_KEY, row_count, filter_path)
             stored, on_stored_dates = stored.where(may_stay), on_stored_dates.where(may_stay)

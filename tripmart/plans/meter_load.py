@@ -26,7 +26,7 @@ from tripmart.operators.facts import layer_facts, layer_totals
 from tripmart.operators.metrics import METER_GOLD_KEY, rounded_daily_metrics
 from tripmart.plans.meter_intake import Load, LoadRequest, open_load
 from tripmart.schemas import LOCATIONS, METER_BRONZE, METER_GOLD, METER_SILVER
-from tripmart.scratch import write_and_reread
+from tripmart.scratch import write_and_reread, write_parts_and_reread
 from tripmart.session import in_parallel
 from tripmart.sources.catalog import register_tables
 from tripmart.sources.extracts import export_csv
@@ -143,8 +143,7 @@ class MeterWarehouse:
         load = open_load(self.spark, request)
         self.finish_stopped_run()
         with self._staging.new_folder() as folder:
-            records = meter.mark_lone_rows(load.records, load.row_count, f"{folder.path}/repeated_keys")
-            load = replace(load, records=write_and_reread(records, f"{folder.path}/records", _CODEC))
+            load = replace(load, records=self._stage_records(load, folder))
             upserted = self._upserted_trip_records(load, f"{folder.path}/trip_keys")
             trip_records = write_and_reread(upserted, f"{folder.path}/trip_records", _CODEC)
             lacks_gold = self.silver.exists() and not self.gold.exists()
@@ -160,7 +159,7 @@ class MeterWarehouse:
         def publish_again(folder: Location, note: dict) -> None:
             started = time.monotonic()
             started_at = datetime.fromisoformat(note["request"]["started_at"])
-            load = Load.of(self.spark.read.parquet(f"{folder.path}/records"))
+            load = Load.of(meter.resumed_records(self.spark.read.parquet(f"{folder.path}/records")))
             self._publish(load, self.spark.read.parquet(f"{folder.path}/trip_records"), note["lacks_gold"])
             self._check_and_log(LoadRequest(**note["request"] | {"started_at": started_at}), load, started)
 
@@ -214,6 +213,13 @@ class MeterWarehouse:
             partial(export_csv, results, ["check_name"], f"{self.root}/extracts/latest_checks"),
         )
 
+    def _stage_records(self, load: Load, folder: Location) -> DataFrame:
+        """Store the load's records in ``folder``, parted by whether they may meet a rival in the file or in a layer."""
+        stored_dates = {*self.bronze.partition_bytes(load.record_dates), *self.silver.partition_bytes(load.trip_dates)}
+        records = meter.mark_lone_rows(load.records, load.row_count, f"{folder.path}/repeated_keys")
+        marked = meter.mark_stored_dates(records, stored_dates)
+        return write_parts_and_reread(marked, meter.MARKS, f"{folder.path}/records", _CODEC)
+
     def _cells(self, load: Load, stored: Mapping[date | None, int]) -> DateCells:
         """Size the tasks of a merge by the load's rows and the ``stored`` bytes of its dates."""
         rows = {day: count + stored.get(day, 0) // _LEAST_STORED_ROW_BYTES for day, count in load.record_dates.items()}

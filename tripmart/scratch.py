@@ -1,18 +1,21 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.session import runs_on_one_machine
+from tripmart.session import runs_on_one_machine, temporary_setting
 from tripmart.sources.filesystem import OwnFolder
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+# What a Parquet writer buffers by default.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the scratch folder that all executors can reach, which ``spark.checkpoint.dir`` names.
@@ -62,6 +65,19 @@ def write_and_reread(frame: DataFrame, path: str, compression: str | None = None
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_parts_and_reread(frame: DataFrame, flags: Sequence[str], path: str, compression: str) -> DataFrame:
+    """Like ``write_and_reread``, but partitioned by a few boolean ``flags``, so that a filter on them skips files.
+
+    A task writes its parts side by side instead of sorting its rows, and they share one row group's worth of buffer.
+    """
+    spark, parts = frame.sparkSession, 2 ** len(flags)
+    writer = frame.write.partitionBy(*flags).option("parquet.block.size", _ROW_GROUP_BYTES // parts)
+    # Spark falls back on sorting as soon as this many files are open.
+    with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", parts + 1):
+        writer.parquet(path, compression=compression)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into shared scratch space.
 
