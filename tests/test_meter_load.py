@@ -296,3 +296,46 @@ def test_null_and_repeated_rows_are_merged_on_dates_that_only_one_layer_has(ware
     assert warehouse.load(LoadRequest.for_path(_file(tmp_path / "second.parquet", rows)))["bronze_rows"] == 5
     assert values(warehouse.silver.read(), "fare_amount") == [5.0, 5.0, 7.0]
     assert set(warehouse.bronze.read_with_extras().columns) == set(warehouse.bronze.schema)
+
+
+def test_the_checks_read_each_sound_trip_once_and_no_bronze_record(spark, warehouse, tmp_path, settings, monkeypatch):
+    frames = type(spark.range(0))
+    scanned, collect = [], frames.collect
+
+    def note_scans(frame):
+        rows = collect(frame)
+        if "check_name" in frame.columns:
+            scanned.append(_rows_scanned(frame))
+        return rows
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(frames, "collect", note_scans)
+    summary = warehouse.load(LoadRequest.for_path(_file(tmp_path / "month.parquet", MONTH)))
+    assert (summary["bronze_rows"], summary["silver_rows"], summary["gold_rows"]) == (50, 50, 1)
+    assert len(MONTH) <= sum(scanned) <= len(MONTH) + 10
+
+
+def test_the_checks_count_every_fault_and_row_in_split_and_empty_files(warehouse, tmp_path, settings):
+    warehouse.load(LoadRequest.for_path(_file(tmp_path / "february.parquet", FEBRUARY)))
+    trip, trip_folder = warehouse.silver.read(), f"{warehouse.silver.path}/pickup_date=2024-02-02"
+    # Damage made up for this test, each fault in a file of its own.
+    faults = [(name, None) for name in ("trip_id", "trip_id", "pickup_location_id", "dropoff_location_id")]
+    faults += [("trip_distance", -0.0), ("trip_distance", float("nan")), ("trip_minutes", -1.0), ("trip_minutes", None)]
+    for number, (name, value) in enumerate(faults):
+        cells = {"trip_id": F.lit(str(number))} | {name: F.lit(value).cast(warehouse.silver.schema[name])}
+        warehouse.silver.append(trip.withColumns(cells))
+    trip.drop("pickup_date").limit(0).write.parquet(trip_folder, mode="append")
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    request = LoadRequest.for_path(_file(tmp_path / "january.parquet", MONTH))
+    with pytest.raises(QualityGateError, match="^5 quality check"):
+        warehouse.load(request)
+    assert {result["check_name"]: result["observed"] for result in warehouse.check_history.entry(request.run_id)} == {
+        "bronze_nonempty": 52,
+        "silver_nonempty": 59,
+        "trip_id_complete": 2,
+        "trip_id_unique": 1,
+        "positive_distance": 1,
+        "positive_duration": 1,
+        "locations_complete": 2,
+        "gold_grain_unique": 0,
+    }

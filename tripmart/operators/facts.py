@@ -22,6 +22,18 @@ _REPEATED_TRIP_TERMS = {
 }
 _REPEATED_GOLD_TERMS = {"repeated_gold_keys": "1", "surplus_gold_rows": "surplus_rows"}
 
+_TABLE_FACTS = (
+    "bronze_rows",
+    "silver_rows",
+    "gold_rows",
+    "null_trip_ids",
+    "rows_lacking_a_zone",
+    "nonpositive_distances",
+    "nonpositive_durations",
+    "repeated_trip_ids",
+    "repeated_gold_keys",
+)
+
 
 def _is_finite(column: str) -> str:
     return f"abs(double({column})) < double('Infinity')"
@@ -113,6 +125,20 @@ def layer_facts(
     return _add_up(parts, by)
 
 
+def table_facts(
+    silver: DataFrame, gold: DataFrame, bronze: DataFrame, zones: Sequence[str], trip_ids: DataFrame
+) -> DataFrame:
+    """Measure those ``layer_facts`` of one site that are row counts or count faults.
+
+    Parquet's metadata can answer most of that: row groups without a faulty trip are skipped by their statistics, and
+    plain counts can come from the footers. Sound trips are then read only for ``trip_ids``.
+    """
+    faults = [*(f"{name} IS NULL" for name in ("trip_id", *zones)), "trip_distance <= 0", "trip_minutes <= 0"]
+    found = layer_facts(silver.where(" OR ".join(faults)), gold, zones=zones, trip_ids=trip_ids)
+    counts = silver.selectExpr("count(*) AS silver_rows"), bronze.selectExpr("count(*) AS bronze_rows")
+    return _add_up([found.drop("silver_rows"), *counts], by=()).select(*_TABLE_FACTS)
+
+
 def for_every_site(sites: DataFrame, facts: DataFrame) -> DataFrame:
     """Add its own row of ``facts`` to every row of ``sites``. A site without one has empty layers."""
     return sites.join(facts, "site_id", "left").fillna(0, facts.columns)

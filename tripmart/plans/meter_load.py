@@ -22,7 +22,7 @@ from tripmart.errors import QualityGateError, RefusedInputError
 from tripmart.operators import meter
 from tripmart.operators.checks import METER_LOAD_CHECKS, CheckScope, collect_checks, enforce
 from tripmart.operators.date_cells import DateCells
-from tripmart.operators.facts import layer_facts, layer_totals
+from tripmart.operators.facts import layer_totals, table_facts
 from tripmart.operators.metrics import METER_GOLD_KEY, rounded_daily_metrics
 from tripmart.plans.meter_intake import Load, LoadRequest, open_load
 from tripmart.schemas import LOCATIONS, METER_BRONZE, METER_GOLD, METER_SILVER
@@ -32,7 +32,7 @@ from tripmart.sources.catalog import register_tables
 from tripmart.sources.extracts import export_csv
 from tripmart.sources.filesystem import Location
 from tripmart.sources.staging import Staging, mark_ready
-from tripmart.sources.tables import PartitionedTable, Partitions, RecordLog, StoredTable
+from tripmart.sources.tables import PartitionedTable, Partitions, RecordLog, StoredTable, counts_from_footers
 
 _log = logging.getLogger(__name__)
 
@@ -250,7 +250,8 @@ class MeterWarehouse:
 
     def _check_and_log(self, request: LoadRequest, load: Load, started: float) -> tuple[dict, list[Row]]:
         """Run and save the checks, and log the load if they pass. Returns its summary and the results."""
-        results, totals = self._check_tables(load)
+        with counts_from_footers(self.spark):
+            results, totals = self._check_tables(load)
         stamp, run_utc = {"run_id": request.run_id, "load_no": request.load_no}, utc_wall_clock(request.started_at)
         stamped = (stamp | result.asDict() | {"checked_at_utc": run_utc} for result in results)
         self.check_history.append(request.run_id, stamped)
@@ -277,7 +278,7 @@ class MeterWarehouse:
             checked = self.silver.read(dates), self.gold.read(dates), self.bronze.read(load.record_dates)
 
         def facts(trip_ids: DataFrame) -> DataFrame:
-            return layer_facts(*checked, zones=LOCATIONS, trip_ids=trip_ids)
+            return table_facts(*checked, zones=LOCATIONS, trip_ids=trip_ids)
 
         results = collect_checks(checked[0], facts, METER_LOAD_CHECKS, keep=_LAYER_COUNTS, observed_type="bigint")
         return results, results[0] if checked is whole else layer_totals(*whole, zones=LOCATIONS)[_LAYER_COUNTS].first()

@@ -1,7 +1,8 @@
 """Stored tables as plain folders: no catalog or table format is needed, and an absent table reads as empty."""
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -22,6 +23,19 @@ _LISTING_SETTINGS = "spark.sql.sources.parallelPartitionDiscovery"
 _FOLDERS_LISTED_DIRECTLY = 10_000
 
 
+@contextmanager
+def counts_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Let Spark take the row counts of Parquet tables from their footers, if they are opened and counted in the block.
+
+    Only its version 2 source can do that. The default one passes an empty row through the plan for every stored one.
+    """
+    with (
+        temporary_setting(spark, "spark.sql.sources.useV1SourceList", ""),
+        temporary_setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+    ):
+        yield
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A folder of files with declared columns. A column that a file lacks is null in that file's rows."""
