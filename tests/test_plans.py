@@ -86,6 +86,23 @@ def test_a_meter_load_sorts_records_by_date_before_they_get_their_stored_size(sp
         assert re.search(r"hex\(source_record_id(.*\n){1,3}.*Sort \[cast\(tpep_pickup", written_plans[layer])
 
 
+def test_the_latest_checks_are_exported_from_their_own_entry_without_a_shuffle(spark, tmp_path, monkeypatch):
+    warehouse, exported, save = MeterWarehouse(spark, str(tmp_path)), {}, DataFrameWriter.save
+    for run_id, names in (("earlier", ["c"]), ("latest", ["b", None, "a", "b"])):
+        warehouse.check_history.append(run_id, [{"run_id": run_id, "check_name": name} for name in names])
+
+    def record(writer, path, *arguments, **options):
+        exported[path.rpartition("/")[2]] = writer._df
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    for run_id, names in (("unknown", []), ("latest", [None, "a", "b", "b"])):
+        warehouse.export_extracts(run_id)
+        assert [result.check_name for result in exported["latest_checks"].collect()] == names
+    assert [file.rpartition("/")[2] for file in exported["latest_checks"].inputFiles()] == ["part-latest.json"]
+    assert "Exchange" not in exported["latest_checks"]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_key_that_would_overfill_its_cell_is_thinned_before_the_shuffle(spark, plan_of):
     cells = DateCells({date(2024, 2, 4): 9000}, cores=4, max_cell_rows=500)
     for key, distinct_keys, shuffles in (("id", 9000, 1), ("if(id % 3 = 0, 0, id)", 6001, 2)):

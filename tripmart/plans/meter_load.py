meter_ingest_run: export the latest checks from the load's own entry

Symptom: Every export scanned the whole check history twice and shuffled, just to sort one load's eight results.
Evidence: At ten times sf0.1 the five exports took 15 stages and 35 tasks, two tasks more with each load (taken in meter_silver_merge, which runs the same loads).
Fix: Read only that load's file of the history, as one partition, so the sort needs neither a sampling pass nor a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1703 -> 1995 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 15.79 -> 8.91 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7031 -> 6930 s, shuffle 12.05 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 105.90 -> 57.07 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1818 -> 1912 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 15.83 -> 8.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -206,7 +206,7 @@ class MeterWarehouse:
 
     def export_extracts(self, run_id: str) -> None:
         """Replace the two sorted CSV extracts: all of Gold, and the check results of the load ``run_id``."""
-        results = self.check_history.read().where(F.col("run_id") == run_id)
+        results = self.check_history.read_entry(run_id)
         in_parallel(
             self.spark,
             partial(export_csv, self.gold.read(), METER_GOLD_KEY, f"{self.root}/extracts/daily_location_metrics"),

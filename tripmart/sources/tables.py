@@ -86,6 +86,10 @@ class RecordLog(StoredTable):
         """Return the records of one entry, in the order in which they were added."""
         return [json.loads(line) for line in self._file_of(entry_id).read_text().splitlines()]
 
+    def read_entry(self, entry_id: int | str) -> DataFrame:
+        """Scan one entry's file alone, if there is one. Its few records are one partition, so they sort in place."""
+        return RecordLog(self.spark, self._file_of(entry_id).path, self.schema).read().coalesce(1)
+
     def _file_of(self, entry_id: int | str) -> Location:
         return self.location / f"part-{entry_id}.json"
 
